@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from threading import Event
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,6 +33,7 @@ _MOUNTED_DEFAULTS = {
     )
 }
 _POLL_SECONDS = 0.05
+_STARTING = Lock()
 
 
 def start_stream(
@@ -50,7 +51,7 @@ def start_stream(
     if run.once:
         configured = configured.trigger(availableNow=True)
     # A query copies the session's settings when it starts.
-    with default_settings(spark, defaults):
+    with _STARTING, default_settings(spark, defaults):
         return configured.start()
 
 

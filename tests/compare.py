@@ -28,7 +28,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def select(statement: str, data_dir: str) -> pd.DataFrame:
     """The result of a statement that may read the shared subqueries."""
-    return run_sql(with_shared(statement), data_dir).to_pandas()
+    return to_pandas(run_sql(with_shared(statement), data_dir))
 
 
 def to_arrow(table: Table) -> pa.Table:
@@ -37,9 +37,9 @@ def to_arrow(table: Table) -> pa.Table:
     return pa.Table.from_pandas(table, preserve_index=False) if isinstance(table, pd.DataFrame) else table
 
 
-def to_pandas(table: DataFrame) -> pd.DataFrame:
+def to_pandas(table: Table) -> pd.DataFrame:
     """A result with its times in UTC, whatever the zone of the session."""
-    frame = table.toArrow().to_pandas()
+    frame = to_arrow(table).to_pandas()
     times = frame.select_dtypes("datetimetz")
     return frame.assign(**{name: frame[name].dt.tz_convert("UTC") for name in times})
 
