@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.payloads import DEVICE_FORMAT, SENSOR_FORMAT
-from gaugeline.operators.baselines import is_scorable, score_in_windows
+from gaugeline.operators.baselines import Baselines, is_scorable
 from gaugeline.operators.decoding import (
     decode,
     forwarded,
@@ -56,7 +56,7 @@ class SensorBackfill:
         """Write the scores of complete records, and the others unchanged to quarantine."""
         accepted, rejected = _split(decode(records, SENSOR_FORMAT), is_complete_sensor_record())
         self.quarantine.replace(rejected)
-        self.scores.replace(score_in_windows(accepted, self.chart))
+        self.scores.replace(Baselines.of(accepted, self.chart).score_in_windows(accepted))
 
 
 class TelemetryLoad:
@@ -82,11 +82,12 @@ class TelemetryLoad:
         self.quarantine.replace(rejected)
         reading, delivery = ("feed", *SERIES, "event_time"), ("received_at", "record_id")
         deliveries = accepted.select(*reading, *delivery, "metric_value")
-        self.telemetry.replace(latest_per_key(deliveries, reading, delivery, deliveries=F.count("*")))
+        latest = latest_per_key(deliveries, reading, delivery, deliveries=F.count("*"))
+        self.telemetry.replace(latest)
 
 
 def republish_recoverable(corrupt: DataFrame, output: MessageSink, quarantine: MessageSink) -> None:
-    """Send well-formed versions of the recoverable sensor records on, and the rest back unchanged."""
+    """Send the recoverable sensor records on in proper form, and the rest back unchanged."""
     with cached(recover(corrupt)) as records:
         recovered = records.where("recovered")
         output.send(recovered.select(*message(SENSOR_FORMAT, "sensor_id"), origin()))

@@ -8,53 +8,54 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import all_of, is_finite, present
 from gaugeline.functions.detectors import control_limits
 from gaugeline.functions.payloads import ANOMALY_FORMAT
-from gaugeline.models.forest import flag_most_isolated
+from gaugeline.models.forest import Forest
 from gaugeline.operators.alerts import alert_rows
-from gaugeline.operators.baselines import score_in_newest_window, score_in_windows
+from gaugeline.operators.baselines import Baselines, sliding_baselines
 from gaugeline.operators.decoding import decode
 from gaugeline.operators.relational import latest_per_key
 from gaugeline.session import materialise
-from gaugeline.settings import FLEET_CHART, SERIES, Chart, ForestSettings
+from gaugeline.settings import DEFAULT_FOREST, FLEET_CHART, SERIES, Chart, ForestSettings
 from gaugeline.sources.alerts_table import AlertsTable
 from gaugeline.sources.metrics_store import STORE_KEY, MetricsStore, store_rows
 
 ALERT_IDENTITY = ("anomaly_type", "event_time", *SERIES)
 
 
-def upsert_readings(store: MetricsStore, readings: DataFrame, chart: Chart = FLEET_CHART) -> DataFrame:
+def upsert_readings(
+    store: MetricsStore, readings: DataFrame, chart: Chart = FLEET_CHART
+) -> DataFrame:
     """Score each reading in its newest window and upsert it; only its month is rewritten.
 
     Returns the whole store with each row's ``outcome``: ``kept``, ``replaced`` or ``inserted``.
     """
+    scored = Baselines.of(readings, chart).score_in_newest_window(readings)
+    change = store.upsert(store_rows(scored, "reading_id"))
+
     key = list(STORE_KEY)
-    rows = materialise(store_rows(score_in_newest_window(readings, chart), "reading_id"), "delivery")
-    earlier = store.read().select(*key, F.lit("replaced").alias("outcome"))
-    store.upsert(rows)
-    changes = rows.select(*key).join(earlier, key, "left").fillna("inserted", ["outcome"])
-    return store.read().join(changes, key, "left").fillna("kept", ["outcome"])
+    earlier = change.before.select(*key, F.lit("replaced").alias("outcome"))
+    outcomes = change.written.select(*key).join(earlier, key, "left").fillna("inserted", "outcome")
+    rewritten = store.read(change.partitions).join(outcomes, key, "left")
+    untouched = store.read(set(store.partitions()) - set(change.partitions))
+    return rewritten.unionByName(untouched, allowMissingColumns=True).fillna("kept", "outcome")
 
 
 def load_alerts(
     table: AlertsTable,
     readings: DataFrame,
     chart: Chart = FLEET_CHART,
-    forest: ForestSettings = ForestSettings(),
+    forest: ForestSettings = DEFAULT_FOREST,
 ) -> None:
-    """Run the three detectors and add an alert per reading, window and detector that fired."""
-    pair = ("reading_id", "win_start")
-    scored = score_in_windows(readings, chart).select(
-        *pair,
-        "event_time",
-        *SERIES,
-        "metric_value",
-        "ucl",
-        "lcl",
-        "z_score",
-        "is_spc_anomaly",
-        "is_z_score_outlier",
-    )
-    flagged = flag_most_isolated(scored, ("metric_value", "z_score"), pair, forest)
-    table.add_missing(alert_rows(flagged, (*pair, *SERIES)))
+    """Run the three detectors and add an alert per reading, window and detector that fired.
+
+    Only the baselines are stored in between. The forest's passes derive the pairs of a reading
+    and a window from them anew, which costs less than writing several rows per reading.
+    """
+    windows = materialise(sliding_baselines(readings, chart), "baselines")
+    (count,) = windows.agg(F.zeroifnull(F.sum("sample_count"))).first()
+    pairs, pair = Baselines(windows, chart).score_in_windows(readings), ("reading_id", "win_start")
+    model = Forest.fit(pairs, (chart.value, "z_score"), pair, forest, count)
+    alerts = alert_rows(model.flag(pairs, split_ties_by=pair), (*pair, *SERIES))
+    table.add_missing(materialise(alerts.select(*table.columns), "new-alerts"))
 
 
 def merge_dead_letters(table: AlertsTable, records: DataFrame) -> DataFrame:

@@ -17,8 +17,7 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.session import build_session, shared_folder
 from gaugeline.settings import (
@@ -35,16 +34,15 @@ from gaugeline.settings import (
 from gaugeline.sources import topics
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.metrics_store import DEFAULT_TABLE, MetricsSink, open_store
-from gaugeline.sources.topics import Topic, open_sink, open_topic
+from gaugeline.sources.topics import open_sink, open_topic
 from gaugeline.streaming import device_jobs
 from gaugeline.streaming.archiver import archive_job, rejection_log
-from gaugeline.streaming.runner import supervise
+from gaugeline.streaming.runner import Job, supervise
 from gaugeline.streaming.sensor_job import sensor_job
 
 logger = logging.getLogger(__name__)
 
-Job = Iterator[StreamingQuery]
-Launch = Callable[[SparkSession, argparse.Namespace, Topic, Run], Job]
+Launch = Callable[[SparkSession, argparse.Namespace, DataFrame, Run], Job]
 
 _CREDENTIALS = re.compile(r"(?i)(?<=password=)[^&;]*|(?<=//)[^/@]*:[^/@]*(?=@)")
 
@@ -56,10 +54,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         spark = spark or build_session(f"gaugeline-{args.job}")
         args.checkpoint_dir = args.checkpoint_dir or _default_checkpoint(spark, args)
         _log_settings(args)
-        run = Run(args.checkpoint_dir, args.start, args.once)
-        source = open_topic(spark, args.source, args.input_topic)
+        run = Run(args.checkpoint_dir, args.start, args.once, args.interval)
         with _stop_signals() as stop:
-            supervise(args.launch(spark, args, source, run), run, stop)
+            records = open_topic(spark, args.source, args.input_topic).subscribe(run)
+            supervise(args.launch(spark, args, records, run), run, stop)
     except KeyboardInterrupt:
         logger.info("Interrupted")
     except Exception:
@@ -74,7 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeline", description="Run a streaming job.")
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def add_job(name: str, launch: Launch, topic: str, start: str = "latest") -> argparse.ArgumentParser:
+    def add_job(
+        name: str, launch: Launch, topic: str, start: str = "latest"
+    ) -> argparse.ArgumentParser:
         job = jobs.add_parser(
             name,
             help=launch.__doc__,
@@ -122,6 +122,10 @@ def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _add_run_arguments(job: argparse.ArgumentParser, topic: str, start: str) -> None:
     add = job.add_argument
     add("--source", "--kafka-brokers", required=True, help="host:port list, or a folder of topics")
@@ -129,10 +133,11 @@ def _add_run_arguments(job: argparse.ArgumentParser, topic: str, start: str) ->
     add("--checkpoint-dir", help="folder for progress; else one under spark.checkpoint.dir")
     add("--start", choices=START_POLICIES, default=start, help="where the first start begins")
     add("--once", action="store_true", help="stop when the present records are worked off")
+    add("--interval", type=_seconds, default=Run.interval, help="least seconds between batches")
 
 
 def _add_dead_letter_argument(job: argparse.ArgumentParser, topic: str) -> None:
-    job.add_argument("--dead-letter-topic", "--dlq-topic", default=topic, help="topic, or 'console'")
+    job.add_argument("--dead-letter-topic", "--dlq-topic", default=topic, help="topic or 'console'")
 
 
 def _add_store_arguments(job: argparse.ArgumentParser) -> None:
@@ -155,8 +160,9 @@ def _add_detection_arguments(job: argparse.ArgumentParser) -> None:
 
 
 def _detection(args: argparse.Namespace, chart: Chart) -> Detection:
+    windowed = replace(chart, window=args.window, slide=args.slide)
     return Detection(
-        replace(chart, window=args.window, slide=args.slide, sigmas=args.sigmas, z_threshold=args.z_threshold),
+        replace(windowed, sigmas=args.sigmas, z_threshold=args.z_threshold),
         Lateness(args.lateness, args.lateness_clock),
         ForestSettings(trees=args.trees, contamination=args.contamination),
     )
@@ -166,36 +172,37 @@ def _open_store(spark: SparkSession, args: argparse.Namespace) -> MetricsSink:
     return open_store(spark, args.store, args.store_table, args.store_replaces_by_key)
 
 
-def _sensor(spark: SparkSession, args: argparse.Namespace, source: Topic, run: Run) -> Job:
+def _sensor(spark: SparkSession, args: argparse.Namespace, records: DataFrame, run: Run) -> Job:
     """Score sensor readings per sensor, publish them, and set corrupt payloads aside."""
     output = open_sink(spark, args.source, args.output_topic)
     dead_letters = open_sink(spark, args.source, args.dead_letter_topic)
-    return sensor_job(source, output, dead_letters, run, _detection(args, SENSOR_CHART))
+    return sensor_job(records, output, dead_letters, run, _detection(args, SENSOR_CHART))
 
 
-def _monitor(spark: SparkSession, args: argparse.Namespace, source: Topic, run: Run) -> Job:
+def _monitor(spark: SparkSession, args: argparse.Namespace, records: DataFrame, run: Run) -> Job:
     """Show device readings beside the control limits of their metric."""
-    return device_jobs.monitor_job(source, args.output, run, _detection(args, FLEET_CHART))
+    log = device_jobs.monitor_log(spark, args.output) if args.output else None
+    return device_jobs.monitor_job(records, log, run, _detection(args, FLEET_CHART))
 
 
-def _store(spark: SparkSession, args: argparse.Namespace, source: Topic, run: Run) -> Job:
+def _store(spark: SparkSession, args: argparse.Namespace, records: DataFrame, run: Run) -> Job:
     """Score device readings and write all of them to the metrics store."""
-    return device_jobs.store_job(source, _open_store(spark, args), run, _detection(args, FLEET_CHART))
+    store = _open_store(spark, args)
+    return device_jobs.store_job(records, store, run, _detection(args, FLEET_CHART))
 
 
-def _route(spark: SparkSession, args: argparse.Namespace, source: Topic, run: Run) -> Job:
+def _route(spark: SparkSession, args: argparse.Namespace, records: DataFrame, run: Run) -> Job:
     """Send anomalous device readings to the dead-letter topic and store the clean ones."""
+    store, detection = _open_store(spark, args), _detection(args, FLEET_CHART)
     dead_letters = open_sink(spark, args.source, args.dead_letter_topic)
     verdicts = device_jobs.verdict_log(spark, args.verdict_log) if args.verdict_log else None
-    return device_jobs.routing_job(
-        source, _open_store(spark, args), dead_letters, run, _detection(args, FLEET_CHART), verdicts
-    )
+    return device_jobs.routing_job(records, store, dead_letters, run, detection, verdicts)
 
 
-def _archive(spark: SparkSession, args: argparse.Namespace, source: Topic, run: Run) -> Job:
+def _archive(spark: SparkSession, args: argparse.Namespace, records: DataFrame, run: Run) -> Job:
     """File the dead-letter topic as JSON by day and device."""
     archive, rejections = Archive(spark, args.archive), rejection_log(spark, args.rejections)
-    return archive_job(source, archive, rejections, run, args.stamp_by_clock)
+    return archive_job(records, archive, rejections, run, args.stamp_by_clock)
 
 
 def _default_checkpoint(spark: SparkSession, args: argparse.Namespace) -> str:

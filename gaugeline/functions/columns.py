@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from decimal import Decimal
 from functools import reduce
 
@@ -28,6 +28,11 @@ def schema_of(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
 
+def let(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression(value)``, with ``value`` evaluated once however often it is used."""
+    return F.get(F.transform(F.array(value), expression), 0)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition is."""
     return reduce(operator.and_, conditions, F.lit(True))
@@ -80,6 +85,11 @@ def quantile_rank(share: float, count: ColumnOrName) -> Column:
     return F.ceil(F.lit(Decimal(f"{share:.12f}")) * column(count)).cast("bigint")
 
 
+def falls_within(hashed: Column, share: Column | float) -> Column:
+    """True for the lowest ``share`` of all 64-bit hashes."""
+    return hashed / float(2**64) + 0.5 < share
+
+
 def array_median(values: Column) -> Column:
     """The middle element of a short array, the upper one if there are two; null if it is empty."""
     return F.get(F.sort_array(values), F.shiftright(F.size(values), 1))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import ColumnOrName, column
+from gaugeline.functions.columns import ColumnOrName, column, let
 from gaugeline.functions.detectors import FLAGS
 
 # What stands for a missing name in the archive and in reports.
@@ -41,18 +41,17 @@ def utf8_text(data: ColumnOrName) -> Column:
 
 
 def parse_whole(text: Column, data_type: str) -> Column:
-    """Parse ``text`` as the first element of a list that ends in null; see ``whole_value``.
+    """The JSON value in ``text``: null unless the text holds that value and nothing else.
 
-    The parser has to pass everything in ``text`` to reach that last element, so it notices
-    trailing garbage without a second pass.
+    The text is parsed as the first element of a list that ends in null. The parser has to pass
+    all of it to reach that last element, so it notices trailing garbage without a second pass.
     """
-    listed = F.concat(F.lit("["), text, F.lit(",null]"))
-    return F.from_json(listed, f"array<{data_type}>", STRICT_JSON)
 
+    def only_value(elements: Column) -> Column:
+        return F.when((F.size(elements) == 2) & F.get(elements, 1).isNull(), F.get(elements, 0))
 
-def whole_value(parsed: Column) -> Column:
-    """The value that ``parse_whole`` found: null unless the text held nothing else."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+    listed = F.concat(F.lit("["), text, F.lit(",null]"))
+    return let(F.from_json(listed, f"array<{data_type}>", STRICT_JSON), only_value)
 
 
 def json_string(value: Column) -> Column:
@@ -73,18 +72,25 @@ def json_double(value: Column) -> Column:
 
 def json_time(value: Column) -> Column:
     """A JSON value if it is an ISO-8601 string (UTC without a zone) or whole epoch seconds."""
-    text = value.try_cast("string")
+    from_epoch = let(json_integer(value), _epoch_time)
+    return F.coalesce(from_epoch, let(value.try_cast("string"), _iso_time))
+
+
+def _epoch_time(seconds: Column) -> Column:
+    return F.timestamp_seconds(F.when(seconds.between(*_EPOCH_SECONDS), seconds))
+
+
+def _iso_time(text: Column) -> Column:
+    """Spell the time out in full, so that the session's zone plays no part in the cast."""
     with_seconds = F.overlay(text, F.lit(":00"), len("2024-01-01T00:00") + 1, 0)
-    zoned = (
+    return (
         F.when(text.rlike(rf"^{_DATE}{_CLOCK}{_ZONE}\z"), text)
         .when(text.rlike(rf"^{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"^{_DATE}[T ]\d\d:\d\d{_ZONE}\z"), with_seconds)
         .when(text.rlike(rf"^{_DATE}[T ]\d\d:\d\d\z"), F.concat(text, F.lit(":00Z")))
         .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        .try_cast("timestamp")
     )
-    seconds = json_integer(value)
-    from_epoch = F.timestamp_seconds(F.when(seconds.between(*_EPOCH_SECONDS), seconds))
-    return F.coalesce(zoned.try_cast("timestamp"), from_epoch)
 
 
 def json_payload(*fields: ColumnOrName) -> Column:

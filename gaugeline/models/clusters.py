@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.moments import stddev_of
 from gaugeline.operators.control_charts import with_moving_range
-from gaugeline.operators.ranks import medians
+from gaugeline.operators.ranks import with_median
 from gaugeline.operators.relational import attach
 from gaugeline.session import materialise
 from gaugeline.settings import SERIES
@@ -35,8 +35,7 @@ def series_traits(readings: DataFrame, min_readings: int = 30) -> DataFrame:
         .where((F.col("readings") >= min_readings) & (F.col("spread") > 0)),
         "series-summaries",
     )
-    usual = medians(summaries, ("metric_name",), "spread", "device_id", "usual_spread")
-    return attach(summaries, usual, ("metric_name",)).select(
+    return with_median(summaries, ("metric_name",), "spread", "device_id", "usual_spread").select(
         *SERIES,
         F.log(F.col("spread") / F.col("usual_spread")).alias("log_spread"),
         (F.col("mean_step") / F.col("spread")).alias("roughness"),
@@ -48,12 +47,12 @@ def with_clusters(traits: DataFrame, clusters: int = 4, seed: int = 42) -> DataF
     traits = materialise(traits, "series-traits")
     distinct = traits.select(*TRAITS).distinct()
     if distinct.count() <= clusters:
-        numbered = distinct.withColumn("cluster_no", F.row_number().over(Window.orderBy(*TRAITS)) - 1)
-        return attach(traits, numbered, TRAITS)
+        number = F.row_number().over(Window.orderBy(*TRAITS)) - 1
+        return attach(traits, distinct.withColumn("cluster_no", number), TRAITS)
     points = VectorAssembler(inputCols=TRAITS, outputCol="features").transform(traits)
+    k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=200, tol=1e-6)
     for attempt in range(_ATTEMPTS):
-        k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=200, tol=1e-6, seed=seed + attempt)
-        model = k_means.fit(points)
+        model = k_means.setSeed(seed + attempt).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
     return model.transform(points).drop("features")

@@ -1,8 +1,4 @@
-"""A random forest that learns kinds of fault from readings that people have labelled.
-
-Features describe the shape of a series around a reading, in units of the series' local noise.
-They look ahead as well as back, and are the same for a fault in either direction.
-"""
+"""A random forest that learns kinds of fault from readings that people have labelled."""
 
 from __future__ import annotations
 
@@ -11,83 +7,22 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import aliased, array_median, finite_or_null, flag
-from gaugeline.operators.ordered import IS_OWN, OrderedGroups
+from gaugeline.models.shapes import SHAPE_FEATURES, shape_features
 from gaugeline.operators.relational import cached
 from gaugeline.session import materialise, parallelism
-from gaugeline.settings import SERIES, SERIES_ORDER
 
 DEFAULT_KIND = "normal"
 MAX_KINDS = 100
 
-# How many readings on either side make up a reading's surroundings, and the longest excursion.
-_SURROUNDINGS = 30
-_EXCURSION = 18
-
-
-def shape_features(readings: DataFrame) -> DataFrame:
-    """``reading_id``, ``event_time`` and the features of each reading."""
-    series = OrderedGroups(readings, SERIES, SERIES_ORDER)
-    window, value, step = series.window, F.col("metric_value"), F.col("_step")
-
-    def median(of: Column, first: int, last: int) -> Column:
-        return array_median(F.collect_list(of).over(window.rowsBetween(first, last)))
-
-    before, after = F.lag(value).over(window), F.lead(value).over(window)
-    level, smooth = F.col("_level"), F.col("_smooth")
-    rise, offset = F.col("_rise"), smooth - level
-    leading, trailing = window.rowsBetween(-_EXCURSION, 0), window.rowsBetween(1, _EXCURSION)
-    came_by = F.when(offset >= 0, F.max(rise).over(leading)).otherwise(-F.min(rise).over(leading))
-    left_by = F.when(offset >= 0, -F.min(rise).over(trailing)).otherwise(F.max(rise).over(trailing))
-    rough_before, rough_after = median(step, -4, 0), median(step, 1, 5)
-    distances = {
-        "lesser_step": F.least(step, F.abs(after - value)),
-        "greater_step": F.greatest(step, F.abs(after - value)),
-        "step_across": F.abs(after - before),
-        "from_neighbours": F.abs(value - smooth),
-        "from_level": F.abs(value - level),
-        "neighbours_from_level": F.abs(offset),
-        "entry_jump": came_by,
-        "exit_jump": left_by,
-        "lesser_jump": F.least(came_by, left_by),
-        "roughness": median(step, -3, 4),
-        "lesser_roughness": F.least(rough_before, rough_after),
-        "greater_roughness": F.greatest(rough_before, rough_after),
-    }
-    # The geometric mean of the steps is hardly moved by spikes, and ignores frozen stretches.
-    noise = F.exp(F.avg("_log_step").over(window.rowsBetween(-_SURROUNDINGS, _SURROUNDINGS)))
-    repeats = {
-        f"repeats_within_{reach}": F.sum(flag(step == 0)).over(window.rowsBetween(1 - reach, reach))
-        for reach in (1, 4)
-    }
-    return (
-        series.padded(_SURROUNDINGS + 1, _SURROUNDINGS)
-        .withColumns(
-            {
-                "_step": F.abs(value - before),
-                "_smooth": median(value, -2, 2),
-                "_level": median(value, -_SURROUNDINGS, _SURROUNDINGS),
-            }
-        )
-        .withColumns({"_log_step": F.log(step), "_rise": smooth - F.lag(smooth).over(window)})
-        .withColumns({**distances, **repeats, "_noise": noise})
-        .where(IS_OWN)
-        .select(
-            "reading_id",
-            "event_time",
-            *repeats,
-            *aliased({name: F.zeroifnull(finite_or_null(F.try_divide(name, "_noise"))) for name in distances}),
-        )
-    )
-
 
-def classify_faults(readings: DataFrame, labels: DataFrame, is_training: Column, seed: int = 42) -> DataFrame:
+def classify_faults(
+    readings: DataFrame, labels: DataFrame, is_training: Column, seed: int = 42
+) -> DataFrame:
     """Learn from the labelled readings that meet ``is_training``; predict the kind of all others.
 
     Returns their ``reading_id``, their own ``fault_kind`` if they have one, and ``predicted_kind``.
     """
     features = materialise(shape_features(readings), "shape-features")
-    assembler = VectorAssembler(inputCols=features.columns[2:], outputCol="features")
     examples = (
         features.where(is_training)
         .join(labels.where(F.col("fault_kind").isNotNull()), "reading_id")
@@ -95,21 +30,26 @@ def classify_faults(readings: DataFrame, labels: DataFrame, is_training: Column,
         .repartition(parallelism(readings.sparkSession), "reading_id")
         .sortWithinPartitions("reading_id")
     )
-    unseen = features.where(~is_training)
     with cached(examples):
-        counts = dict(examples.groupBy("fault_kind").count().take(MAX_KINDS + 1))
-        if len(counts) > MAX_KINDS:
-            raise ValueError(f"labels must name at most {MAX_KINDS} kinds of fault")
-        kinds = sorted(counts)
-        if len(kinds) < 2:
-            predicted = unseen.withColumn("predicted_kind", F.lit(min(kinds, default=DEFAULT_KIND)))
-        else:
-            label = (F.array_position(F.lit(kinds), F.col("fault_kind")) - 1).cast("int")
-            # Halfway to balanced classes: rare faults matter, but so does overall accuracy.
-            weights = [(max(counts.values()) / counts[kind]) ** 0.5 for kind in kinds]
-            weighted = examples.withColumns({"label": label, "weight": F.get(F.lit(weights), label)})
-            forest = RandomForestClassifier(numTrees=30, maxDepth=8, weightCol="weight", seed=seed)
-            model = forest.fit(assembler.transform(weighted))
-            kind = F.get(F.lit(kinds), F.col("prediction").cast("int"))
-            predicted = model.transform(assembler.transform(unseen)).withColumn("predicted_kind", kind)
-    return predicted.join(labels, "reading_id", "left").select("reading_id", "fault_kind", "predicted_kind")
+        predicted = _predicted(examples, features.where(~is_training), seed)
+    labelled = predicted.join(labels, "reading_id", "left")
+    return labelled.select("reading_id", "fault_kind", "predicted_kind")
+
+
+def _predicted(examples: DataFrame, unseen: DataFrame, seed: int) -> DataFrame:
+    counts = dict(examples.groupBy("fault_kind").count().take(MAX_KINDS + 1))
+    if len(counts) > MAX_KINDS:
+        raise ValueError(f"labels must name at most {MAX_KINDS} kinds of fault")
+    kinds = sorted(counts)
+    if len(kinds) < 2:
+        return unseen.withColumn("predicted_kind", F.lit(min(kinds, default=DEFAULT_KIND)))
+
+    label = (F.array_position(F.lit(kinds), F.col("fault_kind")) - 1).cast("int")
+    # Halfway to balanced classes: rare faults matter, but so does overall accuracy.
+    weights = [(max(counts.values()) / counts[kind]) ** 0.5 for kind in kinds]
+    weighted = examples.withColumns({"label": label, "weight": F.get(F.lit(weights), label)})
+    assembler = VectorAssembler(inputCols=list(SHAPE_FEATURES), outputCol="features")
+    forest = RandomForestClassifier(numTrees=30, maxDepth=8, weightCol="weight", seed=seed)
+    model = forest.fit(assembler.transform(weighted))
+    kind = F.get(F.lit(kinds), F.col("prediction").cast("int"))
+    return model.transform(assembler.transform(unseen)).withColumn("predicted_kind", kind)

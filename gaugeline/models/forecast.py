@@ -7,6 +7,8 @@ steps lets one model serve metrics of any unit.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -28,9 +30,8 @@ def forecast_next(readings: DataFrame, is_training: Column) -> DataFrame:
     """
     series = OrderedGroups(readings, SERIES, SERIES_ORDER)
     names = [f"back_{steps}" for steps in range(1, PREDECESSORS + 1)]
-    lags = {name: F.lag("metric_value", steps).over(series.window) for steps, name in enumerate(names, 1)}
     recent = [F.col(name) for name in names]
-    steps = [F.abs(newer - older) for newer, older in zip(recent, recent[1:])]
+    steps = [F.abs(newer - older) for newer, older in pairwise(recent)]
     anchor, scale = F.col("anchor"), F.col("scale")
 
     def in_steps(value: Column) -> Column:
@@ -38,7 +39,7 @@ def forecast_next(readings: DataFrame, is_training: Column) -> DataFrame:
         return F.least(F.greatest(distance, F.lit(-_CLIP_STEPS)), F.lit(_CLIP_STEPS))
 
     examples = materialise(
-        series.with_neighbours(lags, before=PREDECESSORS)
+        series.with_lags("metric_value", names)
         .where(present(names[-1]))
         .withColumn("anchor", array_median(F.array(*recent[:3])))
         # A series that has just repeated itself is frozen: a scale of 0 forecasts the same again.

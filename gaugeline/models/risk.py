@@ -30,7 +30,11 @@ def device_days(alerts: DataFrame, last_day: date) -> DataFrame:
         .distinct()
         .withColumn("_days_quiet", F.datediff(until, day))
         .withColumn("_days_on", F.explode(F.sequence(F.lit(0), "_days_quiet")))
-        .select("device_id", F.date_add(day, "_days_on").alias("risk_date"), flag(F.col("_days_on") == 0).alias("alerted"))
+        .select(
+            "device_id",
+            F.date_add(day, "_days_on").alias("risk_date"),
+            flag(F.col("_days_on") == 0).alias("alerted"),
+        )
     )
     # Laplace's rule of succession keeps short histories away from 0 and 1.
     base_rate = (F.sum(alerted).over(earlier) + 1) / (F.count("*").over(earlier) + 2)

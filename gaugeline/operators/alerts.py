@@ -116,10 +116,10 @@ def episodes(alerts: DataFrame, gap: timedelta = timedelta(minutes=5)) -> DataFr
         )
     )
     in_order = Window.partitionBy(*SERIES).orderBy("started_at")
-    quiet = F.col("quiet_seconds")
+    quiet, previous_end = F.col("quiet_seconds"), F.lag("ended_at").over(in_order)
     types = F.array_sort(F.array_distinct(F.flatten(F.collect_set("_types"))))
     return (
-        intervals.withColumn("quiet_seconds", elapsed(F.lag("ended_at").over(in_order), "started_at"))
+        intervals.withColumn("quiet_seconds", elapsed(previous_end, "started_at"))
         .withColumn("_episode", F.sum(flag(quiet > gap.total_seconds())).over(up_to_here(in_order)))
         .groupBy(*SERIES, "_episode")
         .agg(
@@ -168,10 +168,10 @@ def series_status(inserts: DataFrame, alerts: DataFrame, recent: timedelta = DAY
         F.col("is_spc_anomaly").cast("bigint"),
     )
     latest_rows = latest_per_key(stored, SERIES, ("last_time", "insert_id")).drop("insert_id")
-    recent_since = alerts.agg(shifted(F.max("event_time"), -recent)).scalar()
+    is_recent = F.col("event_time") > alerts.agg(shifted(F.max("event_time"), -recent)).scalar()
     last = F.max(F.struct("event_time", "anomaly_type"))
     latest_alerts = (
-        alerts.withColumn("_recent_id", F.when(F.col("event_time") > recent_since, F.col("alert_id")))
+        alerts.withColumn("_recent_id", F.when(is_recent, F.col("alert_id")))
         .groupBy(*SERIES)
         .agg(
             last["event_time"].alias("last_alert_time"),

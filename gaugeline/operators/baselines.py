@@ -2,11 +2,14 @@
 
 Readings are never multiplied by their windows before a shuffle. They are reduced to one summary
 per pane, the stretch between two window edges; windows are pooled from panes; and each reading
-picks up the baselines of all its windows in a single join on its pane.
+picks up the baselines of all its windows in a single join.
 """
 
 from __future__ import annotations
 
+import math
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from gaugeline.functions.detectors import control_limits, verdicts, z_score
 from gaugeline.functions.moments import Moments
 from gaugeline.functions.times import floor_time, micros
 from gaugeline.operators.relational import attach
+from gaugeline.session import parallelism
 from gaugeline.settings import Chart
 
 BASELINE = ("win_start", "win_end", "sample_count", "moving_avg", "moving_stddev")
@@ -25,34 +29,30 @@ def is_scorable(chart: Chart) -> Column:
     return present(chart.time, *chart.keys) & is_finite(chart.value)
 
 
-def pane_start(chart: Chart) -> Column:
+def pane_start(time: str, pane: timedelta) -> Column:
     """The start of a reading's pane, in microseconds."""
-    return floor_to(F.unix_micros(chart.time), micros(chart.pane))
+    return floor_to(F.unix_micros(time), micros(pane)).alias("_pane")
 
 
-def sliding_baselines(readings: DataFrame, chart: Chart, **tallies: Column) -> DataFrame:
-    """One row per key and window that holds a reading, with its baseline and control limits.
+def pane_summaries(
+    readings: DataFrame, chart: Chart, pane: timedelta, **tallies: Column
+) -> DataFrame:
+    """The moments of the finite values, and the ``tallies``, per key and stretch of ``pane``."""
+    moments = aliased(Moments.of(finite_or_null(chart.value)).columns("_pane"))
+    counts = [F.count_if(condition).alias(name) for name, condition in tallies.items()]
+    panes = readings.where(present(chart.time)).groupBy(*chart.keys, pane_start(chart.time, pane))
+    # The calendar bounds the panes of a key, however many readings they summarise.
+    return panes.agg(*moments, *counts).repartition(parallelism(readings.sparkSession), *chart.keys)
 
-    Only finite values enter the statistics. Each of ``tallies`` is a condition; its column
-    counts the window's readings that meet it.
-    """
-    length, slide = micros(chart.window), micros(chart.slide)
-    panes = (
-        readings.where(present(chart.time))
-        .groupBy(*chart.keys, pane_start(chart).alias("_pane"))
-        .agg(
-            *aliased(Moments.of(finite_or_null(chart.value)).columns("_pane")),
-            *(F.count_if(condition).alias(name) for name, condition in tallies.items()),
-        )
-    )
-    pane = F.col("_pane")
+
+def pooled_windows(panes: DataFrame, chart: Chart, *tallies: str) -> DataFrame:
+    """Pool ``pane_summaries`` into windows, each with its ``least`` and ``greatest`` value too."""
+    length, slide, pane = micros(chart.window), micros(chart.slide), F.col("_pane")
     starts = F.sequence(floor_to(pane - length, slide) + slide, floor_to(pane, slide), F.lit(slide))
     part = Moments.named("_pane")
     window = part.pooled(F.col("_pivot"))
     return (
-        # The calendar bounds the panes of a key, however many readings they summarise.
-        panes.repartition(*chart.keys)
-        .withColumn("_start", F.explode(starts))
+        panes.withColumn("_start", F.explode(starts))
         .withColumn("_pivot", F.max(part.mean).over(Window.partitionBy(*chart.keys, "_start")))
         .groupBy(*chart.keys, "_start")
         .agg(
@@ -61,13 +61,25 @@ def sliding_baselines(readings: DataFrame, chart: Chart, **tallies: Column) -> D
             window.size.alias("sample_count"),
             window.average.alias("moving_avg"),
             window.stddev.alias("moving_stddev"),
+            window.least.alias("least"),
+            window.greatest.alias("greatest"),
             *(F.sum(name).alias(name) for name in tallies),
         )
         .drop("_start")
-        .withColumns(control_limits(sigmas=chart.sigmas))
     )
 
 
+def sliding_baselines(readings: DataFrame, chart: Chart, **tallies: Column) -> DataFrame:
+    """One row per key and window that holds a reading, with its baseline and control limits.
+
+    Only finite values enter the statistics. Each of ``tallies`` is a condition; its column
+    counts the window's readings that meet it.
+    """
+    panes = pane_summaries(readings, chart, chart.pane, **tallies)
+    windows = pooled_windows(panes, chart, *tallies).drop("least", "greatest")
+    return windows.withColumns(control_limits(sigmas=chart.sigmas))
+
+
 def spoilt_baselines(readings: DataFrame, chart: Chart, nan_as_zero: bool = False) -> DataFrame:
     """The windows that hold NaN or an infinity, with the baseline that these values would cause.
 
@@ -107,48 +119,55 @@ def with_verdicts(pairs: DataFrame, chart: Chart) -> DataFrame:
     )
 
 
-def _with_baselines(
-    readings: DataFrame, population: DataFrame, chart: Chart, fields: tuple[str, ...]
-) -> DataFrame:
-    """Add ``_baselines``, an array with the given fields of each window that holds the reading."""
-    step = micros(chart.pane)
-    panes = F.sequence(F.unix_micros("win_start"), F.unix_micros("win_end") - step, F.lit(step))
-    by_pane = (
-        sliding_baselines(population, chart)
-        .withColumn("_pane", F.explode(panes))
-        .groupBy(*chart.keys, "_pane")
-        .agg(F.collect_list(F.struct(*fields)).alias("_baselines"))
-    )
-    paned = readings.withColumn("_pane", pane_start(chart))
-    return attach(paned, by_pane, (*chart.keys, "_pane")).drop("_pane")
-
-
-def score_in_windows(readings: DataFrame, chart: Chart) -> DataFrame:
-    """One row per reading and window that holds it, with baseline, limits, z-score and flags.
+class Baselines:
+    """The ``sliding_baselines`` of a chart, ready to score the readings they were made from.
 
-    A baseline includes the reading itself and the later readings of the window.
+    A baseline includes the scored reading itself and the later readings of its window.
     """
-    pairs = _with_baselines(readings, readings, chart, BASELINE)
-    return with_verdicts(pairs.select(*readings.columns, F.inline("_baselines")), chart)
-
 
-def with_window_z_scores(
-    readings: DataFrame, chart: Chart, name: str = "z_scores", population: DataFrame | None = None
-) -> DataFrame:
-    """Add an array of each reading's z-scores, one per window that holds it.
-
-    The baselines are those of ``population``, by default the readings themselves.
-    """
-    population = readings if population is None else population
-    z_scores = F.transform(
-        "_baselines", lambda window: z_score(chart.value, window.moving_avg, window.moving_stddev)
-    )
-    attached = _with_baselines(readings, population, chart, ("moving_avg", "moving_stddev"))
-    return attached.withColumn(name, z_scores).drop("_baselines")
-
-
-def score_in_newest_window(readings: DataFrame, chart: Chart) -> DataFrame:
-    """Score each reading once, in the last window that holds it."""
-    windowed = readings.withColumn("win_start", floor_time(chart.time, chart.slide))
-    baselines = sliding_baselines(readings, chart)
-    return with_verdicts(attach(windowed, baselines, (*chart.keys, "win_start")), chart)
+    def __init__(self, windows: DataFrame, chart: Chart) -> None:
+        self.windows, self.chart = windows, chart
+
+    @classmethod
+    def of(cls, readings: DataFrame, chart: Chart) -> Baselines:
+        """The baselines of ``readings``."""
+        return cls(sliding_baselines(readings, chart), chart)
+
+    def score_in_windows(self, readings: DataFrame) -> DataFrame:
+        """One row per reading and window that holds it, with baseline, limits and verdicts."""
+        attached = self._attached(readings, BASELINE)
+        return with_verdicts(attached.select(*readings.columns, F.inline("_windows")), self.chart)
+
+    def score_in_newest_window(self, readings: DataFrame) -> DataFrame:
+        """Score each reading once, in the last window that holds it."""
+        return with_verdicts(self._joined_by_newest_window(readings, self.windows), self.chart)
+
+    def with_z_scores(self, readings: DataFrame, name: str = "z_scores") -> DataFrame:
+        """Add an array of each reading's z-scores, one per window that holds it."""
+
+        def distance(window: Column) -> Column:
+            return z_score(self.chart.value, window.moving_avg, window.moving_stddev)
+
+        attached = self._attached(readings, ("win_end", "moving_avg", "moving_stddev"))
+        return attached.withColumn(name, F.transform("_windows", distance)).drop("_windows")
+
+    def _joined_by_newest_window(self, readings: DataFrame, windows: DataFrame) -> DataFrame:
+        newest = floor_time(self.chart.time, self.chart.slide)
+        window = (*self.chart.keys, "win_start")
+        return attach(readings.withColumn("win_start", newest), windows, window)
+
+    def _attached(self, readings: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+        """Add ``_windows``: the fields of a reading's newest window and of those just before."""
+        chart = self.chart
+        in_order = Window.partitionBy(*chart.keys).orderBy("win_start")
+        steps = range(math.ceil(chart.window / chart.slide))
+        overlapping = F.array(*(F.lag("_fields", step).over(in_order) for step in steps))
+        windows = self.windows.withColumn("_fields", F.struct(*fields)).select(
+            *chart.keys, "win_start", overlapping.alias("_windows")
+        )
+        attached = self._joined_by_newest_window(readings, windows).drop("win_start")
+        if chart.window % chart.slide:
+            # The oldest of those windows ends partway through the reading's slide.
+            holding = F.filter("_windows", lambda window: window.win_end > F.col(chart.time))
+            return attached.withColumn("_windows", holding)
+        return attached

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import aliased
 from gaugeline.functions.times import MINUTE, floor_time, utc_date
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.relational import attach, with_group_summary
@@ -23,16 +24,16 @@ PROFILES_PER_TASK = 256
 
 def linked_groups(alerts: DataFrame, quiet_devices: int = QUIET_MINUTE_DEVICES) -> DataFrame:
     """Each device with its group, named after its least device, and its number of direct links."""
-    presence = alerts.select("device_id", floor_time("event_time", MINUTE).alias("minute")).distinct()
-    presence = materialise(with_group_summary(presence, ("minute",), _devices=F.count("*")), "presence")
-    is_crowded = F.col("_devices") > quiet_devices
-    quiet_pairs = _coincidences(presence.where(~is_crowded & (F.col("_devices") > 1)))
-    quiet_pairs = quiet_pairs.where(F.col("a") != F.col("b"))
-    crowded = presence.where(is_crowded)
+    minutes = alerts.select("device_id", floor_time("event_time", MINUTE).alias("minute"))
+    presence = materialise(_with_attendance(minutes.distinct()), "presence")
+    quiet = presence.where(F.col("_attendance").between(2, quiet_devices))
+    crowded = presence.where(F.col("_attendance") > quiet_devices).drop("_attendance")
+    quiet_pairs = _coincidences(quiet).where(F.col("a") != F.col("b"))
     if crowded.isEmpty():
-        links = quiet_pairs.where(_spans_two_dates()).select("a", "b", F.lit(1).alias("links"))
+        links = _single_links(quiet_pairs.where(_spans_two_dates()))
     else:
-        links = _links_with_crowds(quiet_pairs, crowded)
+        profiles = _Profiles(crowded)
+        links = profiles.links().unionByName(profiles.further_links(quiet_pairs))
     links = materialise(links, "links")
 
     roots = connected_components(links.select("a", "b")).toDF("device_id", "group_id")
@@ -49,75 +50,96 @@ def linked_groups(alerts: DataFrame, quiet_devices: int = QUIET_MINUTE_DEVICES)
     )
 
 
-def _spans_two_dates(first: Column | None = None, last: Column | None = None) -> Column:
-    first = F.col("first_date") if first is None else first
-    last = F.col("last_date") if last is None else last
-    return F.coalesce(first < last, F.lit(False))
+class _Profiles:
+    """The devices of crowded minutes, each represented by the least device with the same ones.
+
+    Links are edges from ``a`` to ``b`` that span the groups; each adds ``links`` to the count
+    of ``a``.
+    """
+
+    def __init__(self, crowded: DataFrame) -> None:
+        # The calendar bounds the minutes of one device.
+        attended = F.array_sort(F.collect_list("minute")).alias("_minutes")
+        members = with_group_summary(
+            crowded.groupBy("device_id").agg(attended),
+            ("_minutes",),
+            profile=F.min("device_id"),
+            _members=F.count("*"),
+        )
+        self._members = materialise(members.drop("_minutes"), "profiles")
+        self._leaders = self._members.where(F.col("device_id") == F.col("profile"))
+        self._presence = crowded.join(self._leaders, "device_id", "left_semi")
+
+    def links(self) -> DataFrame:
+        """The links for which crowded minutes suffice."""
+        spans = with_group_summary(self._presence, ("device_id",), **_date_range())
+        lasting = _with_attendance(spans.where(_spans_two_dates()))
+        linked = _coincidences(lasting).where(_spans_two_dates()).select("a", "b")
+        linked = materialise(linked, "profile-links")
+        sizes = self._leaders.select(F.col("profile").alias("b"), "_members")
+        # A lasting profile is linked with itself, but a device is not.
+        reach = (
+            attach(linked, sizes, ("b",))
+            .groupBy(F.col("a").alias("profile"))
+            .agg((F.sum("_members") - 1).alias("links"))
+        )
+        to_leaders = (
+            attach(self._members, reach, ("profile",))
+            .where(F.col("links").isNotNull())
+            .select(F.col("device_id").alias("a"), F.col("profile").alias("b"), "links")
+        )
+        return to_leaders.unionByName(linked.withColumn("links", F.lit(0)))
+
+    def further_links(self, quiet_pairs: DataFrame) -> DataFrame:
+        """The links for which crowded minutes do not suffice, but all minutes together do."""
+        pairs, ends = quiet_pairs, ("_of_a", "_of_b")
+        for device, profile in zip("ab", ends, strict=True):
+            profiles = self._members.select("device_id", "profile").toDF(device, profile)
+            pairs = attach(pairs, profiles, (device,))
+        in_crowds = (
+            pairs.select(*ends)
+            .distinct()
+            .join(self._presence.toDF("_of_a", "minute"), "_of_a")
+            .join(self._presence.toDF("_of_b", "minute"), ["_of_b", "minute"])
+            .groupBy(*ends)
+            .agg(*aliased(_date_range()))
+            .toDF(*ends, "_first", "_last")
+        )
+        overall = {
+            "first_date": F.least("first_date", "_first"),
+            "last_date": F.greatest("last_date", "_last"),
+        }
+        unlinked = attach(pairs, in_crowds, ends).where(F.col("_first").eqNullSafe(F.col("_last")))
+        return _single_links(unlinked.withColumns(overall).where(_spans_two_dates()))
+
+
+def _with_attendance(presence: DataFrame) -> DataFrame:
+    return with_group_summary(presence, ("minute",), _attendance=F.count("*"))
+
+
+def _date_range() -> dict[str, Column]:
+    return {"first_date": utc_date(F.min("minute")), "last_date": utc_date(F.max("minute"))}
+
+
+def _spans_two_dates() -> Column:
+    return F.col("first_date") < F.col("last_date")
+
+
+def _single_links(pairs: DataFrame) -> DataFrame:
+    return pairs.select("a", "b", F.lit(1).alias("links"))
 
 
 def _coincidences(presence: DataFrame) -> DataFrame:
     """The first and last date on which ``a`` and ``b`` share a minute, for ``a`` equal ``b`` too.
 
-    ``_devices`` is the number of rows of a minute. Large minutes are spread over several tasks.
+    A minute with a large attendance is spread over several tasks.
     """
-    parts = F.ceil(F.col("_devices") / PROFILES_PER_TASK)
-    left = presence.select(
-        "minute", F.col("device_id").alias("a"), F.pmod(F.xxhash64("device_id"), parts).alias("_part")
-    )
-    right = presence.select(
-        "minute", F.col("device_id").alias("b"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
-    )
-    date = utc_date("minute")
+    parts = F.ceil(F.col("_attendance") / PROFILES_PER_TASK)
+    own_part, every_part = F.pmod(F.xxhash64("device_id"), parts), F.sequence(F.lit(0), parts - 1)
+    left = presence.select("minute", own_part, "device_id").toDF("minute", "_part", "a")
+    right = presence.select("minute", F.explode(every_part), "device_id")
     return (
-        left.join(right, ["minute", "_part"])
+        left.join(right.toDF("minute", "_part", "b"), ["minute", "_part"])
         .groupBy("a", "b")
-        .agg(F.min(date).alias("first_date"), F.max(date).alias("last_date"))
-    )
-
-
-def _links_with_crowds(quiet_pairs: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` that span the groups, each adding ``links`` to the count of ``a``."""
-    # The calendar bounds the minutes of one device. A profile is named after its least device.
-    attended = crowded.groupBy("device_id").agg(F.array_sort(F.collect_list("minute")).alias("_minutes"))
-    members = with_group_summary(attended, ("_minutes",), profile=F.min("device_id"), _size=F.count("*"))
-    members = materialise(members.drop("_minutes"), "profiles")
-    leaders = members.where(F.col("device_id") == F.col("profile"))
-
-    def with_profile_of(pairs: DataFrame, end: str) -> DataFrame:
-        profiles = members.select(F.col("device_id").alias(end), F.col("profile").alias(f"_of_{end}"))
-        return attach(pairs, profiles, (end,))
-
-    # Only a profile that spans two dates can be linked by crowded minutes alone.
-    minutes = crowded.join(leaders, "device_id", "left_semi").select("device_id", "minute")
-    date = utc_date("minute")
-    lasting = with_group_summary(minutes, ("device_id",), first_date=F.min(date), last_date=F.max(date))
-    lasting = with_group_summary(lasting.where(_spans_two_dates()), ("minute",), _devices=F.count("*"))
-    profile_links = materialise(_coincidences(lasting).where(_spans_two_dates()).select("a", "b"), "profile-links")
-    sizes = leaders.select(F.col("profile").alias("b"), "_size")
-    reach = attach(profile_links, sizes, ("b",)).groupBy(F.col("a").alias("profile")).agg(
-        (F.sum("_size") - 1).alias("links")
-    )
-    through_profile = (
-        attach(members, reach, ("profile",))
-        .where(F.col("links").isNotNull())
-        .select(F.col("device_id").alias("a"), F.col("profile").alias("b"), "links")
-    )
-
-    # A quiet coincidence adds a link if crowded minutes do not suffice but all minutes do.
-    ends = ("_of_a", "_of_b")
-    pairs = with_profile_of(with_profile_of(quiet_pairs, "a"), "b")
-    shared = (
-        pairs.select(*ends)
-        .distinct()
-        .join(minutes.toDF("_of_a", "minute"), "_of_a")
-        .join(minutes.toDF("_of_b", "minute"), ["_of_b", "minute"])
-        .groupBy(*ends)
-        .agg(F.min(date).alias("_first"), F.max(date).alias("_last"))
-    )
-    further = attach(pairs, shared, ends).where(
-        ~_spans_two_dates(F.col("_first"), F.col("_last"))
-        & _spans_two_dates(F.least("first_date", "_first"), F.greatest("last_date", "_last"))
-    )
-    return through_profile.unionByName(further.select("a", "b", F.lit(1).alias("links"))).unionByName(
-        profile_links.withColumn("links", F.lit(0))
+        .agg(*aliased(_date_range()))
     )

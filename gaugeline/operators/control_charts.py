@@ -59,10 +59,8 @@ def run_rule_violations(
     readings: DataFrame, rules: tuple[RunRule, ...] = WESTERN_ELECTRIC_RULES
 ) -> DataFrame:
     """One row per reading and rule that it breaks, with its signed distance in ``sigmas``."""
-    depth = max(rule.span for rule in rules)
-    series = OrderedGroups(readings, SERIES, SERIES_ORDER)
-    recent = [f"_back_{steps}" for steps in range(depth)]
-    lags = {name: F.lag("metric_value", steps).over(series.window) for steps, name in enumerate(recent)}
+    recent = [f"_back_{steps}" for steps in range(max(rule.span for rule in rules))]
+    lagged = OrderedGroups(readings, SERIES, SERIES_ORDER).with_lags("metric_value", recent[1:])
 
     def standardised(name: str) -> Column:
         sigmas = signed_z(name, "center", "sigma")
@@ -74,7 +72,8 @@ def run_rule_violations(
 
     broken = [F.when(any_of(is_broken(r, side) for side in (1, -1)), r.number) for r in rules]
     return (
-        attach(series.with_neighbours(lags, before=depth - 1), _series_baselines(readings), SERIES)
+        attach(lagged, _series_baselines(readings), SERIES)
+        .withColumn(recent[0], F.col("metric_value"))
         .withColumns({name: standardised(name) for name in recent})
         .withColumn("rule_no", F.explode(F.array(*broken)))
         .where(F.col("rule_no").isNotNull())
@@ -113,9 +112,9 @@ def xbar_s(readings: DataFrame, subgroup: timedelta = timedelta(minutes=5)) -> D
 
 def with_moving_range(readings: DataFrame) -> DataFrame:
     """Add ``moving_range``: the absolute step from the series' previous value, if there is one."""
-    series = OrderedGroups(readings, SERIES, SERIES_ORDER)
-    step = F.abs(F.col("metric_value") - F.lag("metric_value").over(series.window))
-    return series.with_neighbours({"moving_range": step}, before=1)
+    lagged = OrderedGroups(readings, SERIES, SERIES_ORDER).with_lags("metric_value", ["_previous"])
+    step = F.abs(F.col("metric_value") - F.col("_previous"))
+    return lagged.select(*readings.columns, step.alias("moving_range"))
 
 
 def individuals_signals(readings: DataFrame) -> DataFrame:
@@ -177,8 +176,8 @@ def ewma(readings: DataFrame, weight: float = 0.2) -> DataFrame:
 
 def with_tolerances(rows: DataFrame, specs: DataFrame) -> DataFrame:
     """Add each metric's ``lsl`` and ``usl``: null where there is no finite limit."""
-    limits = specs.select("metric_name", *(finite_or_null(side).alias(side) for side in ("lsl", "usl")))
-    return rows.join(limits, "metric_name", "left")
+    limits = aliased({side: finite_or_null(side) for side in ("lsl", "usl")})
+    return rows.join(specs.select("metric_name", *limits), "metric_name", "left")
 
 
 def capability(readings: DataFrame, specs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import ColumnOrName, is_finite, present
+from gaugeline.functions.columns import ColumnOrName, aliased, is_finite, let, present
 from gaugeline.functions.payloads import (
     SENSOR_FORMAT,
     PayloadFormat,
@@ -18,10 +18,9 @@ from gaugeline.functions.payloads import (
     outbound_fields,
     parse_whole,
     utf8_text,
-    whole_value,
 )
-from gaugeline.operators.relational import computed_once
 
+_REQUIRED = ("sensor_id", "reading")
 _SPELLED_NUMBER = r"^ *-?[0-9]+([.,][0-9]+)? *\z"
 _BRACKETED = r"(?s)^[ \t\r\n]*\[(.*)\][ \t\r\n]*\z"
 
@@ -34,18 +33,35 @@ def decode(records: DataFrame, payload_format: PayloadFormat) -> DataFrame:
     types = ", ".join(
         f"`{field.name}` {'variant' if field.convert else 'string'}" for field in payload_format
     )
-    parsed = computed_once(records, _json=parse_whole(utf8_text("payload"), f"struct<{types}>"))
-    body = whole_value(F.col("_json"))
-    fields = {
-        field.column: field.convert(body[field.name]) if field.convert else body[field.name]
-        for field in payload_format
-    }
-    return computed_once(parsed, **fields, is_object=body.isNotNull()).drop("_json")
+
+    def typed(body: Column) -> Column:
+        fields = {
+            field.column: field.convert(body[field.name]) if field.convert else body[field.name]
+            for field in payload_format
+        }
+        return F.struct(*aliased(fields), body.isNotNull().alias("is_object"))
+
+    return _unpacked(records, let(parse_whole(utf8_text("payload"), f"struct<{types}>"), typed))
+
+
+def _unpacked(rows: DataFrame, costly: Column) -> DataFrame:
+    """Add the fields of a struct in a way that keeps later filters from evaluating it again.
+
+    The optimiser copies a projected expression into every predicate that it pushes down, but
+    pushes nothing through the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(costly)))
 
 
 def is_valid_sensor_record() -> Column:
     """False for the decoded sensor records that belong in the dead-letter topic."""
-    return present("sensor_id", "reading")
+    return present(*_REQUIRED)
+
+
+def corrupt_sensor_records(records: DataFrame) -> DataFrame:
+    """The sensor records that are not valid, unchanged."""
+    required = [field for field in SENSOR_FORMAT if field.column in _REQUIRED]
+    return decode(records, required).where(~is_valid_sensor_record()).select(*records.columns)
 
 
 def is_complete_sensor_record() -> Column:
@@ -70,19 +86,17 @@ def decode_leniently(records: DataFrame) -> DataFrame:
     may be a number in quotes, with a decimal point or comma.
     """
     text = F.regexp_replace(utf8_text("payload"), _BRACKETED, "$1")
-    parsed = computed_once(
-        records,
-        _texts=parse_whole(text, "map<string, string>"),
-        _values=parse_whole(text, "map<string, variant>"),
-    )
+    maps = {
+        "_texts": parse_whole(text, "map<string, string>"),
+        "_values": parse_whole(text, "map<string, variant>"),
+    }
+    parsed = _unpacked(records, F.struct(*aliased(maps)))
 
     def last_named(source: str, name: str) -> Column:
-        matches = F.filter(
-            F.map_entries(whole_value(F.col(source))),
-            lambda entry: F.translate(entry.key, string.ascii_uppercase, string.ascii_lowercase)
-            == name,
-        )
-        return F.try_element_at(matches, F.lit(-1))["value"]
+        def has_name(entry: Column) -> Column:
+            return F.translate(entry.key, string.ascii_uppercase, string.ascii_lowercase) == name
+
+        return F.try_element_at(F.filter(F.map_entries(source), has_name), F.lit(-1))["value"]
 
     reading = last_named("_values", "reading")
     spelled = json_string(reading)

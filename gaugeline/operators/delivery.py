@@ -32,7 +32,9 @@ def fates_by_sender(records: DataFrame, allowed: timedelta) -> DataFrame:
         F.count("*").alias("records"), F.max("received_at").alias("last_received_at")
     )
     share = F.col("records") / F.sum("records").over(Window.partitionBy("sender"))
-    return counts.select("sender", "fate", "records", share.alias("sender_share"), "last_received_at")
+    return counts.select(
+        "sender", "fate", "records", share.alias("sender_share"), "last_received_at"
+    )
 
 
 def lag_by_device(readings: DataFrame, allowed: timedelta) -> DataFrame:
@@ -54,7 +56,8 @@ def lag_by_device(readings: DataFrame, allowed: timedelta) -> DataFrame:
         )
     )
     lags = timed.withColumn("lag", lag)
-    return counts.join(quantiles(lags, device, "lag", "reading_id", p50_lag=0.5, p99_lag=0.99), "device_id")
+    typical = quantiles(lags, device, "lag", "reading_id", p50_lag=0.5, p99_lag=0.99)
+    return counts.join(typical, "device_id")
 
 
 def behind_watermark(

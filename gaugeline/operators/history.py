@@ -27,18 +27,19 @@ from gaugeline.operators.relational import attach, with_group_summary
 from gaugeline.session import materialise
 from gaugeline.settings import SERIES
 
+# The keys of historical baselines, most specific first.
+_BASES = {"device": SERIES, "metric": ("metric_name",)}
+
 
 def rolling_statistics(history: DataFrame, length: timedelta = timedelta(minutes=5)) -> DataFrame:
     """At each row, the statistics of its series over the ``length`` up to and including it."""
     points = history.select("metric_name", "device_id", "event_time", "metric_value")
     framed = with_frame_baseline(points, points, SERIES, shifted("event_time", MICROSECOND), length)
-    return framed.withColumnsRenamed(
-        {"sample_count": "rolling_count", "moving_avg": "rolling_avg", "moving_stddev": "rolling_stddev"}
-    )
+    return framed.toDF(*points.columns, "rolling_count", "rolling_avg", "rolling_stddev")
 
 
 def time_rollups(history: DataFrame) -> DataFrame:
-    """Statistics per metric and hour, day and month, all pooled from one summary per device-hour."""
+    """Statistics per metric and hour, day and month, pooled from one summary per device-hour."""
     period = ("grain", "metric_name", "period_start")
     part = Moments.named("_hour")
     device_hours = (
@@ -50,8 +51,9 @@ def time_rollups(history: DataFrame) -> DataFrame:
         .select("*", enclosing_periods("hour"))
     )
     whole = part.pooled(F.col("_pivot"))
+    pivot = F.max_by(part.least, F.struct(part.size, part.least))
     return (
-        with_group_summary(device_hours, period, _pivot=F.max_by(part.least, F.struct(part.size, part.least)))
+        with_group_summary(device_hours, period, _pivot=pivot)
         .groupBy(*period)
         .agg(
             whole.size.alias("readings"),
@@ -89,7 +91,8 @@ def monthly_drift(history: DataFrame) -> DataFrame:
     cumulative = OrderedGroups(steps, comparison, ("metric_value",)).with_running(
         _now_at_most=(F.sum, now), _before_at_most=(F.sum, before)
     )
-    gap = F.try_divide("_now_at_most", "readings") - F.try_divide("_before_at_most", "previous_readings")
+    share_now = F.try_divide("_now_at_most", "readings")
+    gap = share_now - F.try_divide("_before_at_most", "previous_readings")
     return (
         attach(cumulative, totals, comparison)
         .groupBy(*comparison, "readings", "previous_readings")
@@ -101,26 +104,24 @@ def monthly_drift(history: DataFrame) -> DataFrame:
 class HistoricalBaselines:
     """Fixed means and deviations per series and per metric, where the history is long enough."""
 
-    _LEVELS = {"device": SERIES, "metric": ("metric_name",)}
-
     def __init__(self, history: DataFrame, min_values: int = 30) -> None:
         self._tables = {}
-        for basis, keys in self._LEVELS.items():
+        for basis, keys in _BASES.items():
             baseline = F.struct(
                 F.lit(basis).alias("basis"),
                 mean_of("metric_value").alias("historical_avg"),
                 stddev_of("metric_value").alias("historical_stddev"),
-            )
-            groups = history.groupBy(*keys).agg(baseline.alias(f"_{basis}"), F.count("*").alias("_values"))
+            ).alias(f"_{basis}")
+            groups = history.groupBy(*keys).agg(baseline, F.count("*").alias("_values"))
             long_enough = groups.where(F.col("_values") >= min_values).drop("_values")
             self._tables[basis] = materialise(long_enough, f"{basis}-baselines")
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Judge a table or a stream by the most specific baseline that exists for each reading."""
         joined = readings
-        for basis, keys in self._LEVELS.items():
+        for basis, keys in _BASES.items():
             joined = attach(joined, self._tables[basis], keys)
-        chosen = F.coalesce(*(f"_{basis}" for basis in self._LEVELS))
+        chosen = F.coalesce(*(f"_{basis}" for basis in _BASES))
         return (
             joined.withColumn("_chosen", chosen)
             .select(*readings.columns, "_chosen.*")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import all_of, flag, present
+from gaugeline.functions.columns import aliased, all_of, flag, present
 from gaugeline.functions.detectors import signed_z
 from gaugeline.functions.moments import correlation_of, mean_of, stddev_of
 from gaugeline.operators.relational import with_group_summary
@@ -44,14 +44,14 @@ def standardised_points(readings: DataFrame, metrics: tuple[str, str]) -> DataFr
         **{f"_mean_{name}": mean_of(name) for name in metrics},
         **{f"_stddev_{name}": stddev_of(name) for name in metrics},
     )
-    return summarised.where((F.col("_points") >= MIN_POINTS) & present("correlation")).select(
-        *points.columns,
-        *(signed_z(name, f"_mean_{name}", f"_stddev_{name}").alias(f"{name}_z") for name in metrics),
-        "correlation",
-    )
+    scores = {f"{name}_z": signed_z(name, f"_mean_{name}", f"_stddev_{name}") for name in metrics}
+    varying = summarised.where((F.col("_points") >= MIN_POINTS) & present("correlation"))
+    return varying.select(*points.columns, *aliased(scores), "correlation")
 
 
-def hotelling_t2(readings: DataFrame, metrics: tuple[str, str], limit: float = T2_LIMIT) -> DataFrame:
+def hotelling_t2(
+    readings: DataFrame, metrics: tuple[str, str], limit: float = T2_LIMIT
+) -> DataFrame:
     """Each point's squared Mahalanobis distance from the centre of its device's points."""
     x, y = (F.col(f"{name}_z") for name in metrics)
     r = F.col("correlation")
@@ -59,7 +59,8 @@ def hotelling_t2(readings: DataFrame, metrics: tuple[str, str], limit: float = T
         standardised_points(readings, metrics)
         .where(F.abs(r) < MAX_CORRELATION)
         .withColumn("t2", (x * x - 2 * r * x * y + y * y) / (1 - r * r))
-        .select("device_id", "event_time", *metrics, "t2", flag(F.col("t2") > limit).alias("is_anomaly"))
+        .select("device_id", "event_time", *metrics, "t2")
+        .withColumn("is_anomaly", flag(F.col("t2") > limit))
     )
 
 
@@ -72,6 +73,10 @@ def correlation_breaks(readings: DataFrame, cut: datetime, tolerance: float = 0.
     is_before = F.col("event_time") < cut
     periods = {"before": is_before, "after": ~is_before}
     counts = {f"points_{name}": F.count_if(within) for name, within in periods.items()}
+    correlations = {
+        f"corr_{name}": correlation_of(F.when(within, F.col("a")), F.when(within, F.col("b")))
+        for name, within in periods.items()
+    }
     has_enough = all_of(F.col(name) >= MIN_POINTS for name in counts)
     instants = readings.groupBy(*SERIES, "event_time").agg(mean_of("metric_value").alias("value"))
     dense = with_group_summary(instants, SERIES, **counts).where(has_enough)
@@ -85,13 +90,7 @@ def correlation_breaks(readings: DataFrame, cut: datetime, tolerance: float = 0.
         .join(side("b"), ["device_id", "event_time"])
         .where(F.col("metric_a") < F.col("metric_b"))
         .groupBy("device_id", "metric_a", "metric_b")
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            *(
-                correlation_of(F.when(within, F.col("a")), F.when(within, F.col("b"))).alias(f"corr_{name}")
-                for name, within in periods.items()
-            ),
-        )
+        .agg(*aliased(counts), *aliased(correlations))
         .where(has_enough)
         .withColumn("is_break", flag(F.abs(F.col("corr_before") - F.col("corr_after")) > tolerance))
     )

@@ -8,6 +8,7 @@ as a few copied neighbours or as one summary row per block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
@@ -19,11 +20,14 @@ from gaugeline.session import materialise, parallelism
 
 BLOCK = "_block"
 IS_OWN = "_is_own"
-_OFFSET = "_offset"
-
-BLOCK_ROWS_SETTING = "spark.gaugeline.blockRows"
-MIN_BLOCK_ROWS = 20_000
-MAX_BLOCK_ROWS = 1_000_000
+RANK = "_rank"
+GROUP_SIZE = "_group_size"
+
+# A group is long if it has more rows than this setting. By default that is an even share of the
+# table for each task, within the two bounds.
+TASK_ROWS_SETTING = "spark.gaugeline.taskRows"
+MIN_TASK_ROWS = 20_000
+MAX_TASK_ROWS = 2_000_000
 BLOCKS_PER_TASK = 4
 
 Aggregate = Callable[[Column], Column]
@@ -50,8 +54,8 @@ class OrderedGroups:
     ``order`` should tell all rows of a group apart: rows that tie are sorted by one task.
 
     Attributes:
-        short: the rows of the groups that fit one block.
-        long: the rows of the other groups.
+        short: the rows of the groups that stay a single block.
+        long: the rows of the other groups, with their ``RANK``, from 1, and ``GROUP_SIZE``.
     """
 
     def __init__(
@@ -64,47 +68,42 @@ class OrderedGroups:
         self.keys, self.order = tuple(keys), tuple(order)
         spark = rows.sparkSession
         counted = rows if counted is None else counted
-        sizes = counted.groupBy(*keys).agg(F.count("*").alias("_size"))
-        total, longest = sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
-        balanced = total // (BLOCKS_PER_TASK * parallelism(spark))
-        default = min(max(balanced, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-        self.block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(default)))
-        self._tasks = max(parallelism(spark), total // MAX_BLOCK_ROWS)
-        self.has_long = longest > self.block_rows
+        sizes = counted.groupBy(*keys).agg(F.count("*").alias(GROUP_SIZE))
+        total, longest = sizes.agg(F.sum(GROUP_SIZE), F.max(GROUP_SIZE)).fillna(0).first()
+        share = min(max(total // parallelism(spark), MIN_TASK_ROWS), MAX_TASK_ROWS)
+        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(share)))
+        self.block_rows = math.ceil(task_rows / BLOCKS_PER_TASK)
+        self._tasks = max(parallelism(spark), total // MAX_TASK_ROWS)
+        self.has_long = longest > task_rows
         if self.has_long:
-            long_sizes = materialise(sizes.where(F.col("_size") > self.block_rows), "long-groups")
+            long_sizes = materialise(sizes.where(F.col(GROUP_SIZE) > task_rows), "long-groups")
             marked = attach(rows, long_sizes, keys)
-            self.short = marked.where(F.col("_size").isNull()).drop("_size")
-            self.long = self._numbered(marked.where(F.col("_size").isNotNull()).drop("_size"))
+            self.short = marked.where(F.col(GROUP_SIZE).isNull()).drop(GROUP_SIZE)
+            self.long = self._with_rank(marked.where(F.col(GROUP_SIZE).isNotNull()))
         else:
-            self.short = rows
-            self.long = rows.where(F.lit(False)).withColumn(_OFFSET, F.lit(0).cast("bigint"))
-
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        """Add each row's offset in its group: sort by range, then count up the ranges."""
-        columns = (*self.keys, *self.order)
-        ranged = materialise(
-            rows.repartitionByRange(self._tasks, *columns)
-            .sortWithinPartitions(*columns)
-            .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
-            "sorted-groups",
-        )
-        ranges = ranged.groupBy(*self.keys, "_range").agg(
-            F.count("*").alias("_rows"), F.min("_id").alias("_first_id")
-        )
+            numbers = dict.fromkeys((GROUP_SIZE, RANK), F.lit(0).cast("bigint"))
+            self.short, self.long = rows, rows.limit(0).withColumns(numbers)
+
+    def _with_rank(self, rows: DataFrame) -> DataFrame:
+        """Sort the rows into ranges, then count up the ranges of each group."""
+        columns, part = (*self.keys, *self.order), (*self.keys, "_range")
+        places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+        ranged = rows.repartitionByRange(self._tasks, *columns).sortWithinPartitions(*columns)
+        ranged = materialise(ranged.withColumns(places), "sorted-groups")
+        ranges = ranged.groupBy(*part).agg(F.count("*").alias("_rows"), F.min("_id").alias("_id"))
         earlier = before_here(Window.partitionBy(*self.keys).orderBy("_range"))
-        shift = F.zeroifnull(F.sum("_rows").over(earlier)) - F.col("_first_id")
-        shifts = materialise(ranges.select(*self.keys, "_range", shift.alias("_shift")), "ranges")
-        numbered = attach(ranged, shifts, (*self.keys, "_range"))
-        return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(_OFFSET))
+        shift = F.zeroifnull(F.sum("_rows").over(earlier)) + 1 - F.col("_id")
+        shifts = materialise(ranges.select(*part, shift.alias("_shift")), "ranges")
+        rank = (F.col("_id") + F.col("_shift")).alias(RANK)
+        return attach(ranged, shifts, part).select(*rows.columns, rank)
 
     def _block_at(self, distance: int = 0) -> Column:
         """The block of the row that lies ``distance`` rows further on in a long group."""
-        return F.greatest(floor_divide(F.col(_OFFSET) + distance, self.block_rows), F.lit(0))
+        return F.greatest(floor_divide(F.col(RANK) + (distance - 1), self.block_rows), F.lit(0))
 
     def _with_short(self, long: DataFrame, **columns: Column) -> DataFrame:
         short = self.short.withColumns({BLOCK: F.lit(0).cast("bigint"), **columns})
-        return short.unionByName(long.drop(_OFFSET), allowMissingColumns=True)
+        return short.unionByName(long.drop(RANK, GROUP_SIZE), allowMissingColumns=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -117,9 +116,12 @@ class OrderedGroups:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
 
     @property
-    def position(self) -> Column:
-        """The position, from 1, of each of ``rows`` in its whole group."""
-        return F.col(BLOCK) * self.block_rows + F.row_number().over(self.window)
+    def ranked(self) -> DataFrame:
+        """All rows, each with its ``RANK``, from 1, and the ``GROUP_SIZE``."""
+        group = Window.partitionBy(*self.keys)
+        rank = F.row_number().over(group.orderBy(*self.order))
+        short = self.short.withColumns({RANK: rank, GROUP_SIZE: F.count("*").over(group)})
+        return short.unionByName(self.long)
 
     def bundled(self, rows: DataFrame) -> GroupedData:
         """Group whole blocks into bundles that are worth one call of a pandas function.
@@ -140,12 +142,10 @@ class OrderedGroups:
         long = long.withColumn(IS_OWN, F.col(BLOCK) == self._block_at())
         return self._with_short(long, **{IS_OWN: F.lit(True)})
 
-    def with_neighbours(
-        self, columns: Mapping[str, Column], before: int = 0, after: int = 0
-    ) -> DataFrame:
-        """Add expressions over ``window`` that look at most so many rows back and ahead."""
-        extended = self.padded(before, after).withColumns(dict(columns))
-        return extended.where(IS_OWN).drop(BLOCK, IS_OWN)
+    def with_lags(self, value: str, names: Sequence[str]) -> DataFrame:
+        """Add, under ``names``, the ``value`` of the row before, of the one before that, etc."""
+        lags = {name: F.lag(value, steps).over(self.window) for steps, name in enumerate(names, 1)}
+        return self.padded(before=len(names)).withColumns(lags).where(IS_OWN).drop(BLOCK, IS_OWN)
 
     def with_carry(self, summary: Mapping[str, Column], *steps: Mapping[str, Column]) -> DataFrame:
         """``rows``, with what each block needs to know about the other blocks of its group.

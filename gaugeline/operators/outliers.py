@@ -11,10 +11,10 @@ from gaugeline.functions.columns import aliased, flag
 from gaugeline.functions.detectors import signed_z, verdicts, z_score
 from gaugeline.functions.moments import Moments, mean_of
 from gaugeline.functions.times import HOUR, floor_time
-from gaugeline.operators.baselines import is_scorable, with_window_z_scores
+from gaugeline.operators.baselines import Baselines, is_scorable
 from gaugeline.operators.frames import with_frame_baseline
-from gaugeline.operators.ranks import medians
-from gaugeline.operators.relational import attach, with_group_summary
+from gaugeline.operators.ranks import with_median
+from gaugeline.operators.relational import with_group_summary
 from gaugeline.session import materialise
 from gaugeline.settings import DEVICE_CHART, FLEET_CHART, SERIES, Z_THRESHOLD, Chart
 
@@ -22,17 +22,19 @@ from gaugeline.settings import DEVICE_CHART, FLEET_CHART, SERIES, Z_THRESHOLD, C
 NORMAL_QUARTILE = 0.6745
 
 
-def count_above(z_scores: str, threshold: float) -> Column:
+def _count_above(z_scores: str, threshold: float) -> Column:
     """How many elements of an array of z-scores exceed ``threshold``."""
     return F.size(F.filter(z_scores, lambda z: z > threshold)).cast("bigint")
 
 
 def single_verdicts(readings: DataFrame, chart: Chart) -> DataFrame:
-    """One route per reading: ``anomaly`` if any of its windows says so, ``clean`` or ``unscored``."""
-    scored = with_window_z_scores(readings.where(is_scorable(chart)), chart).select(
+    """Give each reading one route: ``anomaly`` if a window says so, ``clean`` or ``unscored``."""
+    scorable = readings.where(is_scorable(chart))
+    baselines = Baselines.of(scorable, chart)
+    scored = baselines.with_z_scores(scorable).select(
         *readings.columns,
-        count_above("z_scores", chart.sigmas).alias("spc_windows"),
-        count_above("z_scores", chart.z_threshold).alias("outlier_windows"),
+        _count_above("z_scores", chart.sigmas).alias("spc_windows"),
+        _count_above("z_scores", chart.z_threshold).alias("outlier_windows"),
         F.array_min("z_scores").alias("min_z"),
         F.array_max("z_scores").alias("max_z"),
     )
@@ -51,9 +53,10 @@ def scoped_outliers(
     """The readings that are outliers against the fleet, their own device or both."""
     scored = readings
     for name, chart in (("fleet_z", fleet), ("device_z", device)):
-        scored = with_window_z_scores(scored, chart, name, population=readings)
+        scored = Baselines.of(readings, chart).with_z_scores(scored, name)
         scored = scored.withColumn(name, F.array_max(name))
-    in_fleet, on_device = F.col("fleet_z") > fleet.z_threshold, F.col("device_z") > device.z_threshold
+    in_fleet = F.col("fleet_z") > fleet.z_threshold
+    on_device = F.col("device_z") > device.z_threshold
     scope = F.when(in_fleet & on_device, "both").when(in_fleet, "fleet").otherwise("device")
     return scored.where(in_fleet | on_device).withColumn("outlier_scope", scope)
 
@@ -73,12 +76,11 @@ def robust_outliers(
     """
     group = (*SERIES, "_period")
     grouped = readings.withColumn("_period", floor_time("event_time", period))
-    centres = medians(grouped, group, "metric_value", "reading_id", "median_value")
-    centred = attach(grouped, materialise(centres, "medians"), group).withColumn(
+    centred = with_median(grouped, group, "metric_value", "reading_id", "median_value").withColumn(
         "_distance", F.abs(F.col("metric_value") - F.col("median_value"))
     )
     return (
-        attach(centred, medians(centred, group, "_distance", "reading_id", "mad"), group)
+        with_median(centred, group, "_distance", "reading_id", "mad", counted=grouped)
         .withColumn("robust_z", F.try_divide(NORMAL_QUARTILE * F.col("_distance"), "mad"))
         .where(F.col("robust_z") > threshold)
         .drop("_period", "_distance")

@@ -1,7 +1,7 @@
 """Exact order statistics of groups of any size.
 
-Spark's ``percentile`` gathers the values of a group in one aggregation buffer. These functions
-sort long groups across tasks instead.
+Spark's ``percentile`` gathers the values of a group in one buffer, so it serves the short groups
+only. Long ones are sorted across tasks instead. ``identity`` is a column that orders equal values.
 """
 
 from __future__ import annotations
@@ -12,31 +12,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import quantile_rank
-from gaugeline.operators.ordered import BLOCK, OrderedGroups
+from gaugeline.operators.ordered import GROUP_SIZE, RANK, OrderedGroups
+from gaugeline.operators.relational import attach
 
 
-def _ranked(rows: DataFrame, keys: Sequence[str], value: str, identity: str) -> DataFrame:
-    """Each value with its ascending ``_rank``, from 1, and the ``_count`` of its group."""
-    groups = OrderedGroups(rows.select(*keys, value, identity), keys, (value, identity))
-    in_long_group = F.sum("_count").over(Window.partitionBy(*keys))
-    in_block = F.count("*").over(Window.partitionBy(*keys, BLOCK))
-    counted = groups.with_carry({"_count": F.count("*")}, {"_count": in_long_group})
-    return counted.withColumns({"_rank": groups.position, "_count": F.coalesce("_count", in_block)})
-
-
-def medians(rows: DataFrame, keys: Sequence[str], value: str, identity: str, name: str) -> DataFrame:
-    """Each group's middle value, or the mean of its two middle values, in the column ``name``."""
-    is_middle = F.abs(2 * F.col("_rank") - F.col("_count") - 1) <= 1
-    middle = _ranked(rows, keys, value, identity).where(is_middle)
-    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+def with_median(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    identity: str,
+    name: str,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Add the column ``name``: the group's middle value, or the mean of its two middle values."""
+    groups = OrderedGroups(rows, keys, (value, identity), counted)
+    short = groups.short.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
+    if not groups.has_long:
+        return short
+    middle = groups.long.where(F.abs(2 * F.col(RANK) - F.col(GROUP_SIZE) - 1) <= 1)
+    medians = middle.groupBy(*keys).agg(F.avg(value).alias(name))
+    return short.unionByName(attach(groups.long.select(*rows.columns), medians, keys))
 
 
 def quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, identity: str, **shares: float
 ) -> DataFrame:
     """For each of ``shares``, a column with each group's value at the rank ceil(share * n)."""
+    ranked = OrderedGroups(rows.select(*keys, value, identity), keys, (value, identity)).ranked
     picks = [
-        F.max(F.when(F.col("_rank") == quantile_rank(share, "_count"), F.col(value))).alias(name)
+        F.max(F.when(F.col(RANK) == quantile_rank(share, GROUP_SIZE), F.col(value))).alias(name)
         for name, share in shares.items()
     ]
-    return _ranked(rows, keys, value, identity).groupBy(*keys).agg(*picks)
+    return ranked.groupBy(*keys).agg(*picks)

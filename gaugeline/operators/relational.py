@@ -18,11 +18,7 @@ def attach(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFr
     and adaptive execution cannot split a skewed partition of such a join. The null-safe join
     shuffles the small side once more, after which Spark broadcasts it if its measured size
     allows and otherwise spreads a hot key over many tasks.
-
-    Without keys, ``summaries`` must have at most one row.
     """
-    if not keys:
-        return rows.withColumns({name: summaries.select(name).scalar() for name in summaries.columns})
     renamed = {key: f"_summary_{key}" for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     joined = rows.join(summaries.withColumnsRenamed(renamed), same_keys, "left")
@@ -44,15 +40,6 @@ def latest_per_key(
     return reduced.select(*keys, "_latest.*", *aggregates).select(*rows.columns, *aggregates)
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in a way that keeps later filters from evaluating them again.
-
-    The optimiser copies a projected expression into every predicate that it pushes down, but
-    pushes nothing through the output of a generator.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*aliased(columns)))))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block; lost parts are recomputed."""

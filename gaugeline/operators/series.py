@@ -30,7 +30,7 @@ def minute_grid(readings: DataFrame, longest_gap: int = 5) -> DataFrame:
     is_filled = step > 0
     return (
         minute_means(readings)
-        .withColumns({"_distance": to_next.cast("bigint"), "_rise": F.lead(mean).over(in_order) - mean})
+        .withColumns({"_distance": to_next.cast("bigint"), "_next": F.lead(mean).over(in_order)})
         .withColumn("_step", F.explode(F.sequence(F.lit(0), bridged)))
         .select(
             *SERIES,
@@ -38,7 +38,7 @@ def minute_grid(readings: DataFrame, longest_gap: int = 5) -> DataFrame:
                 "minute_start"
             ),
             F.when(is_filled, 0).otherwise(F.col("readings")).alias("readings"),
-            (mean + F.zeroifnull(F.col("_rise") * step / distance)).alias("grid_value"),
+            (mean + F.zeroifnull((F.col("_next") - mean) * step / distance)).alias("grid_value"),
             is_filled.alias("is_filled"),
         )
     )
@@ -55,10 +55,9 @@ def constant_runs(readings: DataFrame, min_length: int = 10) -> DataFrame:
     series = OrderedGroups(kept, SERIES, ("event_time",), counted=columns)
     value = F.col("metric_value")
     previous, following = F.lag(value).over(series.window), F.lead(value).over(series.window)
+    at_edge = previous.isNull() | following.isNull()
     pieces = (
-        series.rows.withColumns(
-            {"_changes": flag(value != previous), "_at_edge": previous.isNull() | following.isNull()}
-        )
+        series.rows.withColumns({"_changes": flag(value != previous), "_at_edge": at_edge})
         .withColumn("_piece", F.sum("_changes").over(up_to_here(series.window)))
         .groupBy(*SERIES, BLOCK, "_piece")
         .agg(

@@ -2,48 +2,75 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import ratio_or_zero
-from gaugeline.functions.times import MINUTE
-from gaugeline.operators.baselines import sliding_baselines, with_window_z_scores
-from gaugeline.operators.outliers import count_above
+from gaugeline.functions.detectors import z_score
+from gaugeline.functions.times import MINUTE, micros
+from gaugeline.operators.baselines import Baselines, pane_start, pane_summaries, pooled_windows
+from gaugeline.session import materialise
 from gaugeline.settings import Chart
 
+_SETTING = ("window_minutes", "slide_minutes")
 
-def alarm_counts(readings: DataFrame, charts: Sequence[Chart]) -> DataFrame:
-    """Per chart and metric: its windows, and the scores and readings that raise alarms."""
-    return reduce(DataFrame.unionByName, (_alarm_counts(readings, chart) for chart in charts))
 
+def alarm_counts(
+    readings: DataFrame, chart: Chart, settings: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Per metric and setting (window and slide, in minutes): its windows and the alarms in them.
+
+    All settings share two passes over the readings: one to summarise them, and one to score
+    them in the few windows whose least or greatest value raises an alarm.
+    """
+    pane = MINUTE * math.gcd(*(minutes for setting in settings for minutes in setting))
+    panes = pane_summaries(readings, chart, pane)
+
+    def windows_of(length: int, slide: int) -> DataFrame:
+        candidate = replace(chart, window=length * MINUTE, slide=slide * MINUTE)
+        windows = pooled_windows(panes, candidate)
+        return windows.withColumns({"window_minutes": F.lit(length), "slide_minutes": F.lit(slide)})
 
-def _alarm_counts(readings: DataFrame, chart: Chart) -> DataFrame:
+    windows = reduce(DataFrame.unionByName, (windows_of(*setting) for setting in settings))
+    windows = materialise(windows, "candidate-windows")
     # A reading is part of its own baseline, so among n values no z exceeds (n - 1) / sqrt(n).
-    size = F.col("sample_count")
-    cannot_flag = (size - 1) / F.sqrt(size) <= chart.sigmas
-    windows = (
-        sliding_baselines(readings, chart)
-        .groupBy("metric_name")
-        .agg(F.count("*").alias("windows"), F.count_if(cannot_flag).alias("thin_windows"))
+    size, group = F.col("sample_count"), [*_SETTING, "metric_name"]
+    totals = windows.groupBy(*group).agg(
+        F.count("*").alias("windows"),
+        F.count_if((size - 1) / F.sqrt(size) <= chart.sigmas).alias("thin_windows"),
+        F.sum(size).alias("scored_pairs"),
     )
-    peak = F.array_max("z_scores")
+    z = F.col("z_score")
     alarms = (
-        with_window_z_scores(readings, chart)
-        .groupBy("metric_name")
+        _alarms(readings, windows, chart, pane)
+        .groupBy(*group, "reading_id")
+        .agg(F.count_if(z > chart.sigmas).alias("spc_pairs"), F.max(z).alias("z_score"))
+        .groupBy(*group)
         .agg(
-            F.sum(F.size("z_scores")).alias("scored_pairs"),
-            F.sum(count_above("z_scores", chart.sigmas)).alias("spc_pairs"),
-            F.count_if(peak > chart.sigmas).alias("spc_readings"),
-            F.count_if(peak > chart.z_threshold).alias("outlier_readings"),
+            F.sum("spc_pairs").alias("spc_pairs"),
+            F.count_if(z > chart.sigmas).alias("spc_readings"),
+            F.count_if(z > chart.z_threshold).alias("outlier_readings"),
         )
     )
-    return windows.join(alarms, "metric_name").select(
-        F.lit(chart.window // MINUTE).alias("window_minutes"),
-        F.lit(chart.slide // MINUTE).alias("slide_minutes"),
-        "*",
+    return totals.join(alarms, group, "left").fillna(0)
+
+
+def _alarms(readings: DataFrame, windows: DataFrame, chart: Chart, pane: timedelta) -> DataFrame:
+    """The pairs of a reading and a window whose ``z_score`` exceeds a threshold of the chart."""
+    threshold, step = min(chart.sigmas, chart.z_threshold), micros(pane)
+    panes = F.sequence(F.unix_micros("win_start"), F.unix_micros("win_end") - step, F.lit(step))
+    alarming = windows.where(F.greatest(z_score("least"), z_score("greatest")) > threshold)
+    return (
+        readings.select("*", pane_start(chart.time, pane))
+        .join(alarming.withColumn("_pane", F.explode(panes)), [*chart.keys, "_pane"])
+        .withColumn("z_score", z_score(chart.value))
+        .where(F.col("z_score") > threshold)
     )
 
 
@@ -55,7 +82,8 @@ def threshold_quality(
     All thresholds are counted in one aggregation, which has a row even if nothing is labelled.
     """
     labelled = readings.join(labels.where(F.col("fault_kind").isNotNull()), "reading_id")
-    judged = with_window_z_scores(labelled, chart, population=readings).select(
+    scored = Baselines.of(readings, chart).with_z_scores(labelled)
+    judged = scored.select(
         F.array_max("z_scores").alias("peak"), (F.col("fault_kind") == "spike").alias("is_spike")
     )
     peak, is_spike = F.col("peak"), F.col("is_spike")
@@ -68,7 +96,8 @@ def threshold_quality(
         )
         for threshold in thresholds
     ]
-    hits, false_alarms, misses = map(F.col, ("true_positives", "false_positives", "false_negatives"))
+    hits, misses = F.col("true_positives"), F.col("false_negatives")
+    false_alarms = F.col("false_positives")
     best_first = Window.orderBy(F.desc("f1"), F.desc("threshold"))
     return (
         judged.agg(F.array(*outcomes).alias("outcomes"))

@@ -17,6 +17,7 @@ from gaugeline.plans.inputs import (
     archived_anomalies,
     finite_history,
     named_device_alerts,
+    raw_records,
     store_inserts,
     usable_readings,
 )
@@ -29,8 +30,9 @@ from gaugeline.sources.tables import read_table
 
 def alerts_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an alerts table from the live feed: one row per reading, window and fired detector."""
-    table = AlertsTable(spark, new_folder(spark, "alerts"), "reading_id bigint, win_start timestamp")
-    load_alerts(table, usable_readings(spark, data_dir))
+    source_columns = "reading_id bigint, win_start timestamp"
+    table = AlertsTable(spark, new_folder(spark, "alerts"), source_columns)
+    load_alerts(table, usable_readings(spark, data_dir, spread=True))
     return table.read().select(
         "reading_id",
         "win_start",
@@ -48,7 +50,7 @@ def dead_letter_alert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to a copy of the alerts table the dead-lettered anomalies that it lacks."""
     table = AlertsTable(spark, new_folder(spark, "alerts"))
     table.add(read_table(spark, data_dir, "anomaly_alerts"))
-    return merge_dead_letters(table, read_table(spark, data_dir, "dead_letters")).drop("alert_id")
+    return merge_dead_letters(table, raw_records(spark, data_dir, "dead_letters")).drop("alert_id")
 
 
 def latest_series_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def co_alerting_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the three detectors fire alone or together, by the dead-letter topic."""
-    return alerts.agreement(decode(read_table(spark, data_dir, "dead_letters"), ANOMALY_FORMAT))
+    return alerts.agreement(decode(raw_records(spark, data_dir, "dead_letters"), ANOMALY_FORMAT))
 
 
 def archive_audit_read(
@@ -94,10 +96,11 @@ def archive_audit_read(
     first_day: date = date(2024, 2, 27),
     last_day: date = date(2024, 3, 1),
 ) -> DataFrame:
-    """Archive the dead letters, then summarise a range of days by device and metric from the files."""
+    """Archive the dead letters, then summarise the files of some days by device and metric."""
     records = read_table(spark, data_dir, "dead_letters").drop("msg_key").distinct()
     archive = Archive(spark, new_folder(spark, "archive"))
-    archive.export(archive_lines(decode(records, NAME_FIELDS).where("is_object"), F.col("received_at")))
+    objects = decode(records, NAME_FIELDS).where("is_object")
+    archive.export(archive_lines(objects, F.col("received_at")))
     return (
         archived_anomalies(archive.read_days(first_day, last_day))
         .groupBy("archive_date", *SERIES)

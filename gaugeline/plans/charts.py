@@ -66,7 +66,8 @@ def approx_quantile_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers by hourly median and median absolute deviation, which spikes cannot mask."""
-    return outliers.robust_outliers(usable_readings(spark, data_dir)).drop("event_time", "received_at")
+    readings = usable_readings(spark, data_dir).drop("received_at")
+    return outliers.robust_outliers(readings).drop("event_time")
 
 
 def peer_device_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,9 @@ def multivariate_t2_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return multivariate.hotelling_t2(usable_readings(spark, data_dir), JOINT_METRICS)
 
 
-def metric_correlation_breaks(spark: SparkSession, data_dir: str, cut: datetime = FEED_CUT) -> DataFrame:
+def metric_correlation_breaks(
+    spark: SparkSession, data_dir: str, cut: datetime = FEED_CUT
+) -> DataFrame:
     """Whether two metrics of a device move together as much after ``cut`` as before."""
     return multivariate.correlation_breaks(usable_readings(spark, data_dir), cut)
 

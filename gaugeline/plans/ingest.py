@@ -9,17 +9,17 @@ from gaugeline.batch import loads
 from gaugeline.functions.columns import present
 from gaugeline.functions.payloads import SENSOR_COLUMNS, SENSOR_FORMAT
 from gaugeline.operators import delivery, sketches
-from gaugeline.operators.decoding import decode, is_valid_sensor_record
-from gaugeline.plans.inputs import with_dead_letters
+from gaugeline.operators.decoding import corrupt_sensor_records, decode, is_valid_sensor_record
+from gaugeline.plans.inputs import raw_records, with_dead_letters
 from gaugeline.session import new_folder
-from gaugeline.settings import FLEET_CHART, SERIES, Lateness
+from gaugeline.settings import DEFAULT_LATENESS, FLEET_CHART, SERIES
 from gaugeline.sources.tables import read_table
 from gaugeline.sources.topics import FolderTopic
 
 
 def parse_sensor_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor record's typed fields beside its original payload and receive time."""
-    records = decode(read_table(spark, data_dir, "sensor_messages"), SENSOR_FORMAT)
+    records = decode(raw_records(spark, data_dir, "sensor_messages"), SENSOR_FORMAT)
     is_valid = is_valid_sensor_record().alias("is_valid")
     return records.select("record_id", *SENSOR_COLUMNS, is_valid, "payload", "received_at")
 
@@ -30,17 +30,16 @@ def sensor_backfill_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     Late readings and readings without a metric are scored; incomplete ones are quarantined.
     """
     backfill = loads.SensorBackfill(spark, new_folder(spark, "backfill"))
-    backfill.run(read_table(spark, data_dir, "sensor_messages"))
+    backfill.run(raw_records(spark, data_dir, "sensor_messages"))
     return with_dead_letters(backfill.scores.read(), backfill.quarantine.read().select("record_id"))
 
 
 def corrupt_payload_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the corrupt sensor records whose faults are only of form; list all corrupt ones."""
-    records = read_table(spark, data_dir, "sensor_messages")
-    corrupt = decode(records, SENSOR_FORMAT).where(~is_valid_sensor_record())
-    folder = new_folder(spark, "recovery")
-    output, quarantine = (FolderTopic(spark, f"{folder}/{name}") for name in ("output", "quarantine"))
-    loads.republish_recoverable(corrupt.select(*records.columns), output, quarantine)
+    corrupt = corrupt_sensor_records(raw_records(spark, data_dir, "sensor_messages"))
+    output = FolderTopic(spark, new_folder(spark, "recovered"))
+    quarantine = FolderTopic(spark, new_folder(spark, "quarantine"))
+    loads.republish_recoverable(corrupt, output, quarantine)
     recovered = decode(output.read(), SENSOR_FORMAT).select(
         "origin.record_id", is_valid_sensor_record().alias("recovered"), *SENSOR_COLUMNS
     )
@@ -51,20 +50,24 @@ def corrupt_payload_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def unified_telemetry_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both message formats into one typed table with the last delivery of each reading."""
     load = loads.TelemetryLoad(spark, new_folder(spark, "telemetry"))
-    load.run(read_table(spark, data_dir, "device_messages"), read_table(spark, data_dir, "sensor_messages"))
+    load.run(
+        raw_records(spark, data_dir, "device_messages"),
+        raw_records(spark, data_dir, "sensor_messages"),
+    )
     return load.telemetry.read()
 
 
 def payload_fate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each sender's records: scored, dead-lettered, or skipped and why."""
-    records = decode(read_table(spark, data_dir, "sensor_messages"), SENSOR_FORMAT)
-    return delivery.fates_by_sender(records, Lateness().allowed)
+    records = decode(raw_records(spark, data_dir, "sensor_messages"), SENSOR_FORMAT)
+    return delivery.fates_by_sender(records, DEFAULT_LATENESS.allowed)
 
 
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's delivery delay and disorder, to judge whether the allowed lateness suffices."""
-    readings = read_table(spark, data_dir, "device_readings").where(present("event_time", "device_id"))
-    return delivery.lag_by_device(readings, Lateness().allowed).select(
+    readings = read_table(spark, data_dir, "device_readings")
+    timed = readings.where(present("event_time", "device_id"))
+    return delivery.lag_by_device(timed, DEFAULT_LATENESS.allowed).select(
         "device_id",
         "readings",
         "p50_lag",
@@ -77,9 +80,9 @@ def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that a plain event-time watermark would leave behind, with their lost windows."""
+    """The readings that a plain event-time watermark would pass by, with their lost windows."""
     readings = read_table(spark, data_dir, "device_readings").where(present("event_time"))
-    return delivery.behind_watermark(readings, FLEET_CHART, Lateness().allowed).select(
+    return delivery.behind_watermark(readings, FLEET_CHART, DEFAULT_LATENESS.allowed).select(
         "reading_id", "event_time", "batch_minute", "watermark_time", "lost_windows"
     )
 

@@ -12,14 +12,9 @@ from gaugeline.functions.payloads import ANOMALY_FORMAT, NAME_FIELDS
 from gaugeline.operators.baselines import is_scorable
 from gaugeline.operators.decoding import decode
 from gaugeline.operators.relational import latest_per_key
-from gaugeline.session import new_folder, parallelism
-from gaugeline.settings import DEVICE_CHART, Run
-from gaugeline.sources.feeds import Feed
-from gaugeline.sources.folders import Location, write_parquet
+from gaugeline.settings import DEVICE_CHART
 from gaugeline.sources.metrics_store import STORE_KEY
-from gaugeline.sources.tables import SCHEMAS, read_table
-from gaugeline.sources.topics import FolderTopic
-from gaugeline.streaming.runner import supervise, to_parquet
+from gaugeline.sources.tables import read_table
 
 # Where queries that compare a past with a present cut the live feeds and the stored history.
 FEED_CUT = datetime(2024, 3, 1, tzinfo=UTC)
@@ -33,9 +28,14 @@ def is_usable() -> Column:
     return is_scorable(DEVICE_CHART)
 
 
-def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def usable_readings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The readings that can be charted, late and resent ones included."""
-    return read_table(spark, data_dir, "device_readings").where(is_usable())
+    return read_table(spark, data_dir, "device_readings", spread).where(is_usable())
+
+
+def raw_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of broker records, spread over all tasks because decoding is costly."""
+    return read_table(spark, data_dir, name, spread=True)
 
 
 def store_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,47 +71,3 @@ def with_dead_letters(scored: DataFrame, dead_letters: DataFrame) -> DataFrame:
     )
     leading = ("record_id", "win_start", "route")
     return both.select(*leading, *(name for name in scored.columns if name not in leading))
-
-
-class Replay:
-    """A place of its own in which streaming jobs work off the recorded tables."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, label: str) -> None:
-        self.spark, self.data_dir = spark, data_dir
-        self.folder = new_folder(spark, label)
-        self.run = Run(self.path("checkpoints"), start="earliest", once=True)
-
-    def path(self, name: str) -> str:
-        """A path inside the place."""
-        return f"{self.folder}/{name}"
-
-    def topic(self, name: str, table: str | None = None) -> FolderTopic:
-        """A new topic, filled with the records of ``table`` if one is named."""
-        topic = FolderTopic(self.spark, self.path(name))
-        if table:
-            topic.deliver(read_table(self.spark, self.data_dir, table))
-        return topic
-
-    def readings_feed(self) -> Feed:
-        """A new, empty feed for typed readings."""
-        return Feed(self.spark, self.path("readings"), SCHEMAS["device_readings"], "reading_id")
-
-    def readings(self) -> DataFrame:
-        """All typed readings as a stream, in the order of their arrival."""
-        feed = self.readings_feed()
-        feed.deliver(read_table(self.spark, self.data_dir, "device_readings"))
-        return feed.subscribe(self.run)
-
-    def shuffled(self, rows: DataFrame, id_column: str, batches: int) -> DataFrame:
-        """``rows`` as a stream of so many batches, in an order that has no meaning."""
-        files = parallelism(self.spark)
-        place = Location(self.spark, self.path("shuffled"))
-        write_parquet(rows.repartitionByRange(batches * files, F.xxhash64(id_column)), place)
-        per_batch = max(1, len(place.names()) // batches)
-        reader = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
-        return reader.parquet(place.path)
-
-    def drained(self, stream: DataFrame) -> DataFrame:
-        """Run ``stream`` to its end into a table, and return that table."""
-        supervise([to_parquet(stream, self.path("output"), self.run, "output")], self.run)
-        return self.spark.read.schema(stream.schema).parquet(self.path("output"))

@@ -13,23 +13,23 @@ from gaugeline.functions.times import HOUR, floor_time
 from gaugeline.models.clusters import series_traits, with_clusters
 from gaugeline.models.faults import classify_faults
 from gaugeline.models.forecast import forecast_next
-from gaugeline.models.forest import FLAG, SCORE, FrozenForest, flag_most_isolated
+from gaugeline.models.forest import FLAG, SCORE, Forest, ForestFolder, flag_per_group
 from gaugeline.models.risk import alert_risk
 from gaugeline.models.sampling import draw_samples
-from gaugeline.operators.baselines import score_in_newest_window
+from gaugeline.operators.baselines import Baselines
 from gaugeline.operators.multivariate import standardised_points
 from gaugeline.plans.inputs import (
     FEED_CUT,
     HISTORY_CUT,
     JOINT_METRICS,
-    Replay,
     is_usable,
     named_device_alerts,
     store_inserts,
     usable_readings,
 )
-from gaugeline.session import new_folder
-from gaugeline.settings import DEVICE_CHART, SERIES, ForestSettings
+from gaugeline.plans.replay import Replay
+from gaugeline.session import materialise, new_folder
+from gaugeline.settings import DEFAULT_FOREST, DEVICE_CHART, SERIES
 from gaugeline.sources.tables import read_table, stream_table
 from gaugeline.streaming.forests import refitting_job, score_log
 from gaugeline.streaming.runner import running
@@ -40,40 +40,49 @@ FEATURES = ("metric_value", "z_score")
 def forest_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of 256 readings for each of a forest's 100 trees."""
     readings = usable_readings(spark, data_dir).select("reading_id", *SERIES, "metric_value")
-    return draw_samples(readings, ("reading_id",), ForestSettings())
+    return draw_samples(readings, ("reading_id",), DEFAULT_FOREST)
 
 
 def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a forest to the store's values and z-scores, save it, and return the saved nodes."""
     rows = store_inserts(spark, data_dir).where(all_of(map(is_finite, FEATURES)))
-    path = new_folder(spark, "forest")
-    FrozenForest.fit(rows, FEATURES, ("insert_id",)).save(path)
-    return FrozenForest.load(spark, path).forest.nodes
+    saved = ForestFolder(spark, new_folder(spark, "forest"))
+    saved.save(Forest.fit(rows, FEATURES, ("insert_id",), DEFAULT_FOREST))
+    return saved.nodes()
 
 
 def isolation_forest_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each metric's most isolated 5% of readings, by a forest of that metric's own."""
-    scored = score_in_newest_window(usable_readings(spark, data_dir), DEVICE_CHART)
-    rows = scored.select("reading_id", "metric_name", *FEATURES)
-    return flag_most_isolated(rows, FEATURES, ("reading_id",), groups=("metric_name",))
+    baselines = Baselines.of(usable_readings(spark, data_dir), DEVICE_CHART)
+    scored = baselines.score_in_newest_window(usable_readings(spark, data_dir, spread=True))
+    # The last digits of a z-score depend on the order of summation, and must not shape a tree.
+    settled = F.rint(F.col("z_score") * 1e8).alias("_settled_z")
+    rows = scored.select("reading_id", "metric_name", *FEATURES, settled)
+    features = ("metric_value", "_settled_z")
+    flagged = flag_per_group(rows, ("metric_name",), features, ("reading_id",), DEFAULT_FOREST)
+    return flagged.drop("_settled_z")
 
 
 def cross_metric_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag odd combinations of temperature and voltage with one forest for the whole fleet."""
     point, features = ("device_id", "event_time"), [f"{name}_z" for name in JOINT_METRICS]
     points = standardised_points(usable_readings(spark, data_dir), JOINT_METRICS)
-    return flag_most_isolated(points.select(*point, *features), features, point)
+    points = materialise(points.select(*point, *features), "joint-points")
+    return Forest.fit(points, features, point, DEFAULT_FOREST).flag(points)
 
 
-def frozen_forest_stream(spark: SparkSession, data_dir: str, cut: datetime = HISTORY_CUT) -> DataFrame:
+def frozen_forest_stream(
+    spark: SparkSession, data_dir: str, cut: datetime = HISTORY_CUT
+) -> DataFrame:
     """Fit and save a forest on the store before ``cut``, then stream the whole store through it."""
     replay = Replay(spark, data_dir, "frozen-forest")
     is_training = F.col("event_time") < cut
     training = store_inserts(spark, data_dir).where(is_training)
-    FrozenForest.fit(training, FEATURES, ("insert_id",)).save(replay.path("model"))
-    model = FrozenForest.load(spark, replay.path("model"))
-    flagged = model.flag(stream_table(spark, data_dir, "sensor_metrics"))
-    return replay.drained(flagged.select("insert_id", is_training.alias("is_training"), SCORE, FLAG))
+    saved = ForestFolder(spark, replay.path("model"))
+    saved.save(Forest.fit(training, FEATURES, ("insert_id",), DEFAULT_FOREST))
+    flagged = saved.load().flag(stream_table(spark, data_dir, "sensor_metrics"))
+    verdicts = flagged.select("insert_id", is_training.alias("is_training"), SCORE, FLAG)
+    return replay.drained(verdicts)
 
 
 def microbatch_forest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +98,17 @@ def microbatch_forest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.read().select("reading_id", batch_hour, "z_score", SCORE, FLAG)
 
 
-def fault_kind_classifier(spark: SparkSession, data_dir: str, cut: datetime = FEED_CUT) -> DataFrame:
+def fault_kind_classifier(
+    spark: SparkSession, data_dir: str, cut: datetime = FEED_CUT
+) -> DataFrame:
     """Learn the kinds of fault from the labels before ``cut``, and name each later reading's."""
-    readings, labels = usable_readings(spark, data_dir), read_table(spark, data_dir, "reading_labels")
-    return classify_faults(readings, labels, F.col("event_time") < cut)
+    labels = read_table(spark, data_dir, "reading_labels")
+    return classify_faults(usable_readings(spark, data_dir), labels, F.col("event_time") < cut)
 
 
-def next_reading_forecast(spark: SparkSession, data_dir: str, cut: datetime = FEED_CUT) -> DataFrame:
+def next_reading_forecast(
+    spark: SparkSession, data_dir: str, cut: datetime = FEED_CUT
+) -> DataFrame:
     """Forecast each reading from ``cut`` on, so that cyclic signals can be charted by residuals."""
     return forecast_next(usable_readings(spark, data_dir), F.col("event_time") < cut)
 

@@ -31,13 +31,15 @@ def metrics_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store by month in key order, with the last inserted version of each key."""
     store = MetricsStore(spark, new_folder(spark, "metrics-store"), ("insert_id",), ("versions",))
     inserts = store_inserts(spark, data_dir)
-    store.replace_partitions(latest_per_key(inserts, STORE_KEY, store.version, versions=F.count("*")))
+    merged = latest_per_key(inserts, STORE_KEY, store.version, versions=F.count("*"))
+    store.replace_partitions(merged)
     return store.read().select(*STORE_KEY, *STORE_VALUES, "yyyymm", "insert_id", "versions")
 
 
 def metrics_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the live feed and upsert it into the store; tell what became of each key."""
-    return upsert_readings(_filled_store(spark, data_dir), usable_readings(spark, data_dir))
+    readings = usable_readings(spark, data_dir, spread=True)
+    return upsert_readings(_filled_store(spark, data_dir), readings)
 
 
 def metrics_store_range_read(
@@ -49,9 +51,8 @@ def metrics_store_range_read(
 ) -> DataFrame:
     """One metric's stored history in a time range, with control limits restored for charting."""
     rows = _filled_store(spark, data_dir).read_range(metric_name, start, end)
-    return rows.withColumns(control_limits()).select(
-        "device_id", "event_time", "metric_value", "moving_avg", "ucl", "lcl", "z_score", "is_spc_anomaly"
-    )
+    charted = ("metric_value", "moving_avg", "ucl", "lcl", "z_score", "is_spc_anomaly")
+    return rows.withColumns(control_limits()).select("device_id", "event_time", *charted)
 
 
 def anomaly_message_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

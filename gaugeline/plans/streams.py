@@ -6,8 +6,6 @@ it closes, ten minutes after its end, so the last windows of a feed stay open an
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,41 +13,38 @@ from gaugeline.functions.columns import is_finite, present
 from gaugeline.functions.payloads import SENSOR_FORMAT
 from gaugeline.operators.decoding import corruption_reason, decode
 from gaugeline.operators.history import HistoricalBaselines
-from gaugeline.plans.inputs import (
-    Replay,
-    archived_anomalies,
-    finite_history,
-    is_usable,
-    with_dead_letters,
-)
+from gaugeline.plans.inputs import archived_anomalies, finite_history, is_usable, with_dead_letters
+from gaugeline.plans.replay import Replay
 from gaugeline.settings import FLEET_CHART, SERIES
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.metrics_store import STORE_KEY, STORE_VALUES, MetricsStore, open_store
 from gaugeline.sources.tables import stream_table
 from gaugeline.streaming import device_jobs
 from gaugeline.streaming.archiver import archive_job, rejection_log
-from gaugeline.streaming.cooldown import notifications
+from gaugeline.streaming.cooldown import Cooldown
 from gaugeline.streaming.cusum import Cusum
 from gaugeline.streaming.runner import supervise
 from gaugeline.streaming.sensor_job import scored_rows, sensor_job, validation_job
-from gaugeline.streaming.silence import silence_notices, silence_report
+from gaugeline.streaming.silence import SilenceWatch
 from gaugeline.streaming.tables import LiveLimits, distinct_readings
 
 _LIMITS = ("moving_avg", "moving_stddev", "ucl", "lcl")
+# Where one task steps through a series, this bounds its load however large the cluster is.
+_SEQUENTIAL_BATCH_ROWS = 30_000_000
 
 
 def sensor_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sensor job and read back both of its topics: scored rows and dead letters."""
     replay = Replay(spark, data_dir, "sensor-job")
-    source = replay.topic("input", "sensor_messages")
+    records = replay.records("sensor_messages")
     output, dead_letters = replay.topic("output"), replay.topic("dead-letters")
-    supervise(sensor_job(source, output, dead_letters, replay.run), replay.run)
-    scored = scored_rows(output.read()).select(
-        "record_id",
+    supervise(sensor_job(records, output, dead_letters, replay.run), replay.run)
+    scored = scored_rows(
+        output.read(),
         "win_start",
         "sensor_id",
         "metric_type",
-        "event_time",
+        "timestamp",
         "reading",
         *_LIMITS,
         "z_score",
@@ -62,8 +57,9 @@ def sensor_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrupt_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the sensor stream into valid and corrupt records; list the latter with their fault."""
     replay = Replay(spark, data_dir, "validation")
-    source, dead_letters = replay.topic("input", "sensor_messages"), replay.topic("dead-letters")
-    supervise(validation_job(source, replay.path("valid"), dead_letters, replay.run), replay.run)
+    records = stream_table(spark, data_dir, "sensor_messages")
+    dead_letters = replay.topic("dead-letters")
+    supervise(validation_job(records, replay.path("valid"), dead_letters, replay.run), replay.run)
     return decode(dead_letters.read(), SENSOR_FORMAT).select(
         "origin.record_id", "payload", "origin.received_at", corruption_reason().alias("reason")
     )
@@ -72,18 +68,20 @@ def corrupt_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_spc_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live monitor: each device reading against the limits of its metric's windows."""
     replay = Replay(spark, data_dir, "monitor")
-    records = replay.topic("input", "device_messages").subscribe(replay.run)
-    return replay.drained(device_jobs.monitored(records))
+    records = replay.records("device_messages")
+    log = device_jobs.monitor_log(spark, replay.path("log"))
+    supervise(device_jobs.monitor_job(records, log, replay.run), replay.run)
+    return log.read()
 
 
 def device_zscore_store_stream(
     spark: SparkSession, data_dir: str, store_location: str | None = None
 ) -> DataFrame:
-    """Stream scored device readings into a metrics store, by default a new one, and read it back."""
+    """Stream scored device readings into a metrics store, by default a new one; read it back."""
     replay = Replay(spark, data_dir, "store-job")
     store = open_store(spark, store_location or replay.path("store"))
-    source = replay.topic("input", "device_messages")
-    supervise(device_jobs.store_job(source, store, replay.run), replay.run)
+    records = replay.records("device_messages")
+    supervise(device_jobs.store_job(records, store, replay.run), replay.run)
     return store.read().select(*STORE_KEY, *STORE_VALUES, "yyyymm")
 
 
@@ -92,7 +90,7 @@ def device_anomaly_routing_stream(spark: SparkSession, data_dir: str) -> DataFra
     replay = Replay(spark, data_dir, "routing-job")
     verdicts = device_jobs.verdict_log(spark, replay.path("verdicts"))
     job = device_jobs.routing_job(
-        replay.topic("input", "device_messages"),
+        replay.records("device_messages"),
         MetricsStore(spark, replay.path("store")),
         replay.topic("dead-letters"),
         replay.run,
@@ -103,13 +101,15 @@ def device_anomaly_routing_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def dead_letter_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the dead-letter topic from its beginning; list what was archived and what rejected."""
+    """Archive the dead-letter topic from its beginning; list what was archived or rejected."""
     replay = Replay(spark, data_dir, "archiver")
     archive = Archive(spark, replay.path("archive"))
     rejections = rejection_log(spark, replay.path("rejections"))
-    source = replay.topic("dead-letters", "dead_letters")
-    supervise(archive_job(source, archive, rejections, replay.run), replay.run)
-    archived = archive.read().select("record_id", F.lit("archived").alias("status"), *SERIES, "object_key")
+    records = replay.records("dead_letters")
+    supervise(archive_job(records, archive, rejections, replay.run), replay.run)
+    archived = archive.read().select(
+        "record_id", F.lit("archived").alias("status"), *SERIES, "object_key"
+    )
     rejected = rejections.read().select("record_id", F.lit("rejected").alias("status")).distinct()
     return archived.unionByName(rejected, allowMissingColumns=True)
 
@@ -117,14 +117,14 @@ def dead_letter_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_archive_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the device stream, archive its anomalies, and count the entries of breaching series."""
     replay = Replay(spark, data_dir, "archive-chain")
-    source, dead_letters = replay.topic("input", "device_messages"), replay.topic("dead-letters")
+    records, dead_letters = replay.records("device_messages"), replay.topic("dead-letters")
     store = MetricsStore(spark, replay.path("store"))
-    supervise(device_jobs.routing_job(source, store, dead_letters, replay.run), replay.run)
+    supervise(device_jobs.routing_job(records, store, dead_letters, replay.run), replay.run)
 
     archive = Archive(spark, replay.path("archive"))
     rejections = rejection_log(spark, replay.path("rejections"))
-    run = replace(replay.run, checkpoint=replay.path("archiver-checkpoints"))
-    supervise(archive_job(dead_letters, archive, rejections, run), run)
+    run = replay.further_run("archiver")
+    supervise(archive_job(dead_letters.subscribe(run), archive, rejections, run), run)
     return (
         archived_anomalies(archive.read())
         .groupBy(*SERIES)
@@ -159,24 +159,25 @@ def historical_limits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of readings without resent copies, which would bias the baselines."""
     replay = Replay(spark, data_dir, "distinct-readings")
-    distinct = distinct_readings(replay.readings(), is_usable())
-    return replay.drained(distinct.select(*SERIES, "event_time", "metric_value", "reading_id"))
+    return replay.drained(distinct_readings(replay.readings(), is_usable()))
 
 
 def silent_device_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than five minutes, with the device's return if it came back."""
     replay = Replay(spark, data_dir, "silences")
-    return silence_report(replay.drained(silence_notices(replay.readings())))
+    watch = SilenceWatch()
+    return watch.report(replay.drained(watch.notices(replay.readings(), replay.run)))
 
 
 def cusum_shift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings at which a cumulative sum signals a small but sustained shift."""
     replay = Replay(spark, data_dir, "cusum")
-    return replay.drained(Cusum().signals(replay.readings(), is_usable()))
+    records = replay.readings(_SEQUENTIAL_BATCH_ROWS)
+    return replay.drained(Cusum().signals(records, is_usable(), replay.run))
 
 
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications from the dead-letter topic: at most one per series every ten minutes."""
     replay = Replay(spark, data_dir, "notifications")
-    records = replay.topic("dead-letters", "dead_letters").subscribe(replay.run)
-    return replay.drained(notifications(records))
+    records = replay.records("dead_letters", _SEQUENTIAL_BATCH_ROWS)
+    return replay.drained(Cooldown().notifications(records, replay.run))

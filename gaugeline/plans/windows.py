@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import present
-from gaugeline.functions.times import arrived_within
+from gaugeline.functions.times import DAY, HOUR, arrived_within
 from gaugeline.operators import outliers, tuning
-from gaugeline.operators.baselines import is_scorable, score_in_windows, sliding_baselines, spoilt_baselines
+from gaugeline.operators.baselines import (
+    Baselines,
+    is_scorable,
+    sliding_baselines,
+    spoilt_baselines,
+)
 from gaugeline.plans.inputs import usable_readings
 from gaugeline.session import new_folder
-from gaugeline.settings import DEVICE_CHART, FLEET_CHART, SERIES, Chart, Lateness
+from gaugeline.settings import DEFAULT_LATENESS, DEVICE_CHART, FLEET_CHART, SERIES, Chart
 from gaugeline.sources.baseline_table import BaselineTable
 from gaugeline.sources.tables import read_table
 
-EVENT_LOG_CHART = Chart(
-    keys=("event_type",), value="value", time="ts", window=timedelta(days=1), slide=timedelta(hours=6)
-)
+EVENT_LOG_CHART = Chart(keys=("event_type",), value="value", time="ts", window=DAY, slide=6 * HOUR)
 # Window length and slide, in minutes.
 CANDIDATE_WINDOWS = ((1, 1), (5, 1), (15, 5), (60, 15))
 CANDIDATE_THRESHOLDS = (1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)
@@ -50,7 +50,8 @@ def nonfinite_window_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the limits, z-score and flags of each window of its own series."""
-    return score_in_windows(usable_readings(spark, data_dir), DEVICE_CHART).select(
+    baselines = Baselines.of(usable_readings(spark, data_dir), DEVICE_CHART)
+    return baselines.score_in_windows(usable_readings(spark, data_dir, spread=True)).select(
         "reading_id",
         "win_start",
         *SERIES,
@@ -64,8 +65,10 @@ def reading_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one route for every reading, although its five fleet windows may disagree."""
-    verdicts = outliers.single_verdicts(read_table(spark, data_dir, "device_readings"), FLEET_CHART)
-    return verdicts.select("reading_id", "route", "spc_windows", "outlier_windows", "min_z", "max_z")
+    readings = read_table(spark, data_dir, "device_readings")
+    return outliers.single_verdicts(readings, FLEET_CHART).select(
+        "reading_id", "route", "spc_windows", "outlier_windows", "min_z", "max_z"
+    )
 
 
 def fleet_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +88,8 @@ def event_log_spc_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same chart on a sparse business event log: day-long windows and their alarm counts."""
     events = read_table(spark, data_dir, "events").where(is_scorable(EVENT_LOG_CHART))
     return (
-        score_in_windows(events, EVENT_LOG_CHART)
+        Baselines.of(events, EVENT_LOG_CHART)
+        .score_in_windows(events)
         .groupBy("event_type", "win_start")
         .agg(
             *(F.max(name).alias(name) for name in ("sample_count", *_STATISTICS)),
@@ -97,23 +101,20 @@ def event_log_spc_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alarms each candidate window length and slide would raise, per metric."""
-    charts = [
-        replace(DEVICE_CHART, window=timedelta(minutes=length), slide=timedelta(minutes=slide))
-        for length, slide in CANDIDATE_WINDOWS
-    ]
-    return tuning.alarm_counts(usable_readings(spark, data_dir), charts)
+    return tuning.alarm_counts(usable_readings(spark, data_dir), DEVICE_CHART, CANDIDATE_WINDOWS)
 
 
 def z_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each candidate z-score threshold finds the labelled spikes, and which does best."""
-    readings, labels = usable_readings(spark, data_dir), read_table(spark, data_dir, "reading_labels")
+    readings = usable_readings(spark, data_dir)
+    labels = read_table(spark, data_dir, "reading_labels")
     return tuning.threshold_quality(readings, labels, DEVICE_CHART, CANDIDATE_THRESHOLDS)
 
 
 def late_data_correction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish baselines without the late readings, repair them, and show what the repair changed."""
+    """Publish baselines without the late readings, repair them, and show what that changed."""
     readings = usable_readings(spark, data_dir)
-    is_late = ~arrived_within(Lateness().allowed)
+    is_late = ~arrived_within(DEFAULT_LATENESS.allowed)
     table = BaselineTable(spark, new_folder(spark, "baselines"), DEVICE_CHART)
     table.publish(readings.where(~is_late))
     return table.repair(readings, is_late)

@@ -16,6 +16,8 @@ SIGMAS = 3.0
 Z_THRESHOLD = 3.5
 START_POLICIES = ("latest", "earliest")
 LATENESS_CLOCKS = ("arrival", "event")
+# One task grows a forest, so its trees together may sample no more rows than this.
+MAX_SAMPLED_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,8 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if self.trees < 1 or self.sample_size < 2:
             raise ValueError("a forest needs at least one tree and two rows per tree")
+        if self.trees * self.sample_size > MAX_SAMPLED_ROWS:
+            raise ValueError(f"a forest may sample at most {MAX_SAMPLED_ROWS} rows in all")
         if not 0 <= self.contamination < 1:
             raise ValueError("contamination must be at least 0 and below 1")
 
@@ -90,13 +94,17 @@ class ForestSettings:
         return math.ceil(math.log2(self.sample_size))
 
 
+DEFAULT_LATENESS = Lateness()
+DEFAULT_FOREST = ForestSettings()
+
+
 @dataclass(frozen=True)
 class Detection:
     """Everything that decides the verdicts of a streaming job."""
 
     chart: Chart
-    lateness: Lateness = Lateness()
-    forest: ForestSettings = ForestSettings()
+    lateness: Lateness = DEFAULT_LATENESS
+    forest: ForestSettings = DEFAULT_FOREST
 
 
 @dataclass(frozen=True)
@@ -105,12 +113,14 @@ class Run:
 
     Each output keeps its progress in a folder of its own under ``checkpoint``. ``start`` applies
     to the first start only; later ones resume. With ``once`` the job ends when it has worked off
-    the records that were there at its start.
+    the records that were there at its start. Otherwise it begins a batch every ``interval``, or
+    as soon after that as it can.
     """
 
     checkpoint: str
     start: str = "latest"
     once: bool = False
+    interval: timedelta = timedelta(0)
 
     def __post_init__(self) -> None:
         if self.start not in START_POLICIES:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gaugeline.sources.folders import AppendTable, in_key_order
 from gaugeline.sources.tables import SCHEMAS
 
-ALERT_ORDER = ("anomaly_type", "event_time", "alert_id")
+ALERT_ORDER = ("anomaly_type", "event_time")
 
 
 class AlertsTable:
@@ -21,6 +22,7 @@ class AlertsTable:
     def __init__(self, spark: SparkSession, path: str, extra_schema: str = "") -> None:
         schema = ", ".join(filter(None, [SCHEMAS["anomaly_alerts"], extra_schema]))
         self._table = AppendTable(spark, path, schema)
+        self.columns = StructType.fromDDL(schema).fieldNames()
 
     def add(self, alerts: DataFrame) -> None:
         """Add all of ``alerts``."""

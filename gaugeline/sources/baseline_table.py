@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.times import yyyymmdd
 from gaugeline.operators.baselines import sliding_baselines
-from gaugeline.session import materialise
 from gaugeline.settings import Chart
 from gaugeline.sources.keyed_table import KeyedTable
 
@@ -21,10 +20,10 @@ _COMPARED = {"sample_count": "count", "moving_avg": "avg", "moving_stddev": "std
 class BaselineTable(KeyedTable):
     """One row per key and window of ``chart``, kept by day; the keys must be text."""
 
-    def __init__(self, spark: SparkSession, path: str, chart: Chart, extra_schema: str = "") -> None:
-        columns = [*(f"{key} string" for key in chart.keys), _BASELINE_SCHEMA, extra_schema]
+    def __init__(self, spark: SparkSession, path: str, chart: Chart, *extra_columns: str) -> None:
+        columns = [*(f"{key} string" for key in chart.keys), _BASELINE_SCHEMA, *extra_columns]
         partition = ("yyyymmdd", yyyymmdd("win_start"))
-        super().__init__(spark, path, ", ".join(filter(None, columns)), (*chart.keys, "win_start"), partition)
+        super().__init__(spark, path, ", ".join(columns), (*chart.keys, "win_start"), partition)
         self.chart = chart
 
     def publish(self, readings: DataFrame) -> None:
@@ -38,18 +37,16 @@ class BaselineTable(KeyedTable):
         """
         keys = list(self.keys)
 
-        def statistics(prefix: str) -> DataFrame:
+        def statistics(rows: DataFrame, prefix: str) -> DataFrame:
             renamed = (F.col(name).alias(f"{prefix}_{short}") for name, short in _COMPARED.items())
-            return self.read().select(*keys, *renamed)
+            return rows.select(*keys, *renamed)
 
         windows = sliding_baselines(readings, self.chart, _missed=was_missed)
-        corrected = materialise(windows.where(F.col("_missed") > 0), "corrected-baselines")
-        before = statistics("old")
-        self.upsert(corrected)
+        change = self.upsert(windows.where(F.col("_missed") > 0))
         return (
-            corrected.select(*keys)
-            .join(before, keys, "left")
-            .join(statistics("new"), keys)
+            change.written.select(*keys)
+            .join(statistics(change.before, "old"), keys, "left")
+            .join(statistics(self.read(change.partitions), "new"), keys)
             .fillna(0, ["old_count"])
             .withColumn("outcome", F.when(F.col("old_count") == 0, "inserted").otherwise("updated"))
         )

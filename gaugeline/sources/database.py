@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gaugeline.session import settings_under
 
 # Session settings with this prefix become JDBC options, such as ``user`` and ``password``.
 OPTION_PREFIX = "spark.gaugeline.jdbc."
-
-
-def session_options(spark: SparkSession) -> dict[str, str]:
-    """The JDBC options among the session's settings."""
-    return {
-        key.removeprefix(OPTION_PREFIX): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(OPTION_PREFIX)
-    }
+# However large the cluster is, the database sees only so many connections.
+DEFAULT_OPTIONS = {"numPartitions": "16"}
+MAX_KEY_LENGTH = 1024
 
 
 class DatabaseTable:
-    """An existing table in which a written row takes the place of any row with its key.
+    """A table in which a written row takes the place of any row with its key.
 
     If the database does that by itself (``replaces_by_key``), rows are simply appended.
     Otherwise they are loaded into a staging table and swapped in by one transaction. Either way
@@ -35,50 +32,60 @@ class DatabaseTable:
         url: str,
         table: str,
         keys: Sequence[str],
-        options: Mapping[str, str] | None = None,
         replaces_by_key: bool = False,
     ) -> None:
         self.spark, self.url, self.table, self.keys = spark, url, table, tuple(keys)
-        self.options = dict(options or {})
+        self.options = DEFAULT_OPTIONS | settings_under(spark, OPTION_PREFIX)
         self.replaces_by_key = replaces_by_key
 
+    def create_if_missing(self, schema: str) -> None:
+        """Create the table, without an index, unless it has been set up already."""
+        self._write(self.spark.createDataFrame([], schema).limit(0), self.table, "ignore")
+
     def upsert(self, rows: DataFrame) -> None:
         """Write ``rows``, which must have distinct keys."""
         if self.replaces_by_key:
-            self._append(rows, self.table)
+            self._write(rows, self.table, "append")
             return
-        columns = ", ".join(map(self.quoted, rows.columns))
-        same_key = " AND ".join(f"s.{key} = {self.table}.{key}" for key in map(self.quoted, self.keys))
-        with self._staging_table() as staging:
-            self._append(rows, staging)
+        table, columns = self.table, ", ".join(map(self._quoted, rows.columns))
+        same_key = " AND ".join(f"s.{key} = {table}.{key}" for key in map(self._quoted, self.keys))
+        with self._staged(rows) as staging:
             self._execute(
-                f"DELETE FROM {self.table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
+                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
                 # A task that is retried after its commit has loaded its rows twice.
-                f"INSERT INTO {self.table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
+                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
             )
 
-    def read(self, predicates: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the table, fetched by one task per predicate."""
-        return self.spark.read.jdbc(
-            self.url, self.table, predicates=predicates, properties=self.options
-        )
-
-    def quoted(self, name: str) -> str:
-        """A column name as the database's dialect quotes it."""
+    def read(self, split_by: str) -> DataFrame:
+        """The rows of the table, fetched in ranges of the number or time column ``split_by``."""
+        column = self._quoted(split_by)
+        extent = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.table}) extent"
+        bounds = self.spark.read.jdbc(self.url, extent, properties=self.options)
+        low, high = bounds.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
+        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
+        options = self.options if low is None else self.options | ranges
+        return self.spark.read.jdbc(self.url, self.table, properties=options)
+
+    def _quoted(self, name: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.quoteIdentifier(name)
 
     @contextmanager
-    def _staging_table(self) -> Iterator[str]:
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
         name = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
-        self._execute(f"CREATE TABLE {name} AS SELECT * FROM {self.table} WITH NO DATA")
+        self._write(rows.limit(0), name, "errorifexists")
         try:
+            self._write(rows, name, "append")
             yield name
         finally:
             self._execute(f"DROP TABLE {name}")
 
-    def _append(self, rows: DataFrame, table: str) -> None:
-        rows.write.jdbc(self.url, table, mode="append", properties=self.options)
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        # Spark would make text keys large objects, which many databases cannot compare.
+        text_keys = (name for name, kind in rows.dtypes if name in self.keys and kind == "string")
+        types = ", ".join(f"{name} VARCHAR({MAX_KEY_LENGTH})" for name in text_keys)
+        options = {"createTableColumnTypes": types} if types else {}
+        rows.write.jdbc(self.url, table, mode=mode, properties=options | self.options)
 
     def _execute(self, *statements: str) -> None:
         """Run the statements as one transaction."""

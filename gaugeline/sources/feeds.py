@@ -40,7 +40,8 @@ _DATA_FILES = "[^_]*/*.parquet"
 class Feed(AppendTable):
     """Rows of ``schema``, which has a ``received_at`` and a unique number in ``id_column``.
 
-    A subscriber gets at most ``files_per_batch`` files at a time; by default one per task.
+    A subscriber gets one file per task at a time. Files are cut so that such a batch has at most
+    about ``ROWS_PER_FILE`` rows per task, and at most about ``batch_rows`` in all.
     """
 
     def __init__(
@@ -49,11 +50,12 @@ class Feed(AppendTable):
         path: str,
         schema: str,
         id_column: str,
-        files_per_batch: int | None = None,
+        batch_rows: float = math.inf,
     ) -> None:
         super().__init__(spark, path, f"{schema}, {COMPLETE_UNTIL} timestamp")
         self.arrival_order = ("received_at", id_column)
-        self.files_per_batch = files_per_batch or parallelism(spark)
+        self.files_per_batch = parallelism(spark)
+        self.rows_per_file = min(ROWS_PER_FILE, batch_rows / self.files_per_batch)
 
     def subscribe(self, run: Run, whole_deliveries: bool = False) -> DataFrame:
         """The feed as a stream.
@@ -87,8 +89,8 @@ class Feed(AppendTable):
             return
         is_last = (arrival["at"] == last.at) & (arrival["id"] == last.id)
         promise = F.when(is_last, F.lit(complete_until)).otherwise(F.col("received_at"))
-        files = max(batches * self.files_per_batch, math.ceil(count / ROWS_PER_FILE))
-        ordered = rows.repartitionByRange(files, *self.arrival_order)
+        files = max(batches * self.files_per_batch, math.ceil(count / self.rows_per_file))
+        ordered = rows.repartitionByRange(files, *self.arrival_order, F.spark_partition_id())
         with self.location.publishing(next_write_name(self.location)) as place:
             write_parquet(ordered.withColumn(COMPLETE_UNTIL, promise), place)
             # File streams take files in the order of their modification times.
@@ -100,8 +102,9 @@ class Feed(AppendTable):
         """Add recorded rows one clock ``period`` of arrival at a time, pausing after each."""
         number = floor_divide(F.unix_micros("received_at"), micros(period))
         numbered = rows.withColumns({COMPLETE_UNTIL: F.col("received_at"), "period": number})
-        staged = self.location.staging()
-        write_parquet(in_key_order(numbered, "period", *self.arrival_order), staged, ["period"])
-        for name in sorted(staged.names(), key=lambda name: int(name.partition("=")[2])):
-            (staged / name).publish_as(self.location / next_write_name(self.location))
-            yield
+        ordered = in_key_order(numbered, "period", *self.arrival_order)
+        with self.location.staging() as staged:
+            write_parquet(ordered, staged, ["period"])
+            for name in sorted(staged.names(), key=lambda name: int(name.partition("=")[2])):
+                (staged / name).publish_as(self.location / next_write_name(self.location))
+                yield

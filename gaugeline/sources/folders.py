@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.session import PARQUET_DEFAULTS, default_settings
@@ -37,6 +38,10 @@ class Location:
         """Whether the path is reached through the operating system rather than a client."""
         return self._system.getScheme() == "file"
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._system.mkdirs(self._path)
@@ -57,21 +62,27 @@ class Location:
         """Set the file's modification time."""
         self._system.setTimes(self._path, epoch_millis, -1)
 
-    def staging(self) -> Location:
-        """A new hidden place inside the folder."""
-        return self / f"_staging/{uuid.uuid4().hex}"
+    @contextmanager
+    def staging(self) -> Iterator[Location]:
+        """Yield a new hidden place in the folder, and clear away what the block leaves there."""
+        staged = self / f"_staging/{uuid.uuid4().hex}"
+        try:
+            yield staged
+        finally:
+            self._system.delete(staged._path, True)
 
     def publish_as(self, target: Location) -> None:
         """Rename this folder to ``target``, which must not exist."""
+        self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"could not publish {target.path}; is there a second writer?")
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[Location]:
         """Yield a hidden place that becomes the entry ``name`` if the block succeeds."""
-        staged = self.staging()
-        yield staged
-        staged.publish_as(self / name)
+        with self.staging() as staged:
+            yield staged
+            staged.publish_as(self / name)
 
     def remembered(self, first_value: Callable[[], object]) -> str:
         """The value that this folder was given when first asked, kept as its only entry."""
@@ -87,8 +98,11 @@ def write_parquet(rows: DataFrame, place: Location, partition_by: Sequence[str]
 
 
 def in_key_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Arrange rows so that files of even size cover disjoint, sorted ranges of ``order``."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Arrange rows so that files of even size cover consecutive, sorted ranges of ``order``.
+
+    Even a flood of equal rows is split, by the tasks that it comes from.
+    """
+    return rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
 
 
 def next_write_name(table: Location) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from gaugeline.functions.columns import schema_of
 from gaugeline.functions.times import MICROSECOND, MILLISECOND, floor_time, yyyymm
 from gaugeline.operators.relational import latest_per_key
-from gaugeline.sources.database import DatabaseTable, session_options
+from gaugeline.sources.database import DatabaseTable
 from gaugeline.sources.keyed_table import KeyedTable
 
 STORE_KEY = ("metric_name", "device_id", "event_time")
@@ -76,7 +76,7 @@ class MetricsStore(KeyedTable):
         if start.tzinfo is None or end.tzinfo is None:
             raise ValueError("the bounds of a range need a time zone")
         first, last = start.astimezone(UTC), (end - MICROSECOND).astimezone(UTC)
-        months = self.read(first.year * 100 + first.month, last.year * 100 + last.month)
+        months = self.read(range(first.year * 100 + first.month, last.year * 100 + last.month + 1))
         time = F.col("event_time")
         return months.where((F.col("metric_name") == metric_name) & (time >= start) & (time < end))
 
@@ -84,11 +84,10 @@ class MetricsStore(KeyedTable):
 class DatabaseMetricsStore:
     """The store in a database table, where the time column is called ``timestamp``."""
 
-    def __init__(
-        self, spark: SparkSession, url: str, table: str = DEFAULT_TABLE, replaces_by_key: bool = False
-    ) -> None:
+    def __init__(self, spark: SparkSession, url: str, table: str, replaces_by_key: bool) -> None:
         keys = ("metric_name", "device_id", "timestamp")
-        self._table = DatabaseTable(spark, url, table, keys, session_options(spark), replaces_by_key)
+        self._table = DatabaseTable(spark, url, table, keys, replaces_by_key)
+        self._table.create_if_missing(STORE_SCHEMA.replace("event_time", "timestamp"))
 
     def insert(self, rows: DataFrame) -> None:
         """Store rows with distinct keys in place of any earlier ones."""
@@ -96,7 +95,7 @@ class DatabaseMetricsStore:
 
     def read(self) -> DataFrame:
         """The current rows, with their month in ``yyyymm``."""
-        rows = self._table.read().withColumnRenamed("timestamp", "event_time")
+        rows = self._table.read(split_by="timestamp").withColumnRenamed("timestamp", "event_time")
         return rows.to(StructType.fromDDL(STORE_SCHEMA)).withColumn("yyyymm", yyyymm("event_time"))
 
 

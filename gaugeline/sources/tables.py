@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.session import parallelism
+from gaugeline.sources.folders import Location
+
 _BROKER_RECORDS = (
     "record_id bigint, partition_no int, msg_key binary, payload binary, received_at timestamp"
 )
@@ -34,10 +37,21 @@ SCHEMAS = {
     ),
 }
 
+# Spark does not split files into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them.
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    ``spread`` is for costly work per row. It shares out a table that is too small to give every
+    task a split, and leaves a larger one as it is.
+    """
+    location = Location(spark, f"{folder}/{name}.parquet")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(location.path)
+    if spread and location.size() < parallelism(spark) * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(parallelism(spark), rows.columns[0])
+    return rows
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ the record from which the message was made.
 
 from __future__ import annotations
 
+import math
 import re
 from datetime import UTC, datetime
 from typing import Protocol
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.payloads import OUTBOUND_JSON
+from gaugeline.session import parallelism, settings_under
 from gaugeline.settings import Run
-from gaugeline.sources.feeds import COMPLETE_UNTIL, Feed
+from gaugeline.sources.feeds import COMPLETE_UNTIL, ROWS_PER_FILE, Feed
 from gaugeline.sources.tables import SCHEMAS
 
 # The names that topics have unless a job is given others.
@@ -58,8 +60,8 @@ class Topic(MessageSink, Protocol):
 class FolderTopic(Feed):
     """A topic in a folder. A retried batch is published once."""
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
-        super().__init__(spark, path, RECORD_SCHEMA, "record_id", files_per_batch)
+    def __init__(self, spark: SparkSession, path: str, batch_rows: float = math.inf) -> None:
+        super().__init__(spark, path, RECORD_SCHEMA, "record_id", batch_rows)
 
     def send(self, messages: DataFrame, batch_name: str | None = None) -> None:
         """Publish one batch, whose records share a receive time and differ in their ids."""
@@ -80,16 +82,14 @@ class KafkaTopic:
 
     def __init__(self, spark: SparkSession, brokers: str, name: str) -> None:
         self.spark, self.name = spark, name
-        self.options = {"kafka.bootstrap.servers": brokers} | {
-            key.removeprefix(KAFKA_OPTION_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(KAFKA_OPTION_PREFIX)
-        }
+        self.options = {"kafka.bootstrap.servers": brokers}
+        self.options |= settings_under(spark, KAFKA_OPTION_PREFIX)
 
     def read_options(self, start: str) -> dict[str, str]:
-        """The connector's options for reading from ``start``."""
+        """The connector's options for reading from ``start``, in batches of bounded size."""
+        bound = {"maxOffsetsPerTrigger": str(ROWS_PER_FILE * parallelism(self.spark))}
         subscription = {"subscribe": self.name, "startingOffsets": start, "includeHeaders": "true"}
-        return self.options | subscription
+        return bound | self.options | subscription
 
     def subscribe(self, run: Run) -> DataFrame:
         """The records as a stream."""
@@ -108,16 +108,18 @@ class KafkaTopic:
 
 
 class ConsoleSink:
-    """Prints the first ``rows`` messages of each batch, for debugging."""
-
-    def __init__(self, rows: int = 20) -> None:
-        self.rows = rows
+    """Prints messages instead of publishing them."""
 
     def send(self, messages: DataFrame, batch_name: str | None = None) -> None:
         """Print one batch."""
-        print(f"Batch: {batch_name}")
         readable = [F.col(name).cast("string") for name in ("msg_key", "payload")]
-        messages.select(*readable).show(self.rows, truncate=False)
+        print_batch(messages.select(*readable), batch_name)
+
+
+def print_batch(rows: DataFrame, name: str | None) -> None:
+    """Show the first rows of a batch on the console, for debugging."""
+    print(f"Batch: {name}")
+    rows.show(truncate=False)
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:

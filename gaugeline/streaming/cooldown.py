@@ -1,82 +1,69 @@
 """Notifications from the dead-letter topic, with a waiting period per series.
 
 The topic is keyed by device, so the records of a series arrive in order and a notification need
-not wait for a watermark. The state of a series is four numbers.
+not wait for a watermark. The state of a series is four numbers. Each notification depends on the
+one before, so one task steps through a series, holding 16 bytes for each of its records in the
+batch; bound the size of batches to bound that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from typing import ClassVar
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gaugeline.functions.columns import schema_of
 from gaugeline.functions.detectors import any_detector_fired
 from gaugeline.functions.payloads import FLAG_FIELDS, NAME_FIELDS, default_names
 from gaugeline.functions.times import micros
 from gaugeline.operators.decoding import decode
-from gaugeline.settings import SERIES
-
-COOLDOWN = timedelta(minutes=10)
+from gaugeline.settings import SERIES, Run
+from gaugeline.streaming.combiner import combined, flattened
+from gaugeline.streaming.stepping import Step, step_through
 
 _NEVER = np.iinfo(np.int64).min
-_STATE_SCHEMA = "quiet_until bigint, suppressed bigint, last_time bigint, last_record bigint"
-_NOTIFICATION = {
-    "record_id": "bigint",
-    "device_id": "string",
-    "metric_name": "string",
-    "notified_at": "bigint",
-    "suppressed_before": "bigint",
-}
 
 
-def notifications(records: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFrame:
-    """The anomalies that come at least ``cooldown`` after their series' last notification.
+class Cooldown:
+    """Lets an anomaly through if it comes at least ``period`` after its series' last one did."""
 
-    Each tells how many were suppressed since then. Second deliveries count once.
-    """
-    if cooldown <= timedelta(0):
-        raise ValueError("the cooldown must be positive")
-    wait = micros(cooldown)
-    return (
-        decode(records, (*NAME_FIELDS, *FLAG_FIELDS))
-        .where(any_detector_fired())
-        .withColumns(default_names())
-        .select(*SERIES, F.unix_micros("received_at").alias("time"), "record_id")
-        .groupBy(*SERIES)
-        .applyInPandasWithState(
-            lambda key, chunks, state: _advance(key, chunks, state, wait),
-            schema_of(_NOTIFICATION),
-            _STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        .withColumn("notified_at", F.timestamp_micros("notified_at"))
-    )
+    MEMORY: ClassVar = "quiet_until bigint, suppressed bigint, last_time bigint, last_record bigint"
+    OUTPUT: ClassVar = {"record_id": "bigint", "time": "bigint", "suppressed_before": "bigint"}
+
+    def __init__(self, period: timedelta = timedelta(minutes=10)) -> None:
+        if period <= timedelta(0):
+            raise ValueError("the cooldown must be positive")
+        self._wait = micros(period)
 
+    def notifications(self, records: DataFrame, run: Run) -> DataFrame:
+        """The stream of those anomalies, each with the number suppressed since the one before.
+
+        Second deliveries count once.
+        """
+        anomalies = (
+            decode(records, (*NAME_FIELDS, *FLAG_FIELDS))
+            .where(any_detector_fired())
+            .withColumns({**default_names(), "time": F.unix_micros("received_at")})
+        )
+        packs = combined(anomalies, SERIES, times=("time", "list"), ids=("record_id", "list"))
+        notified_at = F.timestamp_micros("time").alias("notified_at")
+        notified = step_through(packs, SERIES, self, run)
+        return notified.select("record_id", *SERIES, notified_at, "suppressed_before")
 
-def _advance(
-    series: tuple[str, str], chunks: Iterable[pd.DataFrame], state: GroupState, wait: int
-) -> Iterator[pd.DataFrame]:
-    quiet_until, suppressed, last_time, last_record = (
-        state.get if state.exists else (_NEVER, 0, _NEVER, _NEVER)
-    )
-    arrived = [np.column_stack([chunk["time"], chunk["record_id"]]) for chunk in chunks]
-    times, ids = np.unique(np.concatenate(arrived), axis=0).T
-    is_new = (times > last_time) | ((times == last_time) & (ids > last_record))
-    times, ids = times[is_new], ids[is_new]
-    if not len(times):
-        return
+    def step(self, memory: tuple | None, arrived: list[tuple], watermark: int) -> Step:
+        """Jump from each notification to the first record after its waiting period."""
+        quiet_until, suppressed, last_time, last_record = memory or (_NEVER, 0, _NEVER, _NEVER)
+        times, ids = np.unique(flattened(arrived), axis=1)
+        is_new = (times > last_time) | ((times == last_time) & (ids > last_record))
+        times, ids = times[is_new], ids[is_new]
+        if not len(times):
+            return Step(memory, [])
 
-    notified, seen = [], 0
-    while (index := int(np.searchsorted(times, quiet_until))) < len(times):
-        notified.append((ids[index], *series, times[index], suppressed + index - seen))
-        quiet_until, suppressed, seen = int(times[index]) + wait, 0, index + 1
-    state.update((quiet_until, suppressed + len(times) - seen, int(times[-1]), int(ids[-1])))
-    if notified:
-        yield pd.DataFrame(notified, columns=list(_NOTIFICATION), dtype=object)
+        notified, seen = [], 0
+        while (place := int(np.searchsorted(times, quiet_until))) < len(times):
+            notified.append((ids[place], times[place], suppressed + place - seen))
+            quiet_until, suppressed, seen = int(times[place]) + self._wait, 0, place + 1
+        suppressed += len(times) - seen
+        return Step((quiet_until, suppressed, int(times[-1]), int(ids[-1])), notified)

@@ -1,36 +1,28 @@
 """A two-sided cumulative sum per series (Page, 1954), carried across batches and restarts.
 
 The sums depend on the order of readings, so a reading waits in the state until the watermark has
-passed it. A series thus holds at most the allowed lateness worth of readings.
+passed it. Each sum also depends on the one before, so one task steps through a series. That
+task holds 24 bytes for each of the series' readings in the batch and within the allowed lateness;
+bound the size of batches to bound it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gaugeline.functions.columns import schema_of
 from gaugeline.functions.times import arrived_within
-from gaugeline.settings import SERIES, Lateness
+from gaugeline.settings import DEFAULT_LATENESS, SERIES, Lateness, Run
 from gaugeline.sources.feeds import COMPLETE_UNTIL
 from gaugeline.streaming.clocks import on_arrival_clock
+from gaugeline.streaming.combiner import combined, flattened
+from gaugeline.streaming.stepping import Step, step_through
 
 _READING = np.dtype([("time", "<i8"), ("reading_id", "<i8"), ("metric_value", "<f8")])
-_STATE_SCHEMA = "warm_up array<double>, high double, low double, waiting binary"
-_SIGNAL = {
-    "reading_id": "bigint",
-    "device_id": "string",
-    "metric_name": "string",
-    "event_time": "bigint",
-    "direction": "string",
-    "cusum": "double",
-}
 
 
 @dataclass(frozen=True)
@@ -45,52 +37,52 @@ class Cusum:
     slack: float = 0.5
     limit: float = 5.0
 
-    def signals(self, records: DataFrame, usable: Column, lateness: Lateness = Lateness()) -> DataFrame:
+    MEMORY: ClassVar = "first_values array<double>, high double, low double, waiting binary"
+    OUTPUT: ClassVar = {
+        "time": "bigint",
+        "reading_id": "bigint",
+        "direction": "string",
+        "cusum": "double",
+    }
+
+    def signals(
+        self, records: DataFrame, usable: Column, run: Run, lateness: Lateness = DEFAULT_LATENESS
+    ) -> DataFrame:
         """The stream of signalling readings among the ``usable`` records that arrive on time."""
         readings = on_arrival_clock(records, usable & arrived_within(lateness.allowed), lateness)
-        return (
-            readings.withColumn("time", F.unix_micros("event_time"))
-            .select(*SERIES, *_READING.names, COMPLETE_UNTIL)
-            .groupBy(*SERIES)
-            .applyInPandasWithState(
-                lambda key, chunks, state: self._advance(key, chunks, state),
-                schema_of(_SIGNAL),
-                _STATE_SCHEMA,
-                "append",
-                GroupStateTimeout.EventTimeTimeout,
-            )
-            .withColumn("event_time", F.timestamp_micros("event_time"))
+        packs = combined(
+            readings.withColumn("time", F.unix_micros("event_time")),
+            SERIES,
+            **{name: (name, "list") for name in _READING.names},
+            complete_until=(COMPLETE_UNTIL, "max"),
         )
+        event_time = F.timestamp_micros("time").alias("event_time")
+        signals = step_through(packs, SERIES, self, run)
+        return signals.select("reading_id", *SERIES, event_time, "direction", "cusum")
 
-    def _advance(
-        self, series: tuple[str, str], chunks: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        warm_up, high, low, waiting = state.get if state.exists else ([], 0.0, 0.0, b"")
-        arrived = [
-            np.rec.fromarrays([chunk[name].to_numpy() for name in _READING.names], dtype=_READING)
-            for chunk in chunks
-        ]
-        readings = np.concatenate([np.frombuffer(waiting, _READING), *arrived])
-        readings = readings[np.lexsort((readings["reading_id"], readings["time"]))]
-        settled = np.searchsorted(readings["time"], state.getCurrentWatermarkMs() * 1000)
-        missing = min(self.warm_up - len(warm_up), settled)
-        warm_up = [*warm_up, *readings["metric_value"][:missing].tolist()]
+    def step(self, memory: tuple | None, arrived: list[tuple], watermark: int) -> Step:
+        """Add up the readings that the watermark has passed, and keep the others waiting."""
+        first_values, high, low, waiting = memory or ([], 0.0, 0.0, b"")
+        readings = np.frombuffer(waiting, _READING)
+        if arrived:
+            readings = np.concatenate([readings, np.rec.fromarrays(flattened(arrived), _READING)])
+            readings = readings[np.lexsort((readings["reading_id"], readings["time"]))]
+        settled = np.searchsorted(readings["time"], watermark)
+        warming = min(self.warm_up - len(first_values), settled)
+        first_values = [*first_values, *readings["metric_value"][:warming].tolist()]
 
         signals = []
-        if settled > missing and min(warm_up) < max(warm_up):
-            due = readings[missing:settled]
-            distances = (due["metric_value"] - np.mean(warm_up)) / np.std(warm_up, ddof=1)
-            for index, distance in enumerate(distances.tolist()):
+        if settled > warming and min(first_values) < max(first_values):
+            due = readings[warming:settled]
+            distances = (due["metric_value"] - np.mean(first_values)) / np.std(first_values, ddof=1)
+            for place, distance in enumerate(memoryview(distances)):
                 high = max(0.0, high + distance - self.slack)
                 low = max(0.0, low - distance - self.slack)
                 if high > self.limit or low > self.limit:
-                    time, reading_id, _ = due[index].item()
+                    time, reading_id, _ = due[place].item()
                     direction = "up" if high > self.limit else "down"
-                    signals.append((reading_id, *series, time, direction, max(high, low)))
+                    signals.append((time, reading_id, direction, max(high, low)))
                     high = low = 0.0
 
-        state.update((warm_up, high, low, readings[settled:].tobytes()))
-        if settled < len(readings):
-            state.setTimeoutTimestamp(max(int(readings["time"][settled]) // 1000, 1))
-        if signals:
-            yield pd.DataFrame(signals, columns=list(_SIGNAL), dtype=object)
+        wake_at = int(readings["time"][settled]) if settled < len(readings) else None
+        return Step((first_values, high, low, readings[settled:].tobytes()), signals, wake_at)

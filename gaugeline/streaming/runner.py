@@ -6,17 +6,23 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from threading import Event, Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugeline.functions.times import interval_text
 from gaugeline.operators.relational import cached
-from gaugeline.session import PARQUET_DEFAULTS, SHUFFLE_PARTITIONS, default_settings, parallelism
+from gaugeline.session import (
+    PARQUET_DEFAULTS,
+    SHUFFLE_PARTITIONS,
+    changed_settings,
+    default_settings,
+    parallelism,
+)
 from gaugeline.settings import Run
 from gaugeline.sources.folders import Location
 
-BatchHandler = Callable[[DataFrame, str], None]
-
 _STREAMING = "spark.sql.streaming"
 _EXECUTION = "org.apache.spark.sql.execution.streaming"
 # State lives on disk rather than on the heap, and a batch saves only its changes to it.
@@ -24,32 +30,51 @@ STATE_DEFAULTS = {
     f"{_STREAMING}.stateStore.providerClass": f"{_EXECUTION}.state.RocksDBStateStoreProvider",
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# One store per task for a join instead of four; only RocksDB can do that.
-_JOIN_STATE_DEFAULTS = {f"{_STREAMING}.join.stateFormatVersion": "3"}
+# An isolated query would start Python workers of its own on every executor.
+_WORKER_DEFAULTS = {"spark.sql.artifact.isolation.enabled": "false"}
 # On a mounted file system the default manager starts several processes for each file it renames.
 _MOUNTED_DEFAULTS = {
     f"{_STREAMING}.checkpointFileManagerClass": (
         f"{_EXECUTION}.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
+# Spark turns this off for a stateful query, but a handler's own joins need it to split hot keys.
+_HANDLER_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 _POLL_SECONDS = 0.05
 _STARTING = Lock()
 
 
+class Batch(NamedTuple):
+    """The rows of a micro-batch and their number.
+
+    The name is the same when the batch is retried, and differs between checkpoints.
+    """
+
+    rows: DataFrame
+    name: str
+    size: int
+
+
+BatchHandler = Callable[[Batch], None]
+# A job starts its queries one by one as it is iterated, so that none escapes supervision.
+Job = Iterator[StreamingQuery]
+
+
 def start_stream(
     stream: DataFrame, writer: Callable[[DataFrame], DataStreamWriter], run: Run, output: str
 ) -> StreamingQuery:
     """Start ``writer(stream)`` with the checkpoint that ``run`` keeps for ``output``."""
     spark = stream.sparkSession
     checkpoint = Location(spark, run.checkpoint) / output
-    defaults = {**STATE_DEFAULTS, **PARQUET_DEFAULTS, SHUFFLE_PARTITIONS: str(parallelism(spark))}
-    if "RocksDB" in (spark.conf.get(f"{_STREAMING}.stateStore.providerClass", None) or "RocksDB"):
-        defaults |= _JOIN_STATE_DEFAULTS
+    defaults = STATE_DEFAULTS | PARQUET_DEFAULTS | _WORKER_DEFAULTS
+    defaults[SHUFFLE_PARTITIONS] = str(parallelism(spark))
     if checkpoint.is_mounted():
         defaults |= _MOUNTED_DEFAULTS
     configured = writer(stream).option("checkpointLocation", checkpoint.path)
     if run.once:
         configured = configured.trigger(availableNow=True)
+    else:
+        configured = configured.trigger(processingTime=interval_text(run.interval))
     # A query copies the session's settings when it starts.
     with _STARTING, default_settings(spark, defaults):
         return configured.start()
@@ -58,18 +83,15 @@ def start_stream(
 def for_each_batch(
     stream: DataFrame, handle: BatchHandler, run: Run, output: str, mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``handle(rows, batch_name)`` for every batch that has rows.
-
-    The rows are computed once, however often the handler uses them. The name is the same when a
-    batch is retried, and differs between checkpoints.
-    """
+    """Call ``handle`` for every batch that has rows, which are computed once for all its uses."""
     checkpoint = Location(stream.sparkSession, run.checkpoint) / output
     writer_id = (checkpoint / "writer-id").remembered(lambda: uuid.uuid4().hex)
 
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if batch.count():
-                handle(batch, f"{writer_id}-{batch_id:010d}")
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            if size := rows.count():
+                with changed_settings(rows.sparkSession, _HANDLER_SETTINGS):
+                    handle(Batch(rows, f"{writer_id}-{batch_id:010d}", size))
 
     return start_stream(
         stream, lambda rows: rows.writeStream.outputMode(mode).foreachBatch(run_batch), run, output
@@ -83,13 +105,6 @@ def to_parquet(stream: DataFrame, path: str, run: Run, output: str) -> Streaming
     )
 
 
-def to_console(stream: DataFrame, run: Run, output: str) -> StreamingQuery:
-    """Print the first rows of every batch."""
-    return start_stream(
-        stream, lambda rows: rows.writeStream.format("console").option("truncate", False), run, output
-    )
-
-
 @contextmanager
 def running(job: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
     """Start the queries of a job, and stop all of them however the block ends."""

@@ -6,121 +6,93 @@ the feed brings only a few rows to its task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from datetime import timedelta
+from typing import ClassVar
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gaugeline.functions.columns import floor_divide, present, schema_of
-from gaugeline.functions.times import arrived_within, elapsed, micros
-from gaugeline.settings import Lateness
+from gaugeline.functions.columns import floor_divide, present
+from gaugeline.functions.times import arrived_within, elapsed, micros, micros_between
+from gaugeline.settings import DEFAULT_LATENESS, Lateness, Run
 from gaugeline.sources.feeds import COMPLETE_UNTIL
 from gaugeline.streaming.clocks import on_arrival_clock
-
-SILENCE = timedelta(minutes=5)
-
-_SPELL_SCHEMA = f"device_id string, first bigint, last bigint, {COMPLETE_UNTIL} timestamp"
-_STATE_SCHEMA = "firsts array<bigint>, lasts array<bigint>, is_announced boolean"
-_NOTICE = {"device_id": "string", "last_seen": "bigint", "resumed_at": "bigint"}
-
-
-def silence_notices(
-    records: DataFrame, silence: timedelta = SILENCE, lateness: Lateness = Lateness()
-) -> DataFrame:
-    """A stream of ``device_id``, ``last_seen`` and ``resumed_at``.
-
-    A notice without ``resumed_at`` goes out as soon as a device is certain to have been silent
-    for longer than ``silence``, and a complete one when its return is certain.
-    """
-    gap = micros(silence)
-    is_used = present("device_id") & arrived_within(lateness.allowed)
-    time = F.when(is_used, F.unix_micros("event_time"))
-    # Unused records lose their device but stay, because they too move the arrival clock.
-    sightings = records.select(
-        F.when(is_used, F.col("device_id")).alias("device_id"),
-        floor_divide(time, gap).alias("interval"),
-        time.alias("time"),
-        COMPLETE_UNTIL,
-    )
-    return (
-        on_arrival_clock(sightings.mapInArrow(_to_spells, _SPELL_SCHEMA), present("device_id"), lateness)
-        .groupBy("device_id")
-        .applyInPandasWithState(
-            lambda key, chunks, state: _advance(key[0], chunks, state, gap),
-            schema_of(_NOTICE),
-            _STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+from gaugeline.streaming.combiner import combined
+from gaugeline.streaming.stepping import Step, step_through
+
+
+class SilenceWatch:
+    """Notices when a device sends nothing for longer than ``tolerated``."""
+
+    MEMORY: ClassVar = "spells array<array<bigint>>, is_announced boolean"
+    OUTPUT: ClassVar = {"last_seen": "bigint", "resumed_at": "bigint"}
+
+    def __init__(self, tolerated: timedelta = timedelta(minutes=5)) -> None:
+        if tolerated <= timedelta(0):
+            raise ValueError("the tolerated silence must be positive")
+        self._gap = micros(tolerated)
+
+    def notices(
+        self, records: DataFrame, run: Run, lateness: Lateness = DEFAULT_LATENESS
+    ) -> DataFrame:
+        """A stream of ``device_id``, ``last_seen`` and ``resumed_at``.
+
+        A notice without ``resumed_at`` goes out as soon as a silence is certain, and a complete
+        one when the device's return is.
+        """
+        is_used = present("device_id") & arrived_within(lateness.allowed)
+        sightings = (
+            on_arrival_clock(records, is_used, lateness)
+            .withColumn("time", F.unix_micros("event_time"))
+            .withColumn("interval", floor_divide(F.col("time"), self._gap))
         )
-        .withColumns({name: F.timestamp_micros(name) for name in ("last_seen", "resumed_at")})
-    )
-
-
-def silence_report(notices: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
-    """One row per silence, from the notices of a feed that has ended.
-
-    At the end of a feed all devices fall silent. Their silence is measured up to the last
-    reading of any of them, and counts only if that is long enough.
-    """
-    feed_end = notices.agg(F.max("last_seen")).scalar()
-    return (
-        notices.groupBy("device_id", "last_seen")
-        .agg(F.max("resumed_at").alias("resumed_at"))
-        .withColumn("silent_seconds", elapsed("last_seen", F.coalesce("resumed_at", feed_end)))
-        .where(F.col("silent_seconds") > silence.total_seconds())
-    )
-
-
-def _to_spells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce sightings to one spell per device and interval; an interval cannot hide a silence."""
-    for batch in batches:
-        spells = (
-            pa.Table.from_batches([batch])
-            .group_by(["device_id", "interval"], use_threads=False)
-            .aggregate([("time", "min"), ("time", "max"), (COMPLETE_UNTIL, "max")])
-            .select(["device_id", "time_min", "time_max", f"{COMPLETE_UNTIL}_max"])
+        # An interval of that length cannot hide a silence, so only its ends matter.
+        spells = combined(
+            sightings,
+            ("device_id", "interval"),
+            first=("time", "min"),
+            last=("time", "max"),
+            complete_until=(COMPLETE_UNTIL, "max"),
+        )
+        notices = step_through(spells.drop("interval"), ("device_id",), self, run)
+        return notices.withColumns({name: F.timestamp_micros(name) for name in self.OUTPUT})
+
+    def report(self, notices: DataFrame) -> DataFrame:
+        """One row per silence, from the notices of a feed that has ended.
+
+        At the end of a feed all devices fall silent. Their silence is measured up to the last
+        reading of any of them, and counts only if that is long enough.
+        """
+        until = F.coalesce("resumed_at", notices.agg(F.max("last_seen")).scalar())
+        return (
+            notices.groupBy("device_id", "last_seen")
+            .agg(F.max("resumed_at").alias("resumed_at"))
+            .where(micros_between("last_seen", until) > self._gap)
+            .withColumn("silent_seconds", elapsed("last_seen", until))
         )
-        yield from spells.rename_columns(["device_id", "first", "last", COMPLETE_UNTIL]).to_batches()
-
-
-def _joined(spells: Iterable[tuple[int, int]], gap: int) -> list[list[int]]:
-    """The spells in order, with those that no silence separates made one."""
-    joined = []
-    for first, last in sorted(spells):
-        if joined and first - joined[-1][1] <= gap:
-            joined[-1][1] = max(joined[-1][1], last)
-        else:
-            joined.append([first, last])
-    return joined
-
-
-def _advance(
-    device: str, chunks: Iterable[pd.DataFrame], state: GroupState, gap: int
-) -> Iterator[pd.DataFrame]:
-    firsts, lasts, is_announced = state.get if state.exists else ([], [], False)
-    spells = list(zip(firsts, lasts))
-    for chunk in chunks:
-        arrived = zip(chunk["first"].tolist(), chunk["last"].tolist())
-        spells = _joined([*map(tuple, spells), *arrived], gap)
-
-    watermark = state.getCurrentWatermarkMs() * 1000
-    notices = []
-    while len(spells) > 1 and spells[1][0] <= watermark:
-        notices.append((device, spells.pop(0)[1], spells[0][0]))
-        is_announced = False
-    last_seen = spells[0][1]
-    if not is_announced and last_seen + gap < watermark:
-        notices.append((device, last_seen, None))
-        is_announced = True
 
-    state.update(([first for first, _ in spells], [last for _, last in spells], is_announced))
-    if not is_announced:
-        state.setTimeoutTimestamp((last_seen + gap) // 1000)
-    elif len(spells) > 1:
-        state.setTimeoutTimestamp(spells[1][0] // 1000)
-    if notices:
-        yield pd.DataFrame(notices, columns=list(_NOTICE), dtype=object)
+    def step(self, memory: tuple | None, arrived: list[tuple], watermark: int) -> Step:
+        """Report the gaps between spells that no reading can fill any more."""
+        known, is_announced = memory or ([], False)
+        spells = self._joined([*map(tuple, known), *arrived])
+        notices = []
+        while len(spells) > 1 and spells[1][0] <= watermark:
+            notices.append((spells.pop(0)[1], spells[0][0]))
+            is_announced = False
+        last_seen = spells[0][1]
+        if last_seen + self._gap >= watermark:
+            return Step((spells, False), notices, last_seen + self._gap)
+        if not is_announced:
+            notices.append((last_seen, None))
+        return Step((spells, True), notices, spells[1][0] if len(spells) > 1 else None)
+
+    def _joined(self, spells: Iterable[tuple[int, int]]) -> list[list[int]]:
+        """The spells in order, with those that no silence separates made one."""
+        joined = []
+        for first, last in sorted(spells):
+            if joined and first - joined[-1][1] <= self._gap:
+                joined[-1][1] = max(joined[-1][1], last)
+            else:
+                joined.append([first, last])
+        return joined

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.times import MILLISECOND, interval_text, shifted
+from gaugeline.functions.times import MILLISECOND, shifted
 from gaugeline.operators.relational import latest_per_key
-from gaugeline.settings import SERIES, Chart, Lateness, Run
+from gaugeline.settings import DEFAULT_LATENESS, SERIES, Chart, Lateness, Run
 from gaugeline.sources.baseline_table import BaselineTable
 from gaugeline.sources.keyed_table import KeyedTable
-from gaugeline.streaming.clocks import held_back, is_on_time
-from gaugeline.streaming.runner import for_each_batch
+from gaugeline.streaming.clocks import held_back, is_on_time, on_event_clock
+from gaugeline.streaming.combiner import combined
+from gaugeline.streaming.runner import Batch, Job, for_each_batch
 from gaugeline.streaming.windows import live_baselines
 
 
@@ -23,15 +22,17 @@ class LiveLimits:
     """A table of control limits in which a window appears with its first reading."""
 
     def __init__(
-        self, spark: SparkSession, path: str, chart: Chart, lateness: Lateness = Lateness()
+        self, spark: SparkSession, path: str, chart: Chart, lateness: Lateness = DEFAULT_LATENESS
     ) -> None:
         self.chart, self.lateness = chart, lateness
         self._table = BaselineTable(spark, path, chart, "newest_reading timestamp")
 
-    def job(self, records: DataFrame, usable: Column, run: Run) -> Iterator[StreamingQuery]:
+    def job(self, records: DataFrame, usable: Column, run: Run) -> Job:
         """After each batch, upsert the windows that its ``usable`` records have changed."""
         changes = live_baselines(records, usable, self.chart, self.lateness)
-        yield for_each_batch(changes, lambda batch, _: self._table.insert(batch), run, "limits", "update")
+        yield for_each_batch(
+            changes, lambda batch: self._table.insert(batch.rows), run, "limits", mode="update"
+        )
 
     def read(self) -> DataFrame:
         """All windows; those that ``is_closed`` marks will not change any more."""
@@ -40,24 +41,26 @@ class LiveLimits:
         return windows.withColumn("is_closed", F.col("win_end") <= watermark)
 
 
-def upsert_job(inserts: DataFrame, table: KeyedTable, run: Run) -> Iterator[StreamingQuery]:
+def upsert_job(inserts: DataFrame, table: KeyedTable, run: Run) -> Job:
     """Keep a versioned table merged while its rows stream in, in any order and with any retries."""
 
-    def upsert(batch: DataFrame, _: str) -> None:
-        table.upsert(latest_per_key(batch, table.keys, table.version))
+    def upsert(batch: Batch) -> None:
+        table.upsert(latest_per_key(batch.rows, table.keys, table.version))
 
     yield for_each_batch(inserts, upsert, run, "upserts")
 
 
-def distinct_readings(records: DataFrame, usable: Column, lateness: Lateness = Lateness()) -> DataFrame:
-    """The first on-time copy of each ``usable`` reading, which is forgotten once no other can come."""
+def distinct_readings(
+    records: DataFrame, usable: Column, lateness: Lateness = DEFAULT_LATENESS
+) -> DataFrame:
+    """One on-time copy of each ``usable`` reading, which is forgotten once no other can come."""
+    reading = [*SERIES, "event_time", "metric_value"]
+    # State compares keys bit by bit; adding zero turns -0.0 into 0.0.
+    copies = records.where(usable & is_on_time(lateness)).withColumn(
+        "metric_value", F.col("metric_value") + 0.0
+    )
+    thinned = combined(copies, reading, reading_id=("reading_id", "min"))
     # Spark drops rows at the watermark, but a reading that is exactly as late as allowed counts.
     waiting = replace(lateness, allowed=lateness.allowed + MILLISECOND)
-    distinct = (
-        records.where(usable & is_on_time(lateness))
-        # State compares keys bit by bit; adding zero turns -0.0 into 0.0.
-        .withColumn("metric_value", F.col("metric_value") + 0.0)
-        .withWatermark("event_time", interval_text(waiting.allowed))
-        .dropDuplicates([*SERIES, "event_time", "metric_value"])
-    )
+    distinct = on_event_clock(thinned, "event_time", waiting).dropDuplicates(reading)
     return held_back(distinct, records, waiting)

@@ -24,8 +24,10 @@ MIDNIGHT = datetime(2024, 3, 1, tzinfo=UTC)
 FIRST_ID = 2**60 + 1
 NAMES = ["mill-1", "MILL-1", "mill-1 ", "", "../up", "a=b%2F/c", '炉 "q"\\', "ü" * 200, "..", "x\ny"]
 METRICS = ["temperature", "voltage", "füllstand"]
+DEVICE_FIELDS = ("device_id", "metric_name", "metric_value")
+SENSOR_FIELDS = ("sensor_id", "metric_type", "reading")
 ANOMALY_TYPES = ["SPC_3SIGMA", "Z_SCORE_OUTLIER", "ISOLATION_FOREST"]
-BROKEN_PAYLOADS = [None, b"", b"null", b"7", b"[]", b"{}", b"ERR 5", b'{"a": "\xff"}', b'{"a": 1} x']
+BROKEN_PAYLOADS = [None, b"", b"null", b"7", b"[]", b"{}", b"ERR 5", b'{"a":"\xff"}', b'{"a":1} x']
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -57,8 +59,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     return {
         "device_readings": readings,
         "reading_labels": [(row[0], chance.choice(kinds)) for row in readings[::7]],
-        "device_messages": _records(chance, readings[::2], "device_id", "metric_name", "metric_value"),
-        "sensor_messages": _records(chance, readings[1::2], "sensor_id", "metric_type", "reading"),
+        "device_messages": _records(chance, readings[::2], *DEVICE_FIELDS),
+        "sensor_messages": _records(chance, readings[1::2], *SENSOR_FIELDS),
         "dead_letters": _dead_letters(chance, alerts),
         "sensor_metrics": inserts,
         "anomaly_alerts": alerts,
@@ -84,10 +86,11 @@ def _readings(chance: random.Random) -> list[tuple]:
         value = 0.1 if 300 <= step < 700 or step > 1450 else _value(chance, 60 + 9 * (step > 900))
         taken.append((start + timedelta(seconds=3 * step), "hot", "temperature", value))
     taken += [taken[800]] * 400
+    pauses = [5, 10, 0.0004, 130, 300, 300.000001, 420]
     for device in NAMES:
         time = start + timedelta(minutes=chance.randrange(20))
         for _ in range(70):
-            pause = chance.choices([5, 10, 0.0004, 130, 300, 300.000001, 420], [30, 30, 3, 3, 2, 2, 1])
+            pause = chance.choices(pauses, [30, 30, 3, 3, 2, 2, 1])
             time += timedelta(seconds=pause[0])
             taken += [(time, device, metric, _value(chance, 65)) for metric in METRICS]
     for step in range(40):
@@ -162,7 +165,8 @@ def _store_inserts(chance: random.Random, readings: list[tuple]) -> list[tuple]:
     for month_end in (datetime(2023, 10, 1), datetime(2024, 1, 1), datetime(2024, 2, 1)):
         for step in range(-100, 100):
             time = month_end.replace(tzinfo=UTC) + timedelta(seconds=2 * step)
-            keys += [(time, "hot", "temperature"), (time, chance.choice(NAMES), chance.choice(METRICS))]
+            keys.append((time, "hot", "temperature"))
+            keys.append((time, chance.choice(NAMES), chance.choice(METRICS)))
     keys += chance.choices(keys, k=600) + [keys[-2]] * 300
     chance.shuffle(keys)
     inserts = []
@@ -175,8 +179,9 @@ def _store_inserts(chance: random.Random, readings: list[tuple]) -> list[tuple]:
 
 
 def _alerts(chance: random.Random, inserts: list[tuple]) -> list[tuple]:
+    offsets = [0, 0, 1, -300, 300, 300.001, 4000]
     alerted = [
-        (time + timedelta(seconds=chance.choice([0, 0, 1, -300, 300, 300.001, 4000])), device, metric)
+        (time + timedelta(seconds=chance.choice(offsets)), device, metric)
         for _, time, device, metric, *_ in chance.sample(inserts, 400)
     ]
     fleet = [f"pump-{number}" for number in range(120)]
@@ -186,17 +191,17 @@ def _alerts(chance: random.Random, inserts: list[tuple]) -> list[tuple]:
     for _ in range(150):
         time, first = MIDNIGHT - timedelta(hours=chance.randrange(2000)), chance.randrange(120)
         alerted += [(time, device, "") for device in fleet[first : first + chance.randrange(1, 5)]]
-    alerts = [
-        (str(uuid.UUID(int=chance.getrandbits(128))), *key, _value(chance, 65) or math.nan, 66.0, 64.0, kind)
-        for key in alerted
-        for kind in chance.sample(ANOMALY_TYPES, chance.randrange(1, 3))
-    ]
+    alerts = []
+    for key in alerted:
+        for kind in chance.sample(ANOMALY_TYPES, chance.randrange(1, 3)):
+            alert_id = str(uuid.UUID(int=chance.getrandbits(128)))
+            alerts.append((alert_id, *key, _value(chance, 65) or math.nan, 66.0, 64.0, kind))
     return alerts + chance.choices(alerts, k=50)
 
 
 def _dead_letters(chance: random.Random, alerts: list[tuple]) -> list[tuple]:
-    records = []
-    for number, (_, time, device, metric, value, *_) in enumerate(chance.choices(alerts[:500], k=500)):
+    records, reported = [], chance.choices(alerts[:500], k=500)
+    for number, (_, time, device, metric, value, *_) in enumerate(reported):
         fields = {
             "timestamp": _spelled(chance, time + timedelta(microseconds=chance.choice([0, 700]))),
             "device_id": device,
@@ -214,14 +219,15 @@ def _dead_letters(chance: random.Random, alerts: list[tuple]) -> list[tuple]:
         payload = json.dumps(fields, indent=chance.choice([None, 2])).encode()
         if chance.random() < 0.1:
             payload = chance.choice(BROKEN_PAYLOADS)
-        received = MIDNIGHT + timedelta(days=chance.choice([-3, 0]), minutes=chance.randrange(-30, 30, 2))
-        records.append((FIRST_ID + number, None, payload, received))
+        offset = timedelta(days=chance.choice([-3, 0]), minutes=chance.randrange(-30, 30, 2))
+        records.append((FIRST_ID + number, None, payload, MIDNIGHT + offset))
     return records + chance.choices(records, k=40)
 
 
 def _events(chance: random.Random) -> list[tuple]:
     times = [None, *(datetime(2024, 3, 9) + timedelta(minutes=30 * step) for step in range(150))]
+    types = ["view", "View", None]
     return [
-        (number // 2, chance.choice(times), 1, chance.choice(["view", "View", None]), _value(chance, 9), "{}")
+        (number // 2, chance.choice(times), 1, chance.choice(types), _value(chance, 9), "{}")
         for number in range(600)
     ]

@@ -29,7 +29,8 @@ def cusum_signals(readings: pd.DataFrame) -> pd.DataFrame:
                 direction = "up" if high > low else "down"
                 signals.append((row.reading_id, *series, row.event_time, direction, max(high, low)))
                 high = low = 0
-    return pd.DataFrame(signals, columns=["reading_id", *SERIES, "event_time", "direction", "cusum"])
+    columns = ["reading_id", *SERIES, "event_time", "direction", "cusum"]
+    return pd.DataFrame(signals, columns=columns)
 
 
 def notifications(anomalies: pd.DataFrame) -> pd.DataFrame:
@@ -76,7 +77,7 @@ def level_segments(readings: pd.DataFrame) -> pd.DataFrame:
     for series, rows in readings.groupby(SERIES):
         points = rows.groupby(rows.event_time.dt.floor("min")).metric_value.mean()
         for number, part in enumerate(split(points, 2 * points.var() * math.log(len(points))), 1):
-            segments.append((*series, number, part.index[0], part.index[-1], len(part), part.mean()))
+            segments.append((*series, number, *part.index[[0, -1]], len(part), part.mean()))
     columns = [*SERIES, "segment_no", "first_minute", "last_minute", "points", "level_value"]
     return pd.DataFrame(segments, columns=columns)
 
@@ -106,7 +107,8 @@ def recovered_fields(payload: bytes | None) -> tuple | None:
         (body,) = body if isinstance(body, list) else [body]
         fields = {name.lower(): value for name, value in body.items()}
         time, reading, sensor = fields["timestamp"], fields["reading"], fields["sensor_id"]
-        time = datetime.fromtimestamp(time, UTC) if type(time) is int else datetime.fromisoformat(time)
+        is_epoch = type(time) is int
+        time = datetime.fromtimestamp(time, UTC) if is_epoch else datetime.fromisoformat(time)
     except (AttributeError, KeyError, TypeError, ValueError):
         return None
     if isinstance(reading, str) and re.fullmatch(r" *-?\d+([.,]\d+)? *", reading):

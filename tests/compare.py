@@ -22,7 +22,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -34,7 +35,9 @@ def select(statement: str, data_dir: str) -> pd.DataFrame:
 def to_arrow(table: Table) -> pa.Table:
     if isinstance(table, DataFrame):
         return table.toArrow()
-    return pa.Table.from_pandas(table, preserve_index=False) if isinstance(table, pd.DataFrame) else table
+    if isinstance(table, pd.DataFrame):
+        return pa.Table.from_pandas(table, preserve_index=False)
+    return table
 
 
 def to_pandas(table: Table) -> pd.DataFrame:

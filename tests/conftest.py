@@ -18,7 +18,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugeline.operators.ordered import BLOCK_ROWS_SETTING
+from gaugeline.operators.ordered import TASK_ROWS_SETTING
 from gaugeline.plans.catalog import QUERIES
 from gaugeline.session import SHARED_FOLDER_SETTING, build_session
 from gaugeline.settings import Run
@@ -29,7 +29,7 @@ CONCURRENT_QUERIES = 4
 # The awkward tables also get an awkward session: tiny blocks, no broadcasts, a zone with a
 # half-hour offset and daylight saving.
 AWKWARD_SETTINGS = {
-    BLOCK_ROWS_SETTING: "97",
+    TASK_ROWS_SETTING: "97",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.sql.shuffle.partitions": "3",
@@ -74,7 +74,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    recorded = {name: f"{os.environ['TEST_DATA_DIR']}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
+    folder = os.environ["TEST_DATA_DIR"]
+    recorded = {name: f"{folder}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
     return recorded | {
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),

@@ -14,6 +14,11 @@ DATASETS = ("sf0.01", "awkward")
 USABLE = "SELECT * FROM usable_readings"
 
 
+def spelled(value):
+    """A value as a message holds it: NaN and the infinities by name."""
+    return json.dumps(value) if isinstance(value, float) and not math.isfinite(value) else value
+
+
 @pytest.mark.query("cusum_shift_stream", *DATASETS)
 def test_cusum_signals(result):
     readings = select(f"{USABLE} WHERE is_on_time", result.data_dir)
@@ -52,7 +57,9 @@ def test_linked_groups(result):
 
 @pytest.mark.query("corrupt_payload_replay", *DATASETS)
 def test_recovered_payloads(result):
-    corrupt = select("SELECT record_id, payload FROM sensor_records WHERE NOT is_valid", result.data_dir)
+    corrupt = select(
+        "SELECT record_id, payload FROM sensor_records WHERE NOT is_valid", result.data_dir
+    )
     expected = {}
     for record_id, payload in corrupt.itertuples(index=False):
         fields = brute_force.recovered_fields(payload)
@@ -86,10 +93,7 @@ def test_messages_parse_back_to_the_stored_values(result):
         fields = json.loads(text)
         fields["timestamp"] = datetime.fromisoformat(fields["timestamp"])
         assert key == fields["device_id"]
-        assert fields == {
-            name: json.dumps(value) if isinstance(value, float) and not math.isfinite(value) else value
-            for name, value in expected[insert_id].items()
-        }
+        assert fields == {name: spelled(value) for name, value in expected[insert_id].items()}
 
 
 @pytest.mark.query("approx_quantile_limits", "sf0.1", "awkward")
@@ -142,7 +146,8 @@ def test_a_deployment_accounts_for_every_dead_letter(result):
     counts = dict(zip(result.frame.output, result.frame.records))
     corrupt, unreadable, resent = select(
         """SELECT (SELECT count(*) FROM sensor_records WHERE NOT is_valid),
-               count(*) - count(body), count(body) - count(DISTINCT record_id) FILTER (body NOT NULL)
+               count(*) - count(body),
+               count(body) - count(DISTINCT record_id) FILTER (body NOT NULL)
            FROM dead_letters JOIN anomaly_records USING (record_id)""",
         result.data_dir,
     ).iloc[0]

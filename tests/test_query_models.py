@@ -14,6 +14,10 @@ from tests.compare import assert_same_rows, run_sql, select
 DATASETS = ("sf0.01", "awkward")
 
 
+def stated(name, result):
+    return run_sql(statement_for(name), result.data_dir)
+
+
 def assert_columns_match(table, expected):
     names = expected.columns if isinstance(expected, pd.DataFrame) else expected.column_names
     assert_same_rows(table.select(list(names)), expected)
@@ -32,35 +36,36 @@ def assert_forest_finds_the_outliers(rows):
 
 @pytest.mark.query("sensor_stream_job", *DATASETS)
 def test_sensor_job(result):
-    assert_columns_match(result.table, run_sql(statement_for("sensor_stream_scores"), result.data_dir))
+    assert_columns_match(result.table, stated("sensor_stream_scores", result))
     assert_forest_finds_the_outliers(result.frame.query("route == 'output'"))
 
 
 @pytest.mark.query("device_anomaly_routing_stream", *DATASETS)
 def test_routing_job(result):
     rows = result.frame
-    assert_columns_match(result.table, run_sql(statement_for("device_stream_scores"), result.data_dir))
+    assert_columns_match(result.table, stated("device_stream_scores", result))
     assert_forest_finds_the_outliers(rows)
     assert ((rows.route == "anomaly") == rows.filter(like="is_").any(axis=1)).all()
 
 
 @pytest.mark.query("anomaly_archive_chain", *DATASETS)
 def test_every_breach_reaches_the_archive(result):
-    assert_columns_match(result.table, run_sql(statement_for("archived_breaches"), result.data_dir))
+    assert_columns_match(result.table, stated("archived_breaches", result))
     assert (result.frame.all_entries >= result.frame.spc_entries).all()
 
 
 @pytest.mark.query("alerts_table_load", *DATASETS)
 def test_alerts_table(result):
     by_threshold = result.table.filter(pc.field("anomaly_type") != "ISOLATION_FOREST")
-    assert_columns_match(by_threshold, run_sql(statement_for("threshold_alerts"), result.data_dir))
+    assert_columns_match(by_threshold, stated("threshold_alerts", result))
     alerts = result.frame
     assert alerts.notna().all(axis=None)
     assert alerts.alert_id.is_unique
     assert all(str(uuid.UUID(text)) == text for text in alerts.alert_id)
     isolated = alerts.query("anomaly_type == 'ISOLATION_FOREST'").assign(is_iforest_anomaly=1)
     pairs = select("SELECT reading_id, win_start, z_score FROM fleet_scores", result.data_dir)
-    assert_forest_finds_the_outliers(pairs.merge(isolated, how="left").fillna({"is_iforest_anomaly": 0}))
+    flagged = pairs.merge(isolated, how="left").fillna({"is_iforest_anomaly": 0})
+    assert_forest_finds_the_outliers(flagged)
 
 
 @pytest.mark.query("forest_training_samples", *DATASETS)
@@ -87,7 +92,8 @@ def test_saved_trees_are_well_formed(result):
         if node["feature"] is None:
             assert node["threshold"] is None and children == [None, None]
         else:
-            assert node["feature"] in ("metric_value", "z_score") and math.isfinite(node["threshold"])
+            assert node["feature"] in ("metric_value", "z_score")
+            assert math.isfinite(node["threshold"])
             assert sum(child["sample_count"] for child in children) == node["sample_count"]
 
 
@@ -122,7 +128,9 @@ def test_odd_combinations_are_flagged(result):
 
 @pytest.mark.query("frozen_forest_stream", *DATASETS)
 def test_a_frozen_forest_keeps_the_cutoff_of_its_training_rows(result):
-    inserts = select("SELECT *, event_time < '2024-02-01' AS is_training FROM sensor_metrics", result.data_dir)
+    inserts = select(
+        "SELECT *, event_time < '2024-02-01' AS is_training FROM sensor_metrics", result.data_dir
+    )
     rows = result.frame.merge(inserts)
     assert len(rows) == len(inserts) == result.table.num_rows
     training = rows[rows.is_training]
