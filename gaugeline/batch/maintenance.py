@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import all_of, is_finite, present
 from gaugeline.functions.detectors import control_limits
 from gaugeline.functions.payloads import ANOMALY_FORMAT
-from gaugeline.models.forest import Forest
+from gaugeline.models.detection import PAIR, Detectors
 from gaugeline.operators.alerts import alert_rows
-from gaugeline.operators.baselines import Baselines, sliding_baselines
+from gaugeline.operators.baselines import Baselines
 from gaugeline.operators.decoding import decode
 from gaugeline.operators.relational import latest_per_key
 from gaugeline.session import materialise
@@ -45,16 +45,8 @@ def load_alerts(
     chart: Chart = FLEET_CHART,
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> None:
-    """Run the three detectors and add an alert per reading, window and detector that fired.
-
-    Only the baselines are stored in between. The forest's passes derive the pairs of a reading
-    and a window from them anew, which costs less than writing several rows per reading.
-    """
-    windows = materialise(sliding_baselines(readings, chart), "baselines")
-    (count,) = windows.agg(F.zeroifnull(F.sum("sample_count"))).first()
-    pairs, pair = Baselines(windows, chart).score_in_windows(readings), ("reading_id", "win_start")
-    model = Forest.fit(pairs, (chart.value, "z_score"), pair, forest, count)
-    alerts = alert_rows(model.flag(pairs, split_ties_by=pair), (*pair, *SERIES))
+    """Run the three detectors and add an alert per reading, window and detector that fired."""
+    alerts = alert_rows(Detectors(readings, chart, forest).flag(readings), (*PAIR, *SERIES))
     table.add_missing(materialise(alerts.select(*table.columns), "new-alerts"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.moments import stddev_of
 from gaugeline.operators.control_charts import with_moving_range
-from gaugeline.operators.ranks import with_median
+from gaugeline.operators.ranks import with_medians
 from gaugeline.operators.relational import attach
 from gaugeline.session import materialise
 from gaugeline.settings import SERIES
@@ -35,7 +35,8 @@ def series_traits(readings: DataFrame, min_readings: int = 30) -> DataFrame:
         .where((F.col("readings") >= min_readings) & (F.col("spread") > 0)),
         "series-summaries",
     )
-    return with_median(summaries, ("metric_name",), "spread", "device_id", "usual_spread").select(
+    compared = with_medians(summaries, ("metric_name",), "device_id", usual_spread=F.col("spread"))
+    return compared.select(
         *SERIES,
         F.log(F.col("spread") / F.col("usual_spread")).alias("log_spread"),
         (F.col("mean_step") / F.col("spread")).alias("roughness"),

@@ -61,7 +61,7 @@ def shape_features(readings: DataFrame) -> DataFrame:
         .select(*block, *SERIES_ORDER, IS_OWN, "metric_value")
     )
     types = dict.fromkeys(SERIES_ORDER, "bigint") | dict.fromkeys(SHAPE_FEATURES, "double")
-    described = series.bundled(padded).applyInPandas(describe, schema_of(types))
+    described = series.bundled(padded, BLOCK).applyInPandas(describe, schema_of(types))
     return described.withColumn("event_time", F.timestamp_micros("event_time"))
 
 

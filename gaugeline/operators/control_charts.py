@@ -159,7 +159,7 @@ def ewma(readings: DataFrame, weight: float = 0.2) -> DataFrame:
         .withColumn("event_time", F.unix_micros("event_time"))
         .select(*block, *SERIES_ORDER, IS_OWN, "offset", "center", "sigma")
     )
-    smoothed = series.bundled(offsets).applyInPandas(
+    smoothed = series.bundled(offsets, BLOCK).applyInPandas(
         smooth,
         "reading_id bigint, device_id string, metric_name string, seq_no bigint, "
         "offset double, center double, sigma double",
@@ -177,7 +177,7 @@ def ewma(readings: DataFrame, weight: float = 0.2) -> DataFrame:
 def with_tolerances(rows: DataFrame, specs: DataFrame) -> DataFrame:
     """Add each metric's ``lsl`` and ``usl``: null where there is no finite limit."""
     limits = aliased({side: finite_or_null(side) for side in ("lsl", "usl")})
-    return rows.join(specs.select("metric_name", *limits), "metric_name", "left")
+    return attach(rows, specs.select("metric_name", *limits), ("metric_name",))
 
 
 def capability(readings: DataFrame, specs: DataFrame) -> DataFrame:

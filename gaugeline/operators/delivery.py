@@ -7,14 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import floor_divide, is_finite
+from gaugeline.functions.columns import flag, floor_divide, is_finite
 from gaugeline.functions.payloads import UNKNOWN_DEVICE, utf8_text
 from gaugeline.functions.times import MINUTE, arrived_within, elapsed, floor_time, micros, shifted
 from gaugeline.operators.decoding import is_valid_sensor_record
 from gaugeline.operators.ordered import OrderedGroups, before_here
 from gaugeline.operators.ranks import quantiles
 from gaugeline.operators.relational import attach
-from gaugeline.settings import Chart
+from gaugeline.settings import SIGMAS, Chart
 
 
 def fates_by_sender(records: DataFrame, allowed: timedelta) -> DataFrame:
@@ -37,6 +37,27 @@ def fates_by_sender(records: DataFrame, allowed: timedelta) -> DataFrame:
     )
 
 
+def corruption_chart(records: DataFrame, period: timedelta = 15 * MINUTE) -> DataFrame:
+    """A p-chart of the corrupt share of decoded sensor records, per partition and ``period``.
+
+    The limit lies three binomial standard errors above the partition's overall share, so it is
+    wider for periods with fewer records.
+    """
+    counts = records.groupBy(
+        "partition_no", floor_time("received_at", period).alias("period_start")
+    ).agg(F.count("*").alias("records"), F.count_if(~is_valid_sensor_record()).alias("corrupt"))
+    # The calendar bounds the periods of a partition.
+    partition = Window.partitionBy("partition_no")
+    size, center = F.col("records"), F.col("center")
+    standard_error = F.sqrt(center * (1 - center) / size)
+    return (
+        counts.withColumn("corrupt_share", F.col("corrupt") / size)
+        .withColumn("center", F.sum("corrupt").over(partition) / F.sum(size).over(partition))
+        .withColumn("ucl", F.least(center + SIGMAS * standard_error, F.lit(1)))
+        .withColumn("is_excessive", flag(F.col("corrupt_share") > F.col("ucl")))
+    )
+
+
 def lag_by_device(readings: DataFrame, allowed: timedelta) -> DataFrame:
     """Each device's delays in seconds, and how many of its readings were overtaken."""
     device = ("device_id",)

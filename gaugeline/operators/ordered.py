@@ -11,24 +11,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import aliased, floor_divide
+from gaugeline.operators.groups import GROUP_SIZE, RANK, SplitGroups
 from gaugeline.operators.relational import attach
-from gaugeline.session import materialise, parallelism
 
 BLOCK = "_block"
 IS_OWN = "_is_own"
-RANK = "_rank"
-GROUP_SIZE = "_group_size"
-
-# A group is long if it has more rows than this setting. By default that is an even share of the
-# table for each task, within the two bounds.
-TASK_ROWS_SETTING = "spark.gaugeline.taskRows"
-MIN_TASK_ROWS = 20_000
-MAX_TASK_ROWS = 2_000_000
-BLOCKS_PER_TASK = 4
+BLOCKS_PER_TASK = 8
 
 Aggregate = Callable[[Column], Column]
 
@@ -43,19 +35,11 @@ def before_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-class OrderedGroups:
+class OrderedGroups(SplitGroups):
     """Rows grouped by ``keys``, sorted by ``order`` and cut into blocks of bounded size.
 
-    Creating one counts the groups, which is a pre-aggregated pass over the key columns. Where
-    ``rows`` are costly to compute, a cheaper superset can be ``counted`` instead. A group is long
-    if it would unbalance a task. If there is none, everything below reduces to plain window
-    functions with a single shuffle.
-
-    ``order`` should tell all rows of a group apart: rows that tie are sorted by one task.
-
-    Attributes:
-        short: the rows of the groups that stay a single block.
-        long: the rows of the other groups, with their ``RANK``, from 1, and ``GROUP_SIZE``.
+    A short group is a single block. If there is no long one, everything below reduces to plain
+    window functions with a single shuffle.
     """
 
     def __init__(
@@ -65,37 +49,10 @@ class OrderedGroups:
         order: Sequence[str],
         counted: DataFrame | None = None,
     ) -> None:
-        self.keys, self.order = tuple(keys), tuple(order)
-        spark = rows.sparkSession
-        counted = rows if counted is None else counted
-        sizes = counted.groupBy(*keys).agg(F.count("*").alias(GROUP_SIZE))
-        total, longest = sizes.agg(F.sum(GROUP_SIZE), F.max(GROUP_SIZE)).fillna(0).first()
-        share = min(max(total // parallelism(spark), MIN_TASK_ROWS), MAX_TASK_ROWS)
-        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(share)))
-        self.block_rows = math.ceil(task_rows / BLOCKS_PER_TASK)
-        self._tasks = max(parallelism(spark), total // MAX_TASK_ROWS)
-        self.has_long = longest > task_rows
-        if self.has_long:
-            long_sizes = materialise(sizes.where(F.col(GROUP_SIZE) > task_rows), "long-groups")
-            marked = attach(rows, long_sizes, keys)
-            self.short = marked.where(F.col(GROUP_SIZE).isNull()).drop(GROUP_SIZE)
-            self.long = self._with_rank(marked.where(F.col(GROUP_SIZE).isNotNull()))
-        else:
-            numbers = dict.fromkeys((GROUP_SIZE, RANK), F.lit(0).cast("bigint"))
-            self.short, self.long = rows, rows.limit(0).withColumns(numbers)
-
-    def _with_rank(self, rows: DataFrame) -> DataFrame:
-        """Sort the rows into ranges, then count up the ranges of each group."""
-        columns, part = (*self.keys, *self.order), (*self.keys, "_range")
-        places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-        ranged = rows.repartitionByRange(self._tasks, *columns).sortWithinPartitions(*columns)
-        ranged = materialise(ranged.withColumns(places), "sorted-groups")
-        ranges = ranged.groupBy(*part).agg(F.count("*").alias("_rows"), F.min("_id").alias("_id"))
-        earlier = before_here(Window.partitionBy(*self.keys).orderBy("_range"))
-        shift = F.zeroifnull(F.sum("_rows").over(earlier)) + 1 - F.col("_id")
-        shifts = materialise(ranges.select(*part, shift.alias("_shift")), "ranges")
-        rank = (F.col("_id") + F.col("_shift")).alias(RANK)
-        return attach(ranged, shifts, part).select(*rows.columns, rank)
+        super().__init__(rows, keys, counted)
+        self.order = tuple(order)
+        self.block_rows = math.ceil(self.task_rows / BLOCKS_PER_TASK)
+        self.long = self.with_rank(self.long.drop(GROUP_SIZE), order)
 
     def _block_at(self, distance: int = 0) -> Column:
         """The block of the row that lies ``distance`` rows further on in a long group."""
@@ -103,7 +60,7 @@ class OrderedGroups:
 
     def _with_short(self, long: DataFrame, **columns: Column) -> DataFrame:
         short = self.short.withColumns({BLOCK: F.lit(0).cast("bigint"), **columns})
-        return short.unionByName(long.drop(RANK, GROUP_SIZE), allowMissingColumns=True)
+        return short.unionByName(long.drop(RANK), allowMissingColumns=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -115,23 +72,6 @@ class OrderedGroups:
         """The rows of one block, in order."""
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
 
-    @property
-    def ranked(self) -> DataFrame:
-        """All rows, each with its ``RANK``, from 1, and the ``GROUP_SIZE``."""
-        group = Window.partitionBy(*self.keys)
-        rank = F.row_number().over(group.orderBy(*self.order))
-        short = self.short.withColumns({RANK: rank, GROUP_SIZE: F.count("*").over(group)})
-        return short.unionByName(self.long)
-
-    def bundled(self, rows: DataFrame) -> GroupedData:
-        """Group whole blocks into bundles that are worth one call of a pandas function.
-
-        ``rows`` must have the keys and ``BLOCK``.
-        """
-        bundle = F.pmod(F.xxhash64(*self.keys, BLOCK), F.lit(BLOCKS_PER_TASK * self._tasks))
-        bundles = rows.withColumn("_bundle", bundle).repartition(self._tasks, "_bundle")
-        return bundles.groupBy("_bundle")
-
     def padded(self, before: int = 0, after: int = 0) -> DataFrame:
         """``rows``, with each block extended by copies of its neighbours.
 

@@ -13,7 +13,7 @@ from gaugeline.functions.moments import Moments, mean_of
 from gaugeline.functions.times import HOUR, floor_time
 from gaugeline.operators.baselines import Baselines, is_scorable
 from gaugeline.operators.frames import with_frame_baseline
-from gaugeline.operators.ranks import with_median
+from gaugeline.operators.ranks import with_medians
 from gaugeline.operators.relational import with_group_summary
 from gaugeline.session import materialise
 from gaugeline.settings import DEVICE_CHART, FLEET_CHART, SERIES, Z_THRESHOLD, Chart
@@ -74,16 +74,14 @@ def robust_outliers(
 
     Median and median absolute deviation are exact, per series and clock ``period``.
     """
-    group = (*SERIES, "_period")
+    value = F.col("metric_value")
+    distance = F.abs(value - F.col("median_value"))
     grouped = readings.withColumn("_period", floor_time("event_time", period))
-    centred = with_median(grouped, group, "metric_value", "reading_id", "median_value").withColumn(
-        "_distance", F.abs(F.col("metric_value") - F.col("median_value"))
-    )
     return (
-        with_median(centred, group, "_distance", "reading_id", "mad", counted=grouped)
-        .withColumn("robust_z", F.try_divide(NORMAL_QUARTILE * F.col("_distance"), "mad"))
+        with_medians(grouped, (*SERIES, "_period"), "reading_id", median_value=value, mad=distance)
+        .withColumn("robust_z", F.try_divide(NORMAL_QUARTILE * distance, "mad"))
         .where(F.col("robust_z") > threshold)
-        .drop("_period", "_distance")
+        .drop("_period")
     )
 
 

@@ -8,37 +8,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import quantile_rank
-from gaugeline.operators.ordered import GROUP_SIZE, RANK, OrderedGroups
+from gaugeline.operators.groups import GROUP_SIZE, RANK, SplitGroups
 from gaugeline.operators.relational import attach
 
 
-def with_median(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    identity: str,
-    name: str,
-    counted: DataFrame | None = None,
+def with_medians(
+    rows: DataFrame, keys: Sequence[str], identity: str, **values: Column
 ) -> DataFrame:
-    """Add the column ``name``: the group's middle value, or the mean of its two middle values."""
-    groups = OrderedGroups(rows, keys, (value, identity), counted)
-    short = groups.short.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
+    """Add the group's median of each of ``values``, which may use the medians named before it.
+
+    The median of an even number of values is the mean of the two in the middle.
+    """
+    groups = SplitGroups(rows, keys)
+    short, long = groups.short, groups.long
+    for name, value in values.items():
+        short = short.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
     if not groups.has_long:
         return short
-    middle = groups.long.where(F.abs(2 * F.col(RANK) - F.col(GROUP_SIZE) - 1) <= 1)
-    medians = middle.groupBy(*keys).agg(F.avg(value).alias(name))
-    return short.unionByName(attach(groups.long.select(*rows.columns), medians, keys))
+    for name, value in values.items():
+        ranked = groups.with_rank(long.withColumn("_value", value), ("_value", identity))
+        middle = ranked.where(F.abs(2 * F.col(RANK) - F.col(GROUP_SIZE) - 1) <= 1)
+        medians = middle.groupBy(*keys).agg(F.avg("_value").alias(name))
+        long = attach(ranked.drop("_value", RANK), medians, keys)
+    return short.unionByName(long.drop(GROUP_SIZE))
 
 
 def quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, identity: str, **shares: float
 ) -> DataFrame:
     """For each of ``shares``, a column with each group's value at the rank ceil(share * n)."""
-    ranked = OrderedGroups(rows.select(*keys, value, identity), keys, (value, identity)).ranked
+    groups = SplitGroups(rows.select(*keys, value, identity), keys)
+    group = Window.partitionBy(*keys)
+    short = groups.short.withColumns(
+        {RANK: F.row_number().over(group.orderBy(value)), GROUP_SIZE: F.count("*").over(group)}
+    )
+    ranked = short.unionByName(groups.with_rank(groups.long, (value, identity)))
     picks = [
         F.max(F.when(F.col(RANK) == quantile_rank(share, GROUP_SIZE), F.col(value))).alias(name)
         for name, share in shares.items()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import schema_of
 from gaugeline.functions.detectors import control_limits
 from gaugeline.functions.moments import mean_of, stddev_of
-from gaugeline.operators.ordered import BLOCK, OrderedGroups
+from gaugeline.operators.groups import SplitGroups
 from gaugeline.operators.relational import attach
 from gaugeline.session import materialise
 from gaugeline.settings import SERIES, SIGMAS
@@ -35,18 +35,16 @@ def trimmed_limits(readings: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     A series that fits one task is trimmed there in a single visit. Longer ones take one
     distributed aggregation per pass.
     """
-    order = ("metric_value", "reading_id")
-    series = OrderedGroups(readings.select(*SERIES, *order), SERIES, order)
+    series = SplitGroups(readings.select(*SERIES, "metric_value"), SERIES)
 
     def trim_bundle(rows: pd.DataFrame) -> pd.DataFrame:
         values = rows.groupby(list(SERIES), sort=False)["metric_value"]
         trimmed = [(*key, *_trim(group.to_numpy(), sigmas)) for key, group in values]
         return pd.DataFrame(trimmed, columns=list(_RESULT))
 
-    short = series.bundled(series.short.select(*SERIES, "metric_value", F.lit(0).alias(BLOCK)))
-    limits = short.applyInPandas(trim_bundle, schema_of(_RESULT))
+    limits = series.bundled(series.short).applyInPandas(trim_bundle, schema_of(_RESULT))
     if series.has_long:
-        limits = limits.unionByName(_trim_long(series.long, sigmas))
+        limits = limits.unionByName(_trim_long(materialise(series.long, "long-series"), sigmas))
     return limits.withColumns(control_limits("center", "sigma", sigmas))
 
 

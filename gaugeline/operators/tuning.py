@@ -1,4 +1,4 @@
-"""What other window lengths and thresholds would have flagged."""
+"""How well the detectors do, and what other window lengths and thresholds would have flagged."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import ratio_or_zero
-from gaugeline.functions.detectors import z_score
+from gaugeline.functions.detectors import ANOMALY_TYPES, z_score
 from gaugeline.functions.times import MINUTE, micros
 from gaugeline.operators.baselines import Baselines, pane_start, pane_summaries, pooled_windows
 from gaugeline.session import materialise
@@ -74,6 +74,28 @@ def _alarms(readings: DataFrame, windows: DataFrame, chart: Chart, pane: timedel
     )
 
 
+def labelled(readings: DataFrame, labels: DataFrame) -> DataFrame:
+    """The readings whose ``fault_kind`` has been decided."""
+    return readings.join(labels.where(F.col("fault_kind").isNotNull()), "reading_id")
+
+
+def detector_hits(flagged: DataFrame) -> DataFrame:
+    """Per kind of fault, the labelled readings that each detector, or ``ANY``, flags in a window.
+
+    For the kind ``normal`` these are false alarms.
+    """
+    detectors = list(ANOMALY_TYPES.values())
+    return (
+        flagged.groupBy("reading_id", "fault_kind")
+        .agg(*(F.max(name).alias(detector) for name, detector in ANOMALY_TYPES.items()))
+        .withColumn("ANY", F.greatest(*detectors))
+        .unpivot("fault_kind", [*detectors, "ANY"], "detector", "fired")
+        .groupBy("fault_kind", "detector")
+        .agg(F.count("*").alias("labelled"), F.sum("fired").alias("flagged"))
+        .withColumn("flagged_share", F.col("flagged") / F.col("labelled"))
+    )
+
+
 def threshold_quality(
     readings: DataFrame, labels: DataFrame, chart: Chart, thresholds: Sequence[float]
 ) -> DataFrame:
@@ -81,8 +103,7 @@ def threshold_quality(
 
     All thresholds are counted in one aggregation, which has a row even if nothing is labelled.
     """
-    labelled = readings.join(labels.where(F.col("fault_kind").isNotNull()), "reading_id")
-    scored = Baselines.of(readings, chart).with_z_scores(labelled)
+    scored = Baselines.of(readings, chart).with_z_scores(labelled(readings, labels))
     judged = scored.select(
         F.array_max("z_scores").alias("peak"), (F.col("fault_kind") == "spike").alias("is_spike")
     )

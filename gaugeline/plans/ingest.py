@@ -63,6 +63,12 @@ def payload_fate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.fates_by_sender(records, DEFAULT_LATENESS.allowed)
 
 
+def corruption_rate_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrupt share of each partition's quarter hours, flagged where it is more than chance."""
+    records = decode(raw_records(spark, data_dir, "sensor_messages"), SENSOR_FORMAT)
+    return delivery.corruption_chart(records)
+
+
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's delivery delay and disorder, to judge whether the allowed lateness suffices."""
     readings = read_table(spark, data_dir, "device_readings")

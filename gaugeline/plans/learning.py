@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import all_of, is_finite
 from gaugeline.functions.times import HOUR, floor_time
 from gaugeline.models.clusters import series_traits, with_clusters
+from gaugeline.models.detection import Detectors
 from gaugeline.models.faults import classify_faults
 from gaugeline.models.forecast import forecast_next
 from gaugeline.models.forest import FLAG, SCORE, Forest, ForestFolder, flag_per_group
@@ -18,6 +19,7 @@ from gaugeline.models.risk import alert_risk
 from gaugeline.models.sampling import draw_samples
 from gaugeline.operators.baselines import Baselines
 from gaugeline.operators.multivariate import standardised_points
+from gaugeline.operators.tuning import detector_hits, labelled
 from gaugeline.plans.inputs import (
     FEED_CUT,
     HISTORY_CUT,
@@ -98,6 +100,13 @@ def microbatch_forest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.read().select("reading_id", batch_hour, "z_score", SCORE, FLAG)
 
 
+def detector_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of labelled fault each detector catches, and how often it raises false alarms."""
+    readings = usable_readings(spark, data_dir, spread=True)
+    judged = labelled(readings, read_table(spark, data_dir, "reading_labels"))
+    return detector_hits(Detectors(readings, DEVICE_CHART).flag(judged))
+
+
 def fault_kind_classifier(
     spark: SparkSession, data_dir: str, cut: datetime = FEED_CUT
 ) -> DataFrame:

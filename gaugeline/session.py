@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# With isolation, every streaming query would start Python workers of its own on each executor.
+WORKER_DEFAULTS = {"spark.sql.artifact.isolation.enabled": "false"}
 SESSION_DEFAULTS = {
+    **WORKER_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Noting the call site of every column expression costs more than building the expression.

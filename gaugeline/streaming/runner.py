@@ -16,6 +16,7 @@ from gaugeline.operators.relational import cached
 from gaugeline.session import (
     PARQUET_DEFAULTS,
     SHUFFLE_PARTITIONS,
+    WORKER_DEFAULTS,
     changed_settings,
     default_settings,
     parallelism,
@@ -30,8 +31,6 @@ STATE_DEFAULTS = {
     f"{_STREAMING}.stateStore.providerClass": f"{_EXECUTION}.state.RocksDBStateStoreProvider",
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# An isolated query would start Python workers of its own on every executor.
-_WORKER_DEFAULTS = {"spark.sql.artifact.isolation.enabled": "false"}
 # On a mounted file system the default manager starts several processes for each file it renames.
 _MOUNTED_DEFAULTS = {
     f"{_STREAMING}.checkpointFileManagerClass": (
@@ -66,7 +65,7 @@ def start_stream(
     """Start ``writer(stream)`` with the checkpoint that ``run`` keeps for ``output``."""
     spark = stream.sparkSession
     checkpoint = Location(spark, run.checkpoint) / output
-    defaults = STATE_DEFAULTS | PARQUET_DEFAULTS | _WORKER_DEFAULTS
+    defaults = STATE_DEFAULTS | PARQUET_DEFAULTS | WORKER_DEFAULTS
     defaults[SHUFFLE_PARTITIONS] = str(parallelism(spark))
     if checkpoint.is_mounted():
         defaults |= _MOUNTED_DEFAULTS

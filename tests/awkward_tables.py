@@ -15,12 +15,11 @@ import uuid
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from gaugeline.sources.tables import SCHEMAS
+from tests.small_tables import MIDNIGHT, arrow_table
 
-MIDNIGHT = datetime(2024, 3, 1, tzinfo=UTC)
 FIRST_ID = 2**60 + 1
 NAMES = ["mill-1", "MILL-1", "mill-1 ", "", "../up", "a=b%2F/c", '炉 "q"\\', "ü" * 200, "..", "x\ny"]
 METRICS = ["temperature", "voltage", "füllstand"]
@@ -29,24 +28,13 @@ SENSOR_FIELDS = ("sensor_id", "metric_type", "reading")
 ANOMALY_TYPES = ["SPC_3SIGMA", "Z_SCORE_OUTLIER", "ISOLATION_FOREST"]
 BROKEN_PAYLOADS = [None, b"", b"null", b"7", b"[]", b"{}", b"ERR 5", b'{"a":"\xff"}', b'{"a":1} x']
 
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "binary": pa.binary(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
-
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write the given rows, and an empty table for every name that is not given."""
+    folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
-        types = {column: _ARROW_TYPES[kind] for column, kind in map(str.split, schema.split(", "))}
-        if name == "events":
-            types["ts"] = pa.timestamp("us")
-        rows = [dict(zip(types, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), folder / f"{name}.parquet")
+        stored = schema.replace(" ts timestamp", " ts timestamp_ntz")
+        pq.write_table(arrow_table(stored, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugeline.operators.ordered import TASK_ROWS_SETTING
+from gaugeline.operators.groups import TASK_ROWS_SETTING
 from gaugeline.plans.catalog import QUERIES
 from gaugeline.session import SHARED_FOLDER_SETTING, build_session
 from gaugeline.settings import Run
@@ -58,7 +58,9 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    database_log = tmp_path_factory.mktemp("database") / "derby.log"
     settings = {
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={database_log}",
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",

@@ -68,6 +68,16 @@ def test_alerts_table(result):
     assert_forest_finds_the_outliers(flagged)
 
 
+@pytest.mark.query("detector_hit_rates", *DATASETS)
+def test_hits_of_all_detectors_lie_between_the_best_and_the_sum(result):
+    by_threshold = result.table.filter(pc.field("detector").isin(["SPC_3SIGMA", "Z_SCORE_OUTLIER"]))
+    assert_same_rows(by_threshold, stated("threshold_detector_hits", result))
+    hits = result.frame.pivot(index="fault_kind", columns="detector", values="flagged")
+    single = hits.drop(columns="ANY")
+    assert hits.ANY.between(single.max(axis=1), single.sum(axis=1)).all()
+    assert hits.ISOLATION_FOREST.sum() > 0
+
+
 @pytest.mark.query("forest_training_samples", *DATASETS)
 def test_samples_are_full_and_uniform(result):
     readings = select("SELECT *, hour(event_time) AS hour FROM usable_readings", result.data_dir)
