@@ -28,7 +28,7 @@ def upsert_readings(
 
     Returns the whole store with each row's ``outcome``: ``kept``, ``replaced`` or ``inserted``.
     """
-    scored = Baselines.of(readings, chart).score_in_newest_window(readings)
+    scored = Baselines.stored(readings, chart).score_in_newest_window(readings)
     change = store.upsert(store_rows(scored, "reading_id"))
 
     key = list(STORE_KEY)

@@ -67,20 +67,23 @@ class Moments(NamedTuple):
         """The fields as columns whose names start with ``prefix``."""
         return {f"{prefix}_{field}": value for field, value in self._asdict().items()}
 
-    def pooled(self, pivot: Column, frame: WindowSpec | None = None) -> Moments:
+    def pooled(self, frame: WindowSpec | None = None) -> Moments:
         """Aggregate the summaries in the rows of a group, or of a window ``frame``, into one.
 
-        ``pivot`` must be the same in all these rows and lie among their values. Sums are taken
-        around it, so a large common offset cancels no digits.
+        For sizes n and means m that pool to M, the squares between the rows are
+        sum(n * (m - M) ** 2) = Sxy(n * m, m) - M * Sxy(n, m). Spark centres such co-moments as it
+        goes, so a large common offset is never squared and cancels no further digits.
         """
-        offset = self.mean - pivot
-        size = _over(F.sum(self.size), frame)
-        shift = F.try_divide(_over(F.sum(self.size * offset), frame), size)
-        around_pivot = _over(F.sum(self.squares + self.size * offset * offset), frame)
+        size, total = _over(F.sum(self.size), frame), self.size * self.mean
+        mean = F.try_divide(_over(F.sum(total), frame), size)
+        with_totals, with_sizes = (
+            _over(F.covar_pop(weights, self.mean), frame) for weights in (total, self.size)
+        )
+        between = _over(F.count(self.mean), frame) * (with_totals - mean * with_sizes)
         return Moments(
             size,
-            _over(F.max(pivot), frame) + shift,
-            around_pivot - size * shift * shift,
+            mean,
+            _over(F.sum(self.squares), frame) + F.abs(between),
             _over(F.min(self.least), frame),
             _over(F.max(self.greatest), frame),
         )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.models.forest import Forest
-from gaugeline.operators.baselines import Baselines, sliding_baselines
-from gaugeline.session import materialise
+from gaugeline.operators.baselines import Baselines
 from gaugeline.settings import DEFAULT_FOREST, Chart, ForestSettings
 
 PAIR = ("reading_id", "win_start")
@@ -23,9 +22,8 @@ class Detectors:
     def __init__(
         self, readings: DataFrame, chart: Chart, forest: ForestSettings = DEFAULT_FOREST
     ) -> None:
-        windows = materialise(sliding_baselines(readings, chart), "baselines")
-        (count,) = windows.agg(F.zeroifnull(F.sum("sample_count"))).first()
-        self._baselines = Baselines(windows, chart)
+        self._baselines = Baselines.stored(readings, chart)
+        (count,) = self._baselines.windows.agg(F.zeroifnull(F.sum("sample_count"))).first()
         pairs = self._baselines.score_in_windows(readings)
         self._forest = Forest.fit(pairs, (chart.value, "z_score"), PAIR, forest, count)
 

@@ -40,6 +40,7 @@ def forecast_next(readings: DataFrame, is_training: Column) -> DataFrame:
 
     examples = materialise(
         series.with_lags("metric_value", names)
+        .rejoined()
         .where(present(names[-1]))
         .withColumn("anchor", array_median(F.array(*recent[:3])))
         # A series that has just repeated itself is frozen: a scale of 0 forecasts the same again.

@@ -18,7 +18,7 @@ from gaugeline.functions.detectors import control_limits, verdicts, z_score
 from gaugeline.functions.moments import Moments
 from gaugeline.functions.times import floor_time, micros
 from gaugeline.operators.relational import attach
-from gaugeline.session import parallelism
+from gaugeline.session import materialise, parallelism
 from gaugeline.settings import Chart
 
 BASELINE = ("win_start", "win_end", "sample_count", "moving_avg", "moving_stddev")
@@ -49,11 +49,9 @@ def pooled_windows(panes: DataFrame, chart: Chart, *tallies: str) -> DataFrame:
     """Pool ``pane_summaries`` into windows, each with its ``least`` and ``greatest`` value too."""
     length, slide, pane = micros(chart.window), micros(chart.slide), F.col("_pane")
     starts = F.sequence(floor_to(pane - length, slide) + slide, floor_to(pane, slide), F.lit(slide))
-    part = Moments.named("_pane")
-    window = part.pooled(F.col("_pivot"))
+    window = Moments.named("_pane").pooled()
     return (
         panes.withColumn("_start", F.explode(starts))
-        .withColumn("_pivot", F.max(part.mean).over(Window.partitionBy(*chart.keys, "_start")))
         .groupBy(*chart.keys, "_start")
         .agg(
             F.timestamp_micros("_start").alias("win_start"),
@@ -133,6 +131,11 @@ class Baselines:
         """The baselines of ``readings``."""
         return cls(sliding_baselines(readings, chart), chart)
 
+    @classmethod
+    def stored(cls, readings: DataFrame, chart: Chart) -> Baselines:
+        """The same, computed now. If they turn out small, scoring shuffles no readings."""
+        return cls(materialise(sliding_baselines(readings, chart), "baselines"), chart)
+
     def score_in_windows(self, readings: DataFrame) -> DataFrame:
         """One row per reading and window that holds it, with baseline, limits and verdicts."""
         attached = self._attached(readings, BASELINE)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import aliased, any_of, finite_or_null, flag
 from gaugeline.functions.detectors import control_limits, outside_limits, signed_z
-from gaugeline.functions.moments import mean_of, stddev_of
+from gaugeline.functions.moments import Moments, mean_of, stddev_of
 from gaugeline.functions.times import floor_time
 from gaugeline.operators.ordered import BLOCK, IS_OWN, OrderedGroups
-from gaugeline.operators.relational import attach, with_group_summary
+from gaugeline.operators.relational import attach, attach_measured
 from gaugeline.settings import SERIES, SERIES_ORDER, SIGMAS
 
 # The tabulated chart constants for ranges of two readings.
@@ -49,18 +49,13 @@ WESTERN_ELECTRIC_RULES = (
 )
 
 
-def _series_baselines(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(*SERIES).agg(
-        mean_of("metric_value").alias("center"), stddev_of("metric_value").alias("sigma")
-    )
-
-
 def run_rule_violations(
     readings: DataFrame, rules: tuple[RunRule, ...] = WESTERN_ELECTRIC_RULES
 ) -> DataFrame:
     """One row per reading and rule that it breaks, with its signed distance in ``sigmas``."""
     recent = [f"_back_{steps}" for steps in range(max(rule.span for rule in rules))]
     lagged = OrderedGroups(readings, SERIES, SERIES_ORDER).with_lags("metric_value", recent[1:])
+    value, whole = F.col("metric_value"), Moments.named("_series")
 
     def standardised(name: str) -> Column:
         sigmas = signed_z(name, "center", "sigma")
@@ -72,8 +67,9 @@ def run_rule_violations(
 
     broken = [F.when(any_of(is_broken(r, side) for side in (1, -1)), r.number) for r in rules]
     return (
-        attach(lagged, _series_baselines(readings), SERIES)
-        .withColumn(recent[0], F.col("metric_value"))
+        lagged.with_moments(_series=value)
+        .rejoined()
+        .withColumns({recent[0]: value, "center": whole.average, "sigma": whole.stddev})
         .withColumns({name: standardised(name) for name in recent})
         .withColumn("rule_no", F.explode(F.array(*broken)))
         .where(F.col("rule_no").isNotNull())
@@ -110,24 +106,34 @@ def xbar_s(readings: DataFrame, subgroup: timedelta = timedelta(minutes=5)) -> D
     )
 
 
+def _with_previous(readings: DataFrame) -> OrderedGroups:
+    return OrderedGroups(readings, SERIES, SERIES_ORDER).with_lags("metric_value", ["_previous"])
+
+
+def _moving_range() -> Column:
+    return F.abs(F.col("metric_value") - F.col("_previous"))
+
+
 def with_moving_range(readings: DataFrame) -> DataFrame:
     """Add ``moving_range``: the absolute step from the series' previous value, if there is one."""
-    lagged = OrderedGroups(readings, SERIES, SERIES_ORDER).with_lags("metric_value", ["_previous"])
-    step = F.abs(F.col("metric_value") - F.col("_previous"))
-    return lagged.select(*readings.columns, step.alias("moving_range"))
+    lagged = _with_previous(readings).rejoined()
+    return lagged.select(*readings.columns, _moving_range().alias("moving_range"))
 
 
 def individuals_signals(readings: DataFrame) -> DataFrame:
     """The readings that signal on an individuals chart or on its moving-range chart."""
-    ranged = with_moving_range(readings).drop("event_time", "received_at")
-    mean_range = F.col("mean_range")
+    value, mean_range = F.col("metric_value"), F.col("mean_range")
+    series = _with_previous(readings).with_moments(_values=value, _ranges=_moving_range())
+    charted = series.rejoined().select(
+        *readings.columns,
+        _moving_range().alias("moving_range"),
+        Moments.named("_values").average.alias("center"),
+        Moments.named("_ranges").mean.alias("mean_range"),
+    )
     signals = {
-        "value_signal": flag(F.abs(F.col("metric_value") - F.col("center")) > E2 * mean_range),
+        "value_signal": flag(F.abs(value - F.col("center")) > E2 * mean_range),
         "range_signal": flag(F.col("moving_range") > D4 * mean_range),
     }
-    charted = with_group_summary(
-        ranged, SERIES, center=mean_of("metric_value"), mean_range=F.avg("moving_range")
-    )
     return charted.withColumns(signals).where(any_of(F.col(name) == 1 for name in signals))
 
 
@@ -152,8 +158,11 @@ def ewma(readings: DataFrame, weight: float = 0.2) -> DataFrame:
         return own[["reading_id", *SERIES, "seq_no", "offset", "center", "sigma"]]
 
     padded = series.padded(before=math.ceil(math.log(_VANISHING_WEIGHT, decay)))
+    baselines = readings.groupBy(*SERIES).agg(
+        mean_of("metric_value").alias("center"), stddev_of("metric_value").alias("sigma")
+    )
     offsets = (
-        attach(padded, _series_baselines(readings), SERIES)
+        attach_measured(padded, baselines, SERIES)
         .where(F.col("sigma") > 0)
         .withColumn("offset", F.col("metric_value") - F.col("center"))
         .withColumn("event_time", F.unix_micros("event_time"))

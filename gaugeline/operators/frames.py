@@ -57,18 +57,16 @@ def with_frame_baseline(
     tile = (*keys, "_tile")
     tiles = OrderedGroups(asked.unionByName(values, allowMissingColumns=True), tile, _ORDER)
 
-    summary, pivots, carry, in_block = {}, {}, {}, {}
+    summary, carry, in_block = {}, {}, {}
     for part, part_role, direction in (("_head", _THIS_TILE, F.asc), ("_tail", _LAST_TILE, F.desc)):
         value = F.when(role == part_role, F.col("_value"))
         blocks = Window.partitionBy(*tile).orderBy(direction(BLOCK))
-        block = Moments.named(part)
         rows = Window.partitionBy(*tile, BLOCK).orderBy(*map(direction, _ORDER))
         summary |= Moments.of(value).columns(part)
-        pivots[f"{part}_pivot"] = F.first(block.mean, ignorenulls=True).over(up_to_here(blocks))
-        carry |= block.pooled(F.col(f"{part}_pivot"), before_here(blocks)).columns(f"{part}_rest")
+        carry |= Moments.named(part).pooled(before_here(blocks)).columns(f"{part}_rest")
         in_block |= Moments.of(value, up_to_here(rows)).columns(part)
 
-    answered = tiles.with_carry(summary, pivots, carry).withColumns(in_block).where(role == _PROBE)
+    answered = tiles.with_carry(summary, carry).withColumns(in_block).where(role == _PROBE)
     frame = Moments.named("_head")
     for part in ("_tail", "_head_rest", "_tail_rest"):
         answered = answered.withColumns(frame.merged(Moments.named(part)).columns("_head"))

@@ -7,12 +7,15 @@ the distributed way only when the data has a long group.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from gaugeline.operators.relational import attach
+from gaugeline.functions.moments import Moments
+from gaugeline.operators.relational import attach_measured, with_group_summary
 from gaugeline.session import materialise, parallelism
 
 RANK = "_rank"
@@ -50,14 +53,31 @@ class SplitGroups:
         self.has_long = longest > self.task_rows
         self._tasks = max(parallelism(spark), total // MAX_TASK_ROWS)
         if self.has_long:
-            long_sizes = materialise(sizes.where(F.col(GROUP_SIZE) > self.task_rows), "long-groups")
-            marked = attach(rows, long_sizes, keys)
+            marked = attach_measured(rows, sizes.where(F.col(GROUP_SIZE) > self.task_rows), keys)
             self.short = marked.where(F.col(GROUP_SIZE).isNull()).drop(GROUP_SIZE)
             self.long = marked.where(F.col(GROUP_SIZE).isNotNull())
         else:
             self.short = rows
             self.long = rows.limit(0).withColumn(GROUP_SIZE, F.lit(0).cast("bigint"))
 
+    def _replaced(self, short: DataFrame, long: DataFrame) -> Self:
+        changed = copy.copy(self)
+        changed.short, changed.long = short, long
+        return changed
+
+    def rejoined(self) -> DataFrame:
+        """The rows of both kinds of group as one table."""
+        return self.short.unionByName(self.long.select(*self.short.columns))
+
+    def with_moments(self, **values: Column) -> Self:
+        """Give each row the ``Moments`` of ``values`` over its whole group, named after them."""
+        windowed, aggregated = {}, {}
+        for prefix, value in values.items():
+            windowed |= Moments.of(value, Window.partitionBy(*self.keys)).columns(prefix)
+            aggregated |= Moments.of(value).columns(prefix)
+        long = with_group_summary(self.long, self.keys, **aggregated)
+        return self._replaced(self.short.withColumns(windowed), long)
+
     def with_rank(self, long: DataFrame, order: Sequence[str]) -> DataFrame:
         """Give the rows of the long groups their ``RANK`` by ``order``, from 1.
 
@@ -73,7 +93,7 @@ class SplitGroups:
         ranges = ranged.groupBy(*part).agg(F.count("*").alias("_rows"), F.max("_id").alias("_id"))
         last_rank = F.sum("_rows").over(Window.partitionBy(*self.keys).orderBy("_range"))
         shifts = ranges.select(*part, (last_rank - F.col("_id")).alias("_shift"))
-        numbered = attach(ranged, materialise(shifts, "ranges"), part)
+        numbered = attach_measured(ranged, shifts, part)
         return numbered.select(*long.columns, (F.col("_id") + F.col("_shift")).alias(RANK))
 
     def bundled(self, rows: DataFrame, *subkeys: str) -> GroupedData:

@@ -23,7 +23,7 @@ from gaugeline.functions.times import (
 )
 from gaugeline.operators.frames import with_frame_baseline
 from gaugeline.operators.ordered import OrderedGroups
-from gaugeline.operators.relational import attach, with_group_summary
+from gaugeline.operators.relational import attach
 from gaugeline.session import materialise
 from gaugeline.settings import SERIES
 
@@ -40,21 +40,15 @@ def rolling_statistics(history: DataFrame, length: timedelta = timedelta(minutes
 
 def time_rollups(history: DataFrame) -> DataFrame:
     """Statistics per metric and hour, day and month, pooled from one summary per device-hour."""
-    period = ("grain", "metric_name", "period_start")
-    part = Moments.named("_hour")
-    device_hours = (
+    whole = Moments.named("_hour").pooled()
+    return (
         history.groupBy(*SERIES, floor_time("event_time", HOUR).alias("hour"))
         .agg(
             *aliased(Moments.of("metric_value").columns("_hour")),
             F.count_if(F.col("is_spc_anomaly") == 1).alias("flagged"),
         )
         .select("*", enclosing_periods("hour"))
-    )
-    whole = part.pooled(F.col("_pivot"))
-    pivot = F.max_by(part.least, F.struct(part.size, part.least))
-    return (
-        with_group_summary(device_hours, period, _pivot=pivot)
-        .groupBy(*period)
+        .groupBy("grain", "metric_name", "period_start")
         .agg(
             whole.size.alias("readings"),
             F.count_distinct("device_id").alias("devices"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import aliased, all_of, flag, present
 from gaugeline.functions.detectors import signed_z
 from gaugeline.functions.moments import correlation_of, mean_of, stddev_of
-from gaugeline.operators.relational import with_group_summary
+from gaugeline.operators.relational import attach_measured, with_group_summary
 from gaugeline.settings import SERIES
 
 MIN_POINTS = 10
@@ -67,7 +67,7 @@ def hotelling_t2(
 def correlation_breaks(readings: DataFrame, cut: datetime, tolerance: float = 0.5) -> DataFrame:
     """The correlation of each two metrics of a device before and after ``cut``.
 
-    Resends are averaged first and metrics that are too sparse in either period are dropped, so
+    Metrics that are too sparse in either period are dropped first and resends are averaged, so
     the join pairs only the few metrics that a device really samples together.
     """
     is_before = F.col("event_time") < cut
@@ -78,12 +78,13 @@ def correlation_breaks(readings: DataFrame, cut: datetime, tolerance: float = 0.
         for name, within in periods.items()
     }
     has_enough = all_of(F.col(name) >= MIN_POINTS for name in counts)
-    instants = readings.groupBy(*SERIES, "event_time").agg(mean_of("metric_value").alias("value"))
-    dense = with_group_summary(instants, SERIES, **counts).where(has_enough)
+    sizes = readings.groupBy(*SERIES).agg(*aliased(counts))
+    dense = attach_measured(readings, sizes, SERIES).where(has_enough)
+    instants = dense.groupBy(*SERIES, "event_time").agg(mean_of("metric_value").alias("value"))
 
     def side(name: str) -> DataFrame:
         metric, value = F.col("metric_name").alias(f"metric_{name}"), F.col("value").alias(name)
-        return dense.select("device_id", "event_time", metric, value)
+        return instants.select("device_id", "event_time", metric, value)
 
     return (
         side("a")

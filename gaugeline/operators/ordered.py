@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -58,6 +59,11 @@ class OrderedGroups(SplitGroups):
         """The block of the row that lies ``distance`` rows further on in a long group."""
         return F.greatest(floor_divide(F.col(RANK) + (distance - 1), self.block_rows), F.lit(0))
 
+    def _padded_long(self, before: int, after: int) -> DataFrame:
+        needed_by = F.explode(F.sequence(self._block_at(-after), self._block_at(before)))
+        copies = self.long.withColumn(BLOCK, needed_by)
+        return copies.withColumn(IS_OWN, F.col(BLOCK) == self._block_at())
+
     def _with_short(self, long: DataFrame, **columns: Column) -> DataFrame:
         short = self.short.withColumns({BLOCK: F.lit(0).cast("bigint"), **columns})
         return short.unionByName(long.drop(RANK), allowMissingColumns=True)
@@ -77,29 +83,28 @@ class OrderedGroups(SplitGroups):
 
         ``IS_OWN`` is false in the copies. Drop them once they have served as context.
         """
-        needed_by = F.explode(F.sequence(self._block_at(-after), self._block_at(before)))
-        long = self.long.withColumn(BLOCK, needed_by)
-        long = long.withColumn(IS_OWN, F.col(BLOCK) == self._block_at())
-        return self._with_short(long, **{IS_OWN: F.lit(True)})
+        return self._with_short(self._padded_long(before, after), **{IS_OWN: F.lit(True)})
 
-    def with_lags(self, value: str, names: Sequence[str]) -> DataFrame:
+    def with_lags(self, value: str, names: Sequence[str]) -> Self:
         """Add, under ``names``, the ``value`` of the row before, of the one before that, etc."""
-        lags = {name: F.lag(value, steps).over(self.window) for steps, name in enumerate(names, 1)}
-        return self.padded(before=len(names)).withColumns(lags).where(IS_OWN).drop(BLOCK, IS_OWN)
 
-    def with_carry(self, summary: Mapping[str, Column], *steps: Mapping[str, Column]) -> DataFrame:
+        def lags(window: WindowSpec) -> dict[str, Column]:
+            return {name: F.lag(value, steps).over(window) for steps, name in enumerate(names, 1)}
+
+        short = self.short.withColumns(lags(Window.partitionBy(*self.keys).orderBy(*self.order)))
+        long = self._padded_long(len(names), 0).withColumns(lags(self.window))
+        return self._replaced(short, long.where(IS_OWN).drop(BLOCK, IS_OWN))
+
+    def with_carry(self, summary: Mapping[str, Column], carry: Mapping[str, Column]) -> DataFrame:
         """``rows``, with what each block needs to know about the other blocks of its group.
 
-        ``summary`` aggregates each block to one row, and each of ``steps`` adds window
-        expressions over those rows. The columns of the last step are carried to the block's
-        rows. They are null in groups that have a single block.
+        ``summary`` aggregates each block to one row. ``carry`` are window expressions over those
+        rows, whose results go to the block's own rows. They are null in short groups.
         """
         blocks = (*self.keys, BLOCK)
         long = self.long.withColumn(BLOCK, self._block_at())
-        summaries = long.groupBy(*blocks).agg(*aliased(summary))
-        for step in steps:
-            summaries = summaries.withColumns(dict(step))
-        return self._with_short(attach(long, summaries.select(*blocks, *steps[-1]), blocks))
+        carried = long.groupBy(*blocks).agg(*aliased(summary)).select(*blocks, *aliased(carry))
+        return self._with_short(attach(long, carried, blocks))
 
     def with_running(self, **running: tuple[Aggregate, Column]) -> DataFrame:
         """Add running aggregates up to and including each row, as ``name=(F.sum, value)``.

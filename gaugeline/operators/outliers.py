@@ -30,7 +30,7 @@ def _count_above(z_scores: str, threshold: float) -> Column:
 def single_verdicts(readings: DataFrame, chart: Chart) -> DataFrame:
     """Give each reading one route: ``anomaly`` if a window says so, ``clean`` or ``unscored``."""
     scorable = readings.where(is_scorable(chart))
-    baselines = Baselines.of(scorable, chart)
+    baselines = Baselines.stored(scorable, chart)
     scored = baselines.with_z_scores(scorable).select(
         *readings.columns,
         _count_above("z_scores", chart.sigmas).alias("spc_windows"),
@@ -52,9 +52,11 @@ def scoped_outliers(
 ) -> DataFrame:
     """The readings that are outliers against the fleet, their own device or both."""
     scored = readings
-    for name, chart in (("fleet_z", fleet), ("device_z", device)):
-        scored = Baselines.of(readings, chart).with_z_scores(scored, name)
-        scored = scored.withColumn(name, F.array_max(name))
+    for name, baselines in (
+        ("fleet_z", Baselines.stored(readings, fleet)),
+        ("device_z", Baselines.of(readings, device)),
+    ):
+        scored = baselines.with_z_scores(scored, name).withColumn(name, F.array_max(name))
     in_fleet = F.col("fleet_z") > fleet.z_threshold
     on_device = F.col("device_z") > device.z_threshold
     scope = F.when(in_fleet & on_device, "both").when(in_fleet, "fleet").otherwise("device")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import aliased, all_of
+from gaugeline.session import materialise
 
 
 def attach(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,6 +26,14 @@ def attach(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.drop(*renamed.values())
 
 
+def attach_measured(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``attach``, but store the summaries first, so that their size is known in advance.
+
+    Adaptive execution learns that a side is small only after it has begun to shuffle the other.
+    """
+    return attach(rows, materialise(summaries, "summaries"), keys)
+
+
 def with_group_summary(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each row aggregates of its group, without gathering any group in one task."""
     return attach(rows, rows.groupBy(*keys).agg(*aliased(aggregates)), keys)

@@ -1,5 +1,9 @@
 """Ready-made queries over the plant's tables.
 
 Each takes a session and the folder that holds the tables, and returns a DataFrame. Queries that
-write or stream do so in a new folder under ``spark.checkpoint.dir`` and return what they wrote.
+write or stream return what they wrote. Unless they are given a place, they work in a new folder
+under ``spark.checkpoint.dir``.
+
+A *series* is one metric of one device. Unless a query says otherwise, it uses the readings that
+have a time, a device, a metric and a finite value, late and resent ones included.
 """

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -14,23 +16,43 @@ from gaugeline.sources.folders import Location, write_parquet
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Write the query's result as Parquet, or show its first rows."""
-    parser = argparse.ArgumentParser(
-        prog="gaugeline.plans",
-        description="Run a ready-made query over a folder of Parquet tables.",
-        epilog="queries:\n" + "\n".join(f"  {name}\n      {purpose(name)}" for name in QUERIES),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("query", choices=QUERIES, metavar="query", help="one of those below")
-    parser.add_argument("--data", required=True, help="folder that holds the tables")
-    parser.add_argument("--output", help="new folder for the result; without it, rows are shown")
-    args = parser.parse_args(argv)
-    spark = spark or build_session(f"gaugeline-{args.query}")
-    result = QUERIES[args.query](spark, args.data)
-    if args.output:
-        write_parquet(result, Location(spark, args.output))
+    options = vars(build_parser().parse_args(argv))
+    name, data_dir, output = (options.pop(key) for key in ("query", "data", "output"))
+    spark = spark or build_session(f"gaugeline-{name}")
+    result = QUERIES[name](spark, data_dir, **options)
+    if output:
+        write_parquet(result, Location(spark, output))
     else:
         result.show(truncate=False)
 
 
+def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per query, with an option for each of its further parameters."""
+    parser = argparse.ArgumentParser(
+        prog="gaugeline.plans", description="Run a query over a folder of Parquet tables."
+    )
+    commands = parser.add_subparsers(dest="query", metavar="query", required=True)
+    converters = {datetime: _instant, date: date.fromisoformat}
+    for name, query in QUERIES.items():
+        summary = purpose(name).replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=inspect.getdoc(query))
+        command.add_argument("--data", required=True, help="folder that holds the tables")
+        command.add_argument("--output", help="new folder for the result; else rows are shown")
+        for parameter in list(inspect.signature(query).parameters.values())[2:]:
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                type=converters.get(type(parameter.default), str),
+                default=parameter.default,
+                help="default: %(default)s",
+            )
+    return parser
+
+
+def _instant(text: str) -> datetime:
+    """An ISO-8601 time, which is in UTC unless it names a zone."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 if __name__ == "__main__":
     main()

@@ -28,10 +28,16 @@ from gaugeline.sources.archive import Archive, archive_lines
 from gaugeline.sources.tables import read_table
 
 
-def alerts_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an alerts table from the live feed: one row per reading, window and fired detector."""
-    source_columns = "reading_id bigint, win_start timestamp"
-    table = AlertsTable(spark, new_folder(spark, "alerts"), source_columns)
+def alerts_table_load(
+    spark: SparkSession, data_dir: str, table_path: str | None = None
+) -> DataFrame:
+    """Fill an alerts table from the live feed: one row per reading, window and fired detector.
+
+    Readings are judged against the fleet's windows. An alert's id follows from what it is about, so
+    loading the same readings again adds nothing.
+    """
+    path = table_path or new_folder(spark, "alerts")
+    table = AlertsTable(spark, path, "reading_id bigint, win_start timestamp")
     load_alerts(table, usable_readings(spark, data_dir, spread=True))
     return table.read().select(
         "reading_id",
@@ -47,41 +53,67 @@ def alerts_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_alert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add to a copy of the alerts table the dead-lettered anomalies that it lacks."""
+    """Add to a copy of the alerts table the dead-lettered anomalies that it lacks.
+
+    There is a row per reading and detector that fired, which is ``present`` if the table knew it
+    and ``inserted`` otherwise.
+    """
     table = AlertsTable(spark, new_folder(spark, "alerts"))
     table.add(read_table(spark, data_dir, "anomaly_alerts"))
     return merge_dead_letters(table, raw_records(spark, data_dir, "dead_letters")).drop("alert_id")
 
 
 def latest_series_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of every series: its latest stored reading and its latest alert."""
+    """The current state of every series: its latest stored reading and its latest alert.
+
+    ``recent_alerts`` counts a series' alerts in the 24 hours up to the newest alert of the table.
+    """
     table = read_table(spark, data_dir, "anomaly_alerts")
     return alerts.series_status(store_inserts(spark, data_dir), table)
 
 
 def daily_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts per day, detector and metric, with the side on which limits were broken."""
+    """Alerts per day, detector and metric, with the side on which limits were broken.
+
+    A repeated alert counts once. ``max_excess`` is the furthest that a value lay beyond a limit,
+    and negative if all lay inside.
+    """
     return alerts.daily_summary(read_table(spark, data_dir, "anomaly_alerts"))
 
 
 def top_alerting_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten most alerting devices, for a Pareto chart."""
+    """Each month's ten most alerting devices, for a Pareto chart.
+
+    A reading counts once, however many windows and detectors flagged it.
+    """
     return alerts.top_devices(named_device_alerts(spark, data_dir))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of alerts per series, with the quiet time since the burst before."""
+    """Bursts of alerts per series, with the quiet time since the burst before.
+
+    An episode ends after more than five minutes without an alert. It usually stands for one
+    incident.
+    """
     return alerts.episodes(read_table(spark, data_dir, "anomaly_alerts"))
 
 
 def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored values just before and after each alerted reading, for drill-down."""
+    """The stored values just before and after each alerted reading, for drill-down.
+
+    It gives count and mean of the series in the five minutes on either side, and the last value
+    before the alert, however old.
+    """
     table = read_table(spark, data_dir, "anomaly_alerts")
     return alerts.context(table, finite_history(spark, data_dir))
 
 
 def co_alerting_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of devices that repeatedly alert in the same minute, which hints at a shared cause."""
+    """Groups of devices that repeatedly alert in the same minute, which hints at a shared cause.
+
+    Two devices are linked if that happened on at least two dates, and a group is all that such
+    links connect. Every device has a row.
+    """
     return linked_groups(named_device_alerts(spark, data_dir))
 
 
@@ -96,7 +128,10 @@ def archive_audit_read(
     first_day: date = date(2024, 2, 27),
     last_day: date = date(2024, 3, 1),
 ) -> DataFrame:
-    """Archive the dead letters, then summarise the files of some days by device and metric."""
+    """Archive the dead letters, then summarise the files of some days by device and metric.
+
+    Both days are included, and the folders of other days are not opened.
+    """
     records = read_table(spark, data_dir, "dead_letters").drop("msg_key").distinct()
     archive = Archive(spark, new_folder(spark, "archive"))
     objects = decode(records, NAME_FIELDS).where("is_object")

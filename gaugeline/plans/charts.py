@@ -17,28 +17,49 @@ from gaugeline.sources.tables import read_table
 
 
 def run_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breaches of the four classic run rules, which catch shifts inside the control limits."""
+    """Breaches of the four classic run rules, which catch shifts inside the control limits.
+
+    The rules are: 1, a reading beyond three deviations; 2, two of three beyond two; 3, four of five
+    beyond one; 4, eight in a row on one side of the mean.
+    """
     violations = control_charts.run_rule_violations(usable_readings(spark, data_dir))
     return violations.select("reading_id", "rule_no", *SERIES, "event_time", "sigmas")
 
 
 def xbar_s_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and spread of five-minute subgroups against each series' pooled limits."""
+    """The mean and spread of five-minute subgroups against each series' pooled limits.
+
+    Limits come from the variation within subgroups, so a shift between them cannot widen its own
+    limits. Subgroups of a single value are left out.
+    """
     return control_charts.xbar_s(usable_readings(spark, data_dir))
 
 
 def moving_range_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signals of the individuals and moving-range chart, which suits slow devices too."""
-    return control_charts.individuals_signals(usable_readings(spark, data_dir))
+    """Signals of the individuals and moving-range chart, which suits slow devices too.
+
+    Limits follow from the mean step between neighbouring readings, however far apart in time. Only
+    readings that signal are listed.
+    """
+    signals = control_charts.individuals_signals(usable_readings(spark, data_dir))
+    return signals.drop("event_time", "received_at")
 
 
 def ewma_drift_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An exponentially weighted moving average of each series, flagged where it has drifted."""
+    """An exponentially weighted moving average of each series, flagged where it has drifted.
+
+    Each reading has a weight of 0.2. The limits start narrow and widen to three standard errors of
+    the average. Constant series are left out.
+    """
     return control_charts.ewma(usable_readings(spark, data_dir))
 
 
 def process_capability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each series stays within its engineering tolerance: Cp, Cpk, Pp and Ppk."""
+    """How well each series stays within its engineering tolerance: Cp, Cpk, Pp and Ppk.
+
+    Cp and Cpk use the short-term spread between neighbouring readings, Pp and Ppk the overall one.
+    An index is null if it lacks a limit or its spread is 0.
+    """
     specs = read_table(spark, data_dir, "metric_specs")
     return control_charts.capability(usable_readings(spark, data_dir), specs).select(
         *SERIES,
@@ -55,7 +76,11 @@ def process_capability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trimmed_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' limits once its out-of-limit readings no longer widen them."""
+    """Each series' limits once its out-of-limit readings no longer widen them.
+
+    Readings beyond three deviations are removed and the limits recomputed, until none is left
+    outside.
+    """
     return trimmed_limits(usable_readings(spark, data_dir))
 
 
@@ -65,25 +90,40 @@ def approx_quantile_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robust_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outliers by hourly median and median absolute deviation, which spikes cannot mask."""
+    """Outliers by hourly median and median absolute deviation, which spikes cannot mask.
+
+    Each series and hour is judged by itself. Hours in which most values are equal have no outliers.
+    """
     readings = usable_readings(spark, data_dir).drop("received_at")
     return outliers.robust_outliers(readings).drop("event_time")
 
 
 def peer_device_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's hourly mean against its peers', to find the miscalibrated ones."""
+    """Each device's hourly mean against its peers', to find the miscalibrated ones.
+
+    Peers are the other devices with that metric in that hour, each with the same weight. A score
+    needs at least three of them.
+    """
     return outliers.peer_deviation(usable_readings(spark, data_dir))
 
 
 def multivariate_t2_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hotelling's chart of temperature and voltage, for combinations that are odd for a device."""
+    """Hotelling's chart of temperature and voltage, for combinations that are odd for a device.
+
+    There is a row per device and instant with both metrics. Devices with fewer than ten such
+    instants, or whose two metrics move in lockstep, are left out.
+    """
     return multivariate.hotelling_t2(usable_readings(spark, data_dir), JOINT_METRICS)
 
 
 def metric_correlation_breaks(
     spark: SparkSession, data_dir: str, cut: datetime = FEED_CUT
 ) -> DataFrame:
-    """Whether two metrics of a device move together as much after ``cut`` as before."""
+    """Whether two metrics of a device move together as much after ``cut`` as before.
+
+    A pair needs ten common instants in each period. It is a break if the correlations differ by
+    more than 0.5.
+    """
     return multivariate.correlation_breaks(usable_readings(spark, data_dir), cut)
 
 
@@ -97,12 +137,20 @@ def trend_time_to_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series cut at its lasting level changes, where limits need a new baseline."""
+    """Each series cut at its lasting level changes, where limits need a new baseline.
+
+    The cuts are made in the series' minute means, at least five of them apart. There is a row per
+    segment, with its level.
+    """
     return level_segments(usable_readings(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of ten or more equal readings, which limits never flag as they have no spread."""
+    """Stretches of ten or more equal readings, which limits never flag as they have no spread.
+
+    A resend does not lengthen a stretch, and a gap in time does not end it. ``is_ongoing`` marks
+    sensors that are still stuck.
+    """
     return series.constant_runs(usable_readings(spark, data_dir))
 
 

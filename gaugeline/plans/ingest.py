@@ -18,24 +18,34 @@ from gaugeline.sources.topics import FolderTopic
 
 
 def parse_sensor_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor record's typed fields beside its original payload and receive time."""
+    """Every sensor record's typed fields beside its original payload and receive time.
+
+    No record is dropped. ``is_valid`` marks those that have both a sensor and a reading.
+    """
     records = decode(raw_records(spark, data_dir, "sensor_messages"), SENSOR_FORMAT)
     is_valid = is_valid_sensor_record().alias("is_valid")
     return records.select("record_id", *SENSOR_COLUMNS, is_valid, "payload", "received_at")
 
 
-def sensor_backfill_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_backfill_batch(
+    spark: SparkSession, data_dir: str, tables_path: str | None = None
+) -> DataFrame:
     """Rescore all retained sensor records, including those that the live job had to skip.
 
     Late readings and readings without a metric are scored; incomplete ones are quarantined.
     """
-    backfill = loads.SensorBackfill(spark, new_folder(spark, "backfill"))
+    path = tables_path or new_folder(spark, "backfill")
+    backfill = loads.SensorBackfill(spark, path)
     backfill.run(raw_records(spark, data_dir, "sensor_messages"))
     return with_dead_letters(backfill.scores.read(), backfill.quarantine.read().select("record_id"))
 
 
 def corrupt_payload_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the corrupt sensor records whose faults are only of form; list all corrupt ones."""
+    """Republish the corrupt sensor records whose faults are only of form; list all corrupt ones.
+
+    Forgiven are an enclosing array, upper-case field names and a number in quotes. The other
+    records stay in quarantine unchanged, and are listed without fields.
+    """
     corrupt = corrupt_sensor_records(raw_records(spark, data_dir, "sensor_messages"))
     output = FolderTopic(spark, new_folder(spark, "recovered"))
     quarantine = FolderTopic(spark, new_folder(spark, "quarantine"))
@@ -47,9 +57,16 @@ def corrupt_payload_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovered.unionByName(lost, allowMissingColumns=True)
 
 
-def unified_telemetry_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both message formats into one typed table with the last delivery of each reading."""
-    load = loads.TelemetryLoad(spark, new_folder(spark, "telemetry"))
+def unified_telemetry_load(
+    spark: SparkSession, data_dir: str, tables_path: str | None = None
+) -> DataFrame:
+    """Load both message formats into one typed table with the last delivery of each reading.
+
+    A reading is identified by feed, device, metric and time; ``deliveries`` counts its records.
+    Records that hold no usable reading go to a quarantine table.
+    """
+    path = tables_path or new_folder(spark, "telemetry")
+    load = loads.TelemetryLoad(spark, path)
     load.run(
         raw_records(spark, data_dir, "device_messages"),
         raw_records(spark, data_dir, "sensor_messages"),
@@ -58,19 +75,30 @@ def unified_telemetry_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_fate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of each sender's records: scored, dead-lettered, or skipped and why."""
+    """What becomes of each sender's records: scored, dead-lettered, or skipped and why.
+
+    Only corrupt records reach the dead-letter topic. This report also shows those that the live job
+    skips silently for lack of a time, a metric or a finite value, or for being late.
+    """
     records = decode(raw_records(spark, data_dir, "sensor_messages"), SENSOR_FORMAT)
     return delivery.fates_by_sender(records, DEFAULT_LATENESS.allowed)
 
 
 def corruption_rate_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrupt share of each partition's quarter hours, flagged where it is more than chance."""
+    """The corrupt share of each partition's quarter hours, flagged where it is more than chance.
+
+    Some payloads are always corrupt. The limit tells a producer that has broken from that trickle.
+    """
     records = decode(raw_records(spark, data_dir, "sensor_messages"), SENSOR_FORMAT)
     return delivery.corruption_chart(records)
 
 
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's delivery delay and disorder, to judge whether the allowed lateness suffices."""
+    """Each device's delivery delay and disorder, to judge whether the allowed lateness suffices.
+
+    Delays are in seconds and their quantiles are exact. A reading is out of order if one of the
+    same device with a later time arrived before it.
+    """
     readings = read_table(spark, data_dir, "device_readings")
     timed = readings.where(present("event_time", "device_id"))
     return delivery.lag_by_device(timed, DEFAULT_LATENESS.allowed).select(
@@ -86,7 +114,11 @@ def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that a plain event-time watermark would pass by, with their lost windows."""
+    """The readings that a plain event-time watermark would pass by, with their lost windows.
+
+    It assumes a batch for each minute of arrival. ``lost_windows`` counts how many of a reading's
+    five windows had closed, which is the price of the event-time lateness clock.
+    """
     readings = read_table(spark, data_dir, "device_readings").where(present("event_time"))
     return delivery.behind_watermark(readings, FLEET_CHART, DEFAULT_LATENESS.allowed).select(
         "reading_id", "event_time", "batch_minute", "watermark_time", "lost_windows"
@@ -94,12 +126,18 @@ def watermark_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many devices report each metric per hour, day and month."""
+    """About how many devices report each metric per hour, day and month.
+
+    A reading counts whatever its value. The numbers of readings are exact.
+    """
     readings = read_table(spark, data_dir, "device_readings")
     return sketches.active_devices(readings.where(present("event_time", *SERIES)))
 
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices that send 1% or more of an hour's feed, and so dominate the fleet's baselines."""
+    """The devices that send 1% or more of an hour's feed, and so dominate the fleet's baselines.
+
+    Hours go by arrival. No such device is missed, and counts are within 0.1% of the hour's total.
+    """
     readings = read_table(spark, data_dir, "device_readings")
     return sketches.heavy_devices(readings.where(present("device_id")))

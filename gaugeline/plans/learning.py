@@ -45,16 +45,27 @@ def forest_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return draw_samples(readings, ("reading_id",), DEFAULT_FOREST)
 
 
-def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a forest to the store's values and z-scores, save it, and return the saved nodes."""
+def isolation_forest_fit(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Fit a forest to the store's values and z-scores, save it, and return the saved nodes.
+
+    The root of a tree is node 1, and node k has the children 2k and 2k + 1. Leaves have neither
+    feature nor threshold.
+    """
     rows = store_inserts(spark, data_dir).where(all_of(map(is_finite, FEATURES)))
-    saved = ForestFolder(spark, new_folder(spark, "forest"))
+    path = model_path or new_folder(spark, "forest")
+    saved = ForestFolder(spark, path)
     saved.save(Forest.fit(rows, FEATURES, ("insert_id",), DEFAULT_FOREST))
     return saved.nodes()
 
 
 def isolation_forest_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag each metric's most isolated 5% of readings, by a forest of that metric's own."""
+    """Flag each metric's most isolated 5% of readings, by a forest of that metric's own.
+
+    Metrics differ in unit, so one forest for all would mostly flag the rare metrics. The features
+    are the value and its z-score in the newest window of its series.
+    """
     baselines = Baselines.of(usable_readings(spark, data_dir), DEVICE_CHART)
     scored = baselines.score_in_newest_window(usable_readings(spark, data_dir, spread=True))
     # The last digits of a z-score depend on the order of summation, and must not shape a tree.
@@ -66,7 +77,10 @@ def isolation_forest_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_metric_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag odd combinations of temperature and voltage with one forest for the whole fleet."""
+    """Flag odd combinations of temperature and voltage with one forest for the whole fleet.
+
+    Both metrics are measured in the device's own deviations, which makes devices comparable.
+    """
     point, features = ("device_id", "event_time"), [f"{name}_z" for name in JOINT_METRICS]
     points = standardised_points(usable_readings(spark, data_dir), JOINT_METRICS)
     points = materialise(points.select(*point, *features), "joint-points")
@@ -76,7 +90,10 @@ def cross_metric_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_forest_stream(
     spark: SparkSession, data_dir: str, cut: datetime = HISTORY_CUT
 ) -> DataFrame:
-    """Fit and save a forest on the store before ``cut``, then stream the whole store through it."""
+    """Fit and save a forest on the store before ``cut``, then stream the whole store through it.
+
+    The stream never refits, so a quiet batch flags nothing and a bad one may flag far more than 5%.
+    """
     replay = Replay(spark, data_dir, "frozen-forest")
     is_training = F.col("event_time") < cut
     training = store_inserts(spark, data_dir).where(is_training)
@@ -88,7 +105,11 @@ def frozen_forest_stream(
 
 
 def microbatch_forest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the readings hour by hour of arrival, and flag each hour by a forest of its own."""
+    """Stream the readings hour by hour of arrival, and flag each hour by a forest of its own.
+
+    Z-scores are per metric within the batch. Each batch has its most isolated 5% flagged, however
+    calm it was.
+    """
     replay = Replay(spark, data_dir, "refitted-forest")
     run, feed = replace(replay.run, once=False), replay.readings_feed()
     scores = score_log(spark, replay.path("scores"))
@@ -101,7 +122,11 @@ def microbatch_forest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detector_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which kinds of labelled fault each detector catches, and how often it raises false alarms."""
+    """Which kinds of labelled fault each detector catches, and how often it raises false alarms.
+
+    A reading counts as flagged if any window of its series flags it. There is a row per kind of
+    fault and detector, and one for ``ANY`` detector.
+    """
     readings = usable_readings(spark, data_dir, spread=True)
     judged = labelled(readings, read_table(spark, data_dir, "reading_labels"))
     return detector_hits(Detectors(readings, DEVICE_CHART).flag(judged))
@@ -110,7 +135,11 @@ def detector_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fault_kind_classifier(
     spark: SparkSession, data_dir: str, cut: datetime = FEED_CUT
 ) -> DataFrame:
-    """Learn the kinds of fault from the labels before ``cut``, and name each later reading's."""
+    """Learn the kinds of fault from the labels before ``cut``, and name each later reading's.
+
+    The model sees the shape of the series around a reading. Later labels are returned beside the
+    predictions, but never learned from.
+    """
     labels = read_table(spark, data_dir, "reading_labels")
     return classify_faults(usable_readings(spark, data_dir), labels, F.col("event_time") < cut)
 
@@ -118,7 +147,10 @@ def fault_kind_classifier(
 def next_reading_forecast(
     spark: SparkSession, data_dir: str, cut: datetime = FEED_CUT
 ) -> DataFrame:
-    """Forecast each reading from ``cut`` on, so that cyclic signals can be charted by residuals."""
+    """Forecast each reading from ``cut`` on, so that cyclic signals can be charted by residuals.
+
+    The model is learned before ``cut`` and sees only the ten readings before the one it forecasts.
+    """
     return forecast_next(usable_readings(spark, data_dir), F.col("event_time") < cut)
 
 
@@ -128,10 +160,17 @@ def device_alert_risk(
     first_day: date = HISTORY_CUT.date(),
     last_day: date = date(2024, 2, 29),
 ) -> DataFrame:
-    """Each known device's chance to alert on each day of a period, and whether it did."""
+    """Each known device's chance to alert on each day of a period, and whether it did.
+
+    The model is learned before the period. A day's risk rests on the alerts before that day only.
+    """
     return alert_risk(named_device_alerts(spark, data_dir), first_day, last_day)
 
 
 def series_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four clusters of series that behave alike and could share chart settings."""
+    """Four clusters of series that behave alike and could share chart settings.
+
+    A series is described by how noisy it is for its metric and how rough from reading to reading.
+    It needs 30 readings that are not all equal.
+    """
     return with_clusters(series_traits(usable_readings(spark, data_dir)))

@@ -27,9 +27,15 @@ def _filled_store(spark: SparkSession, data_dir: str) -> MetricsStore:
     return store
 
 
-def metrics_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the store by month in key order, with the last inserted version of each key."""
-    store = MetricsStore(spark, new_folder(spark, "metrics-store"), ("insert_id",), ("versions",))
+def metrics_store_merge(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
+    """Rewrite the store by month in key order, with the last inserted version of each key.
+
+    A key is a metric, a device and a time; ``versions`` counts the inserts that it had.
+    """
+    path = store_path or new_folder(spark, "metrics-store")
+    store = MetricsStore(spark, path, ("insert_id",), ("versions",))
     inserts = store_inserts(spark, data_dir)
     merged = latest_per_key(inserts, STORE_KEY, store.version, versions=F.count("*"))
     store.replace_partitions(merged)
@@ -37,7 +43,11 @@ def metrics_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the live feed and upsert it into the store; tell what became of each key."""
+    """Score the live feed and upsert it into the store; tell what became of each key.
+
+    A reading is scored in the newest fleet window that holds it, and replaces any stored row with
+    its key. Months without new readings are not rewritten.
+    """
     readings = usable_readings(spark, data_dir, spread=True)
     return upsert_readings(_filled_store(spark, data_dir), readings)
 
@@ -49,14 +59,22 @@ def metrics_store_range_read(
     start: datetime = datetime(2023, 12, 15, tzinfo=UTC),
     end: datetime = datetime(2024, 2, 15, tzinfo=UTC),
 ) -> DataFrame:
-    """One metric's stored history in a time range, with control limits restored for charting."""
+    """One metric's stored history in a time range, with control limits restored for charting.
+
+    The range includes ``start`` but not ``end``. Of the store, only the months that it touches are
+    read.
+    """
     rows = _filled_store(spark, data_dir).read_range(metric_name, start, end)
     charted = ("metric_value", "moving_avg", "ucl", "lcl", "z_score", "is_spc_anomaly")
     return rows.withColumns(control_limits()).select("device_id", "event_time", *charted)
 
 
 def anomaly_message_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's flagged readings as JSON messages keyed by device."""
+    """The store's flagged readings as JSON messages keyed by device.
+
+    A reading is flagged if it broke the limits or its z-score is finite and above 3.5. Parsing a
+    message gives back the stored values exactly.
+    """
     rows = current_metrics(spark, data_dir).withColumns(
         {
             "event_time": floor_time("event_time", MILLISECOND),
@@ -71,7 +89,11 @@ def anomaly_message_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_stddev_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rolling five-minute mean and standard deviation at every stored reading."""
+    """The rolling five-minute mean and standard deviation at every stored reading.
+
+    They are computed from the current finite values of the reading's series, up to and including
+    the reading; the stored window statistics play no part.
+    """
     return history.rolling_statistics(finite_history(spark, data_dir))
 
 
@@ -81,5 +103,9 @@ def metrics_time_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each metric's distribution moved between months, which short windows absorb."""
+    """How far each metric's distribution moved between months, which short windows absorb.
+
+    ``ks_distance`` is the greatest gap between the two months' cumulative distributions, from 0 for
+    alike to 1 for disjoint, whatever the unit.
+    """
     return history.monthly_drift(finite_history(spark, data_dir))

@@ -34,7 +34,11 @@ _SEQUENTIAL_BATCH_ROWS = 30_000_000
 
 
 def sensor_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the sensor job and read back both of its topics: scored rows and dead letters."""
+    """Run the sensor job and read back both of its topics: scored rows and dead letters.
+
+    A record without sensor or reading gives one ``dead_letter`` row. An on-time reading gives an
+    ``output`` row for each closed window of its sensor and metric, whether it is flagged or not.
+    """
     replay = Replay(spark, data_dir, "sensor-job")
     records = replay.records("sensor_messages")
     output, dead_letters = replay.topic("output"), replay.topic("dead-letters")
@@ -55,7 +59,11 @@ def sensor_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrupt_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the sensor stream into valid and corrupt records; list the latter with their fault."""
+    """Split the sensor stream into valid and corrupt records; list the latter with their fault.
+
+    Valid records go to a typed table. Corrupt ones keep their payload byte for byte, so that
+    whoever runs the sender can see what was sent.
+    """
     replay = Replay(spark, data_dir, "validation")
     records = stream_table(spark, data_dir, "sensor_messages")
     dead_letters = replay.topic("dead-letters")
@@ -66,7 +74,11 @@ def corrupt_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_spc_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live monitor: each device reading against the limits of its metric's windows."""
+    """Run the live monitor: each device reading against the limits of its metric's windows.
+
+    There is a row per reading and closed window. The limits pool all devices, so a device that is
+    steady in itself but far from the others is flagged.
+    """
     replay = Replay(spark, data_dir, "monitor")
     records = replay.records("device_messages")
     log = device_jobs.monitor_log(spark, replay.path("log"))
@@ -77,7 +89,11 @@ def device_spc_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_zscore_store_stream(
     spark: SparkSession, data_dir: str, store_location: str | None = None
 ) -> DataFrame:
-    """Stream scored device readings into a metrics store, by default a new one; read it back."""
+    """Stream scored device readings into a metrics store, by default a new one; read it back.
+
+    The store keeps one row per metric, device and millisecond: that of the latest closed window,
+    then of the latest record. ``store_location`` may be a folder or a ``jdbc:`` URL.
+    """
     replay = Replay(spark, data_dir, "store-job")
     store = open_store(spark, store_location or replay.path("store"))
     records = replay.records("device_messages")
@@ -86,7 +102,11 @@ def device_zscore_store_stream(
 
 
 def device_anomaly_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the three detectors on the device stream; return each row's flags and where it went."""
+    """Run the three detectors on the device stream; return each row's flags and where it went.
+
+    Each pair of a reading and a window is routed by itself, so a reading can be both stored and
+    dead-lettered. The rows come from the verdict log, from which the job writes both outputs.
+    """
     replay = Replay(spark, data_dir, "routing-job")
     verdicts = device_jobs.verdict_log(spark, replay.path("verdicts"))
     job = device_jobs.routing_job(
@@ -101,7 +121,11 @@ def device_anomaly_routing_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def dead_letter_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the dead-letter topic from its beginning; list what was archived or rejected."""
+    """Archive the dead-letter topic from its beginning; list what was archived or rejected.
+
+    Each record appears once, however often it was delivered. A payload that is not a JSON object is
+    rejected and reported, and the job goes on.
+    """
     replay = Replay(spark, data_dir, "archiver")
     archive = Archive(spark, replay.path("archive"))
     rejections = rejection_log(spark, replay.path("rejections"))
@@ -115,7 +139,11 @@ def dead_letter_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_archive_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route the device stream, archive its anomalies, and count the entries of breaching series."""
+    """Route the device stream, archive its anomalies, and count the entries of breaching series.
+
+    This checks the whole path from a raw message to the audit trail. ``all_entries`` also counts
+    the entries that only the forest flagged.
+    """
     replay = Replay(spark, data_dir, "archive-chain")
     records, dead_letters = replay.records("device_messages"), replay.topic("dead-letters")
     store = MetricsStore(spark, replay.path("store"))
@@ -139,7 +167,11 @@ def anomaly_archive_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_limits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each metric's limits current as readings arrive, open windows included."""
+    """Keep a table of each metric's limits current as readings arrive, open windows included.
+
+    Dashboards get limits at once instead of ten minutes after a window's end. ``is_closed`` tells
+    which of them are final.
+    """
     replay = Replay(spark, data_dir, "live-limits")
     limits = LiveLimits(spark, replay.path("limits"), FLEET_CHART)
     supervise(limits.job(replay.readings(), is_usable(), replay.run), replay.run)
@@ -147,7 +179,11 @@ def window_limits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def historical_limits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each reading on arrival by the stored history of its series, or else of its metric."""
+    """Judge each reading on arrival by the stored history of its series, or else of its metric.
+
+    No window has to close, and a slow drift cannot carry the baseline along. A history needs 30
+    values; ``basis`` tells which was used, or ``none``.
+    """
     baselines = HistoricalBaselines(finite_history(spark, data_dir))
     readings = stream_table(spark, data_dir, "device_readings")
     scored = baselines.score(readings.where(present("metric_name") & is_finite("metric_value")))
@@ -157,27 +193,42 @@ def historical_limits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream of readings without resent copies, which would bias the baselines."""
+    """The stream of readings without resent copies, which would bias the baselines.
+
+    Copies agree in device, metric, time and value. A resend with another value is kept.
+    """
     replay = Replay(spark, data_dir, "distinct-readings")
     return replay.drained(distinct_readings(replay.readings(), is_usable()))
 
 
 def silent_device_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silence of more than five minutes, with the device's return if it came back."""
+    """Every silence of more than five minutes, with the device's return if it came back.
+
+    Any on-time reading is a sign of life, whatever its metric and value. A device that stays silent
+    to the end of the feed has no ``resumed_at``.
+    """
     replay = Replay(spark, data_dir, "silences")
     watch = SilenceWatch()
     return watch.report(replay.drained(watch.notices(replay.readings(), replay.run)))
 
 
 def cusum_shift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings at which a cumulative sum signals a small but sustained shift."""
+    """The readings at which a cumulative sum signals a small but sustained shift.
+
+    A series is measured against its own first 30 readings. ``cusum`` is the sum, in deviations,
+    that passed the limit of 5.
+    """
     replay = Replay(spark, data_dir, "cusum")
     records = replay.readings(_SEQUENTIAL_BATCH_ROWS)
     return replay.drained(Cusum().signals(records, is_usable(), replay.run))
 
 
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notifications from the dead-letter topic: at most one per series every ten minutes."""
+    """Notifications from the dead-letter topic: at most one per series every ten minutes.
+
+    Anomalies within the waiting period do not extend it. The next notification tells their number
+    in ``suppressed_before``.
+    """
     replay = Replay(spark, data_dir, "notifications")
     records = replay.records("dead_letters", _SEQUENTIAL_BATCH_ROWS)
     return replay.drained(Cooldown().notifications(records, replay.run))

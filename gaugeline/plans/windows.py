@@ -49,7 +49,11 @@ def nonfinite_window_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with the limits, z-score and flags of each window of its own series."""
+    """Every reading with the limits, z-score and flags of each window of its own series.
+
+    A reading has five rows. Each baseline includes the reading itself and the later readings of
+    that window.
+    """
     baselines = Baselines.of(usable_readings(spark, data_dir), DEVICE_CHART)
     return baselines.score_in_windows(usable_readings(spark, data_dir, spread=True)).select(
         "reading_id",
@@ -64,7 +68,11 @@ def reading_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly one route for every reading, although its five fleet windows may disagree."""
+    """Exactly one route for every reading, although its five fleet windows may disagree.
+
+    One window that puts a reading outside the limits makes it an ``anomaly``. A reading without
+    time, metric or finite value is ``unscored``.
+    """
     readings = read_table(spark, data_dir, "device_readings")
     return outliers.single_verdicts(readings, FLEET_CHART).select(
         "reading_id", "route", "spc_windows", "outlier_windows", "min_z", "max_z"
@@ -72,12 +80,20 @@ def reading_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Z-score outliers, and whether each stands out in the fleet, on its device or both."""
+    """Z-score outliers, and whether each stands out in the fleet, on its device or both.
+
+    Each score is the greatest over the reading's five windows. Standing out only in the fleet
+    suggests an offset of the device; only on the device, a passing fault.
+    """
     return outliers.scoped_outliers(usable_readings(spark, data_dir)).drop("received_at")
 
 
 def trailing_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading against the five minutes before it, a baseline that it cannot distort."""
+    """Each reading against the five minutes before it, a baseline that it cannot distort.
+
+    Readings of the same instant are not part of the baseline. With nothing before it, a reading has
+    no statistics and is not flagged.
+    """
     readings = usable_readings(spark, data_dir).drop("received_at")
     return outliers.trailing_scores(readings).select(
         "reading_id", "sample_count", "moving_avg", "moving_stddev", "z_score", "is_z_score_outlier"
@@ -88,7 +104,7 @@ def event_log_spc_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same chart on a sparse business event log: day-long windows and their alarm counts."""
     events = read_table(spark, data_dir, "events").where(is_scorable(EVENT_LOG_CHART))
     return (
-        Baselines.of(events, EVENT_LOG_CHART)
+        Baselines.stored(events, EVENT_LOG_CHART)
         .score_in_windows(events)
         .groupBy("event_type", "win_start")
         .agg(
@@ -100,19 +116,31 @@ def event_log_spc_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many alarms each candidate window length and slide would raise, per metric."""
+    """How many alarms each candidate window length and slide would raise, per metric.
+
+    ``thin_windows`` hold too few values to flag anything; many of them mean that a setting is too
+    short for the metric's devices.
+    """
     return tuning.alarm_counts(usable_readings(spark, data_dir), DEVICE_CHART, CANDIDATE_WINDOWS)
 
 
 def z_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each candidate z-score threshold finds the labelled spikes, and which does best."""
+    """How well each candidate z-score threshold finds the labelled spikes, and which does best.
+
+    A labelled reading is flagged if any of its windows exceeds the threshold. The best threshold
+    has the greatest F1 score, and among equals it is the highest.
+    """
     readings = usable_readings(spark, data_dir)
     labels = read_table(spark, data_dir, "reading_labels")
     return tuning.threshold_quality(readings, labels, DEVICE_CHART, CANDIDATE_THRESHOLDS)
 
 
 def late_data_correction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish baselines without the late readings, repair them, and show what that changed."""
+    """Publish baselines without the late readings, repair them, and show what that changed.
+
+    There is a row per window that holds a late reading. It is ``inserted`` if the window had no
+    other readings, and ``updated`` otherwise.
+    """
     readings = usable_readings(spark, data_dir)
     is_late = ~arrived_within(DEFAULT_LATENESS.allowed)
     table = BaselineTable(spark, new_folder(spark, "baselines"), DEVICE_CHART)

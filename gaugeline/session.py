@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     **WORKER_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Join by hashing rather than sorting where the smaller side's partitions are measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Noting the call site of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -56,5 +56,6 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The same table as a stream in no particular order, for jobs that keep no state."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", parallelism(spark))
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")

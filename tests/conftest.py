@@ -2,7 +2,7 @@
 
 A test names a query and data sets with ``@pytest.mark.query(name, "sf0.01", "awkward")`` and takes
 the fixture ``result``. Each result is computed once. On tables this small Spark mostly waits, so
-the results that the selected tests need are computed side by side.
+the results that the selected tests need are computed side by side, while the other tests run.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ AWKWARD_SETTINGS = {
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.sql.shuffle.partitions": "3",
 }
+DATASET_SETTINGS = {"awkward": AWKWARD_SETTINGS, "empty": {"spark.sql.shuffle.partitions": "1"}}
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,10 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
         metafunc.parametrize("result", cases, indirect=True, ids="-".join)
 
 
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     database_log = tmp_path_factory.mktemp("database") / "derby.log"
@@ -84,18 +89,21 @@ def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(scope="session")
-def results(
-    request: pytest.FixtureRequest, spark: SparkSession, datasets: dict[str, str]
-) -> Iterator[dict[tuple[str, str], Future]]:
+@pytest.fixture(scope="session", autouse=True)
+def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    needing = (item for item in request.session.items if "result" in item.fixturenames)
+    cases = dict.fromkeys(item.callspec.params["result"] for item in needing)
+    if not cases:
+        yield {}
+        return
+    spark, datasets = request.getfixturevalue("spark"), request.getfixturevalue("datasets")
+
     def compute(name: str, dataset: str) -> Result:
         session = spark.newSession()
-        for key, value in AWKWARD_SETTINGS.items() if dataset == "awkward" else ():
+        for key, value in DATASET_SETTINGS.get(dataset, {}).items():
             session.conf.set(key, value)
         return Result(name, datasets[dataset], QUERIES[name](session, datasets[dataset]).toArrow())
 
-    needing = (item for item in request.session.items if "result" in item.fixturenames)
-    cases = dict.fromkeys(item.callspec.params["result"] for item in needing)
     pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
     yield {case: pool.submit(compute, *case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -8,6 +8,7 @@ import time
 import pytest
 
 from gaugeline import cli
+from gaugeline.plans.__main__ import build_parser as query_parser
 from gaugeline.plans.__main__ import main as run_query
 from gaugeline.sources import topics
 from gaugeline.sources.archive import Archive
@@ -91,6 +92,13 @@ def test_all_outputs_stop_together(session, tmp_path, cause):
     assert not session.streams.active
 
 
+def test_the_parameters_of_a_query_are_options():
+    parser = query_parser()
+    assert "isolation_forest_flags" in parser.format_help()
+    args = parser.parse_args(["metrics_store_range_read", "--data", "t", "--end", "2024-03-01"])
+    assert (args.metric_name, args.end) == ("temperature", at())
+
+
 def test_a_ready_made_query_is_shown_or_written(session, datasets, tmp_path, capsys):
     arguments = ["approx_heavy_devices", "--data", datasets["awkward"]]
     run_query(arguments, session)

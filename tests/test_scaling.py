@@ -98,7 +98,7 @@ def test_a_long_series_is_cut_into_blocks_that_give_whole_results(skewed):
     groups = OrderedGroups(skewed, ("key",), ("id",))
     assert groups.rows.groupBy("key", BLOCK).count().agg(F.max("count")).first()[0] <= 2000
     ids = range(0, ROWS, 3)
-    lags = groups.with_lags("id", ["before", "earlier"]).where("key = 0")
+    lags = groups.with_lags("id", ["before", "earlier"]).rejoined().where("key = 0")
     assert rows_of(lags, "id", "earlier") == [(n, n - 6 if n >= 6 else None) for n in ids]
     sums = groups.with_running(total=(F.sum, F.col("id"))).where("key = 0")
     assert rows_of(sums, "id", "total") == [(n, n * (n + 3) // 6) for n in ids]

@@ -65,9 +65,9 @@ def test_an_upsert_rewrites_only_its_months_and_can_be_repeated(session, tmp_pat
     assert files_in(tmp_path / "yyyymm=202312") == december
 
 
-def test_later_inserts_win_and_many_of_them_are_merged(session, tmp_path, monkeypatch):
-    monkeypatch.setattr("gaugeline.sources.keyed_table.TOLERATED_WRITES", 2)
+def test_later_inserts_win_and_many_of_them_are_merged(session, tmp_path):
     store = MetricsStore(session, str(tmp_path))
+    store.tolerated_writes = 2
     store.insert(stored(session, (at(), "mill", 9), (at(), "pump", 9)))
     store.insert(stored(session, (at(), "mill", 5)))
     assert content(store.read()) == [(at(), "mill", 5), (at(), "pump", 9)]
