@@ -7,7 +7,6 @@ picks up the baselines of all its windows in a single join.
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +16,8 @@ from gaugeline.functions.columns import aliased, finite_or_null, floor_to, is_fi
 from gaugeline.functions.detectors import control_limits, verdicts, z_score
 from gaugeline.functions.moments import Moments
 from gaugeline.functions.times import floor_time, micros
-from gaugeline.operators.relational import attach
-from gaugeline.session import materialise, parallelism
+from gaugeline.operators.relational import attach, measured
+from gaugeline.session import parallelism
 from gaugeline.settings import Chart
 
 BASELINE = ("win_start", "win_end", "sample_count", "moving_avg", "moving_stddev")
@@ -134,7 +133,7 @@ class Baselines:
     @classmethod
     def stored(cls, readings: DataFrame, chart: Chart) -> Baselines:
         """The same, computed now. If they turn out small, scoring shuffles no readings."""
-        return cls(materialise(sliding_baselines(readings, chart), "baselines"), chart)
+        return cls(measured(sliding_baselines(readings, chart), copies=chart.overlap), chart)
 
     def score_in_windows(self, readings: DataFrame) -> DataFrame:
         """One row per reading and window that holds it, with baseline, limits and verdicts."""
@@ -163,10 +162,9 @@ class Baselines:
         """Add ``_windows``: the fields of a reading's newest window and of those just before."""
         chart = self.chart
         in_order = Window.partitionBy(*chart.keys).orderBy("win_start")
-        steps = range(math.ceil(chart.window / chart.slide))
-        overlapping = F.array(*(F.lag("_fields", step).over(in_order) for step in steps))
+        overlapping = [F.lag("_fields", steps).over(in_order) for steps in range(chart.overlap)]
         windows = self.windows.withColumn("_fields", F.struct(*fields)).select(
-            *chart.keys, "win_start", overlapping.alias("_windows")
+            *chart.keys, "win_start", F.array(*overlapping).alias("_windows")
         )
         attached = self._joined_by_newest_window(readings, windows).drop("win_start")
         if chart.window % chart.slide:

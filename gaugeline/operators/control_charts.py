@@ -18,7 +18,7 @@ from gaugeline.functions.detectors import control_limits, outside_limits, signed
 from gaugeline.functions.moments import Moments, mean_of, stddev_of
 from gaugeline.functions.times import floor_time
 from gaugeline.operators.ordered import BLOCK, IS_OWN, OrderedGroups
-from gaugeline.operators.relational import attach, attach_measured
+from gaugeline.operators.relational import attach, broadcast_if_small, measured
 from gaugeline.settings import SERIES, SERIES_ORDER, SIGMAS
 
 # The tabulated chart constants for ranges of two readings.
@@ -162,7 +162,7 @@ def ewma(readings: DataFrame, weight: float = 0.2) -> DataFrame:
         mean_of("metric_value").alias("center"), stddev_of("metric_value").alias("sigma")
     )
     offsets = (
-        attach_measured(padded, baselines, SERIES)
+        attach(padded, measured(baselines), SERIES)
         .where(F.col("sigma") > 0)
         .withColumn("offset", F.col("metric_value") - F.col("center"))
         .withColumn("event_time", F.unix_micros("event_time"))
@@ -186,7 +186,7 @@ def ewma(readings: DataFrame, weight: float = 0.2) -> DataFrame:
 def with_tolerances(rows: DataFrame, specs: DataFrame) -> DataFrame:
     """Add each metric's ``lsl`` and ``usl``: null where there is no finite limit."""
     limits = aliased({side: finite_or_null(side) for side in ("lsl", "usl")})
-    return attach(rows, specs.select("metric_name", *limits), ("metric_name",))
+    return attach(rows, broadcast_if_small(specs.select("metric_name", *limits)), ("metric_name",))
 
 
 def capability(readings: DataFrame, specs: DataFrame) -> DataFrame:

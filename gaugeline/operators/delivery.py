@@ -13,7 +13,7 @@ from gaugeline.functions.times import MINUTE, arrived_within, elapsed, floor_tim
 from gaugeline.operators.decoding import is_valid_sensor_record
 from gaugeline.operators.ordered import OrderedGroups, before_here
 from gaugeline.operators.ranks import quantiles
-from gaugeline.operators.relational import attach_measured
+from gaugeline.operators.relational import attach, measured
 from gaugeline.settings import SIGMAS, Chart
 
 
@@ -101,7 +101,7 @@ def behind_watermark(
     last_closed_start = F.least(time, F.unix_micros("watermark_time") - length)
     lost = floor_divide(last_closed_start, slide) - floor_divide(time - length, slide)
     return (
-        attach_measured(batched, watermarks, ("batch_minute",))
+        attach(batched, measured(watermarks), ("batch_minute",))
         .where(F.col(chart.time) < F.col("watermark_time"))
         .withColumn("lost_windows", lost.cast("int"))
     )

@@ -14,8 +14,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import aliased
 from gaugeline.functions.moments import Moments
-from gaugeline.operators.relational import attach_measured, with_group_summary
+from gaugeline.operators.relational import attach, measured
 from gaugeline.session import materialise, parallelism
 
 RANK = "_rank"
@@ -53,7 +54,7 @@ class SplitGroups:
         self.has_long = longest > self.task_rows
         self._tasks = max(parallelism(spark), total // MAX_TASK_ROWS)
         if self.has_long:
-            marked = attach_measured(rows, sizes.where(F.col(GROUP_SIZE) > self.task_rows), keys)
+            marked = attach(rows, measured(sizes.where(F.col(GROUP_SIZE) > self.task_rows)), keys)
             self.short = marked.where(F.col(GROUP_SIZE).isNull()).drop(GROUP_SIZE)
             self.long = marked.where(F.col(GROUP_SIZE).isNotNull())
         else:
@@ -75,7 +76,8 @@ class SplitGroups:
         for prefix, value in values.items():
             windowed |= Moments.of(value, Window.partitionBy(*self.keys)).columns(prefix)
             aggregated |= Moments.of(value).columns(prefix)
-        long = with_group_summary(self.long, self.keys, **aggregated)
+        summaries = self.long.groupBy(*self.keys).agg(*aliased(aggregated))
+        long = attach(self.long, measured(summaries) if self.has_long else summaries, self.keys)
         return self._replaced(self.short.withColumns(windowed), long)
 
     def with_rank(self, long: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -93,7 +95,7 @@ class SplitGroups:
         ranges = ranged.groupBy(*part).agg(F.count("*").alias("_rows"), F.max("_id").alias("_id"))
         last_rank = F.sum("_rows").over(Window.partitionBy(*self.keys).orderBy("_range"))
         shifts = ranges.select(*part, (last_rank - F.col("_id")).alias("_shift"))
-        numbered = attach_measured(ranged, shifts, part)
+        numbered = attach(ranged, measured(shifts), part)
         return numbered.select(*long.columns, (F.col("_id") + F.col("_shift")).alias(RANK))
 
     def bundled(self, rows: DataFrame, *subkeys: str) -> GroupedData:

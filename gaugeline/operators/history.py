@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import aliased, present
 from gaugeline.functions.detectors import verdicts, z_score
-from gaugeline.functions.moments import Moments, mean_of, stddev_of
+from gaugeline.functions.moments import Moments
 from gaugeline.functions.times import (
     HOUR,
     MICROSECOND,
@@ -23,7 +23,7 @@ from gaugeline.functions.times import (
 )
 from gaugeline.operators.frames import with_frame_baseline
 from gaugeline.operators.ordered import OrderedGroups
-from gaugeline.operators.relational import attach
+from gaugeline.operators.relational import attach, measured
 from gaugeline.session import materialise
 from gaugeline.settings import SERIES
 
@@ -88,7 +88,7 @@ def monthly_drift(history: DataFrame) -> DataFrame:
     share_now = F.try_divide("_now_at_most", "readings")
     gap = share_now - F.try_divide("_before_at_most", "previous_readings")
     return (
-        attach(cumulative, totals, comparison)
+        attach(cumulative, measured(totals), comparison)
         .groupBy(*comparison, "readings", "previous_readings")
         .agg(F.max("mean_shift").alias("mean_shift"), F.max(F.abs(gap)).alias("ks_distance"))
         .where(present("ks_distance"))
@@ -99,26 +99,28 @@ class HistoricalBaselines:
     """Fixed means and deviations per series and per metric, where the history is long enough."""
 
     def __init__(self, history: DataFrame, min_values: int = 30) -> None:
+        moments = aliased(Moments.of("metric_value").columns("_series"))
+        series = materialise(history.groupBy(*SERIES).agg(*moments), "series-moments")
+        whole = Moments.named("_series").pooled()
         self._tables = {}
         for basis, keys in _BASES.items():
-            baseline = F.struct(
-                F.lit(basis).alias("basis"),
-                mean_of("metric_value").alias("historical_avg"),
-                stddev_of("metric_value").alias("historical_stddev"),
-            ).alias(f"_{basis}")
-            groups = history.groupBy(*keys).agg(baseline, F.count("*").alias("_values"))
-            long_enough = groups.where(F.col("_values") >= min_values).drop("_values")
-            self._tables[basis] = materialise(long_enough, f"{basis}-baselines")
+            baselines = series.groupBy(*keys).agg(
+                whole.size.alias("_values"),
+                whole.average.alias(f"_{basis}_avg"),
+                whole.stddev.alias(f"_{basis}_stddev"),
+            )
+            long_enough = baselines.where(F.col("_values") >= min_values)
+            self._tables[basis] = measured(long_enough.drop("_values"))
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Judge a table or a stream by the most specific baseline that exists for each reading."""
         joined = readings
         for basis, keys in _BASES.items():
             joined = attach(joined, self._tables[basis], keys)
-        chosen = F.coalesce(*(f"_{basis}" for basis in _BASES))
-        return (
-            joined.withColumn("_chosen", chosen)
-            .select(*readings.columns, "_chosen.*")
-            .fillna("none", ["basis"])
-            .withColumns(verdicts(z_score("metric_value", "historical_avg", "historical_stddev")))
-        )
+        found = [F.when(present(f"_{basis}_avg"), basis) for basis in _BASES]
+        return joined.select(
+            *readings.columns,
+            F.coalesce(*found, F.lit("none")).alias("basis"),
+            F.coalesce(*(f"_{basis}_avg" for basis in _BASES)).alias("historical_avg"),
+            F.coalesce(*(f"_{basis}_stddev" for basis in _BASES)).alias("historical_stddev"),
+        ).withColumns(verdicts(z_score("metric_value", "historical_avg", "historical_stddev")))

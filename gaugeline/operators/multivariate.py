@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import aliased, all_of, flag, present
 from gaugeline.functions.detectors import signed_z
 from gaugeline.functions.moments import correlation_of, mean_of, stddev_of
-from gaugeline.operators.relational import attach_measured, with_group_summary
+from gaugeline.operators.relational import attach, measured, with_group_summary
 from gaugeline.settings import SERIES
 
 MIN_POINTS = 10
@@ -79,7 +79,7 @@ def correlation_breaks(readings: DataFrame, cut: datetime, tolerance: float = 0.
     }
     has_enough = all_of(F.col(name) >= MIN_POINTS for name in counts)
     sizes = readings.groupBy(*SERIES).agg(*aliased(counts))
-    dense = attach_measured(readings, sizes, SERIES).where(has_enough)
+    dense = attach(readings, measured(sizes), SERIES).where(has_enough)
     instants = dense.groupBy(*SERIES, "event_time").agg(mean_of("metric_value").alias("value"))
 
     def side(name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import quantile_rank
 from gaugeline.operators.groups import GROUP_SIZE, RANK, SplitGroups
-from gaugeline.operators.relational import attach
+from gaugeline.operators.relational import attach, measured
 
 
 def with_medians(
@@ -33,7 +33,7 @@ def with_medians(
         ranked = groups.with_rank(long.withColumn("_value", value), ("_value", identity))
         middle = ranked.where(F.abs(2 * F.col(RANK) - F.col(GROUP_SIZE) - 1) <= 1)
         medians = middle.groupBy(*keys).agg(F.avg("_value").alias(name))
-        long = attach(ranked.drop("_value", RANK), medians, keys)
+        long = attach(ranked.drop("_value", RANK), measured(medians), keys)
     return short.unionByName(long.drop(GROUP_SIZE))
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import aliased, all_of
 from gaugeline.session import materialise
 
+BROADCAST_BYTES_SETTING = "spark.gaugeline.broadcastBytes"
+BROADCAST_BYTES = 32 * 2**20
+
 
 def attach(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the columns of the summary with its keys; null is a key like any other.
@@ -26,12 +29,24 @@ def attach(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.drop(*renamed.values())
 
 
-def attach_measured(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``attach``, but store the summaries first, so that their size is known in advance.
+def broadcast_if_small(summaries: DataFrame, copies: int = 1) -> DataFrame:
+    """Measure a stored or cached table of flat rows, and mark it for broadcast if it is small.
+
+    ``copies`` is how many times over its content will be held by the time it is joined.
+    """
+    texts = [F.octet_length(name) for name, kind in summaries.dtypes if kind == "string"]
+    row_bytes = sum(map(F.zeroifnull, texts), F.lit(8 * (len(summaries.columns) + 1)))
+    (size,) = summaries.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    limit = int(summaries.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    return F.broadcast(summaries) if size * copies < limit else summaries
+
+
+def measured(summaries: DataFrame, copies: int = 1) -> DataFrame:
+    """Compute ``summaries`` now, so that the rows they join need no shuffle if they are small.
 
     Adaptive execution learns that a side is small only after it has begun to shuffle the other.
     """
-    return attach(rows, materialise(summaries, "summaries"), keys)
+    return broadcast_if_small(materialise(summaries, "summaries"), copies)
 
 
 def with_group_summary(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

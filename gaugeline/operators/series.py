@@ -10,7 +10,7 @@ from gaugeline.functions.moments import mean_of
 from gaugeline.functions.times import HOUR, MINUTE, elapsed, floor_time, micros
 from gaugeline.operators.control_charts import with_tolerances
 from gaugeline.operators.ordered import BLOCK, OrderedGroups, up_to_here
-from gaugeline.operators.relational import attach_measured, latest_per_key
+from gaugeline.operators.relational import attach, latest_per_key, measured
 from gaugeline.settings import SERIES
 
 
@@ -100,7 +100,7 @@ def time_to_limit(readings: DataFrame, specs: DataFrame, min_instants: int = 10)
     # Counting hours from the last reading keeps them small and makes the intercept the forecast.
     hours, value, slope = F.col("_hours"), F.col("metric_value"), F.col("slope_per_hour")
     lines = (
-        attach_measured(readings, spans, SERIES)
+        attach(readings, measured(spans), SERIES)
         .withColumn("_hours", elapsed("last_time", "event_time", HOUR))
         .groupBy(*SERIES, "last_time")
         .agg(

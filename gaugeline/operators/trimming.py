@@ -14,7 +14,7 @@ from gaugeline.functions.columns import schema_of
 from gaugeline.functions.detectors import control_limits
 from gaugeline.functions.moments import mean_of, stddev_of
 from gaugeline.operators.groups import SplitGroups
-from gaugeline.operators.relational import attach
+from gaugeline.operators.relational import attach, broadcast_if_small, measured
 from gaugeline.session import materialise
 from gaugeline.settings import SERIES, SIGMAS
 
@@ -62,9 +62,8 @@ def _trim(values: np.ndarray, sigmas: float) -> tuple[int, int, int, float, floa
 def _trim_long(readings: DataFrame, sigmas: float) -> DataFrame:
     """The kept values always form an interval, so a pass only has to narrow two bounds."""
     value, margin, center = F.col("metric_value"), sigmas * F.col("sigma"), F.col("center")
-    bounds = readings.groupBy(*SERIES).agg(
-        F.count("*").alias("total"), F.min(value).alias("low"), F.max(value).alias("high")
-    )
+    extent = [F.count("*").alias("total"), F.min(value).alias("low"), F.max(value).alias("high")]
+    bounds = measured(readings.groupBy(*SERIES).agg(*extent))
     is_settled = (F.col("least") >= center - margin) & (F.col("greatest") <= center + margin)
     settled = []
     for passes in count():
@@ -79,11 +78,12 @@ def _trim_long(readings: DataFrame, sigmas: float) -> DataFrame:
         summary = materialise(summary, "trimming")
         outcome = {"rounds": F.lit(passes), "removed": F.col("total") - F.col("kept")}
         settled.append(summary.where(is_settled).withColumns(outcome).select(*_RESULT))
-        bounds = summary.where(~is_settled).select(
+        narrowed = summary.where(~is_settled).select(
             *SERIES,
             "total",
             F.greatest("least", center - margin).alias("low"),
             F.least("greatest", center + margin).alias("high"),
         )
-        if bounds.isEmpty():
+        if narrowed.isEmpty():
             return reduce(DataFrame.unionByName, settled)
+        bounds = broadcast_if_small(narrowed)

@@ -42,6 +42,11 @@ class Chart:
         if not timedelta(0) < self.slide <= self.window:
             raise ValueError("the slide must be positive and no longer than the window")
 
+    @property
+    def overlap(self) -> int:
+        """The greatest number of windows that hold one reading."""
+        return math.ceil(self.window / self.slide)
+
     @property
     def pane(self) -> timedelta:
         """The longest stretch of time whose readings all lie in the same windows."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import floor_divide
 from gaugeline.session import parallelism
 from gaugeline.sources.folders import Location
 
@@ -39,6 +41,8 @@ SCHEMAS = {
 
 # Spark does not split files into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Neighbours stay together when a table is spread, because they tend to aggregate together.
+_NEIGHBOURING_ROWS = 256
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
@@ -50,7 +54,8 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     location = Location(spark, f"{folder}/{name}.parquet")
     rows = spark.read.schema(SCHEMAS[name]).parquet(location.path)
     if spread and location.size() < parallelism(spark) * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(parallelism(spark), rows.columns[0])
+        stretch = floor_divide(F.col("_metadata.row_index"), _NEIGHBOURING_ROWS)
+        return rows.repartition(parallelism(spark), stretch)
     return rows
 
 

@@ -26,10 +26,10 @@ from gaugeline.sources.folders import Location
 
 _STREAMING = "spark.sql.streaming"
 _EXECUTION = "org.apache.spark.sql.execution.streaming"
-# State lives on disk rather than on the heap, and a batch saves only its changes to it.
+# State lives on disk rather than on the heap. Changelog checkpointing stays off: with it, Spark
+# 4.1 cannot reopen the store of a task that was interrupted, and the query fails.
 STATE_DEFAULTS = {
     f"{_STREAMING}.stateStore.providerClass": f"{_EXECUTION}.state.RocksDBStateStoreProvider",
-    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # On a mounted file system the default manager starts several processes for each file it renames.
 _MOUNTED_DEFAULTS = {

@@ -12,7 +12,7 @@ from gaugeline.operators.relational import latest_per_key
 from gaugeline.settings import DEFAULT_LATENESS, SERIES, Chart, Lateness, Run
 from gaugeline.sources.baseline_table import BaselineTable
 from gaugeline.sources.keyed_table import KeyedTable
-from gaugeline.streaming.clocks import held_back, is_on_time, on_event_clock
+from gaugeline.streaming.clocks import is_on_time, on_event_clock
 from gaugeline.streaming.combiner import combined
 from gaugeline.streaming.runner import Batch, Job, for_each_batch
 from gaugeline.streaming.windows import live_baselines
@@ -62,5 +62,4 @@ def distinct_readings(
     thinned = combined(copies, reading, reading_id=("reading_id", "min"))
     # Spark drops rows at the watermark, but a reading that is exactly as late as allowed counts.
     waiting = replace(lateness, allowed=lateness.allowed + MILLISECOND)
-    distinct = on_event_clock(thinned, "event_time", waiting).dropDuplicates(reading)
-    return held_back(distinct, records, waiting)
+    return on_event_clock(thinned, records, "event_time", waiting).dropDuplicates(reading)

@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gaugeline.operators.groups import TASK_ROWS_SETTING
+from gaugeline.operators.relational import BROADCAST_BYTES_SETTING
 from gaugeline.plans.catalog import QUERIES
 from gaugeline.session import SHARED_FOLDER_SETTING, build_session
 from gaugeline.settings import Run
@@ -30,6 +31,7 @@ CONCURRENT_QUERIES = 4
 # half-hour offset and daylight saving.
 AWKWARD_SETTINGS = {
     TASK_ROWS_SETTING: "97",
+    BROADCAST_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.sql.shuffle.partitions": "3",

@@ -10,7 +10,12 @@ from gaugeline.operators.components import connected_components
 from gaugeline.operators.groups import TASK_ROWS_SETTING
 from gaugeline.operators.ordered import BLOCK, OrderedGroups
 from gaugeline.operators.ranks import quantiles, with_medians
-from gaugeline.operators.relational import with_group_summary
+from gaugeline.operators.relational import (
+    BROADCAST_BYTES_SETTING,
+    attach,
+    measured,
+    with_group_summary,
+)
 from gaugeline.plans.catalog import QUERIES
 from gaugeline.plans.inputs import named_device_alerts
 from gaugeline.sources.folders import in_key_order
@@ -84,6 +89,14 @@ def test_a_hot_key_meets_its_summary_in_several_tasks(skewed):
     assert largest_task(with_group_summary(skewed, ("key",), mean=F.avg("id"))) < HOT_ROWS / 2
 
 
+@pytest.mark.parametrize(("name_length", "is_broadcast"), [(10, True), (1000, False)])
+def test_summaries_are_broadcast_by_their_measured_size(skewed, capsys, name_length, is_broadcast):
+    skewed.sparkSession.conf.set(BROADCAST_BYTES_SETTING, "100000")
+    names = skewed.select("key", F.lit("x" * name_length).alias("name")).distinct()
+    attach(skewed, measured(names), ("key",)).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
 def test_a_flood_of_equal_rows_is_written_by_several_tasks(skewed):
     assert largest_task(in_key_order(skewed.select("key"), "key")) < HOT_ROWS / 2
 

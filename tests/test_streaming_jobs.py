@@ -84,6 +84,15 @@ def test_a_flooded_window_waits_in_packs_of_bounded_size(topic, run, tmp_path):
     assert log.read().count() == 0
 
 
+def test_both_clocks_are_read_before_the_state_where_no_cache_hides_them(topic, run, capsys):
+    send(topic, [(payload(at(), 1), at())])
+    with running(device_jobs.monitor_job(topic.subscribe(run), None, run)) as (query,):
+        query.awaitTermination()
+        query.explain()
+    _, _, before_state = capsys.readouterr().out.partition("StateStoreRestore")
+    assert before_state.count("EventTimeWatermark") == 2
+
+
 def test_scored_messages_hold_their_source_and_dead_letters_their_bytes(topic, run, tmp_path):
     output, dead_letters = (FolderTopic(topic.spark, str(tmp_path / name)) for name in "ab")
     reading = payload(at(), 7)
