@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.series import minute_means
 from gaugeline.session import parallelism
 from gaugeline.settings import SERIES
 
-_SEGMENT_SCHEMA = (
-    "device_id string, metric_name string, segment_no int, first_minute bigint, "
-    "last_minute bigint, points bigint, level_value double"
-)
 # Gains that differ by less than this share count as tied.
 _TIE = 1e-12
 
@@ -22,32 +18,33 @@ _TIE = 1e-12
 def level_segments(readings: DataFrame, min_points: int = 5) -> DataFrame:
     """One row per stretch of constant level, numbered in time order from 1.
 
-    Readings are first reduced to one point per minute, so the calendar bounds what a task holds.
+    Readings are first reduced to one point per minute, so the calendar bounds the points of a
+    series however many readings it has.
     """
 
-    def segment(points: pa.Table) -> pa.Table:
-        points = points.sort_by("minute")
-        minutes, levels = points["minute"].to_numpy(), points["mean_value"].to_numpy()
-        edges = np.array([0, *sorted(_cuts(levels, min_points)), len(levels)])
-        starts, sizes = edges[:-1], np.diff(edges)
-        return pa.table(
-            {
-                **{name: points[name].take(starts) for name in SERIES},
-                "segment_no": np.arange(1, len(edges), dtype=np.int32),
-                "first_minute": minutes[starts],
-                "last_minute": minutes[edges[1:] - 1],
-                "points": sizes,
-                "level_value": np.add.reduceat(levels, starts) / sizes,
-            }
+    @F.pandas_udf("array<int>")
+    def segment_starts(levels: pd.Series) -> pd.Series:
+        return levels.map(lambda series: [0, *sorted(_cuts(np.asarray(series), min_points))])
+
+    def segment(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("starts", number + 1), F.size("points"))
+        levels = F.slice("points", start + 1, end - start)["mean_value"]
+        total = F.aggregate(levels, F.lit(0.0), lambda so_far, level: so_far + level)
+        return F.struct(
+            (number + 1).alias("segment_no"),
+            F.get("points", start)["minute_start"].alias("first_minute"),
+            F.get("points", end - 1)["minute_start"].alias("last_minute"),
+            (end - start).cast("bigint").alias("points"),
+            (total / (end - start)).alias("level_value"),
         )
 
     return (
         minute_means(readings)
-        .select(*SERIES, F.unix_micros("minute_start").alias("minute"), "mean_value")
         .repartition(parallelism(readings.sparkSession), *SERIES)
         .groupBy(*SERIES)
-        .applyInArrow(segment, _SEGMENT_SCHEMA)
-        .withColumns({name: F.timestamp_micros(name) for name in ("first_minute", "last_minute")})
+        .agg(F.sort_array(F.collect_list(F.struct("minute_start", "mean_value"))).alias("points"))
+        .withColumn("starts", segment_starts("points.mean_value"))
+        .select(*SERIES, F.inline(F.transform("starts", segment)))
     )
 
 
@@ -66,7 +63,7 @@ def _cuts(levels: np.ndarray, min_points: int) -> list[int]:
         surplus = np.cumsum(levels[start:end] - levels[start:end].mean())[left - 1]
         gain = surplus**2 * size / (left * (size - left))
         if gain.max() > penalty:
-            cut = start + left[np.argmax(gain >= gain.max() * (1 - _TIE))]
+            cut = start + int(left[np.argmax(gain >= gain.max() * (1 - _TIE))])
             cuts.append(cut)
             pending += [(start, cut), (cut, end)]
     return cuts

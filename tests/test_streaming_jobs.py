@@ -21,9 +21,10 @@ from gaugeline.streaming.cooldown import Cooldown
 from gaugeline.streaming.cusum import Cusum
 from gaugeline.streaming.runner import running, supervise, to_parquet
 from gaugeline.streaming.sensor_job import sensor_job
+from gaugeline.streaming.silence import SilenceWatch
 from gaugeline.streaming.tables import LiveLimits, distinct_readings
 from gaugeline.streaming.windows import PACK_RECORDS
-from tests.small_tables import at, payload, records, rows_of, table
+from tests.small_tables import at, payload, records, rows_of, series, table
 
 
 @pytest.fixture
@@ -201,6 +202,12 @@ def test_cumulative_sums_survive_a_restart_with_more_tasks(session, feed, run):
     assert signals() == [(4, "up", 8.5), (5, "up", 6)]
 
 
+def test_a_feed_that_ends_on_a_prompt_reading_settles_all_silences(session, feed, run):
+    feed.deliver(series(session, [(at(minutes), 1) for minutes in (0, 5, 11)]))
+    notices, _ = drain(SilenceWatch().notices(feed.subscribe(run), run), run)
+    assert rows_of(notices, "last_seen", "resumed_at") == [(at(5), at(11)), (at(11), None)]
+
+
 def test_a_waiting_period_survives_a_restart(topic, run):
     anomaly = b'{"is_iforest_anomaly": 1}'
     send(topic, [(anomaly, at(0)), (anomaly, at(4))])
