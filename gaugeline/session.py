@@ -40,10 +40,14 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks to spread work over where Spark cannot choose it adaptively."""
-    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+    """The number of tasks to spread work over where Spark cannot choose it adaptively.
+
+    Each of them costs a file or a state store, so a single machine gets at most two per core.
+    """
+    if not is_local(spark):
+        return int(spark.conf.get(SHUFFLE_PARTITIONS))
+    cores = spark.sparkContext.defaultParallelism
+    return min(int(spark.conf.get(SHUFFLE_PARTITIONS, str(cores))), 2 * cores)
 
 
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:

@@ -5,7 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from gaugeline.session import SHARED_FOLDER_SETTING, default_settings, materialise, shared_folder
+from gaugeline.session import (
+    SHARED_FOLDER_SETTING,
+    SHUFFLE_PARTITIONS,
+    default_settings,
+    materialise,
+    parallelism,
+    shared_folder,
+)
 from gaugeline.settings import Chart, ForestSettings, Lateness, Run
 from gaugeline.streaming.cooldown import Cooldown
 from gaugeline.streaming.silence import SilenceWatch
@@ -43,6 +50,15 @@ def test_a_cluster_gets_no_machine_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_one_machine_is_not_swamped_with_tasks(session):
+    cores = session.sparkContext.defaultParallelism
+    assert parallelism(session) == 2
+    session.conf.set(SHUFFLE_PARTITIONS, "5000")
+    assert parallelism(session) == 2 * cores
+    session.conf.unset(SHUFFLE_PARTITIONS)
+    assert parallelism(session) == cores
+
+
 def test_defaults_give_way_to_the_user_and_are_taken_back(session):
     session.conf.set("spark.example.chosen", "by the user")
     with default_settings(session, {"spark.example.chosen": "default", "spark.example.open": "1"}):
