@@ -178,7 +178,12 @@ def test_every_later_reading_gets_a_known_kind(result):
         result.data_dir,
     )
     assert_columns_match(result.table, expected)
-    assert set(result.frame.predicted_kind) <= set(expected.fault_kind.dropna())
+    learned = select(
+        """SELECT fault_kind FROM usable_readings JOIN reading_labels USING (reading_id)
+           WHERE event_time < '2024-03-01' AND fault_kind IS NOT NULL""",
+        result.data_dir,
+    )
+    assert set(result.frame.predicted_kind) <= set(learned.fault_kind)
 
 
 @pytest.mark.query("fault_kind_classifier", "sf0.01")
