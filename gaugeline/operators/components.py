@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.relational import attach
 from gaugeline.session import materialise
+from gaugeline.sources.folders import scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the ``root`` of its component, its least node; roots are left out.
 
     ``edges`` has two columns. The number of passes grows with the logarithm of the longest
-    chain, and no pass gathers the neighbours of a node.
+    chain, no pass gathers the neighbours of a node, and each removes the table of the one before.
     """
     ends = edges.columns
     # Every edge points from its greater node to its lesser one.
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialise(edges.where(F.col("node") != F.col("root")).distinct(), "edges")
-    while not _are_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)), "edges")
-    return edges
+    edges = edges.where(F.col("node") != F.col("root")).distinct()
+    with ExitStack() as previous_pass:
+        while True:
+            with ExitStack() as this_pass:
+                edges = this_pass.enter_context(scratch_tables(edges.sparkSession))(edges)
+                previous_pass.close()
+                previous_pass.push(this_pass.pop_all())
+            if _are_stars(edges):
+                return materialise(edges, "components")
+            edges = _small_star(_large_star(edges))
 
 
 def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:

@@ -13,6 +13,8 @@ from gaugeline.session import materialise
 
 BROADCAST_BYTES_SETTING = "spark.gaugeline.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
+# No key beyond this many of the most frequent ones can hold a notable share of the rows.
+HOT_KEYS = 100_000
 
 
 def attach(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,6 +51,45 @@ def measured(summaries: DataFrame, copies: int = 1) -> DataFrame:
     return broadcast_if_small(materialise(summaries, "summaries"), copies)
 
 
+def hot_keys(counts: DataFrame, keys: Sequence[str], count: str, task_rows: int) -> DataFrame | None:
+    """The keys that have over ``task_rows`` rows, ready for ``join_salted``; None without any.
+
+    ``counts`` holds each key once. At most ``HOT_KEYS`` hashes are fetched and broadcast.
+    """
+    salts = F.ceil(F.col(count) / task_rows).cast("int")
+    hot = counts.where(F.col(count) > task_rows).select(F.xxhash64(*keys), salts)
+    hot = hot.toDF("_hot_key", "_salts").orderBy(F.desc("_salts"), "_hot_key").limit(HOT_KEYS)
+    fetched = hot.toPandas().drop_duplicates("_hot_key")
+    if fetched.empty:
+        return None
+    return F.broadcast(counts.sparkSession.createDataFrame(fetched, hot.schema))
+
+
+def join_salted(
+    rows: DataFrame,
+    summaries: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    identity: Column,
+    how: str = "inner",
+) -> DataFrame:
+    """Join on ``keys``, with the rows of each hot key dealt over tasks by their ``identity``.
+
+    The summaries of a hot key are copied to each of those tasks.
+    """
+    if hot is None:
+        return rows.join(summaries, list(keys), how)
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop(*hot.columns)
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.hash(identity), salts))
+    copied = salted(summaries, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_summary(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each row aggregates of its group, without gathering any group in one task."""
     return attach(rows, rows.groupBy(*keys).agg(*aliased(aggregates)), keys)

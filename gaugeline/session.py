@@ -106,8 +106,12 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     The result outlives any executor, is computed once however often it is used, and gives the
     optimiser a measured size to choose joins by.
     """
+    return write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` as a Parquet table at a path that must not exist yet."""
     spark = rows.sparkSession
-    path = new_folder(spark, label)
     with default_settings(spark, PARQUET_DEFAULTS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.session import PARQUET_DEFAULTS, default_settings
+from gaugeline.session import PARQUET_DEFAULTS, default_settings, shared_folder, write_and_read
 
 
 class Location:
@@ -91,6 +91,16 @@ class Location:
         return self.names()[0]
 
 
+Keep = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Yield a function that stores a table in the shared folder until the block ends."""
+    with Location(spark, shared_folder(spark)).staging() as place:
+        yield lambda rows: write_and_read(rows, f"{place.path}/{uuid.uuid4().hex}")
+
+
 def write_parquet(rows: DataFrame, place: Location, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` to a place that must not exist."""
     with default_settings(rows.sparkSession, PARQUET_DEFAULTS):
