@@ -10,15 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.documents import Columns
-from gaugeline.llm.groups import compare_in_tiles, grow_groups, with_parts
+from gaugeline.llm.groups import around_cores, compare_in_tiles, grow_groups, is_large, with_parts
 from gaugeline.llm.shingles import Postings
 from gaugeline.operators.relational import broadcast_if_small, measured
 from gaugeline.sources.folders import Keep
 
 PART_SETS = 1024
 _PART_SHINGLES = 2_000_000
-# Up to this many parts, comparing them all is cheaper than looking for a core.
-_FEW_PARTS = 6
 
 
 @dataclass(frozen=True)
@@ -36,30 +34,18 @@ class ExactLinks:
         their texts are taken from ``docs``.
         """
         texts = docs.withColumnRenamed("doc_id", "id")
-        members = keep(with_parts(members, self._load()))
-        large = members.where(F.col("parts") > _FEW_PARTS)
-        if large.isEmpty():
+        members, has_large = with_parts(members, self._load())
+        members = keep(members)
+        if not has_large:
             return self._compare(members, texts)
-        large = keep(large.join(self._cores(texts.join(broadcast_if_small(large), "id"), keep), "id"))
-        core, load = F.col("core"), F.least(self._load(), F.lit(1.0))
-        summaries = large.groupBy("group").agg(
-            F.min(F.when(core, F.col("id"))).alias("other"),
-            F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
-            F.ceil(F.sum(F.when(core, load))).alias("core_parts"),
-            F.ceil(F.zeroifnull(F.sum(F.when(~core, load)))).alias("rim_parts"),
-        )
-        large = large.join(measured(summaries), "group")
-        links = (F.col("core_copies") - F.col("copies")).alias("links")
-        within_cores = large.where(core).select("id", "other", links)
-
-        # The parts of the rim come first and meet all parts; those of the core meet only the rim.
-        hashed, rim_parts = F.xxhash64("id"), F.col("rim_parts")
-        part = F.when(core, rim_parts + F.pmod(hashed, "core_parts")).otherwise(
-            F.pmod(hashed, rim_parts)
-        )
-        parts = F.when(core, rim_parts).otherwise(rim_parts + F.zeroifnull("core_parts"))
-        recut = large.withColumns({"part": part, "parts": parts}).select(members.columns)
-        remaining = members.where(F.col("parts") <= _FEW_PARTS).union(recut)
+        large = members.where(is_large())
+        flags = self._cores(texts.join(broadcast_if_small(large), "id"), keep)
+        large = keep(large.join(flags, "id"))
+        cores = large.where("core")
+        totals = cores.groupBy("group").agg(F.min("id").alias("other"), F.sum("copies").alias("all"))
+        links = (F.col("all") - F.col("copies")).alias("links")
+        within_cores = cores.join(measured(totals), "group").select("id", "other", links)
+        remaining = members.where(~is_large()).unionByName(around_cores(large, self._load()))
         return self._compare(remaining, texts).union(within_cores)
 
     def _load(self) -> Column:

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from gaugeline.llm.arrays import least_connected
 from gaugeline.llm.documents import Columns, arrow_schema, gathered
 from gaugeline.operators.components import connected_components
+from gaugeline.operators.relational import measured
+from gaugeline.sources.folders import Keep
 
 EDGES = "id long, other long"
 EDGES_PER_TASK = 2_000_000
 _BROADCAST_GROUPS = 500_000
+_FEW_PARTS = 6
 
 
 def linked_groups(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -60,17 +63,42 @@ def grow_groups(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) ->
     return firsts
 
 
-def with_parts(members: DataFrame, load: Column) -> DataFrame:
+def with_parts(members: DataFrame, load: Column) -> tuple[DataFrame, bool]:
     """Give members the number of ``parts`` into which their ``group`` is cut, and their ``part``.
 
-    ``load`` is the share of one part that a member fills.
+    ``load`` is the share of one part that a member fills. Also tells whether any group
+    ``is_large``.
     """
-    parts = members.groupBy("group").agg(F.ceil(F.sum(F.least(load, F.lit(1.0)))).alias("parts"))
-    large = gathered(parts.where(F.col("parts") > 1), _BROADCAST_GROUPS)
-    if large is None:
-        return members.withColumns({"parts": F.lit(1), "part": F.lit(0)})
-    counted = members.join(large, "group", "left").fillna(1, ["parts"])
-    return counted.withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    parts = members.groupBy("group").agg(_parts_for(load).alias("parts"))
+    cut = gathered(parts.where(F.col("parts") > 1), _BROADCAST_GROUPS)
+    if cut is None:
+        return members.withColumns({"parts": F.lit(1), "part": F.lit(0)}), False
+    counted = members.join(cut, "group", "left").fillna(1, ["parts"])
+    parted = counted.withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    return parted, cut.where(is_large()).count() > 0
+
+
+def is_large() -> Column:
+    """True in groups with so many parts that finding a core is cheaper than pairing them all."""
+    return F.col("parts") > _FEW_PARTS
+
+
+def around_cores(members: DataFrame, load: Column) -> DataFrame:
+    """Cut groups anew, so that the members that are flagged as ``core`` do not meet each other.
+
+    The parts of the rim come first and meet all parts; those of the core meet only the rim. A
+    group of copies with a thin rim then takes linear work.
+    """
+    core, hashed = F.col("core"), F.xxhash64("id")
+    rim_parts, core_parts = F.col("rim_parts"), F.col("core_parts")
+    counts = members.groupBy("group").agg(
+        _parts_for(F.when(~core, load).otherwise(0)).alias("rim_parts"),
+        _parts_for(F.when(core, load).otherwise(0)).alias("core_parts"),
+    )
+    part = F.when(core, rim_parts + F.pmod(hashed, core_parts)).otherwise(F.pmod(hashed, rim_parts))
+    parts = F.when(core, rim_parts).otherwise(rim_parts + core_parts)
+    recut = members.join(measured(counts), "group").withColumns({"part": part, "parts": parts})
+    return recut.drop("core", "rim_parts", "core_parts")
 
 
 def compare_in_tiles(
@@ -92,3 +120,34 @@ def compare_in_tiles(
     tile = F.shiftleft(F.least("part", "partner"), 32) + F.greatest("part", "partner")
     tiles = paired.withColumn("tile", tile).drop("parts", "partner")
     return tiles.groupBy("group", "tile").applyInArrow(compare_tile, schema)
+
+
+def connect_in_tiles(
+    members: DataFrame,
+    load: Column,
+    connect: Callable[[pa.Table], Columns],
+    keep: Keep,
+    fetch: Callable[[DataFrame], DataFrame] = lambda members: members,
+) -> DataFrame:
+    """Edges that connect the same members as ``connect`` would if it saw each ``group`` whole.
+
+    In a large group every part first meets the first part. The largest component that results is
+    the core. ``fetch`` adds bulky columns to members just before they are compared.
+    """
+    members, has_large = with_parts(members, load)
+    if not has_large:
+        return compare_in_tiles(fetch(members), connect, EDGES)
+    large = keep(members.where(is_large()))
+    star = large.withColumn("parts", F.when(F.col("part") == 0, F.col("parts")).otherwise(1))
+    first_edges = keep(compare_in_tiles(fetch(star), connect, EDGES))
+    placed = keep(large.join(linked_groups(first_edges).toDF("id", "component"), "id", "left"))
+    sizes = placed.dropna(subset="component").groupBy("group", "component").count()
+    cores = measured(sizes.groupBy("group").agg(F.max_by("component", "count").alias("largest")))
+    in_core = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+    marked = placed.join(cores, "group", "left").select(*large.columns, in_core.alias("core"))
+    remaining = members.where(~is_large()).unionByName(around_cores(marked, load))
+    return first_edges.union(compare_in_tiles(fetch(remaining), connect, EDGES))
+
+
+def _parts_for(load: Column) -> Column:
+    return F.ceil(F.sum(F.least(load, F.lit(1.0))))

@@ -28,7 +28,7 @@ from gaugeline.functions.columns import let
 from gaugeline.llm.arrays import least_connected, owners, ranges
 from gaugeline.llm.documents import Columns, expand, one_row_per_id
 from gaugeline.llm.edit_distance import are_similar
-from gaugeline.llm.groups import EDGES, compare_in_tiles, grow_groups, linked_groups, with_parts
+from gaugeline.llm.groups import connect_in_tiles, grow_groups, linked_groups, with_parts
 from gaugeline.llm.simhash import close_pairs, distances, fingerprints
 from gaugeline.llm.words import FOLDING, WORD_CHARACTER, Words, sequence_hashes
 from gaugeline.operators.relational import broadcast_if_small
@@ -72,7 +72,7 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
         occurrences = expand(texts, _fingerprint_lines, _OCCURRENCES)
         lines = occurrences.groupBy("id", "high", "low").agg(F.max("size").alias("size"), first)
         lines = keep(lines.select("id", "high", "low", "size", "first.*"))
-        candidates = keep(linked_groups(keep(_candidate_edges(lines, matching))))
+        candidates = keep(linked_groups(keep(_candidate_edges(lines, matching, keep))))
         verified = keep(_verified_edges(texts, lines, candidates, matching, keep))
         groups = broadcast_if_small(keep(linked_groups(verified)))
         alone = lines.join(groups, "id", "anti").select("doc_id", "line_no")
@@ -105,7 +105,7 @@ def _fingerprint_lines(docs: pa.RecordBatch) -> Columns:
     ]
 
 
-def _candidate_edges(lines: DataFrame, matching: LineMatching) -> DataFrame:
+def _candidate_edges(lines: DataFrame, matching: LineMatching, keep: Keep) -> DataFrame:
     """Connect close fingerprints that share a block. Many buckets travel together as a group."""
     blocks, width = matching.blocks, 64 // (matching.blocks // 2)
     places = [(half, width * place) for half in ("high", "low") for place in range(blocks // 2)]
@@ -121,7 +121,7 @@ def _candidate_edges(lines: DataFrame, matching: LineMatching) -> DataFrame:
         left, right = close_pairs(bucket, _prints(tile), blocks, matching.max_bits)
         return least_connected(ids[left], ids[right])
 
-    return compare_in_tiles(with_parts(entries, F.lit(1 / matching.part_lines)), compare, EDGES)
+    return connect_in_tiles(entries, F.lit(1 / matching.part_lines), compare, keep)
 
 
 def _verified_edges(
@@ -131,9 +131,12 @@ def _verified_edges(
     load = F.greatest(F.lit(1 / matching.part_lines), F.col("size") / _PART_BYTES)
     members = keep(lines.join(broadcast_if_small(candidates), "id"))
     numbered = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    placed = broadcast_if_small(with_parts(members, load))
-    fetched = numbered.join(placed, ["doc_id", "line_no"]).drop("doc_id", "line_no", "size")
-    return compare_in_tiles(fetched, partial(_verify, matching), EDGES)
+
+    def with_text(wanted: DataFrame) -> DataFrame:
+        fetched = numbered.join(broadcast_if_small(wanted), ["doc_id", "line_no"])
+        return fetched.drop("doc_id", "line_no", "size")
+
+    return connect_in_tiles(members, load, partial(_verify, matching), keep, with_text)
 
 
 def _verify(matching: LineMatching, tile: pa.Table) -> Columns:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import least_connected
 from gaugeline.llm.documents import gathered, one_row_per_id
-from gaugeline.llm.groups import compare_in_tiles, linked_groups, with_parts
+from gaugeline.llm.groups import compare_in_tiles, connect_in_tiles, linked_groups, with_parts
 from gaugeline.llm.words import Words, slices
+from gaugeline.sources.folders import scratch_tables
 from tests.llm.corpus import documents, least_members, rows_of, words_of
 
 TEXTS = st.lists(st.none() | st.text("aB3é_ \n.\0漢", max_size=40), max_size=6)
@@ -53,7 +54,7 @@ def test_groups_do_not_depend_on_the_number_of_blocks(session, edges_per_task):
 
 def test_all_members_of_a_large_group_meet_in_small_tiles(session):
     members = session.range(130).withColumn("group", F.floor(F.col("id") / 120))
-    parted = with_parts(members, F.lit(1 / 20))
+    parted, _ = with_parts(members, F.lit(1 / 20))
     tiles = compare_in_tiles(parted, lambda tile: [[tile["id"].to_pylist()]], "ids array<long>")
     tiles = [sorted(row["ids"]) for row in rows_of(tiles)]
     assert max(map(len, tiles)) < 60
@@ -61,6 +62,19 @@ def test_all_members_of_a_large_group_meet_in_small_tiles(session):
     assert met == {*combinations(range(120), 2), *combinations(range(120, 130), 2)}
 
 
+def test_a_huge_group_of_copies_is_connected_with_linear_work(session):
+    def connect(tile):
+        ids = tile["id"].to_numpy()
+        return [ids, np.where(ids < 5, ids.min(), ids.max())]
+
+    members = session.range(2000).withColumn("group", F.lit(0))
+    with scratch_tables(session) as keep:
+        edges = keep(connect_in_tiles(members, F.lit(1 / 20), connect, keep))
+        groups = {row["id"]: row["group"] for row in rows_of(linked_groups(edges))}
+        assert edges.count() < 5 * 2000
+    assert groups == {member: 0 if member < 5 else 5 for member in range(2000)}
+
+
 def test_a_table_beyond_the_broadcast_limit_stays_whole(session):
     assert gathered(session.range(0), 5) is None
     assert [gathered(session.range(count), 5).count() for count in (5, 9)] == [5, 9]

@@ -68,7 +68,7 @@ def test_close_fingerprints_are_connected_in_small_and_large_buckets():
     assert least_members(range(300), found) == least_members(range(300), close)
 
 
-@pytest.mark.parametrize("part_lines, broadcast_bytes", [(100_000, 2**25), (16, 0)])
+@pytest.mark.parametrize("part_lines, broadcast_bytes", [(100_000, 2**25), (5, 0)])
 def test_the_first_of_each_group_of_similar_lines_stays(session, part_lines, broadcast_bytes):
     footer, notice = prose("footer", 80), "Última visita el {} a las {}, gracias por volver"
     shuffled = " ".join(sorted(footer.split()))
