@@ -16,8 +16,8 @@ from gaugeline.functions.columns import aliased, finite_or_null, floor_to, is_fi
 from gaugeline.functions.detectors import control_limits, verdicts, z_score
 from gaugeline.functions.moments import Moments
 from gaugeline.functions.times import floor_time, micros
-from gaugeline.operators.relational import attach, measured
-from gaugeline.session import parallelism
+from gaugeline.operators.relational import HotKeys, attach, is_small
+from gaugeline.session import materialise, parallelism
 from gaugeline.settings import Chart
 
 BASELINE = ("win_start", "win_end", "sample_count", "moving_avg", "moving_stddev")
@@ -122,18 +122,24 @@ class Baselines:
     A baseline includes the scored reading itself and the later readings of its window.
     """
 
-    def __init__(self, windows: DataFrame, chart: Chart) -> None:
-        self.windows, self.chart = windows, chart
+    def __init__(self, windows: DataFrame, chart: Chart, hot: HotKeys | None = None) -> None:
+        self.windows, self.chart, self._hot = windows, chart, hot
 
     @classmethod
     def of(cls, readings: DataFrame, chart: Chart) -> Baselines:
-        """The baselines of ``readings``."""
-        return cls(sliding_baselines(readings, chart), chart)
+        """The baselines of ``readings``. Flooded minutes are found now, and scored in many tasks."""
+        minutes = readings.withColumn("win_start", floor_time(chart.time, chart.slide))
+        hot = HotKeys.of(minutes, (*chart.keys, "win_start"), chart.identity)
+        return cls(sliding_baselines(readings, chart), chart, hot)
 
     @classmethod
     def stored(cls, readings: DataFrame, chart: Chart) -> Baselines:
         """The same, computed now. If they turn out small, scoring shuffles no readings."""
-        return cls(measured(sliding_baselines(readings, chart), copies=chart.overlap), chart)
+        windows = materialise(sliding_baselines(readings, chart), "baselines")
+        if is_small(windows, copies=chart.overlap):
+            return cls(F.broadcast(windows), chart)
+        hot = HotKeys.of(windows, (*chart.keys, "win_start"), chart.identity, "sample_count")
+        return cls(windows, chart, hot)
 
     def score_in_windows(self, readings: DataFrame) -> DataFrame:
         """One row per reading and window that holds it, with baseline, limits and verdicts."""
@@ -156,7 +162,7 @@ class Baselines:
     def _joined_by_newest_window(self, readings: DataFrame, windows: DataFrame) -> DataFrame:
         newest = floor_time(self.chart.time, self.chart.slide)
         window = (*self.chart.keys, "win_start")
-        return attach(readings.withColumn("win_start", newest), windows, window)
+        return attach(readings.withColumn("win_start", newest), windows, window, self._hot)
 
     def _attached(self, readings: DataFrame, fields: tuple[str, ...]) -> DataFrame:
         """Add ``_windows``: the fields of a reading's newest window and of those just before."""

@@ -2,92 +2,105 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import aliased, all_of
-from gaugeline.session import materialise
+from gaugeline.session import SHUFFLE_PARTITIONS, materialise
 
 BROADCAST_BYTES_SETTING = "spark.gaugeline.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
-# No key beyond this many of the most frequent ones can hold a notable share of the rows.
-HOT_KEYS = 100_000
+_BUCKETS_PER_TASK = 16
+_FEW_ROWS = 100
 
 
-def attach(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+class HotKeys(NamedTuple):
+    """Over how many tasks to deal the rows of frequent keys, by the hash of their ``identity``.
+
+    Keys are counted in a fixed number of hash buckets for each task, which bounds both what is
+    fetched and what is broadcast however many keys there are.
+    """
+
+    bucket: Column
+    salts: DataFrame
+    identity: str
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], identity: str, weight: str | None = None
+    ) -> HotKeys | None:
+        """Count the rows, or add up their ``weight``; None if no key outgrows a task's share."""
+        spark = rows.sparkSession
+        tasks = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * tasks))
+        counts = rows.groupBy(bucket).agg(F.sum(weight or F.lit(1))).toPandas().to_numpy().tolist()
+        share = max(sum(count for _, count in counts) / tasks, _FEW_ROWS)
+        hot = [(number, math.ceil(4 * count / share)) for number, count in counts if count > share]
+        if not hot:
+            return None
+        return cls(bucket, spark.createDataFrame(hot, "_bucket bigint, _salts int"), identity)
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Give each row one ``_salt`` of its key."""
+        return self._salted(rows, lambda salts: F.pmod(F.hash(self.identity), salts))
+
+    def copied(self, summaries: DataFrame) -> DataFrame:
+        """Repeat each summary for every ``_salt`` of its key."""
+        return self._salted(summaries, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        marked = rows.join(F.broadcast(self.salts), self.bucket == F.col("_bucket"), "left")
+        salted = marked.withColumn("_salt", salt(F.coalesce("_salts", F.lit(1))))
+        return salted.drop(*self.salts.columns)
+
+
+def attach(
+    rows: DataFrame, summaries: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """Give each row the columns of the summary with its keys; null is a key like any other.
 
     A plain join would reuse the partitioning that the aggregation behind ``summaries`` left,
     and adaptive execution cannot split a skewed partition of such a join. The null-safe join
     shuffles the small side once more, after which Spark broadcasts it if its measured size
-    allows and otherwise spreads a hot key over many tasks.
+    allows and otherwise spreads a hot key over many tasks. That goes by compressed bytes, so it
+    can miss a flood of similar rows; keys that are known to be ``hot`` are spread in any case.
     """
+    if hot:
+        return attach(hot.dealt(rows), hot.copied(summaries), (*keys, "_salt")).drop("_salt")
     renamed = {key: f"_summary_{key}" for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     joined = rows.join(summaries.withColumnsRenamed(renamed), same_keys, "left")
     return joined.drop(*renamed.values())
 
 
-def broadcast_if_small(summaries: DataFrame, copies: int = 1) -> DataFrame:
-    """Measure a stored or cached table of flat rows, and mark it for broadcast if it is small.
+def is_small(summaries: DataFrame, copies: int = 1) -> bool:
+    """Whether a stored or cached table of flat rows is measured to be fit for broadcast.
 
     ``copies`` is how many times over its content will be held by the time it is joined.
     """
-    texts = [F.octet_length(name) for name, kind in summaries.dtypes if kind == "string"]
+    texts = [F.octet_length(name) for name, kind in summaries.dtypes if kind in ("string", "binary")]
     row_bytes = sum(map(F.zeroifnull, texts), F.lit(8 * (len(summaries.columns) + 1)))
     (size,) = summaries.agg(F.zeroifnull(F.sum(row_bytes))).first()
     limit = int(summaries.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    return F.broadcast(summaries) if size * copies < limit else summaries
-
+    return size * copies < limit
 
-def measured(summaries: DataFrame, copies: int = 1) -> DataFrame:
-    """Compute ``summaries`` now, so that the rows they join need no shuffle if they are small.
-
-    Adaptive execution learns that a side is small only after it has begun to shuffle the other.
-    """
-    return broadcast_if_small(materialise(summaries, "summaries"), copies)
 
+def broadcast_if_small(summaries: DataFrame) -> DataFrame:
+    """Mark a stored or cached table for broadcast if it ``is_small``."""
+    return F.broadcast(summaries) if is_small(summaries) else summaries
 
-def hot_keys(counts: DataFrame, keys: Sequence[str], count: str, task_rows: int) -> DataFrame | None:
-    """The keys that have over ``task_rows`` rows, ready for ``join_salted``; None without any.
 
-    ``counts`` holds each key once. At most ``HOT_KEYS`` hashes are fetched and broadcast.
-    """
-    salts = F.ceil(F.col(count) / task_rows).cast("int")
-    hot = counts.where(F.col(count) > task_rows).select(F.xxhash64(*keys), salts)
-    hot = hot.toDF("_hot_key", "_salts").orderBy(F.desc("_salts"), "_hot_key").limit(HOT_KEYS)
-    fetched = hot.toPandas().drop_duplicates("_hot_key")
-    if fetched.empty:
-        return None
-    return F.broadcast(counts.sparkSession.createDataFrame(fetched, hot.schema))
-
-
-def join_salted(
-    rows: DataFrame,
-    summaries: DataFrame,
-    keys: Sequence[str],
-    hot: DataFrame | None,
-    identity: Column,
-    how: str = "inner",
-) -> DataFrame:
-    """Join on ``keys``, with the rows of each hot key dealt over tasks by their ``identity``.
+def measured(summaries: DataFrame) -> DataFrame:
+    """Compute ``summaries`` now, so that the rows they join need no shuffle if they are small.
 
-    The summaries of a hot key are copied to each of those tasks.
+    Adaptive execution learns that a side is small only after it has begun to shuffle the other.
     """
-    if hot is None:
-        return rows.join(summaries, list(keys), how)
-
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        marked = table.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop(*hot.columns)
-
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.hash(identity), salts))
-    copied = salted(summaries, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return broadcast_if_small(materialise(summaries, "summaries"))
 
 
 def with_group_summary(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -113,3 +126,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def caches() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that keeps a table ``cached`` until the block ends."""
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(cached(rows))

@@ -15,6 +15,7 @@ from gaugeline.functions.columns import ratio_or_zero
 from gaugeline.functions.detectors import ANOMALY_TYPES, z_score
 from gaugeline.functions.times import MINUTE, micros
 from gaugeline.operators.baselines import Baselines, pane_start, pane_summaries, pooled_windows
+from gaugeline.operators.relational import HotKeys, attach
 from gaugeline.session import materialise
 from gaugeline.settings import Chart
 
@@ -66,9 +67,11 @@ def _alarms(readings: DataFrame, windows: DataFrame, chart: Chart, pane: timedel
     threshold, step = min(chart.sigmas, chart.z_threshold), micros(pane)
     panes = F.sequence(F.unix_micros("win_start"), F.unix_micros("win_end") - step, F.lit(step))
     alarming = windows.where(F.greatest(z_score("least"), z_score("greatest")) > threshold)
+    placed, keys = readings.select("*", pane_start(chart.time, pane)), (*chart.keys, "_pane")
+    hot = HotKeys.of(placed, keys, chart.identity)
     return (
-        readings.select("*", pane_start(chart.time, pane))
-        .join(alarming.withColumn("_pane", F.explode(panes)), [*chart.keys, "_pane"])
+        attach(placed, alarming.withColumn("_pane", F.explode(panes)), keys, hot)
+        .where(F.col("win_start").isNotNull())
         .withColumn("z_score", z_score(chart.value))
         .where(F.col("z_score") > threshold)
     )

@@ -20,7 +20,9 @@ from gaugeline.settings import DEFAULT_LATENESS, DEVICE_CHART, FLEET_CHART, SERI
 from gaugeline.sources.baseline_table import BaselineTable
 from gaugeline.sources.tables import read_table
 
-EVENT_LOG_CHART = Chart(keys=("event_type",), value="value", time="ts", window=DAY, slide=6 * HOUR)
+EVENT_LOG_CHART = Chart(
+    keys=("event_type",), value="value", time="ts", window=DAY, slide=6 * HOUR, identity="event_id"
+)
 # Window length and slide, in minutes.
 CANDIDATE_WINDOWS = ((1, 1), (5, 1), (15, 5), (60, 15))
 CANDIDATE_THRESHOLDS = (1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)

@@ -25,7 +25,7 @@ class Chart:
     """A sliding-window control chart.
 
     Readings that agree in ``keys`` share a baseline. Windows last ``window``, start at multiples
-    of ``slide`` since 1970 UTC and exclude their end.
+    of ``slide`` since 1970 UTC and exclude their end. ``identity`` tells readings apart.
     """
 
     keys: tuple[str, ...]
@@ -35,6 +35,7 @@ class Chart:
     slide: timedelta = timedelta(minutes=1)
     sigmas: float = SIGMAS
     z_threshold: float = Z_THRESHOLD
+    identity: str = "reading_id"
 
     def __post_init__(self) -> None:
         if not self.keys:
@@ -55,7 +56,7 @@ class Chart:
 
 FLEET_CHART = Chart(keys=("metric_name",))
 DEVICE_CHART = Chart(keys=SERIES)
-SENSOR_CHART = Chart(keys=("sensor_id", "metric_type"), value="reading")
+SENSOR_CHART = Chart(keys=("sensor_id", "metric_type"), value="reading", identity="record_id")
 
 
 @dataclass(frozen=True)

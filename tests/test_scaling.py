@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeline.operators.baselines import Baselines
 from gaugeline.operators.coincidence import linked_groups
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.groups import TASK_ROWS_SETTING
@@ -18,6 +19,7 @@ from gaugeline.operators.relational import (
 )
 from gaugeline.plans.catalog import QUERIES
 from gaugeline.plans.inputs import named_device_alerts
+from gaugeline.settings import DEVICE_CHART
 from gaugeline.sources.folders import in_key_order
 from gaugeline.streaming.combiner import combined
 from tests import brute_force
@@ -89,6 +91,22 @@ def test_a_hot_key_meets_its_summary_in_several_tasks(skewed):
     assert largest_task(with_group_summary(skewed, ("key",), mean=F.avg("id"))) < HOT_ROWS / 2
 
 
+@pytest.mark.parametrize("baselines", [Baselines.of, Baselines.stored])
+def test_no_task_gets_a_flooded_minute_even_without_adaptive_splitting(skewed, baselines):
+    skewed.sparkSession.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    skewed.sparkSession.conf.set(BROADCAST_BYTES_SETTING, "0")
+    readings = skewed.selectExpr(
+        "id AS reading_id",
+        "string(key) AS device_id",
+        "'heat' AS metric_name",
+        "timestamp_seconds(60 * key) AS event_time",
+        "double(key) AS metric_value",
+    )
+    scored = baselines(readings, DEVICE_CHART).score_in_newest_window(readings)
+    assert largest_task(scored) < HOT_ROWS / 2
+    assert scored.where("moving_avg = metric_value").count() == ROWS
+
+
 @pytest.mark.parametrize(("name_length", "is_broadcast"), [(10, True), (1000, False)])
 def test_summaries_are_broadcast_by_their_measured_size(skewed, capsys, name_length, is_broadcast):
     skewed.sparkSession.conf.set(BROADCAST_BYTES_SETTING, "100000")
