@@ -23,11 +23,10 @@ from gaugeline.llm.documents import Columns, binary_rows, expand, one_row_per_id
 from gaugeline.llm.exact_links import PART_SETS, ExactLinks
 from gaugeline.llm.groups import linked_groups
 from gaugeline.llm.shingles import SHINGLE_WORDS, shingle_hashes, signatures
-from gaugeline.operators.relational import broadcast_if_small, hot_keys, join_salted
+from gaugeline.operators.relational import HotKeys, attach, broadcast_if_small
 from gaugeline.session import materialise
 from gaugeline.sources.folders import scratch_tables
 
-_COPIES_PER_TASK = 500_000
 _SIGNED = "doc_id long, digest binary, shingles long, signature binary, paths array<long>"
 
 
@@ -79,8 +78,7 @@ def _classes(docs: DataFrame, search: ChosenPaths, words: int, part_sets: int) -
                 F.sum("links").alias("n_links"),
             )
         )
-        hot = hot_keys(sets, ["digest"], "copies", _COPIES_PER_TASK)
-        judged = join_salted(signed, verdicts, ["digest"], hot, F.col("doc_id"))
+        judged = attach(signed, verdicts, ["digest"], HotKeys.of(signed, ["digest"], "doc_id"))
         return materialise(judged.select("doc_id", "class_id", "n_links"), "classes")
 
 

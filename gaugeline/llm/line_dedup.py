@@ -28,7 +28,7 @@ from gaugeline.functions.columns import let
 from gaugeline.llm.arrays import least_connected, owners, ranges
 from gaugeline.llm.documents import Columns, expand, one_row_per_id
 from gaugeline.llm.edit_distance import are_similar
-from gaugeline.llm.groups import connect_in_tiles, grow_groups, linked_groups, with_parts
+from gaugeline.llm.groups import connect_in_tiles, grow_groups, linked_groups
 from gaugeline.llm.simhash import close_pairs, distances, fingerprints
 from gaugeline.llm.words import FOLDING, WORD_CHARACTER, Words, sequence_hashes
 from gaugeline.operators.relational import broadcast_if_small

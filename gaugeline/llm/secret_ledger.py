@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.documents import Columns, expand
 from gaugeline.llm.secret_rules import RULES, Rule
-from gaugeline.operators.relational import broadcast_if_small, hot_keys, join_salted
+from gaugeline.operators.relational import HotKeys, attach, broadcast_if_small
 from gaugeline.session import materialise
 from gaugeline.sources.folders import AppendTable, scratch_tables
 
-PATHS_PER_TASK = 500_000
 _ENTRIES = (
     "blob binary, rules array<string>, "
     "findings array<struct<rule string, kind string, start long, end long>>"
@@ -38,7 +37,7 @@ class SecretLedger:
         self.spark, self.rules = spark, {rule.version: rule for rule in rules}
         self.table = AppendTable(spark, path, _ENTRIES)
 
-    def scan(self, versions: DataFrame, paths_per_task: int = PATHS_PER_TASK) -> DataFrame:
+    def scan(self, versions: DataFrame) -> DataFrame:
         """The rows of ``versions`` with ``blob`` and ``findings`` in place of their ``text``.
 
         A finding has a ``kind``, and a ``start`` and an exclusive ``end`` in code points. They are
@@ -47,9 +46,8 @@ class SecretLedger:
         addressed = versions.drop("findings").withColumn("blob", _blob())
         paths = materialise(addressed.drop("text"), "paths")
         self._scan_unseen(addressed.select("blob", "text"), paths.select("blob"))
-        hot = hot_keys(paths.groupBy("blob").count(), ["blob"], "count", paths_per_task)
         packed = paths.select("blob", F.struct("*").alias("row"), "_metadata.row_index")
-        joined = join_salted(packed, self._findings(), ["blob"], hot, F.col("row_index"), "left")
+        joined = attach(packed, self._findings(), ["blob"], HotKeys.of(paths, ["blob"], "row_index"))
         return joined.select("row.*", F.coalesce("findings", F.array()).alias("findings"))
 
     def _versions(self) -> Column:
@@ -73,7 +71,7 @@ class SecretLedger:
         with scratch_tables(self.spark) as keep:
             pending = keep(pending.select("blob", F.array_join("rules", "\n").alias("rules")))
             if not pending.isEmpty():
-                unseen = texts.join(broadcast_if_small(pending, copies=2), "blob")
+                unseen = texts.join(broadcast_if_small(pending), "blob")
                 rules = F.split(F.first("rules"), "\n").alias("rules")
                 self._record(unseen.groupBy("blob").agg(text, rules))
 
