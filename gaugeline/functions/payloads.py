@@ -7,6 +7,7 @@ one JSON object in UTF-8 has no fields, and a field of the wrong form is null on
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,10 +28,13 @@ OUTBOUND_JSON = {
     "ignoreNullFields": "false",
 }
 
+# No sender can know this name, so no payload can pretend to have ended.
+_END_MARK = f"end_{secrets.token_hex(8)}"
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_BASIC_FORM = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 # The years 1 to 9999, which is what an ISO-8601 string can state too.
 _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 
@@ -40,17 +44,28 @@ def utf8_text(data: ColumnOrName) -> Column:
     return F.try_validate_utf8(column(data).cast("string"))
 
 
-def parse_whole(text: Column, data_type: str) -> Column:
-    """The JSON value in ``text``: null unless the text holds that value and nothing else.
+def parse_object(text: Column, fields: str) -> Column:
+    """The ``fields`` of the JSON object in ``text``: null unless that is all the text holds."""
+    return _parse_whole(text, f"struct<{fields}, {_END_MARK} string>")
 
-    The text is parsed as the first element of a list that ends in null. The parser has to pass
-    all of it to reach that last element, so it notices trailing garbage without a second pass.
+
+def parse_map(text: Column, value_type: str) -> Column:
+    """Like ``parse_object``, but with all fields in their order, repeated names included."""
+    return _parse_whole(text, f"map<string, {value_type}>")
+
+
+def _parse_whole(text: Column, data_type: str) -> Column:
+    """Parse the text as the first element of a list whose second is the end mark.
+
+    The parser has to pass all of it to reach the mark, so it notices trailing garbage without a
+    second pass.
     """
 
     def only_value(elements: Column) -> Column:
-        return F.when((F.size(elements) == 2) & F.get(elements, 1).isNull(), F.get(elements, 0))
+        is_whole = (F.size(elements) == 2) & F.get(elements, 1)[_END_MARK].isNotNull()
+        return F.when(is_whole, F.get(elements, 0))
 
-    listed = F.concat(F.lit("["), text, F.lit(",null]"))
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
     return let(F.from_json(listed, f"array<{data_type}>", STRICT_JSON), only_value)
 
 
@@ -73,7 +88,9 @@ def json_double(value: Column) -> Column:
 def json_time(value: Column) -> Column:
     """A JSON value if it is an ISO-8601 string (UTC without a zone) or whole epoch seconds."""
     from_epoch = let(json_integer(value), _epoch_time)
-    return F.coalesce(from_epoch, let(value.try_cast("string"), _iso_time))
+    text = value.try_cast("string")
+    respelled = F.translate(F.regexp_replace(text, _BASIC_FORM, "$1-$2-$3T$4:$5:$6"), ",", ".")
+    return F.coalesce(from_epoch, let(text, _iso_time), let(respelled, _iso_time))
 
 
 def _epoch_time(seconds: Column) -> Column:

@@ -16,7 +16,8 @@ from gaugeline.functions.payloads import (
     json_string,
     json_time,
     outbound_fields,
-    parse_whole,
+    parse_map,
+    parse_object,
     utf8_text,
 )
 
@@ -41,7 +42,7 @@ def decode(records: DataFrame, payload_format: PayloadFormat) -> DataFrame:
         }
         return F.struct(*aliased(fields), body.isNotNull().alias("is_object"))
 
-    return _unpacked(records, let(parse_whole(utf8_text("payload"), f"struct<{types}>"), typed))
+    return _unpacked(records, let(parse_object(utf8_text("payload"), types), typed))
 
 
 def _unpacked(rows: DataFrame, costly: Column) -> DataFrame:
@@ -86,10 +87,7 @@ def decode_leniently(records: DataFrame) -> DataFrame:
     may be a number in quotes, with a decimal point or comma.
     """
     text = F.regexp_replace(utf8_text("payload"), _BRACKETED, "$1")
-    maps = {
-        "_texts": parse_whole(text, "map<string, string>"),
-        "_values": parse_whole(text, "map<string, variant>"),
-    }
+    maps = {"_texts": parse_map(text, "string"), "_values": parse_map(text, "variant")}
     parsed = _unpacked(records, F.struct(*aliased(maps)))
 
     def last_named(source: str, name: str) -> Column:
