@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -9,10 +11,11 @@ from pyspark.sql import functions as F
 
 from gaugeline.models.shapes import SHAPE_FEATURES, shape_features
 from gaugeline.operators.relational import cached
-from gaugeline.session import materialise, parallelism
+from gaugeline.session import materialise
 
 DEFAULT_KIND = "normal"
-MAX_KINDS = 100
+# Examples are dealt into partitions by their number alone, so any cluster grows the same trees.
+EXAMPLES_PER_PARTITION, MIN_PARTITIONS = 500_000, 8
 
 
 def classify_faults(
@@ -23,11 +26,13 @@ def classify_faults(
     Returns their ``reading_id``, their own ``fault_kind`` if they have one, and ``predicted_kind``.
     """
     features = materialise(shape_features(readings), "shape-features")
+    training = readings.where(is_training).count()
+    partitions = max(math.ceil(training / EXAMPLES_PER_PARTITION), MIN_PARTITIONS)
     examples = (
         features.where(is_training)
         .join(labels.where(F.col("fault_kind").isNotNull()), "reading_id")
         # Bagging draws by partition and position, so both are fixed.
-        .repartition(parallelism(readings.sparkSession), "reading_id")
+        .repartition(partitions, "reading_id")
         .sortWithinPartitions("reading_id")
     )
     with cached(examples):
@@ -37,9 +42,7 @@ def classify_faults(
 
 
 def _predicted(examples: DataFrame, unseen: DataFrame, seed: int) -> DataFrame:
-    counts = dict(examples.groupBy("fault_kind").count().take(MAX_KINDS + 1))
-    if len(counts) > MAX_KINDS:
-        raise ValueError(f"labels must name at most {MAX_KINDS} kinds of fault")
+    counts = dict(examples.groupBy("fault_kind").count().toPandas().itertuples(index=False))
     kinds = sorted(counts)
     if len(kinds) < 2:
         return unseen.withColumn("predicted_kind", F.lit(min(kinds, default=DEFAULT_KIND)))
@@ -48,6 +51,8 @@ def _predicted(examples: DataFrame, unseen: DataFrame, seed: int) -> DataFrame:
     # Halfway to balanced classes: rare faults matter, but so does overall accuracy.
     weights = [(max(counts.values()) / counts[kind]) ** 0.5 for kind in kinds]
     weighted = examples.withColumns({"label": label, "weight": F.get(F.lit(weights), label)})
+    # Spark refuses to infer more than a hundred classes, but takes any number that is declared.
+    weighted = weighted.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(kinds)}})
     assembler = VectorAssembler(inputCols=list(SHAPE_FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=30, maxDepth=8, weightCol="weight", seed=seed)
     model = forest.fit(assembler.transform(weighted))

@@ -5,19 +5,20 @@ All functions take usable readings: those with time, device, metric and a finite
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import aliased, any_of, finite_or_null, flag
+from gaugeline.functions.columns import aliased, any_of, finite_or_null, flag, floor_divide
 from gaugeline.functions.detectors import control_limits, outside_limits, signed_z
 from gaugeline.functions.moments import Moments, mean_of, stddev_of
 from gaugeline.functions.times import floor_time
-from gaugeline.operators.ordered import BLOCK, IS_OWN, OrderedGroups
+from gaugeline.operators.groups import RANK
+from gaugeline.operators.ordered import BLOCK, OrderedGroups
 from gaugeline.operators.relational import attach, broadcast_if_small, measured
 from gaugeline.settings import SERIES, SERIES_ORDER, SIGMAS
 
@@ -28,8 +29,6 @@ D4 = 3.267
 
 # A reading this many deviations from the centre line lies on neither side of it.
 ON_THE_LINE = 1e-9
-# A term of this weight cannot change a sum of standardised values in double precision.
-_VANISHING_WEIGHT = 1e-25
 
 
 class RunRule(NamedTuple):
@@ -140,8 +139,8 @@ def individuals_signals(readings: DataFrame) -> DataFrame:
 def ewma(readings: DataFrame, weight: float = 0.2) -> DataFrame:
     """The exponentially weighted moving average of each varying series, with its limits.
 
-    The average starts at the series' mean. A block of a long series starts far enough back for
-    that start to have decayed below the resolution of a double.
+    The average starts at the series' mean. It is linear, so a block of a long series is smoothed
+    from 0, and what the blocks before it end on is added with its exact decay.
     """
     decay = 1 - weight
     series = OrderedGroups(readings, SERIES, SERIES_ORDER)
@@ -150,24 +149,27 @@ def ewma(readings: DataFrame, weight: float = 0.2) -> DataFrame:
     def smooth(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(list(SERIES_ORDER))
         offsets = rows.groupby(block, sort=False)["offset"]
+        steps = offsets.cumcount() + 1
         # pandas divides by the sum of the weights; undoing that leaves a start at offset 0.
-        weights = 1 - decay ** (offsets.cumcount() + 1)
-        rows["offset"] = offsets.ewm(alpha=weight).mean().droplevel(block) * weights
-        own = rows[rows[IS_OWN]]
-        own = own.assign(seq_no=own[BLOCK] * block_rows + own.groupby(block).cumcount() + 1)
-        return own[["reading_id", *SERIES, "seq_no", "offset", "center", "sigma"]]
-
-    padded = series.padded(before=math.ceil(math.log(_VANISHING_WEIGHT, decay)))
-    baselines = readings.groupBy(*SERIES).agg(
-        mean_of("metric_value").alias("center"), stddev_of("metric_value").alias("sigma")
-    )
-    offsets = (
-        attach(padded, measured(baselines), SERIES)
-        .where(F.col("sigma") > 0)
-        .withColumn("offset", F.col("metric_value") - F.col("center"))
-        .withColumn("event_time", F.unix_micros("event_time"))
-        .select(*block, *SERIES_ORDER, IS_OWN, "offset", "center", "sigma")
-    )
+        own = offsets.ewm(alpha=weight).mean().droplevel(block) * (1 - decay**steps)
+        rows["offset"] = own + rows["_carried"] * decay**steps
+        rows["seq_no"] = rows[BLOCK] * block_rows + steps
+        return rows[["reading_id", *SERIES, "seq_no", "offset", "center", "sigma"]]
+
+    center, sigma = mean_of("metric_value"), stddev_of("metric_value")
+    baselines = measured(readings.groupBy(*SERIES).agg(center.alias("center"), sigma.alias("sigma")))
+
+    def with_offsets(rows: DataFrame) -> DataFrame:
+        varying = attach(rows, baselines, SERIES).where(F.col("sigma") > 0)
+        return varying.withColumn("offset", F.col("metric_value") - F.col("center"))
+
+    offsets = with_offsets(series.rows).withColumn("event_time", F.unix_micros("event_time"))
+    if series.has_long:
+        carried = measured(_carried_averages(with_offsets(series.long), block_rows, weight))
+        offsets = attach(offsets, carried, block).fillna(0.0, ["_carried"])
+    else:
+        offsets = offsets.withColumn("_carried", F.lit(0.0))
+    offsets = offsets.select(*block, *SERIES_ORDER, "offset", "_carried", "center", "sigma")
     smoothed = series.bundled(offsets, BLOCK).applyInPandas(
         smooth,
         "reading_id bigint, device_id string, metric_name string, seq_no bigint, "
@@ -183,6 +185,23 @@ def ewma(readings: DataFrame, weight: float = 0.2) -> DataFrame:
     ).withColumn("is_drift", flag(outside_limits("ewma")))
 
 
+def _carried_averages(ranked: DataFrame, block_rows: int, weight: float) -> DataFrame:
+    """For each block of the long series, the moving average of ``offset`` just before it."""
+    decay, place = 1 - weight, F.col(RANK) - 1
+    remaining = F.pow(F.lit(decay), block_rows - 1 - place % block_rows)
+    ends = ranked.groupBy(*SERIES, floor_divide(place, block_rows).alias(BLOCK)).agg(
+        F.sum(weight * remaining * F.col("offset")).alias("_carried")
+    )
+
+    def carry(blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks, fading = blocks.sort_values(BLOCK), decay**block_rows
+        own_ends = blocks["_carried"].iloc[:-1]
+        before = accumulate(own_ends, lambda carried, own: carried * fading + own, initial=0.0)
+        return blocks.assign(_carried=list(before))
+
+    return ends.groupBy(*SERIES).applyInPandas(carry, ends.schema)
+
+
 def with_tolerances(rows: DataFrame, specs: DataFrame) -> DataFrame:
     """Add each metric's ``lsl`` and ``usl``: null where there is no finite limit."""
     limits = aliased({side: finite_or_null(side) for side in ("lsl", "usl")})

@@ -11,7 +11,7 @@ from gaugeline.models.risk import alert_risk
 from gaugeline.plans.inputs import FEED_CUT, named_device_alerts, usable_readings
 from gaugeline.sources.tables import read_table
 from tests.compare import assert_same_rows
-from tests.small_tables import at
+from tests.small_tables import at, series
 
 
 @pytest.fixture
@@ -19,17 +19,23 @@ def readings(session, datasets):
     return usable_readings(session, datasets["sf0.001"])
 
 
-def test_fault_kinds_do_not_depend_on_held_out_labels(session, datasets, readings):
+def test_fault_kinds_depend_on_neither_held_out_labels_nor_tasks(session, datasets, readings):
     labels = read_table(session, datasets["sf0.001"], "reading_labels")
     is_training = F.col("event_time") < FEED_CUT
     training_labels = labels.join(readings.where(is_training), "reading_id", "left_semi")
-    informed, blind = (
-        classify_faults(readings, known, is_training).drop("fault_kind")
-        for known in (labels, training_labels)
-    )
+    informed = classify_faults(readings, labels, is_training).drop("fault_kind").toArrow()
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    blind = classify_faults(readings, training_labels, is_training).drop("fault_kind")
     assert_same_rows(informed, blind)
 
 
+def test_there_may_be_hundreds_of_fault_kinds(session):
+    readings = series(session, [(at(minute), minute % 7) for minute in range(130)])
+    labels = readings.selectExpr("reading_id", "string(reading_id) AS fault_kind")
+    predicted = classify_faults(readings, labels, F.col("event_time") < at(120))
+    assert predicted.where("int(predicted_kind) < 120").count() == 10
+
+
 def test_a_forecast_depends_on_neither_its_own_value_nor_later_ones(readings):
     is_changed = F.col("event_time") >= at(60)
     changed = readings.withColumn("metric_value", F.col("metric_value") + is_changed.cast("int"))
