@@ -3,23 +3,25 @@
 Two devices are linked if they share alert minutes on at least two dates. A plant-wide event puts
 every device into one minute, so pairs of devices are formed only in quiet minutes, whose size is
 bounded. In crowded minutes, devices that were in exactly the same ones act as a single *profile*.
-Links between profiles are counted by multiplying sizes and are never listed device by device.
+Links between profiles are counted block by block, and only spanning edges are kept.
 The result is exact whatever the bound.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import aliased
-from gaugeline.functions.times import MINUTE, floor_time, utc_date
+from gaugeline.functions.columns import aliased, floor_divide
+from gaugeline.functions.times import DAY, MINUTE, floor_time, utc_date
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.relational import attach, with_group_summary
 from gaugeline.session import materialise
 
 QUIET_MINUTE_DEVICES = 32
-PROFILES_PER_TASK = 256
+PROFILES_PER_PART = 1024
 
 
 def linked_groups(alerts: DataFrame, quiet_devices: int = QUIET_MINUTE_DEVICES) -> DataFrame:
@@ -73,22 +75,44 @@ class _Profiles:
     def links(self) -> DataFrame:
         """The links for which crowded minutes suffice."""
         spans = with_group_summary(self._presence, ("device_id",), **_date_range())
-        lasting = _with_attendance(spans.where(_spans_two_dates()))
-        linked = _coincidences(lasting).where(_spans_two_dates()).select("a", "b")
-        linked = materialise(linked, "profile-links")
-        sizes = self._leaders.select(F.col("profile").alias("b"), "_members")
+        lasting = materialise(spans.where(_spans_two_dates()), "lasting-profiles")
+        partners = materialise(self._partners(lasting), "profile-links")
         # A lasting profile is linked with itself, but a device is not.
-        reach = (
-            attach(linked, sizes, ("b",))
-            .groupBy(F.col("a").alias("profile"))
-            .agg((F.sum("_members") - 1).alias("links"))
-        )
+        reach = partners.groupBy(F.col("a").alias("profile")).agg((F.sum("links") - 1).alias("links"))
         to_leaders = (
             attach(self._members, reach, ("profile",))
             .where(F.col("links").isNotNull())
             .select(F.col("device_id").alias("a"), F.col("profile").alias("b"), "links")
         )
-        return to_leaders.unionByName(linked.withColumn("links", F.lit(0)))
+        return to_leaders.unionByName(partners.withColumn("links", F.lit(0)))
+
+    def _partners(self, lasting: DataFrame) -> DataFrame:
+        """Spanning edges between linked profiles, whose ``links`` add up their partners' members.
+
+        Only profiles that shared minutes lead to can be linked. Each such circle is cut into
+        parts, and every two parts are compared in one task, from which no pair comes out.
+        """
+        met = with_group_summary(lasting, ("minute",), _first=F.min("device_id"))
+        circles = connected_components(met.select("device_id", "_first")).toDF("device_id", "_circle")
+        minutes = F.collect_list(floor_divide(F.unix_seconds("minute"), 60)).alias("_minutes")
+        profiles = (
+            lasting.groupBy("device_id")
+            .agg(minutes)
+            .join(self._leaders.select("device_id", "_members"), "device_id")
+            .join(circles, "device_id", "left")
+            .withColumn("_circle", F.coalesce("_circle", "device_id"))
+        )
+        parts = F.ceil(F.count("*") / PROFILES_PER_PART)
+        tiles = (
+            with_group_summary(profiles, ("_circle",), _parts=parts)
+            .withColumn("_part", F.pmod(F.xxhash64("device_id"), "_parts"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+            .withColumn("_low", F.least("_part", "_other"))
+            .withColumn("_high", F.greatest("_part", "_other"))
+            .groupBy("_circle", "_low", "_high")
+        )
+        edges = tiles.applyInArrow(_compare_profiles, "a string, b string, links bigint")
+        return edges.groupBy("a", "b").agg(F.sum("links").alias("links"))
 
     def further_links(self, quiet_pairs: DataFrame) -> DataFrame:
         """The links for which crowded minutes do not suffice, but all minutes together do."""
@@ -129,17 +153,33 @@ def _single_links(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", F.lit(1).alias("links"))
 
 
-def _coincidences(presence: DataFrame) -> DataFrame:
-    """The first and last date on which ``a`` and ``b`` share a minute, for ``a`` equal ``b`` too.
-
-    A minute with a large attendance is spread over several tasks.
-    """
-    parts = F.ceil(F.col("_attendance") / PROFILES_PER_TASK)
-    own_part, every_part = F.pmod(F.xxhash64("device_id"), parts), F.sequence(F.lit(0), parts - 1)
-    left = presence.select("minute", own_part, "device_id").toDF("minute", "_part", "a")
-    right = presence.select("minute", F.explode(every_part), "device_id")
-    return (
-        left.join(right.toDF("minute", "_part", "b"), ["minute", "_part"])
-        .groupBy("a", "b")
-        .agg(*aliased(_date_range()))
-    )
+def _coincidences(quiet: DataFrame) -> DataFrame:
+    """The first and last date on which ``a`` and ``b`` share one of these quiet minutes."""
+    left, right = (quiet.select("minute", F.col("device_id").alias(end)) for end in "ab")
+    return left.join(right, "minute").groupBy("a", "b").agg(*aliased(_date_range()))
+
+
+def _compare_profiles(tile: pa.Table) -> pa.Table:
+    """For each profile the least one that it is connected with here, and its partners' members."""
+    tile = tile.sort_by("device_id").combine_chunks()
+    lists = tile["_minutes"].chunk(0)
+    rows, minutes = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    dates = minutes // (DAY // MINUTE)
+    met, linked = np.zeros((2, len(tile), len(tile)), bool)
+    for date in np.unique(dates):
+        _, columns = np.unique(minutes[dates == date], return_inverse=True)
+        present = np.zeros((len(tile), columns.max() + 1), np.float32)
+        present[rows[dates == date], columns] = 1
+        together = present @ present.T > 0
+        linked |= met & together
+        met |= together
+
+    least = np.arange(len(tile), dtype=np.int32)
+    while not np.array_equal(lesser := np.where(linked, least, least[:, None]).min(axis=1), least):
+        least = lesser[lesser]
+    if tile["_low"][0] != tile["_high"][0]:
+        # Pairs within one part are counted by the tile that holds that part alone.
+        parts = tile["_part"].to_numpy()
+        linked &= parts[:, None] != parts
+    names, links = tile["device_id"], linked @ tile["_members"].to_numpy()
+    return pa.table({"a": names, "b": names.take(least), "links": links})

@@ -1,7 +1,9 @@
 """What lets the jobs scale: the shape of their plans, and how they share out a hot key."""
 
+import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,12 +21,13 @@ from gaugeline.operators.relational import (
 )
 from gaugeline.plans.catalog import QUERIES
 from gaugeline.plans.inputs import named_device_alerts
+from gaugeline.session import SHARED_FOLDER_SETTING
 from gaugeline.settings import DEVICE_CHART
 from gaugeline.sources.folders import in_key_order
 from gaugeline.streaming.combiner import combined
 from tests import brute_force
 from tests.compare import assert_same_rows, to_pandas
-from tests.small_tables import rows_of
+from tests.small_tables import at, rows_of, table
 
 ROWS, HOT_ROWS = 30_000, 10_000
 
@@ -144,12 +147,31 @@ def test_order_statistics_of_a_long_group_are_exact(skewed):
     assert rows_of(picked.where("key = 0")) == [(0, 0, 989)]
 
 
-def test_a_long_chain_is_one_component(session):
+@pytest.fixture
+def shared(session, tmp_path):
+    """A shared folder that only this test's session uses."""
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    return tmp_path
+
+
+def test_a_long_chain_is_one_component_and_only_its_result_is_kept(session, shared):
     def scattered(number):
         return number * 37 % 101
 
     chain = session.range(100).select(scattered(F.col("id")), scattered(F.col("id") + 1))
     assert rows_of(connected_components(chain.toDF("a", "b"))) == [(n, 0) for n in range(1, 101)]
+    assert len({path.parent for path in shared.rglob("*.parquet")}) == 1
+
+
+def test_thousands_of_distinct_alert_histories_store_no_pairs(session, shared):
+    chance, minutes = random.Random(0), [at(1440 * day + step) for day in range(6) for step in range(6)]
+    rows = [(f"d{device}", time) for device in range(2100) for time in chance.sample(minutes, 4)]
+    alerts = table(session, "device_id string, event_time timestamp", rows)
+    expected = brute_force.linked_groups(to_pandas(alerts))
+    assert_same_rows(linked_groups(alerts), expected)
+    stored = sum(pq.read_metadata(path).num_rows for path in shared.rglob("*.parquet"))
+    assert stored < 8 * len(rows) < expected.links.sum() / 2
 
 
 def test_device_groups_do_not_depend_on_which_minutes_count_as_crowded(session, datasets):
