@@ -24,7 +24,7 @@ ALERT_IDENTITY = ("anomaly_type", "event_time", *SERIES)
 def upsert_readings(
     store: MetricsStore, readings: DataFrame, chart: Chart = FLEET_CHART
 ) -> DataFrame:
-    """Score each reading in its newest window and upsert it; only its month is rewritten.
+    """Score each reading in its newest window and upsert it; only its slice is rewritten.
 
     Returns the whole store with each row's ``outcome``: ``kept``, ``replaced`` or ``inserted``.
     """

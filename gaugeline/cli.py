@@ -155,6 +155,7 @@ def _add_detection_arguments(job: argparse.ArgumentParser) -> None:
     add("--z-threshold", type=float, default=Chart.z_threshold, help="z-score of an outlier")
     add("--lateness", type=_minutes, default=Lateness.allowed, help="minutes to wait for readings")
     add("--lateness-clock", choices=LATENESS_CLOCKS, default=Lateness.clock, help="what is late by")
+    add("--partitions", type=int, default=Lateness.partitions, help="input partitions to wait for")
     add("--trees", type=int, default=ForestSettings.trees, help="trees of the isolation forest")
     add("--contamination", type=float, default=ForestSettings.contamination, help="share it flags")
 
@@ -163,7 +164,7 @@ def _detection(args: argparse.Namespace, chart: Chart) -> Detection:
     windowed = replace(chart, window=args.window, slide=args.slide)
     return Detection(
         replace(windowed, sigmas=args.sigmas, z_threshold=args.z_threshold),
-        Lateness(args.lateness, args.lateness_clock),
+        Lateness(args.lateness, args.lateness_clock, args.partitions),
         ForestSettings(trees=args.trees, contamination=args.contamination),
     )
 

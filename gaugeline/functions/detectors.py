@@ -61,3 +61,8 @@ def verdicts(
 def any_detector_fired() -> Column:
     """True where one of the three flags is 1; never null, so its negation is the complement."""
     return any_of(F.col(name).eqNullSafe(1) for name in FLAGS)
+
+
+def settled_z() -> Column:
+    """``z_score`` as a feature: its last digits depend on the order of summation, and are cut."""
+    return F.rint(F.col("z_score") * 1e5)

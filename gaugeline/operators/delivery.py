@@ -58,6 +58,27 @@ def corruption_chart(records: DataFrame, period: timedelta = 15 * MINUTE) -> Dat
     )
 
 
+def corruption_bursts(records: DataFrame, period: timedelta = 5 * MINUTE) -> DataFrame:
+    """The runs of consecutive periods that ``corruption_chart`` finds excessive."""
+    number = F.row_number().over(Window.partitionBy("partition_no").orderBy("period_start"))
+    burst = floor_divide(F.unix_micros("period_start"), micros(period)) - number
+    return (
+        corruption_chart(records, period)
+        .where(F.col("is_excessive") == 1)
+        .withColumn("_burst", burst)
+        .groupBy("partition_no", "_burst")
+        .agg(
+            F.min("period_start").alias("burst_start"),
+            shifted(F.max("period_start"), period).alias("burst_end"),
+            F.sum("records").alias("records"),
+            F.sum("corrupt").alias("corrupt"),
+            (F.sum("corrupt") / F.sum("records")).alias("corrupt_share"),
+            F.max("center").alias("usual_share"),
+        )
+        .drop("_burst")
+    )
+
+
 def lag_by_device(readings: DataFrame, allowed: timedelta) -> DataFrame:
     """Each device's delays in seconds, and how many of its readings were overtaken."""
     device = ("device_id",)

@@ -123,5 +123,18 @@ class OrderedGroups(SplitGroups):
         return self.with_carry(summary, carry).withColumns(result).drop(BLOCK, *carry)
 
 
+def even_ranges(rows: DataFrame, column: str, parts: int) -> list[tuple | None]:
+    """The least and greatest value of a unique ``column`` in each of so many equal parts.
+
+    Position r of n, counted from 0, lies in part ``parts * r // n``. An empty part gives None.
+    """
+    whole = OrderedGroups(rows.select(column, F.lit(0).alias("_whole")), ("_whole",), (column,))
+    ranked = whole.with_running(_position=(F.sum, F.lit(1)))
+    part = floor_divide(parts * (F.col("_position") - 1), max(rows.count(), 1))
+    bounds = ranked.groupBy(part).agg(F.min(column), F.max(column)).take(parts)
+    found = {number: (least, greatest) for number, least, greatest in bounds}
+    return [found.get(number) for number in range(parts)]
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)

@@ -135,7 +135,7 @@ def archive_audit_read(
     records = read_table(spark, data_dir, "dead_letters").drop("msg_key").distinct()
     archive = Archive(spark, new_folder(spark, "archive"))
     objects = decode(records, NAME_FIELDS).where("is_object")
-    archive.export(archive_lines(objects, F.col("received_at")))
+    archive.add(archive_lines(objects, F.col("received_at")), "export")
     return (
         archived_anomalies(archive.read_days(first_day, last_day))
         .groupBy("archive_date", *SERIES)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.functions.times import DAY, arrived_within
 from gaugeline.operators import control_charts, multivariate, outliers, series
 from gaugeline.operators.change_points import level_segments
+from gaugeline.operators.cycles import dominant_cycles
 from gaugeline.operators.sketches import quantile_limits
 from gaugeline.operators.trimming import trimmed_limits
 from gaugeline.plans.inputs import FEED_CUT, JOINT_METRICS, usable_readings
@@ -145,6 +146,15 @@ def change_point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_segments(usable_readings(spark, data_dir))
 
 
+def dominant_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest cycle of each series' half hours, since a cycle widens limits and hides faults.
+
+    Sine waves of 4 to 120 cycles an hour are fitted by least squares. ``explained_share`` is the
+    part of the variance that the best of them accounts for.
+    """
+    return dominant_cycles(usable_readings(spark, data_dir))
+
+
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of ten or more equal readings, which limits never flag as they have no spread.
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.batch import loads
 from gaugeline.functions.columns import present
-from gaugeline.functions.payloads import SENSOR_COLUMNS, SENSOR_FORMAT
+from gaugeline.functions.payloads import DEVICE_FORMAT, SENSOR_COLUMNS, SENSOR_FORMAT
 from gaugeline.operators import delivery, sketches
 from gaugeline.operators.decoding import corrupt_sensor_records, decode, is_valid_sensor_record
+from gaugeline.operators.fields import field_census
 from gaugeline.plans.inputs import raw_records, with_dead_letters
 from gaugeline.session import new_folder
 from gaugeline.settings import DEFAULT_LATENESS, FLEET_CHART, SERIES
@@ -93,6 +94,27 @@ def corruption_rate_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.corruption_chart(records)
 
 
+def gateway_corruption_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, and on which partition, the gateway's producers sent far more corrupt payloads.
+
+    A burst is a run of five-minute periods above the limit of the partition's chart. Its bounds
+    tell which records to recover or to ask for again.
+    """
+    records = decode(raw_records(spark, data_dir, "gateway_messages"), SENSOR_FORMAT)
+    return delivery.corruption_bursts(records)
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that producers really send, set against the declared formats.
+
+    Decoding ignores unknown fields and turns mistyped ones into nulls. This shows both, with how
+    many senders are affected and since when. Only complete JSON objects count.
+    """
+    formats = {"device": DEVICE_FORMAT, "sensor": SENSOR_FORMAT}
+    records = {feed: raw_records(spark, data_dir, f"{feed}_messages") for feed in formats}
+    return field_census({feed: (records[feed], formats[feed]) for feed in formats})
+
+
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's delivery delay and disorder, to judge whether the allowed lateness suffices.
 

@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import is_finite
 from gaugeline.functions.payloads import ANOMALY_FORMAT, NAME_FIELDS
+from gaugeline.functions.times import DAY
 from gaugeline.operators.baselines import is_scorable
 from gaugeline.operators.decoding import decode
 from gaugeline.operators.relational import latest_per_key
+from gaugeline.session import new_folder
 from gaugeline.settings import DEVICE_CHART
-from gaugeline.sources.metrics_store import STORE_KEY
+from gaugeline.sources.metrics_store import STORE_KEY, MetricsStore
 from gaugeline.sources.tables import read_table
 
 # Where queries that compare a past with a present cut the live feeds and the stored history.
 FEED_CUT = datetime(2024, 3, 1, tzinfo=UTC)
 HISTORY_CUT = datetime(2024, 2, 1, tzinfo=UTC)
+# History is loaded in bulk, so its store has longer slices than one that a stream fills.
+HISTORY_SLICE = 7 * DAY
 # The two metrics that multivariate detectors watch together.
 JOINT_METRICS = ("temperature", "voltage")
 
@@ -44,6 +48,12 @@ def store_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserts.withColumn("is_spc_anomaly", F.col("is_spc_anomaly").cast("bigint"))
 
 
+def history_store(spark: SparkSession, path: str | None = None, **columns: tuple) -> MetricsStore:
+    """A store for months of recorded history, by default in a new folder."""
+    path = path or new_folder(spark, "metrics-store")
+    return MetricsStore(spark, path, slice_length=HISTORY_SLICE, **columns)
+
+
 def current_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last inserted version of each key of the metrics store."""
     return latest_per_key(store_inserts(spark, data_dir), STORE_KEY, ("insert_id",))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import all_of, is_finite
+from gaugeline.functions.detectors import settled_z
 from gaugeline.functions.times import HOUR, floor_time
 from gaugeline.models.clusters import series_traits, with_clusters
 from gaugeline.models.detection import Detectors
@@ -68,9 +69,7 @@ def isolation_forest_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     baselines = Baselines.of(usable_readings(spark, data_dir), DEVICE_CHART)
     scored = baselines.score_in_newest_window(usable_readings(spark, data_dir, spread=True))
-    # The last digits of a z-score depend on the order of summation, and must not shape a tree.
-    settled = F.rint(F.col("z_score") * 1e8).alias("_settled_z")
-    rows = scored.select("reading_id", "metric_name", *FEATURES, settled)
+    rows = scored.select("reading_id", "metric_name", *FEATURES, settled_z().alias("_settled_z"))
     features = ("metric_value", "_settled_z")
     flagged = flag_per_group(rows, ("metric_name",), features, ("reading_id",), DEFAULT_FOREST)
     return flagged.drop("_settled_z")

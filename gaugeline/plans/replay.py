@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gaugeline.session import new_folder, parallelism
 from gaugeline.settings import Run
@@ -24,6 +27,7 @@ class Replay:
         self.spark, self.data_dir = spark, data_dir
         self.folder = new_folder(spark, label)
         self.run = Run(self.path("checkpoints"), start="earliest", once=True)
+        self.output = self.path("output")
 
     def path(self, name: str) -> str:
         """A path inside the place."""
@@ -64,8 +68,13 @@ class Replay:
 
     def drained(self, stream: DataFrame) -> DataFrame:
         """Run ``stream`` to its end into a table, and return that table."""
-        supervise([to_parquet(stream, self.path("output"), self.run, "output")], self.run)
-        return self.spark.read.schema(stream.schema).parquet(self.path("output"))
+        return self.finished([to_parquet(stream, self.output, self.run, "output")], stream.schema)
+
+    def finished(self, job: Iterable[StreamingQuery], schema: StructType | str) -> DataFrame:
+        """Run ``job`` to its end, and return the table that it has written to ``output``."""
+        Location(self.spark, self.output).create()
+        supervise(job, self.run)
+        return self.spark.read.schema(schema).parquet(self.output)
 
     def _played(self, feed: Feed, table: str) -> DataFrame:
         feed.deliver(read_table(self.spark, self.data_dir, table))

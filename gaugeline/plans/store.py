@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.batch import retention
 from gaugeline.batch.maintenance import upsert_readings
 from gaugeline.functions.columns import finite_or_null, flag
 from gaugeline.functions.detectors import control_limits
@@ -14,16 +16,23 @@ from gaugeline.functions.payloads import ANOMALY_FORMAT
 from gaugeline.functions.times import MILLISECOND, floor_time
 from gaugeline.operators import history
 from gaugeline.operators.decoding import message
+from gaugeline.operators.ordered import even_ranges
 from gaugeline.operators.relational import latest_per_key
-from gaugeline.plans.inputs import current_metrics, finite_history, store_inserts, usable_readings
-from gaugeline.session import new_folder
+from gaugeline.plans.inputs import (
+    current_metrics,
+    finite_history,
+    history_store,
+    store_inserts,
+    usable_readings,
+)
+from gaugeline.session import materialise
 from gaugeline.settings import Z_THRESHOLD
-from gaugeline.sources.metrics_store import STORE_KEY, STORE_VALUES, MetricsStore
+from gaugeline.sources.metrics_store import STORE_KEY, STORE_SCHEMA, STORE_VALUES, MetricsStore
 
 
 def _filled_store(spark: SparkSession, data_dir: str) -> MetricsStore:
-    store = MetricsStore(spark, new_folder(spark, "metrics-store"))
-    store.replace_partitions(current_metrics(spark, data_dir))
+    store = history_store(spark)
+    store.replace_slices(current_metrics(spark, data_dir))
     return store
 
 
@@ -34,11 +43,10 @@ def metrics_store_merge(
 
     A key is a metric, a device and a time; ``versions`` counts the inserts that it had.
     """
-    path = store_path or new_folder(spark, "metrics-store")
-    store = MetricsStore(spark, path, ("insert_id",), ("versions",))
+    store = history_store(spark, store_path, version=("insert_id",), extra=("versions",))
     inserts = store_inserts(spark, data_dir)
     merged = latest_per_key(inserts, STORE_KEY, store.version, versions=F.count("*"))
-    store.replace_partitions(merged)
+    store.replace_slices(merged)
     return store.read().select(*STORE_KEY, *STORE_VALUES, "yyyymm", "insert_id", "versions")
 
 
@@ -52,6 +60,45 @@ def metrics_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_readings(_filled_store(spark, data_dir), readings)
 
 
+def metrics_store_publish(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, deliveries: int = 8
+) -> DataFrame:
+    """Fill a store in eight deliveries, and report what a plain Parquet reader finds after each.
+
+    The reader knows nothing of versions, like a dashboard that is pointed at the folder. It finds
+    every key delivered so far exactly once.
+    """
+    store, inserts = history_store(spark, store_path), store_inserts(spark, data_dir)
+    store.location.create()
+    reports = []
+    for number, ids in enumerate(even_ranges(inserts, "insert_id", deliveries), 1):
+        if ids:
+            delivery = inserts.where(F.col("insert_id").between(*ids))
+            store.insert(latest_per_key(delivery, STORE_KEY, ("insert_id",)))
+        published = spark.read.schema(f"{STORE_SCHEMA}, yyyymm int").parquet(store.location.path)
+        report = published.groupBy(F.lit(number).alias("delivery_no"), "yyyymm", "metric_name").agg(
+            F.count("*").alias("stored_rows"),
+            F.count_if(F.col("is_spc_anomaly") == 1).alias("flagged_rows"),
+            F.avg(finite_or_null("z_score")).alias("mean_z"),
+            F.max("event_time").alias("last_time"),
+        )
+        reports.append(materialise(report, "published"))
+    return reduce(DataFrame.union, reports)
+
+
+def metrics_store_retention(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Replace the store's old, unflagged readings by daily summaries; return all that it holds.
+
+    Readings from ``cutoff`` on and flagged ones stay in full, in the tier ``raw``. Each row of the
+    tier ``daily`` stands for the expired readings of one series and day.
+    """
+    store = _filled_store(spark, data_dir)
+    retention.expire(store, cutoff)
+    return retention.holdings(store)
+
+
 def metrics_store_range_read(
     spark: SparkSession,
     data_dir: str,

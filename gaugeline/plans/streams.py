@@ -6,24 +6,28 @@ it closes, ten minutes after its end, so the last windows of a feed stay open an
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import is_finite, present
 from gaugeline.functions.payloads import SENSOR_FORMAT
+from gaugeline.functions.times import MINUTE
 from gaugeline.operators.decoding import corruption_reason, decode
 from gaugeline.operators.history import HistoricalBaselines
 from gaugeline.plans.inputs import archived_anomalies, finite_history, is_usable, with_dead_letters
 from gaugeline.plans.replay import Replay
-from gaugeline.settings import FLEET_CHART, SERIES
+from gaugeline.settings import FLEET_CHART, SERIES, Detection, Lateness
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.metrics_store import STORE_KEY, STORE_VALUES, MetricsStore, open_store
-from gaugeline.sources.tables import stream_table
+from gaugeline.sources.tables import read_table, stream_table
 from gaugeline.streaming import device_jobs
 from gaugeline.streaming.archiver import archive_job, rejection_log
-from gaugeline.streaming.cooldown import Cooldown
-from gaugeline.streaming.cusum import Cusum
-from gaugeline.streaming.runner import supervise
+from gaugeline.streaming.cooldown import NOTIFICATION_SCHEMA, notification_job
+from gaugeline.streaming.cusum import SIGNAL_SCHEMA, cusum_job
+from gaugeline.streaming.runner import running, supervise
 from gaugeline.streaming.sensor_job import scored_rows, sensor_job, validation_job
 from gaugeline.streaming.silence import SilenceWatch
 from gaugeline.streaming.tables import LiveLimits, distinct_readings
@@ -86,6 +90,27 @@ def device_spc_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read()
 
 
+def event_time_lateness_stream(
+    spark: SparkSession, data_dir: str, batch_period: timedelta = 30 * MINUTE
+) -> DataFrame:
+    """Run the monitor under a plain event-time watermark, in one batch per half hour of arrival.
+
+    After each batch, the windows close that end ten minutes before the newest time of any record.
+    A reading joins those of its windows that are still open, however late it is, so one device
+    whose clock runs ahead costs the others their readings.
+    """
+    replay = Replay(spark, data_dir, "event-time-monitor")
+    run, topic = replace(replay.run, once=False), replay.topic("input")
+    log = device_jobs.monitor_log(spark, replay.path("log"))
+    records = topic.subscribe(run, whole_deliveries=True)
+    detection = Detection(FLEET_CHART, Lateness(clock="event"))
+    recorded = read_table(spark, data_dir, "device_messages")
+    with running(device_jobs.monitor_job(records, log, run, detection)) as (query,):
+        for _ in topic.deliver_by_period(recorded, batch_period):
+            query.processAllAvailable()
+    return log.read()
+
+
 def device_zscore_store_stream(
     spark: SparkSession, data_dir: str, store_location: str | None = None
 ) -> DataFrame:
@@ -129,12 +154,12 @@ def dead_letter_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "archiver")
     archive = Archive(spark, replay.path("archive"))
     rejections = rejection_log(spark, replay.path("rejections"))
-    records = replay.records("dead_letters")
+    records = stream_table(spark, data_dir, "dead_letters", at_once=True)
     supervise(archive_job(records, archive, rejections, replay.run), replay.run)
     archived = archive.read().select(
         "record_id", F.lit("archived").alias("status"), *SERIES, "object_key"
     )
-    rejected = rejections.read().select("record_id", F.lit("rejected").alias("status")).distinct()
+    rejected = rejections.read().select("record_id", F.lit("rejected").alias("status"))
     return archived.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -209,7 +234,7 @@ def silent_device_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, "silences")
     watch = SilenceWatch()
-    return watch.report(replay.drained(watch.notices(replay.readings(), replay.run)))
+    return watch.report(replay.drained(watch.notices(replay.readings())))
 
 
 def cusum_shift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +245,7 @@ def cusum_shift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, "cusum")
     records = replay.readings(_SEQUENTIAL_BATCH_ROWS)
-    return replay.drained(Cusum().signals(records, is_usable(), replay.run))
+    return replay.finished(cusum_job(records, is_usable(), replay.output, replay.run), SIGNAL_SCHEMA)
 
 
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,4 +256,4 @@ def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, "notifications")
     records = replay.records("dead_letters", _SEQUENTIAL_BATCH_ROWS)
-    return replay.drained(Cooldown().notifications(records, replay.run))
+    return replay.finished(notification_job(records, replay.output, replay.run), NOTIFICATION_SCHEMA)

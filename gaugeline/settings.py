@@ -67,14 +67,20 @@ class Lateness:
     was taken. That is a property of the reading alone, so results do not depend on how the
     stream is cut into batches. By the ``event`` clock it is late if it trails the newest event
     time of earlier batches by more than ``allowed``, which is Spark's plain watermark.
+
+    With the input's number of ``partitions``, the arrival clock waits for the slowest of them, so
+    none may stay idle for long. A job fails if an on-time reading falls behind that clock.
     """
 
     allowed: timedelta = timedelta(minutes=10)
     clock: str = "arrival"
+    partitions: int = 1
 
     def __post_init__(self) -> None:
         if self.clock not in LATENESS_CLOCKS:
             raise ValueError(f"the lateness clock must be one of {LATENESS_CLOCKS}")
+        if self.partitions < 1:
+            raise ValueError("an input has at least one partition")
 
 
 @dataclass(frozen=True)

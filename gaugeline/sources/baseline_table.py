@@ -27,8 +27,8 @@ class BaselineTable(KeyedTable):
         self.chart = chart
 
     def publish(self, readings: DataFrame) -> None:
-        """Make the baselines of ``readings`` the content of the days on which they start."""
-        self.replace_partitions(sliding_baselines(readings, self.chart))
+        """Make the baselines of ``readings`` the content of the hours in which they start."""
+        self.replace_slices(sliding_baselines(readings, self.chart))
 
     def repair(self, readings: DataFrame, was_missed: Column) -> DataFrame:
         """Recompute the windows that hold a reading that ``was_missed``, and leave the others.

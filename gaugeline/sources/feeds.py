@@ -33,6 +33,7 @@ from gaugeline.sources.folders import (
 COMPLETE_UNTIL = "complete_until"
 END_OF_INPUT = datetime(9999, 1, 1, tzinfo=UTC)
 ROWS_PER_FILE = 1_000_000
+REPLAY_BATCHES_SETTING = "spark.gaugeline.replayBatches"
 
 _DATA_FILES = "[^_]*/*.parquet"
 
@@ -75,13 +76,14 @@ class Feed(AppendTable):
         return rows.where(written > F.timestamp_millis(F.lit(int(position))))
 
     def deliver(
-        self, rows: DataFrame, complete_until: datetime = END_OF_INPUT, batches: int = 2
+        self, rows: DataFrame, complete_until: datetime = END_OF_INPUT, batches: int | None = None
     ) -> None:
         """Add recorded rows, which subscribers will get in at least ``batches`` batches.
 
         ``rows`` must be all that was received before ``complete_until`` and not yet delivered.
         By default they are the last rows of the feed.
         """
+        batches = batches or int(self.spark.conf.get(REPLAY_BATCHES_SETTING, "2"))
         _, id_column = self.arrival_order
         arrival = F.struct(F.unix_micros("received_at").alias("at"), F.col(id_column).alias("id"))
         count, last = rows.agg(F.count("*"), F.max(arrival)).first()

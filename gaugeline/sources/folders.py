@@ -9,13 +9,21 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.session import PARQUET_DEFAULTS, default_settings, shared_folder, write_and_read
+from gaugeline.session import (
+    PARQUET_DEFAULTS,
+    default_settings,
+    parallelism,
+    shared_folder,
+    write_and_read,
+)
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Location:
@@ -59,8 +67,14 @@ class Location:
         return max((entry.getModificationTime() for entry in matches), default=0)
 
     def set_changed(self, epoch_millis: int) -> None:
-        """Set the file's modification time."""
+        """Set the file's modification time; fail on a file system that ignores this."""
         self._system.setTimes(self._path, epoch_millis, -1)
+        if self._system.getFileStatus(self._path).getModificationTime() != epoch_millis:
+            raise OSError(f"cannot set the time of {self.path}, which orders a replay")
+
+    def remove(self) -> None:
+        """Delete a folder that the caller made itself."""
+        self._system.delete(self._path, True)
 
     @contextmanager
     def staging(self) -> Iterator[Location]:
@@ -69,7 +83,7 @@ class Location:
         try:
             yield staged
         finally:
-            self._system.delete(staged._path, True)
+            staged.remove()
 
     def publish_as(self, target: Location) -> None:
         """Rename this folder to ``target``, which must not exist."""
@@ -77,6 +91,17 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"could not publish {target.path}; is there a second writer?")
 
+    def publish_parts(self, table: Location, levels: int, name: str) -> None:
+        """Make each folder so many ``levels`` down the entry ``name`` of its namesake in ``table``.
+
+        Entries that exist stay as they are, so a retried write adds only what is missing.
+        """
+        if levels:
+            for part in self.names():
+                (self / part).publish_parts(table / part, levels - 1, name)
+        elif not (table / name).exists():
+            self.publish_as(table / name)
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[Location]:
         """Yield a hidden place that becomes the entry ``name`` if the block succeeds."""
@@ -101,6 +126,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
         yield lambda rows: write_and_read(rows, f"{place.path}/{uuid.uuid4().hex}")
 
 
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Unless told otherwise, Spark lists each of many folders in a task of its own."""
+    return default_settings(spark, {_LISTING_TASKS: str(parallelism(spark))})
+
+
 def write_parquet(rows: DataFrame, place: Location, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` to a place that must not exist."""
     with default_settings(rows.sparkSession, PARQUET_DEFAULTS):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.functions.columns import schema_of
-from gaugeline.functions.times import MICROSECOND, MILLISECOND, floor_time, yyyymm
+from gaugeline.functions.times import HOUR, MICROSECOND, MILLISECOND, floor_time, yyyymm
 from gaugeline.operators.relational import latest_per_key
 from gaugeline.sources.database import DatabaseTable
 from gaugeline.sources.keyed_table import KeyedTable
@@ -63,9 +63,11 @@ class MetricsStore(KeyedTable):
         path: str,
         version: tuple[str, ...] = (),
         extra: tuple[str, ...] = (),
+        slice_length: timedelta = HOUR,
     ) -> None:
         schema = schema_of(STORE_COLUMNS | dict.fromkeys((*version, *extra), "bigint"))
-        super().__init__(spark, path, schema, STORE_KEY, ("yyyymm", yyyymm("event_time")), version)
+        month = ("yyyymm", yyyymm("event_time"))
+        super().__init__(spark, path, schema, STORE_KEY, month, version, slice_length)
 
     def read_range(self, metric_name: str, start: datetime, end: datetime) -> DataFrame:
         """One metric's rows from ``start`` up to but not including ``end``.

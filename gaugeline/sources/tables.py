@@ -20,6 +20,7 @@ SCHEMAS = {
     ),
     "device_messages": _BROKER_RECORDS,
     "sensor_messages": _BROKER_RECORDS,
+    "gateway_messages": _BROKER_RECORDS,
     "dead_letters": "record_id bigint, msg_key binary, payload binary, received_at timestamp",
     "sensor_metrics": (
         "insert_id bigint, event_time timestamp, device_id string, metric_name string, "
@@ -59,8 +60,13 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return rows
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The same table as a stream in no particular order, for jobs that keep no state."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", parallelism(spark))
+def stream_table(spark: SparkSession, folder: str, name: str, at_once: bool = False) -> DataFrame:
+    """The same table as a stream in no particular order, for jobs that keep no state.
+
+    A batch has one file per task or, with ``at_once``, all files that are there.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if not at_once:
+        reader = reader.option("maxFilesPerTrigger", parallelism(spark))
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.payloads import OUTBOUND_JSON
-from gaugeline.session import parallelism, settings_under
+from gaugeline.session import settings_under
 from gaugeline.settings import Run
-from gaugeline.sources.feeds import COMPLETE_UNTIL, ROWS_PER_FILE, Feed
+from gaugeline.sources.feeds import COMPLETE_UNTIL, Feed
 from gaugeline.sources.tables import SCHEMAS
 
 # The names that topics have unless a job is given others.
@@ -86,10 +86,13 @@ class KafkaTopic:
         self.options |= settings_under(spark, KAFKA_OPTION_PREFIX)
 
     def read_options(self, start: str) -> dict[str, str]:
-        """The connector's options for reading from ``start``, in batches of bounded size."""
-        bound = {"maxOffsetsPerTrigger": str(ROWS_PER_FILE * parallelism(self.spark))}
+        """The connector's options for reading from ``start``.
+
+        Each batch reads every partition to its end, which keeps their clocks together. If the
+        session caps batches with ``maxOffsetsPerTrigger``, give the job ``Lateness.partitions``.
+        """
         subscription = {"subscribe": self.name, "startingOffsets": start, "includeHeaders": "true"}
-        return bound | self.options | subscription
+        return self.options | subscription
 
     def subscribe(self, run: Run) -> DataFrame:
         """The records as a stream."""

@@ -1,8 +1,8 @@
 """Notifications from the dead-letter topic, with a waiting period per series.
 
-The topic is keyed by device, so the records of a series arrive in order and a notification need
-not wait for a watermark. The state of a series is four numbers. Each notification depends on the
-one before, so one task steps through a series, holding 16 bytes for each of its records in the
+Records wait in packs until the watermark has passed their arrival, which puts them in order and
+drops second deliveries. The state of a series is then two numbers. Each notification depends on
+the one before, so one task steps through a series, holding 16 bytes for each of its records in the
 batch; bound the size of batches to bound that.
 """
 
@@ -19,17 +19,25 @@ from gaugeline.functions.detectors import any_detector_fired
 from gaugeline.functions.payloads import FLAG_FIELDS, NAME_FIELDS, default_names
 from gaugeline.functions.times import micros
 from gaugeline.operators.decoding import decode
-from gaugeline.settings import SERIES, Run
+from gaugeline.settings import DEFAULT_LATENESS, SERIES, Lateness, Run
+from gaugeline.sources.feeds import COMPLETE_UNTIL
+from gaugeline.streaming.clocks import on_arrival_clock
 from gaugeline.streaming.combiner import combined, flattened
+from gaugeline.streaming.holding import in_time_order
+from gaugeline.streaming.runner import Job
 from gaugeline.streaming.stepping import Step, step_through
 
+NOTIFICATION_SCHEMA = (
+    "record_id bigint, device_id string, metric_name string, notified_at timestamp, "
+    "suppressed_before bigint"
+)
 _NEVER = np.iinfo(np.int64).min
 
 
 class Cooldown:
     """Lets an anomaly through if it comes at least ``period`` after its series' last one did."""
 
-    MEMORY: ClassVar = "quiet_until bigint, suppressed bigint, last_time bigint, last_record bigint"
+    MEMORY: ClassVar = "quiet_until bigint, suppressed bigint"
     OUTPUT: ClassVar = {"record_id": "bigint", "time": "bigint", "suppressed_before": "bigint"}
 
     def __init__(self, period: timedelta = timedelta(minutes=10)) -> None:
@@ -37,33 +45,40 @@ class Cooldown:
             raise ValueError("the cooldown must be positive")
         self._wait = micros(period)
 
-    def notifications(self, records: DataFrame, run: Run) -> DataFrame:
-        """The stream of those anomalies, each with the number suppressed since the one before.
-
-        Second deliveries count once.
-        """
-        anomalies = (
-            decode(records, (*NAME_FIELDS, *FLAG_FIELDS))
-            .where(any_detector_fired())
-            .withColumns({**default_names(), "time": F.unix_micros("received_at")})
-        )
-        packs = combined(anomalies, SERIES, times=("time", "list"), ids=("record_id", "list"))
-        notified_at = F.timestamp_micros("time").alias("notified_at")
-        notified = step_through(packs, SERIES, self, run)
-        return notified.select("record_id", *SERIES, notified_at, "suppressed_before")
-
     def step(self, memory: tuple | None, arrived: list[tuple], watermark: int) -> Step:
         """Jump from each notification to the first record after its waiting period."""
-        quiet_until, suppressed, last_time, last_record = memory or (_NEVER, 0, _NEVER, _NEVER)
-        times, ids = np.unique(flattened(arrived), axis=1)
-        is_new = (times > last_time) | ((times == last_time) & (ids > last_record))
-        times, ids = times[is_new], ids[is_new]
-        if not len(times):
-            return Step(memory, [])
-
+        quiet_until, suppressed = memory or (_NEVER, 0)
+        times, ids = flattened(arrived)
+        order = np.lexsort((ids, times))
+        times, ids = times[order], ids[order]
         notified, seen = [], 0
         while (place := int(np.searchsorted(times, quiet_until))) < len(times):
             notified.append((ids[place], times[place], suppressed + place - seen))
             quiet_until, suppressed, seen = int(times[place]) + self._wait, 0, place + 1
-        suppressed += len(times) - seen
-        return Step((quiet_until, suppressed, int(times[-1]), int(ids[-1])), notified)
+        return Step((quiet_until, suppressed + len(times) - seen), notified)
+
+
+def notification_job(
+    records: DataFrame,
+    path: str,
+    run: Run,
+    cooldown: Cooldown = Cooldown(),
+    lateness: Lateness = DEFAULT_LATENESS,
+) -> Job:
+    """Append notifications to a table, each with the number suppressed since the one before.
+
+    Records may come out of order, or twice, within the allowed ``lateness``; notifications are
+    delayed by as much.
+    """
+
+    def notifications(ordered: DataFrame) -> DataFrame:
+        lists = combined(ordered, SERIES, times=("time", "list"), ids=("record_id", "list"))
+        notified_at = F.timestamp_micros("time").alias("notified_at")
+        notified = step_through(lists, SERIES, cooldown)
+        return notified.select("record_id", *SERIES, notified_at, "suppressed_before")
+
+    decoded = decode(records, (*NAME_FIELDS, *FLAG_FIELDS)).withColumns(default_names())
+    timed = on_arrival_clock(decoded, any_detector_fired(), lateness)
+    anomalies = timed.select(*SERIES, "record_id", F.unix_micros("received_at").alias("time"))
+    clock = timed.schema[COMPLETE_UNTIL]
+    yield in_time_order(anomalies, "record_id", clock, notifications, path, run, distinct=True)

@@ -1,9 +1,9 @@
 """A two-sided cumulative sum per series (Page, 1954), carried across batches and restarts.
 
-The sums depend on the order of readings, so a reading waits in the state until the watermark has
-passed it. Each sum also depends on the one before, so one task steps through a series. That
-task holds 24 bytes for each of the series' readings in the batch and within the allowed lateness;
-bound the size of batches to bound it.
+The sums depend on the order of readings, so readings wait in packs until the watermark has passed
+them. The state of a series is then its first values and two sums. Each sum depends on the one
+before, so one task steps through a series, holding 24 bytes for each of its readings in the batch;
+bound the size of batches to bound that.
 """
 
 from __future__ import annotations
@@ -20,9 +20,15 @@ from gaugeline.settings import DEFAULT_LATENESS, SERIES, Lateness, Run
 from gaugeline.sources.feeds import COMPLETE_UNTIL
 from gaugeline.streaming.clocks import on_arrival_clock
 from gaugeline.streaming.combiner import combined, flattened
+from gaugeline.streaming.holding import in_time_order
+from gaugeline.streaming.runner import Job
 from gaugeline.streaming.stepping import Step, step_through
 
-_READING = np.dtype([("time", "<i8"), ("reading_id", "<i8"), ("metric_value", "<f8")])
+SIGNAL_SCHEMA = (
+    "reading_id bigint, device_id string, metric_name string, event_time timestamp, "
+    "direction string, cusum double"
+)
+_READING = ("time", "reading_id", "metric_value")
 
 
 @dataclass(frozen=True)
@@ -37,7 +43,7 @@ class Cusum:
     slack: float = 0.5
     limit: float = 5.0
 
-    MEMORY: ClassVar = "first_values array<double>, high double, low double, waiting binary"
+    MEMORY: ClassVar = "first_values array<double>, high double, low double"
     OUTPUT: ClassVar = {
         "time": "bigint",
         "reading_id": "bigint",
@@ -45,44 +51,43 @@ class Cusum:
         "cusum": "double",
     }
 
-    def signals(
-        self, records: DataFrame, usable: Column, run: Run, lateness: Lateness = DEFAULT_LATENESS
-    ) -> DataFrame:
-        """The stream of signalling readings among the ``usable`` records that arrive on time."""
-        readings = on_arrival_clock(records, usable & arrived_within(lateness.allowed), lateness)
-        packs = combined(
-            readings.withColumn("time", F.unix_micros("event_time")),
-            SERIES,
-            **{name: (name, "list") for name in _READING.names},
-            complete_until=(COMPLETE_UNTIL, "max"),
-        )
-        event_time = F.timestamp_micros("time").alias("event_time")
-        signals = step_through(packs, SERIES, self, run)
-        return signals.select("reading_id", *SERIES, event_time, "direction", "cusum")
-
     def step(self, memory: tuple | None, arrived: list[tuple], watermark: int) -> Step:
-        """Add up the readings that the watermark has passed, and keep the others waiting."""
-        first_values, high, low, waiting = memory or ([], 0.0, 0.0, b"")
-        readings = np.frombuffer(waiting, _READING)
-        if arrived:
-            readings = np.concatenate([readings, np.rec.fromarrays(flattened(arrived), _READING)])
-            readings = readings[np.lexsort((readings["reading_id"], readings["time"]))]
-        settled = np.searchsorted(readings["time"], watermark)
-        warming = min(self.warm_up - len(first_values), settled)
-        first_values = [*first_values, *readings["metric_value"][:warming].tolist()]
+        """Add up readings that are all later than those of earlier steps."""
+        first_values, high, low = memory or ([], 0.0, 0.0)
+        times, ids, values = flattened(arrived)
+        order = np.lexsort((ids, times))
+        warming, due = np.split(order, [self.warm_up - len(first_values)])
+        first_values = [*first_values, *values[warming].tolist()]
 
         signals = []
-        if settled > warming and min(first_values) < max(first_values):
-            due = readings[warming:settled]
-            distances = (due["metric_value"] - np.mean(first_values)) / np.std(first_values, ddof=1)
+        if len(due) and min(first_values) < max(first_values):
+            distances = (values[due] - np.mean(first_values)) / np.std(first_values, ddof=1)
             for place, distance in enumerate(memoryview(distances)):
                 high = max(0.0, high + distance - self.slack)
                 low = max(0.0, low - distance - self.slack)
                 if high > self.limit or low > self.limit:
-                    time, reading_id, _ = due[place].item()
                     direction = "up" if high > self.limit else "down"
-                    signals.append((time, reading_id, direction, max(high, low)))
+                    signals.append((times[due[place]], ids[due[place]], direction, max(high, low)))
                     high = low = 0.0
+        return Step((first_values, high, low), signals)
+
+
+def cusum_job(
+    records: DataFrame,
+    usable: Column,
+    path: str,
+    run: Run,
+    cusum: Cusum = Cusum(),
+    lateness: Lateness = DEFAULT_LATENESS,
+) -> Job:
+    """Append to a table the signals among the ``usable`` records that arrive on time."""
+
+    def signals(ordered: DataFrame) -> DataFrame:
+        lists = combined(ordered, SERIES, **{name: (name, "list") for name in _READING})
+        event_time = F.timestamp_micros("time").alias("event_time")
+        found = step_through(lists, SERIES, cusum)
+        return found.select("reading_id", *SERIES, event_time, "direction", "cusum")
 
-        wake_at = int(readings["time"][settled]) if settled < len(readings) else None
-        return Step((first_values, high, low, readings[settled:].tobytes()), signals, wake_at)
+    timed = on_arrival_clock(records, usable & arrived_within(lateness.allowed), lateness)
+    readings = timed.withColumn("time", F.unix_micros("event_time")).select(*SERIES, *_READING)
+    yield in_time_order(readings, "reading_id", timed.schema[COMPLETE_UNTIL], signals, path, run)

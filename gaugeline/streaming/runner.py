@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -40,18 +41,27 @@ _MOUNTED_DEFAULTS = {
 # Spark turns this off for a stateful query, but a handler's own joins need it to split hot keys.
 _HANDLER_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 _POLL_SECONDS = 0.05
+_AUDIT_SECONDS = 15
 _STARTING = Lock()
 
+# Names of observations: a stream that is meant to drop late rows, and rows that state has missed.
+DROPS_LATE_ROWS = "drops_late_rows"
+MISSED_ROWS = "missed_rows"
+
+
+class LostReadingsError(RuntimeError):
+    """On-time records came after the arrival clock had passed them, and were left out."""
+
 
 class Batch(NamedTuple):
-    """The rows of a micro-batch and their number.
+    """The rows of a micro-batch and, if they have been counted, their number.
 
     The name is the same when the batch is retried, and differs between checkpoints.
     """
 
     rows: DataFrame
     name: str
-    size: int
+    size: int | None = None
 
 
 BatchHandler = Callable[[Batch], None]
@@ -106,12 +116,16 @@ def to_parquet(stream: DataFrame, path: str, run: Run, output: str) -> Streaming
 
 @contextmanager
 def running(job: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
-    """Start the queries of a job, and stop all of them however the block ends."""
+    """Start the queries of a job, and stop all of them however the block ends.
+
+    Raises ``LostReadingsError`` if the block ends well but a query has lost records.
+    """
     queries = []
     try:
         for query in job:
             queries.append(query)
         yield queries
+        _audit(queries)
     finally:
         for query in queries:
             query.stop()
@@ -125,6 +139,23 @@ def supervise(job: Iterable[StreamingQuery], run: Run, stop: Event | None = None
     """
     has_ended = all if run.once else any
     with running(job) as queries:
+        audited = time.monotonic()
         while not has_ended([query.awaitTermination(_POLL_SECONDS) for query in queries]):
             if stop is not None and stop.is_set():
                 break
+            if time.monotonic() - audited > _AUDIT_SECONDS:
+                _audit(queries)
+                audited = time.monotonic()
+
+
+def _audit(queries: Iterable[StreamingQuery]) -> None:
+    for progress in (progress for query in queries for progress in query.recentProgress):
+        observed = progress.observedMetrics
+        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        missed = observed[MISSED_ROWS]["rows"] if MISSED_ROWS in observed else 0
+        if (lost := dropped + (missed or 0)) and DROPS_LATE_ROWS not in observed:
+            raise LostReadingsError(
+                f"batch {progress.batchId} lost at least {lost} on-time records that came out of "
+                "order. If a partition lags, give the job the number of input partitions; then "
+                "run it again from a new checkpoint."
+            )

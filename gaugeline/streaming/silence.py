@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import floor_divide, present
 from gaugeline.functions.times import arrived_within, elapsed, micros, micros_between
-from gaugeline.settings import DEFAULT_LATENESS, Lateness, Run
+from gaugeline.settings import DEFAULT_LATENESS, Lateness
 from gaugeline.sources.feeds import COMPLETE_UNTIL
 from gaugeline.streaming.clocks import on_arrival_clock
 from gaugeline.streaming.combiner import combined
@@ -33,9 +33,7 @@ class SilenceWatch:
             raise ValueError("the tolerated silence must be positive")
         self._gap = micros(tolerated)
 
-    def notices(
-        self, records: DataFrame, run: Run, lateness: Lateness = DEFAULT_LATENESS
-    ) -> DataFrame:
+    def notices(self, records: DataFrame, lateness: Lateness = DEFAULT_LATENESS) -> DataFrame:
         """A stream of ``device_id``, ``last_seen`` and ``resumed_at``.
 
         A notice without ``resumed_at`` goes out as soon as a silence is certain, and a complete
@@ -49,13 +47,10 @@ class SilenceWatch:
         )
         # An interval of that length cannot hide a silence, so only its ends matter.
         spells = combined(
-            sightings,
-            ("device_id", "interval"),
-            first=("time", "min"),
-            last=("time", "max"),
-            complete_until=(COMPLETE_UNTIL, "max"),
+            sightings, ("device_id", "interval"), first=("time", "min"), last=("time", "max")
         )
-        notices = step_through(spells.drop("interval"), ("device_id",), self, run)
+        clock = sightings.schema[COMPLETE_UNTIL]
+        notices = step_through(spells.drop("interval"), ("device_id",), self, clock)
         return notices.withColumns({name: F.timestamp_micros(name) for name in self.OUTPUT})
 
     def report(self, notices: DataFrame) -> DataFrame:
@@ -76,16 +71,16 @@ class SilenceWatch:
         """Report the gaps between spells that no reading can fill any more."""
         known, is_announced = memory or ([], False)
         spells = self._joined([*map(tuple, known), *arrived])
-        notices = []
+        notices, missed = [], sum(first < watermark for first, _ in arrived)
         while len(spells) > 1 and spells[1][0] <= watermark:
             notices.append((spells.pop(0)[1], spells[0][0]))
             is_announced = False
         last_seen = spells[0][1]
         if last_seen + self._gap >= watermark:
-            return Step((spells, False), notices, last_seen + self._gap)
+            return Step((spells, False), notices, last_seen + self._gap, missed)
         if not is_announced:
             notices.append((last_seen, None))
-        return Step((spells, True), notices, spells[1][0] if len(spells) > 1 else None)
+        return Step((spells, True), notices, spells[1][0] if len(spells) > 1 else None, missed)
 
     def _joined(self, spells: Iterable[tuple[int, int]]) -> list[list[int]]:
         """The spells in order, with those that no silence separates made one."""

@@ -45,7 +45,7 @@ def upsert_job(inserts: DataFrame, table: KeyedTable, run: Run) -> Job:
     """Keep a versioned table merged while its rows stream in, in any order and with any retries."""
 
     def upsert(batch: Batch) -> None:
-        table.upsert(latest_per_key(batch.rows, table.keys, table.version))
+        table.insert(latest_per_key(batch.rows, table.keys, table.version))
 
     yield for_each_batch(inserts, upsert, run, "upserts")
 

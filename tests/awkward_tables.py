@@ -58,9 +58,19 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             ("unused", "m", None, math.inf),
         ],
         "events": _events(chance),
+        "gateway_messages": _with_burst(_records(chance, readings, *SENSOR_FIELDS)),
     }
 
 
+def _with_burst(records: list[tuple]) -> list[tuple]:
+    """Break all payloads that partition 1 gets during a quarter of an hour."""
+    start, end = (MIDNIGHT - timedelta(minutes=minutes) for minutes in (25, 10))
+    return [
+        (number, partition, key, b"{}" if partition == 1 and start <= time < end else payload, time)
+        for number, partition, key, payload, time in records
+    ]
+
+
 def _value(chance: random.Random, level: float) -> float | None:
     if chance.random() < 0.04:
         return chance.choice([None, math.nan, math.inf, -math.inf, -999.0, level + 40])

@@ -116,3 +116,37 @@ def recovered_fields(payload: bytes | None) -> tuple | None:
     if sensor is None or type(reading) not in (int, float):
         return None
     return str(sensor), time.replace(tzinfo=time.tzinfo or UTC), reading, fields.get("metric_type")
+
+
+def json_object(payload: bytes | None) -> dict | None:
+    """The payload's fields if it is exactly one object in strict JSON."""
+    try:
+        body = json.loads(payload.decode(), parse_constant=int)
+    except (AttributeError, ValueError):
+        return None
+    return body if isinstance(body, dict) else None
+
+
+def field_census(records: pd.DataFrame, declared: dict[str, tuple[str, ...]]) -> pd.DataFrame:
+    types = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+    showing, totals = defaultdict(list), defaultdict(int)
+    for feed, key, payload, time in records.itertuples(index=False):
+        if (body := json_object(payload)) is not None:
+            totals[feed] += 1
+            found = {name: types.get(type(value), "number") for name, value in body.items()}
+            for name, json_type in (dict.fromkeys(declared[feed], "absent") | found).items():
+                showing[feed, name, json_type].append((key, time))
+    return pd.DataFrame(
+        {
+            "feed": feed,
+            "field_name": name,
+            "json_type": json_type,
+            "is_declared": name in declared[feed],
+            "records": len(seen),
+            "feed_share": len(seen) / totals[feed],
+            "senders": len({key for key, _ in seen} - {None}),
+            "first_seen": min(time for _, time in seen),
+            "last_seen": max(time for _, time in seen),
+        }
+        for (feed, name, json_type), seen in showing.items()
+    )

@@ -47,10 +47,19 @@ def to_pandas(table: Table) -> pd.DataFrame:
     return frame.assign(**{name: frame[name].dt.tz_convert("UTC") for name in times})
 
 
+def _types(table: pa.Table) -> list[str]:
+    """The column types, without time zones and with DuckDB's wide sums as plain integers."""
+    names = (str(kind).replace("decimal128(38, 0)", "int64") for kind in table.schema.types)
+    return [name.partition(", tz")[0] for name in names]
+
+
 def assert_same_rows(actual: Table, expected: Table) -> None:
     """Both have the same columns and, in any order, the same rows. Null differs from NaN."""
+    is_typed = not isinstance(expected, pd.DataFrame)
     actual, expected = to_arrow(actual), to_arrow(expected)
     assert actual.column_names == expected.column_names
+    if is_typed:
+        assert _types(actual) == _types(expected), f"{_types(actual)} instead of {_types(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     if not actual.num_rows:
         return

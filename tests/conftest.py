@@ -23,15 +23,17 @@ from gaugeline.operators.relational import BROADCAST_BYTES_SETTING
 from gaugeline.plans.catalog import QUERIES
 from gaugeline.session import SHARED_FOLDER_SETTING, build_session
 from gaugeline.settings import Run
+from gaugeline.sources.feeds import REPLAY_BATCHES_SETTING
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.compare import to_pandas
 
 CONCURRENT_QUERIES = 4
-# The awkward tables also get an awkward session: tiny blocks, no broadcasts, a zone with a
-# half-hour offset and daylight saving.
+# The awkward tables also get an awkward session: tiny blocks, no broadcasts, enough batches for
+# watermarks to matter, and a zone with a half-hour offset and daylight saving.
 AWKWARD_SETTINGS = {
     TASK_ROWS_SETTING: "97",
     BROADCAST_BYTES_SETTING: "0",
+    REPLAY_BATCHES_SETTING: "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.sql.shuffle.partitions": "3",

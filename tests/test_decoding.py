@@ -1,11 +1,13 @@
 """Decoding and encoding payloads. The payloads, broken ones included, are made up."""
 
+import json
 import math
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.functions.payloads import FLAG_FIELDS, SENSOR_COLUMNS, SENSOR_FORMAT
+from gaugeline.functions.payloads import FLAG_FIELDS, NAME_FIELDS, SENSOR_COLUMNS, SENSOR_FORMAT
 from gaugeline.operators.decoding import (
     corrupt_sensor_records,
     corruption_reason,
@@ -13,6 +15,9 @@ from gaugeline.operators.decoding import (
     message,
     recover,
 )
+from gaugeline.operators.fields import field_census
+from gaugeline.sources.archive import archive_lines
+from tests.brute_force import json_object
 from tests.small_tables import at, records, rows_of, table
 
 NOT_OBJECTS = [
@@ -28,6 +33,7 @@ NOT_OBJECTS = [
     b'{"sensor_id": "a"}, {"sensor_id": "b"}',
     b'{"sensor_id": "a"}, null',
     b'{"sensor_id": "a"}]',
+    b'{"sensor_id": "a", "reading": 1},null] junk',
     b"{'sensor_id': 'a'}",
     b'{"sensor_id": "a", "reading": NaN}',
     b'{"sensor_id": "\xff"}',
@@ -64,6 +70,8 @@ FIELD_CASES = {
         '"2024-03-01 00:01"': at(1),
         '"2024-03-01T01:00+01:00"': at(),
         '"2024-03-01"': at(),
+        '"20240301T000100Z"': at(1),
+        '"2024-03-01T00:00:00,5Z"': at(seconds=0.5),
         "1709251200": at(),
         "1709251200.5": None,
         '"1709251200"': None,
@@ -88,6 +96,32 @@ def test_anything_but_one_json_object_has_no_fields(session):
     assert fields == [(False, None, None, None, None)] * len(NOT_OBJECTS)
 
 
+def test_no_suffix_fools_the_parser_and_every_archive_line_is_json(session):
+    parts = [b"", b" ", b",", b"null", b",null]", b"]", b"}", b"{}", b'"', b',{"end_":""}]', b"junk"]
+    starts = (b'{"sensor_id":"a","timestamp":1,"reading":1}', b'{"a":[1', b'{"a":"')
+    payloads = sorted({b"".join(pieces) for pieces in product(starts, parts, parts, parts)})
+    is_object = [json_object(payload) is not None for payload in payloads]
+    rows = decoded(session, payloads, NAME_FIELDS)
+    assert values(rows, "is_object") == list(zip(is_object))
+    lines = values(archive_lines(rows.where("is_object"), F.col("received_at")), "line")
+    assert [json.loads(line)["content"] for (line,) in lines] == [*filter(None, map(json_object, payloads))]
+    assert recover(rows.where("NOT is_object")).where("recovered").isEmpty()
+
+
+def test_the_census_types_the_last_value_of_each_name_by_its_form(session):
+    body = rb'{"a":1,"\u0061":"1","A":"{","q\"":{"x":1,"x":2},"":[],"n":1e999,"device_id":null}'
+    census = field_census({"feed": (records(session, [(body, at()), (b"[]", at())]), NAME_FIELDS)})
+    assert dict(rows_of(census.where("feed_share = 1"), "field_name", "json_type")) == {
+        "a": "string",
+        "A": "string",
+        'q"': "object",
+        "": "array",
+        "n": "number",
+        "device_id": "null",
+        "metric_name": "absent",
+    }
+
+
 @pytest.mark.parametrize(("field", "column"), FIELD_CASES)
 def test_a_field_of_the_wrong_form_is_null_and_the_others_are_kept(session, field, column):
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
+from tests.awkward_tables import DEVICE_FIELDS, SENSOR_FIELDS
 from tests.compare import assert_same_rows, select
 
 DATASETS = ("sf0.01", "awkward")
@@ -37,6 +38,17 @@ def test_notifications(result):
     assert_same_rows(result.table, brute_force.notifications(anomalies))
 
 
+@pytest.mark.query("payload_schema_drift", *DATASETS)
+def test_field_census(result):
+    records = select(
+        """SELECT feed, msg_key, payload, received_at FROM decoded_records
+           WHERE feed IN ('device', 'sensor')""",
+        result.data_dir,
+    )
+    declared = {"device": ("timestamp", *DEVICE_FIELDS), "sensor": ("timestamp", *SENSOR_FIELDS)}
+    assert_same_rows(result.table, brute_force.field_census(records, declared))
+
+
 @pytest.mark.query("trimmed_control_limits", *DATASETS)
 def test_trimmed_limits(result):
     assert_same_rows(result.table, brute_force.trimmed_limits(select(USABLE, result.data_dir)))

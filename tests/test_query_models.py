@@ -78,6 +78,12 @@ def test_hits_of_all_detectors_lie_between_the_best_and_the_sum(result):
     assert hits.ISOLATION_FOREST.sum() > 0
 
 
+@pytest.mark.query("detector_hit_rates", "sf0.01")
+def test_every_detector_fires_far_more_often_on_spikes_than_on_normal_readings(result):
+    shares = result.frame.pivot(index="detector", columns="fault_kind", values="flagged_share")
+    assert (shares.spike > 3 * shares.normal).all()
+
+
 @pytest.mark.query("forest_training_samples", *DATASETS)
 def test_samples_are_full_and_uniform(result):
     readings = select("SELECT *, hour(event_time) AS hour FROM usable_readings", result.data_dir)

@@ -2,13 +2,14 @@
 
 from itertools import pairwise
 
-import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugeline.functions.times import MINUTE, micros
 from gaugeline.streaming.cooldown import Cooldown
 from gaugeline.streaming.cusum import Cusum
+from gaugeline.streaming.holding import DUE, TIMES, Holder
 from gaugeline.streaming.silence import SilenceWatch
 
 TICK = micros(MINUTE)
@@ -18,6 +19,7 @@ READINGS = st.lists(
     st.tuples(st.integers(20, 80), st.integers(-5, LATENESS), st.integers(-4, 4)), max_size=40
 )
 CUTS = st.sets(st.integers(1, 100))
+HELD = pa.schema(dict.fromkeys(["time", "id", "value", DUE, TIMES], pa.int64()))
 
 
 def emitted(stepper, readings, cuts, as_row):
@@ -31,32 +33,58 @@ def emitted(stepper, readings, cuts, as_row):
             if start <= taken + delay < end
         ]
         if arrived or (wake_at is not None and wake_at < watermark):
-            memory, found, wake_at = stepper.step(memory, arrived, watermark)
-            assert wake_at is None or wake_at >= watermark
+            memory, found, wake_at, missed = stepper.step(memory, arrived, watermark)
+            assert not missed and (wake_at is None or wake_at >= watermark)
             rows += found
     return rows
 
 
-@settings(deadline=None, database=None)
-@given(READINGS, CUTS)
-def test_cumulative_sums_do_not_depend_on_batches(readings, cuts):
+def released(holder, readings, cuts, times=1, copies=1):
+    """The batches in which a pack lets go of readings that are first due just after their time."""
+
     def as_row(number, taken, _, value):
-        return np.array([taken]), np.array([number]), np.array([float(value)])
+        columns = [[field] * copies for field in (taken, number, value, taken + 1, times)]
+        return (pa.record_batch(columns, holder.schema).serialize().to_pybytes(),)
 
-    cusum = Cusum(warm_up=3, limit=1)
-    assert emitted(cusum, readings, cuts, as_row) == emitted(cusum, readings, [], as_row)
+    packs = [pa.record_batch({"rows": list(row)}) for row in emitted(holder, readings, cuts, as_row)]
+    return list(holder.unpack(packs))
+
+
+def stepped(stepper, batches, columns):
+    memory, rows = None, []
+    for batch in batches:
+        step = stepper.step(memory, [[values.to_numpy() for values in batch.columns[:columns]]], 0)
+        memory, rows = step.memory, rows + step.rows
+    return rows
 
 
 @settings(deadline=None, database=None)
 @given(READINGS, CUTS)
-def test_notifications_do_not_depend_on_batches_or_second_deliveries(readings, cuts):
-    def once(number, _, received, __):
-        return np.array([received]), np.array([number])
+def test_a_held_row_is_released_once_for_each_time_that_it_is_due(readings, cuts):
+    batches = released(Holder(HELD, every=TICK), readings, cuts, times=5)
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    found = [(row["id"], row[DUE] + step * TICK) for row in rows for step in range(row[TIMES])]
+    assert sorted(found) == [
+        (number, (taken + step) * TICK + 1)
+        for number, (taken, *_) in enumerate(readings)
+        for step in range(5)
+    ]
 
-    def twice(*reading):
-        return tuple(np.tile(column, 2) for column in once(*reading))
 
-    assert emitted(Cooldown(), readings, cuts, twice) == emitted(Cooldown(), readings, [], once)
+@settings(deadline=None, database=None)
+@given(READINGS, CUTS)
+def test_cumulative_sums_do_not_depend_on_batches(readings, cuts):
+    cusum = Cusum(warm_up=3, limit=1)
+    cut, whole = (released(Holder(HELD), readings, at) for at in (cuts, []))
+    assert stepped(cusum, cut, 3) == stepped(cusum, whole, 3)
+
+
+@settings(deadline=None, database=None)
+@given(READINGS, CUTS)
+def test_notifications_do_not_depend_on_batches_order_or_second_deliveries(readings, cuts):
+    twice = released(Holder(HELD, distinct=True), readings, cuts, copies=2)
+    once = released(Holder(HELD), readings, [])
+    assert stepped(Cooldown(), twice, 2) == stepped(Cooldown(), once, 2)
 
 
 @settings(deadline=None, database=None)

@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import UTC, date, datetime
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,13 +11,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from gaugeline.batch import retention
 from gaugeline.batch.loads import SensorBackfill
 from gaugeline.batch.maintenance import load_alerts, merge_dead_letters, upsert_readings
 from gaugeline.functions.payloads import NAME_FIELDS
+from gaugeline.functions.times import HOUR, MINUTE
 from gaugeline.operators.decoding import decode
 from gaugeline.sources.alerts_table import AlertsTable
 from gaugeline.sources.archive import Archive, archive_lines
-from gaugeline.sources.folders import AppendTable
+from gaugeline.sources.folders import AppendTable, Location
 from gaugeline.sources.metrics_store import STORE_KEY, STORE_SCHEMA, MetricsStore, open_store
 from gaugeline.sources.tables import SCHEMAS
 from tests.awkward_tables import ANOMALY_TYPES, NAMES
@@ -53,7 +56,7 @@ def test_a_named_write_happens_once_and_a_failed_one_leaves_nothing(session, tmp
 def test_an_upsert_rewrites_only_its_months_and_can_be_repeated(session, tmp_path):
     store = MetricsStore(session, str(tmp_path))
     earlier = [(DECEMBER, "mill", 1), (at(), "mill", 2), (at(), "pump", 3)]
-    store.replace_partitions(stored(session, *earlier))
+    store.replace_slices(stored(session, *earlier))
     december = files_in(tmp_path / "yyyymm=202312")
     readings = series(session, [(at(), 4), (at(seconds=0.0004), 5), (at(1), 6)])
 
@@ -65,20 +68,60 @@ def test_an_upsert_rewrites_only_its_months_and_can_be_repeated(session, tmp_pat
     assert files_in(tmp_path / "yyyymm=202312") == december
 
 
-def test_later_inserts_win_and_many_of_them_are_merged(session, tmp_path):
-    store = MetricsStore(session, str(tmp_path))
-    store.tolerated_writes = 2
+def plain_values(folder):
+    """What a reader of all files finds."""
+    tables = (pq.ParquetFile(path).read() for path in files_in(folder))
+    return sorted(value for rows in tables for value in rows["metric_value"].to_pylist())
+
+
+def test_later_inserts_win_and_only_foreign_slices_are_kept_aside(session, tmp_path):
+    store = MetricsStore(session, str(tmp_path / "store"))
     store.insert(stored(session, (at(), "mill", 9), (at(), "pump", 9)))
     store.insert(stored(session, (at(), "mill", 5)))
     assert content(store.read()) == [(at(), "mill", 5), (at(), "pump", 9)]
-    assert store.superseded() == []
-    store.insert(stored(session, (at(), "mill", 1)))
-    assert content(store.read()) == [(at(), "mill", 1), (at(), "pump", 9)]
-    assert len(store.superseded()) == 3
-    assert not any(old in path for old in store.superseded() for path in store.read().inputFiles())
+    assert plain_values(tmp_path) == [5, 9]
+    MetricsStore(session, str(tmp_path / "store")).insert(stored(session, (at(), "mill", 1)))
+    assert plain_values(tmp_path / "store") == [1, 9]
+    assert list(map(plain_values, store.superseded())) == [[5, 9]]
+
+
+def test_a_write_costs_no_more_as_the_month_fills(session, tmp_path):
+    store, written = MetricsStore(session, str(tmp_path / "store")), []
+    for batch in range(40):
+        before, minutes = files_in(tmp_path), range(20 * batch, 20 * batch + 25)
+        store.insert(stored(session, *((at(minute), "mill", minute) for minute in minutes)))
+        new_files = files_in(tmp_path).keys() - before.keys()
+        written.append(sum(pq.read_metadata(path).num_rows for path in new_files))
+    assert max(written) == max(written[:3]) == 65
+    assert plain_values(tmp_path) == list(range(805))
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_an_interrupted_or_repeated_expiry_counts_each_reading_once(
+    session, tmp_path, monkeypatch, renames
+):
+    store = MetricsStore(session, str(tmp_path / "store"))
+    times = [DECEMBER - HOUR, DECEMBER, DECEMBER + MINUTE, JANUARY]
+    rows = stored(session, *((time, "mill", value) for value, time in enumerate(times, 1)))
+    store.insert(rows.withColumn("is_spc_anomaly", (F.col("metric_value") == 3).cast("bigint")))
+    january, allowed, rename = files_in(tmp_path / "store/yyyymm=202401"), count(), Location.publish_as
+
+    def failing_rename(source, target):
+        if source.path.startswith(str(tmp_path)) and next(allowed) == renames:
+            raise ConnectionError("on purpose")
+        rename(source, target)
+
+    monkeypatch.setattr(Location, "publish_as", failing_rename)
+    with pytest.raises(ConnectionError):
+        retention.expire(store, JANUARY)
+    for _ in range(2):
+        retention.expire(store, JANUARY)
+    held = rows_of(retention.holdings(store), "tier", "readings", "mean_value")
+    assert held == [("daily", 2, 1.5), ("raw", 1, 3), ("raw", 1, 4)]
+    assert files_in(tmp_path / "store/yyyymm=202401") == january
 
 
-@pytest.mark.parametrize("write", ["insert", "upsert", "replace_partitions"])
+@pytest.mark.parametrize("write", ["insert", "upsert", "replace_slices"])
 def test_files_are_in_key_order(session, tmp_path, write):
     store = MetricsStore(session, str(tmp_path))
     rows = [(at(minutes), name, 0) for minutes in (3, -5, 1, -2) for name in NAMES]
@@ -91,7 +134,7 @@ def test_files_are_in_key_order(session, tmp_path, write):
 
 def test_a_range_read_opens_only_the_months_it_touches(session, tmp_path):
     store = MetricsStore(session, str(tmp_path))
-    store.replace_partitions(stored(session, *((t, "mill", 1) for t in (DECEMBER, JANUARY, at()))))
+    store.replace_slices(stored(session, *((t, "mill", 1) for t in (DECEMBER, JANUARY, at()))))
     rows = store.read_range("heat", DECEMBER, at())
     assert rows_of(rows, "event_time") == [(DECEMBER,), (JANUARY,)]
     assert not any("yyyymm=202403" in path for path in rows.inputFiles())
@@ -159,11 +202,12 @@ def test_the_archive_keeps_any_name_and_content_inside_its_own_folders(session,
     arrivals = [(json.dumps(body, indent=2).encode(), at(-1)) for body in contents]
     decoded = decode(records(session, [*arrivals, (b"{}", at(seconds=0.25))]), NAME_FIELDS)
     archive = Archive(session, str(tmp_path / "archive"))
-    archive.export(archive_lines(decoded, F.col("received_at")))
+    for _ in range(2):
+        archive.add(archive_lines(decoded, F.col("received_at")), "once")
 
     folders = {path.parent.relative_to(tmp_path).parts for path in tmp_path.rglob("part-*")}
     assert len(folders) == len(NAMES) + 1
-    assert all(parts[0] == "archive" and len(parts) == 5 for parts in folders)
+    assert all(parts[0] == "archive" and len(parts) == 6 for parts in folders)
     february = archive.read_days(date(2024, 2, 1), date(2024, 2, 29))
     entries = rows_of(february, "record_id", "device_id", "payload")
     assert [name for _, name, _ in entries] == NAMES

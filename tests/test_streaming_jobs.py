@@ -1,6 +1,7 @@
 """Streaming jobs across restarts, failures and late records. The messages are made up."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -9,21 +10,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gaugeline.functions.payloads import ANOMALY_FORMAT
+from gaugeline.operators.decoding import decode
 from gaugeline.settings import FLEET_CHART, Detection, Lateness
 from gaugeline.sources.archive import Archive
 from gaugeline.sources.feeds import Feed
-from gaugeline.sources.metrics_store import STORE_COLUMNS, MetricsStore
-from gaugeline.sources.tables import SCHEMAS
+from gaugeline.sources.metrics_store import STORE_COLUMNS, MetricsStore, store_rows
+from gaugeline.sources.tables import SCHEMAS, read_table
 from gaugeline.sources.topics import FolderTopic
 from gaugeline.streaming import device_jobs
 from gaugeline.streaming.archiver import archive_job, rejection_log
-from gaugeline.streaming.cooldown import Cooldown
-from gaugeline.streaming.cusum import Cusum
-from gaugeline.streaming.runner import running, supervise, to_parquet
+from gaugeline.streaming.cooldown import notification_job
+from gaugeline.streaming.cusum import Cusum, cusum_job
+from gaugeline.streaming.holding import PACK_RECORDS
+from gaugeline.streaming.runner import LostReadingsError, running, supervise, to_parquet
 from gaugeline.streaming.sensor_job import sensor_job
 from gaugeline.streaming.silence import SilenceWatch
 from gaugeline.streaming.tables import LiveLimits, distinct_readings
-from gaugeline.streaming.windows import PACK_RECORDS
+from tests.compare import assert_same_rows
 from tests.small_tables import at, payload, records, rows_of, series, table
 
 
@@ -75,22 +78,81 @@ def test_the_lateness_clock_decides_which_readings_count(topic, run, tmp_path, c
     send(topic, [after_it, (b"junk also moves the arrival clock", at(30))], first_id=3)
     waiting = state_rows_after(device_jobs.monitor_job(topic.subscribe(run), log, run, detection))
     assert rows_of(log.read(), "record_id") == sorted([(number,) for number in scored_ids] * 5)
-    assert waiting == 5
+    assert waiting == 1
 
 
-def test_a_flooded_window_waits_in_packs_of_bounded_size(topic, run, tmp_path):
+def test_a_flooded_window_waits_in_bounded_packs_that_hold_each_reading_once(topic, run, tmp_path):
     log = device_jobs.monitor_log(topic.spark, str(tmp_path / "log"))
     send(topic, [(payload(at(), 1), at())] * (4 * PACK_RECORDS))
-    assert state_rows_after(device_jobs.monitor_job(topic.subscribe(run), log, run)) == 4 * 5
+    supervise(device_jobs.monitor_job(topic.subscribe(run), log, run), run)
+    state = topic.spark.read.format("statestore").load(f"{run.checkpoint}/monitor")
+    packs = rows_of(state.select("value.groupState.rows"))
+    assert [pack.count(b"mill") for (pack,) in packs] == [PACK_RECORDS] * 4
     assert log.read().count() == 0
 
 
+def an_hour_on_three_partitions(session):
+    arrivals = [(payload(at(minute), minute), at(minute)) for minute in range(60)]
+    return records(session, arrivals).withColumn("partition_no", F.expr("int(record_id % 3)"))
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_a_lagging_partition_is_waited_for_or_fails_the_job(topic, run, tmp_path, partitions):
+    log = device_jobs.monitor_log(topic.spark, str(tmp_path / "log"))
+    hour = an_hour_on_three_partitions(topic.spark)
+    topic.deliver(hour.where("partition_no < 2"), at(58), batches=2)
+    topic.deliver(hour.where("partition_no = 2"), batches=1)
+    detection = Detection(FLEET_CHART, Lateness(partitions=partitions))
+    job = device_jobs.monitor_job(topic.subscribe(run), log, run, detection)
+    if partitions == 1:
+        with pytest.raises(LostReadingsError):
+            supervise(job, run)
+    else:
+        supervise(job, run)
+        expected = [(n, at(end)) for n in range(60) for end in range(n + 1, min(n + 5, 49) + 1)]
+        assert rows_of(log.read(), "record_id", "win_end") == expected
+
+
+def test_a_replay_whose_files_lost_their_order_fails(session, feed, run, tmp_path):
+    feed.deliver(series(session, [(at(minute), 1) for minute in range(240)]), batches=8)
+    for number, path in enumerate(sorted(tmp_path.rglob("*.parquet"))):
+        os.utime(path, (1000 + number * 7 % 16,) * 2)
+    with pytest.raises(LostReadingsError):
+        drain(distinct_readings(feed.subscribe(run), F.lit(True)), run)
+
+
+def test_routes_do_not_depend_on_batches_or_tasks_and_fill_both_outputs(
+    session, datasets, run, tmp_path
+):
+    recorded = read_table(session, datasets["sf0.01"], "device_messages")
+
+    def routed(batches, tasks):
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        folder = tmp_path / str(batches)
+        topic, anomalies = (FolderTopic(session, str(folder / name)) for name in ("in", "out"))
+        store = MetricsStore(session, str(folder / "store"))
+        log = device_jobs.verdict_log(session, str(folder / "verdicts"))
+        topic.deliver(recorded.where(F.col("received_at").between(at(), at(45))), batches=batches)
+        own = replace(run, checkpoint=str(folder / "checkpoints"))
+        job = device_jobs.routing_job(topic.subscribe(own), store, anomalies, own, verdicts=log)
+        supervise(job, own)
+        return log.read(), store.read(), decode(anomalies.read(), ANOMALY_FORMAT)
+
+    verdicts, stored, messages = routed(batches=8, tasks=1)
+    assert_same_rows(verdicts, routed(batches=2, tasks=3)[0])
+    fields = [field.column for field in ANOMALY_FORMAT]
+    assert messages.where("is_iforest_anomaly = 1").count() > 0
+    assert_same_rows(messages.select(fields), verdicts.where("route = 'anomaly'").select(fields))
+    clean = store_rows(verdicts.where("route = 'clean'"), "win_start", "record_id")
+    assert_same_rows(stored.select(*STORE_COLUMNS), clean.select(*STORE_COLUMNS))
+
+
 def test_both_clocks_are_read_before_the_state_where_no_cache_hides_them(topic, run, capsys):
     send(topic, [(payload(at(), 1), at())])
     with running(device_jobs.monitor_job(topic.subscribe(run), None, run)) as (query,):
         query.awaitTermination()
         query.explain()
-    _, _, before_state = capsys.readouterr().out.partition("StateStoreRestore")
+    _, _, before_state = capsys.readouterr().out.partition("FlatMapGroupsInPandasWithState")
     assert before_state.count("EventTimeWatermark") == 2
 
 
@@ -149,7 +211,7 @@ def test_the_archiver_files_nothing_twice_and_reports_what_it_skips(topic, run,
     archive = Archive(topic.spark, str(tmp_path / "archive"))
     rejections = rejection_log(topic.spark, str(tmp_path / "rejections"))
     started = datetime.now(UTC)
-    for arrivals in ([(b"{}", at())] * 2, [(b"{}", at())] * 3 + [(b"[]", at())]):
+    for arrivals in ([(b"{}", at())] * 2, *[[(b"{}", at())] * 3 + [(b"[]", at())]] * 2):
         send(topic, arrivals)
         job = archive_job(topic.subscribe(run), archive, rejections, run, stamp_by_clock=True)
         supervise(job, run)
@@ -192,8 +254,9 @@ def test_a_restart_continues_the_open_windows_of_the_limits_table(feed, run, tmp
 
 def test_cumulative_sums_survive_a_restart_with_more_tasks(session, feed, run):
     def signals():
-        output, _ = drain(Cusum(warm_up=3).signals(feed.subscribe(run), F.lit(True), run), run)
-        return rows_of(output, "reading_id", "direction", "cusum")
+        path = f"{run.checkpoint}-output"
+        supervise(cusum_job(feed.subscribe(run), F.lit(True), path, run, Cusum(warm_up=3)), run)
+        return rows_of(session.read.parquet(path), "reading_id", "direction", "cusum")
 
     send_readings(feed, (0, 0, 0, -1), (1, 1, 1, 0), (2, 2, 2, 1), (3, 3, 3, 3), (4, 20, 20, 9))
     assert signals() == []
@@ -204,14 +267,14 @@ def test_cumulative_sums_survive_a_restart_with_more_tasks(session, feed, run):
 
 def test_a_feed_that_ends_on_a_prompt_reading_settles_all_silences(session, feed, run):
     feed.deliver(series(session, [(at(minutes), 1) for minutes in (0, 5, 11)]))
-    notices, _ = drain(SilenceWatch().notices(feed.subscribe(run), run), run)
+    notices, _ = drain(SilenceWatch().notices(feed.subscribe(run)), run)
     assert rows_of(notices, "last_seen", "resumed_at") == [(at(5), at(11)), (at(11), None)]
 
 
-def test_a_waiting_period_survives_a_restart(topic, run):
-    anomaly = b'{"is_iforest_anomaly": 1}'
-    send(topic, [(anomaly, at(0)), (anomaly, at(4))])
-    drain(Cooldown().notifications(topic.subscribe(run), run), run)
-    send(topic, [(anomaly, at(minute)) for minute in (4, 9, 10)], first_id=1)
-    output, _ = drain(Cooldown().notifications(topic.subscribe(run), run), run)
-    assert rows_of(output, "record_id", "suppressed_before") == [(0, 0), (3, 2)]
+def test_a_waiting_period_survives_restarts_and_records_out_of_order(topic, run):
+    path, anomaly = f"{run.checkpoint}-output", b'{"is_iforest_anomaly": 1}'
+    for first_id, minutes in ((0, (0, 5)), (1, (5, 4, 11)), (4, (30,))):
+        send(topic, [(anomaly, at(minute)) for minute in minutes], first_id)
+        supervise(notification_job(topic.subscribe(run), path, run), run)
+    notified = topic.spark.read.parquet(path)
+    assert rows_of(notified, "record_id", "suppressed_before") == [(0, 0), (3, 2)]
