@@ -12,7 +12,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from gaugeline.llm.arrays import bounds_of, ranges
 from gaugeline.llm.words import slices, utf8_bytes
 
-_CHUNKS_PER_CALL = 128
+_CHUNKS_PER_TEXT = 128
+# The tokenizer holds about a hundred bytes for every token of a call.
+_BYTES_PER_CALL = 2**16
 # The last but one UTF-8 byte of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0x80, 0x81, 0x9A, 0xA0)
 
@@ -37,7 +39,7 @@ class Encoder:
         return self._encode_by_chunks(texts)
 
     def _encode_whole(self, texts: pa.Array) -> Iterator[list[int]]:
-        for part in slices(texts):
+        for part in slices(texts, _BYTES_PER_CALL):
             listed = texts[part].to_pylist()
             for encoding in self.tokenizer.encode_batch_fast(listed, add_special_tokens=False):
                 yield encoding.ids
@@ -51,22 +53,26 @@ class Encoder:
             cuts = np.flatnonzero(is_cut)
             chunks.append(_strings(data, cuts))
             text_bounds.append(np.searchsorted(cuts, bounds))
-        numbered = pa.concat_arrays(chunks).dictionary_encode()
-        known, known_bounds = self._encode_distinct(numbered.dictionary)
+        numbered = pa.chunked_array([*chunks, [""]], pa.string()).dictionary_encode()
+        chunks.clear()
+        # Arrow would keep the freed memory for itself, while the tokenizer asks for more.
+        pa.default_memory_pool().release_unused()
+        known, known_bounds = self._encode_distinct(numbered.chunk(0).dictionary)
         lengths = np.diff(known_bounds)
-        numbers = np.split(numbered.indices.to_numpy(), np.cumsum([len(part) for part in chunks]))
-        for part, bounds in zip(numbers, text_bounds):
+        numbers = pa.chunked_array([part.indices for part in numbered.chunks])
+        for bounds in text_bounds:
+            part, numbers = numbers[: bounds[-1]].to_numpy(), numbers[bounds[-1] :]
             ids = known[ranges(known_bounds[part], lengths[part])]
             yield from np.split(ids, bounds_of(lengths[part])[bounds[1:-1]])
 
     def _encode_distinct(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks end to end, and their bounds.
 
-        Neighbours that meet at the end of a word are encoded in one call and parted by length.
+        Neighbours that meet at the end of a word are encoded as one text and parted by length.
         """
         data, bounds = utf8_bytes(chunks)
         apart = ~_word_ends(data)[bounds]
-        apart[::_CHUNKS_PER_CALL] = True
+        apart[::_CHUNKS_PER_TEXT] = True
         encoded = self._encode_whole(_strings(data, bounds[apart]))
         ids = np.fromiter(chain.from_iterable(encoded), "<u4")
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
