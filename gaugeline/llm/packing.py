@@ -34,7 +34,7 @@ from gaugeline.session import materialise
 SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 64
 MAX_PADDING = 16
-MERGED_PARTITIONS = 256
+MERGED_WINDOWS = 512
 PIECES = (
     "doc_id long, start long, doc_tokens long, ids binary, length long, "
     "sequence_id long, offset long, open boolean"
@@ -115,16 +115,17 @@ def pack_documents(
     tokenizer_file: str,
     end_id: int,
     packer: Packer = Packer(),
-    merged_partitions: int = MERGED_PARTITIONS,
+    merged_windows: int = MERGED_WINDOWS,
 ) -> DataFrame:
     """One row for each piece, with its ``ids`` and its ``sequence_id`` and ``offset`` there.
 
     A document is its text's ids followed by ``end_id``. ``start`` counts its ids before the piece
     and ``doc_tokens`` all of them. Only the caller's machine needs the tokenizer file. The result
-    is stored, so losing an executor cannot make two readers see different packings.
+    is stored, so losing an executor cannot make two readers see different packings. Leftovers
+    merge in a tree, about ``merged_windows`` in each task.
     """
-    if min(packer.length, packer.open_windows) < 1 or merged_partitions < 2:
-        raise ValueError("packing needs a length, an open window and two partitions to merge")
+    if min(packer.length, packer.open_windows) < 1:
+        raise ValueError("packing needs a length and an open window")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     fields = arrow_schema(PIECES)
     ending = end_id.to_bytes(_ID_BYTES, "little")
@@ -148,11 +149,16 @@ def pack_documents(
     pieces, finished = materialise(texts.mapInArrow(pack, PIECES), "pieces"), []
     number = F.shiftright("sequence_id", _COUNTER_BITS) % 2**_PACKER_BITS
     (last_packer,) = pieces.agg(F.zeroifnull(F.max(number))).first()
+    merger = packer
     for level in count(1):
         finished.append(pieces.where(~F.col("open")))
-        leftovers = pieces.where("open").withColumn("packer", F.floor(number / merged_partitions))
-        pieces = materialise(_merge(leftovers, packer, level), "pieces")
-        last_packer //= merged_partitions
+        together = max(merged_windows // merger.open_windows, 2)
+        leftovers = pieces.where("open").withColumn("packer", F.floor(number / together))
+        if packer.max_padding < packer.length:
+            # Where pieces may be cut, one open window suffices to fill every sequence.
+            merger = packer._replace(open_windows=1)
+        pieces = materialise(_merge(leftovers, merger, level), "pieces")
+        last_packer //= together
         if not last_packer:
             return reduce(DataFrame.union, finished, pieces).drop("open")
 
@@ -168,14 +174,13 @@ def padded_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
 
 
 def _merge(leftovers: DataFrame, packer: Packer, level: int) -> DataFrame:
-    """Pour the open windows of several packers together, so that at most one stays open."""
+    """Pack the pieces of open windows again, each group of them by the same ``packer`` number."""
     fields = arrow_schema(PIECES)
-    pourer = packer._replace(open_windows=1) if packer.max_padding < packer.length else packer
 
     def merge(group: pa.Table) -> pa.Table:
         group = group.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
         pieces = map(Piece, *(group[name].to_pylist() for name in Piece._fields))
-        rows = pourer.rows(pieces, level, group["packer"][0].as_py())
+        rows = packer.rows(pieces, level, group["packer"][0].as_py())
         return pa.Table.from_batches(_batches(rows, fields), fields)
 
     return leftovers.groupBy("packer").applyInArrow(merge, PIECES)

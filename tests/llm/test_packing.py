@@ -79,7 +79,7 @@ def test_a_window_with_much_room_is_topped_up():
 def test_leftovers_of_many_partitions_merge_into_one(session):
     texts = [prose(row, row % 17) for row in range(150)]
     docs = documents(session, enumerate(texts), partitions=3)
-    pieces = pack_documents(docs, queries.tokenizer_file(), 1, Packer(64, 4, 2), merged_partitions=2)
+    pieces = pack_documents(docs, queries.tokenizer_file(), 1, Packer(64, 4, 2), merged_windows=8)
     rows = rows_of(pieces)
     assert 62 <= fills_of(rows)[1] and fills_of(rows)[-1] == 64
     sequences = {row["sequence_id"]: row["ids"] for row in rows_of(padded_sequences(pieces, 64, 9))}
