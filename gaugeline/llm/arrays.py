@@ -56,6 +56,12 @@ def row_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.float64) -
 def distinct_per_row(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct leading 40 bits of each row's hashes in ascending order, and their bounds."""
     width = np.uint64(40)
+    if len(counts) >= 2**24:
+        # The other 24 bits could not number so many rows.
+        half = len(counts) // 2
+        halves = np.split(hashes, [counts[:half].sum()]), np.split(counts, [half])
+        (first, before), (second, after) = map(distinct_per_row, *halves)
+        return np.append(first, second), np.append(before, len(first) + after[1:])
     rows = np.arange(len(counts) + 1, dtype=np.uint64) << width
     keys = np.repeat(rows[:-1], counts) | (hashes >> (np.uint64(64) - width))
     keys.sort()

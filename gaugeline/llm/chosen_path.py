@@ -14,7 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +87,7 @@ class ChosenPaths:
         return reduce(DataFrame.union, edges)
 
     def _extended(self, paths: np.ndarray, sets: np.ndarray, signatures: np.ndarray) -> pa.Array:
-        """Take one round of steps from ``paths``; ``sets`` says in ascending order whose they are."""
+        """Take one round of steps from ``paths``; the ascending ``sets`` say whose they are."""
         extra, children = math.modf(1 / self.threshold)
         for _ in range(STEPS_PER_ROUND):
             counts = int(children) + (paths < extra * 2.0**64)
@@ -140,8 +140,8 @@ class ChosenPaths:
             for batch in batches:
                 members = batch["members"].flatten()
                 ids, tokens = members.field("id").to_numpy(), _tokens(members.field("signature"))
-                bounds = bounds_of(batch["members"].value_lengths().to_numpy())
-                firsts = [low + firsts_of(tokens[low:high]) for low, high in zip(bounds, bounds[1:])]
+                buckets = pairwise(bounds_of(batch["members"].value_lengths().to_numpy()))
+                firsts = [low + firsts_of(tokens[low:high]) for low, high in buckets]
                 edges = least_connected(ids, ids[np.concatenate(firsts)])
                 yield pa.record_batch(list(edges), ["id", "other"])
 

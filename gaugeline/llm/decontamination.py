@@ -102,7 +102,8 @@ def _scan_in_parts(docs: DataFrame, items: DataFrame, window: int, parts: int) -
                 F.concat("all_spans", "spans").alias("all_spans"),
                 F.array_union("all_items", "items").alias("all_items"),
             )
-        spans, listed = _merged("all_spans").alias("spans"), F.sort_array("all_items").alias("items")
+        spans = _merged("all_spans").alias("spans")
+        listed = F.sort_array("all_items").alias("items")
         return materialise(found.select("row.*", "n_words", spans, listed), "contamination")
 
 

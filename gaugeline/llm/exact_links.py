@@ -42,8 +42,10 @@ class ExactLinks:
         flags = self._cores(texts.join(broadcast_if_small(large), "id"), keep)
         large = keep(large.join(flags, "id"))
         cores = large.where("core")
-        totals = cores.groupBy("group").agg(F.min("id").alias("other"), F.sum("copies").alias("all"))
-        links = (F.col("all") - F.col("copies")).alias("links")
+        totals = cores.groupBy("group").agg(
+            F.min("id").alias("other"), F.sum("copies").alias("core_copies")
+        )
+        links = (F.col("core_copies") - F.col("copies")).alias("links")
         within_cores = cores.join(measured(totals), "group").select("id", "other", links)
         remaining = members.where(~is_large()).unionByName(around_cores(large, self._load()))
         return self._compare(remaining, texts).union(within_cores)

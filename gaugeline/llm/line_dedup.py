@@ -170,7 +170,7 @@ def _with_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     def assembled(lines: Column, numbers: Column, wordless: Column) -> Column:
         everything = F.when(F.col("doc_id").isNull(), F.array_except(numbers, wordless))
         worded = F.coalesce("kept", everything, F.array())
-        staying = F.transform(F.sort_array(F.concat(worded, wordless)), lambda number: lines[number])
+        staying = F.transform(F.sort_array(F.concat(worded, wordless)), lambda place: lines[place])
         return F.struct(
             F.when(F.col("row.text").isNotNull(), F.array_join(staying, "\n")).alias("text"),
             F.size(worded).alias("kept_lines"),

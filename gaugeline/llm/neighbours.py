@@ -52,7 +52,7 @@ def nearest_neighbours(
     target_recall: float = TARGET_RECALL,
     block_rows: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
-    """Each query's ``k`` nearest vectors but its own: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` nearest other vectors: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     With ``factor`` 1 the search is exact. A greater one prunes more, and every neighbour it finds
     is at most that many times as far away in its tree's metric as the true one of that rank.

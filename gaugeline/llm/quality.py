@@ -81,7 +81,9 @@ class Ranker:
 
     def rank(self, docs: DataFrame) -> DataFrame:
         """Add each document's ``strength``."""
-        return annotate(docs, lambda texts: [self.strengths(text_features(texts))], "strength double")
+        return annotate(
+            docs, lambda texts: [self.strengths(text_features(texts))], "strength double"
+        )
 
 
 @dataclass(frozen=True)

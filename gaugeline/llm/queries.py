@@ -113,7 +113,7 @@ def secret_findings(spark: SparkSession, sf_dir: str, ledger_path: str | None =
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
     base = [rule.kind for rule in BASE_RULES]

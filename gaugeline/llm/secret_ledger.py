@@ -47,7 +47,8 @@ class SecretLedger:
         paths = materialise(addressed.drop("text"), "paths")
         self._scan_unseen(addressed.select("blob", "text"), paths.select("blob"))
         packed = paths.select("blob", F.struct("*").alias("row"), "_metadata.row_index")
-        joined = attach(packed, self._findings(), ["blob"], HotKeys.of(paths, ["blob"], "row_index"))
+        hot = HotKeys.of(paths, ["blob"], "row_index")
+        joined = attach(packed, self._findings(), ["blob"], hot)
         return joined.select("row.*", F.coalesce("findings", F.array()).alias("findings"))
 
     def _versions(self) -> Column:

@@ -64,8 +64,8 @@ def shuffle_into_shards(
         columns = [target // per_shard, first_slots[target]]
         return pa.StructArray.from_arrays(columns, ["shard", "first_slot"])
 
-    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("draw")))
-    sent = ranked.select(
+    permuted = F.row_number().over(Window.partitionBy("source").orderBy("draw"))
+    sent = drawn.withColumn("rank", permuted).select(
         "row",
         F.xxhash64("draw", "source", "rank").alias("draw"),
         F.inline(F.array(F.arrow_udf(destination, _DESTINATION)("source", "rank"))),

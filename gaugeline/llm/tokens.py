@@ -109,7 +109,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(pre_tokenizers.ByteLevel.alphabet())
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and all(token.content.isascii() and not set(" \n.,") & set(token.content) for token in added)
+        and all(token.content.isascii() for token in added)
+        and all(set(token.content).isdisjoint(" \n.,") for token in added)
     )
     if not plain:
         return None

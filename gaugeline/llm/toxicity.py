@@ -125,7 +125,7 @@ def _without_near_copies(texts: Sequence[bytes]) -> list[bytes]:
 
 
 def _training_texts(docs: DataFrame, classes: list[list[int]], budget: int) -> list[list[bytes]]:
-    """The distinct texts of each class of ids, taken in order while they fit in ``budget`` bytes."""
+    """The distinct texts of each class of ids, taken in order while they fit the ``budget``."""
     text = F.coalesce(F.max("text"), F.lit("")).cast("binary").alias("text")
     with cached(with_ids(docs, classes[0] + classes[1]).groupBy("doc_id").agg(text)) as sample:
         described = sample.select("doc_id", F.octet_length("text"), F.xxhash64("text")).toPandas()

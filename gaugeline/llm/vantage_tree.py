@@ -78,16 +78,18 @@ class VantageTree:
         best = order[ranges(0, np.diff(run_bounds(query[order]))) < k]
         return query_ids[query[best]], self.ids[row[best]], scores[best]
 
-    def tuned_factor(self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> float:
-        """The greatest factor with which some of these queries find ``recall`` of their true best."""
+    def tuned_factor(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float
+    ) -> float:
+        """The greatest factor with which a trial of some of these queries reaches ``recall``."""
         trial = np.argsort(query_ids)[:: math.ceil(len(query_ids) / _TRIAL_QUERIES)]
 
         def found(factor: float) -> set[tuple[int, int]]:
             return set(zip(*self.search(query_ids[trial], queries[trial], k, factor)[:2]))
 
         exact = found(1.0)
-        enough = (factor for factor in _FACTORS if len(found(factor) & exact) >= recall * len(exact))
-        return next(enough, 1.0)
+        needed = recall * len(exact)
+        return next((factor for factor in _FACTORS if len(found(factor) & exact) >= needed), 1.0)
 
 
 class Search:

@@ -44,7 +44,8 @@ def test_overlapping_and_short_items_match_brute_force(session, broadcast_bytes)
     draw = random.Random(1)
 
     def text(count):
-        return "".join(draw.choice("aAbcdé7") + draw.choice([" ", ", ", "\n"]) for _ in range(count))
+        gaps = [" ", ", ", "\n"]
+        return "".join(draw.choice("aAbcdé7") + draw.choice(gaps) for _ in range(count))
 
     items = [(9, text(12)), (10, text(15)), (9, text(3)), (11, text(2)), (None, text(3))]
     items += [(12, None), (13, "?!"), (14, items[0][1])]
@@ -55,9 +56,8 @@ def test_overlapping_and_short_items_match_brute_force(session, broadcast_bytes)
         window=4,
         broadcast_bytes=broadcast_bytes,
     )
-    assert {row["doc_id"]: (row["n_words"], row["n_hit"], row["items"]) for row in rows_of(found)} == {
-        row: brute_force(text, items, 4) for row, text in enumerate(texts)
-    }
+    found = {row["doc_id"]: (row["n_words"], row["n_hit"], row["items"]) for row in rows_of(found)}
+    assert found == {row: brute_force(text, items, 4) for row, text in enumerate(texts)}
 
 
 def test_equal_hashes_of_different_words_are_no_hits():

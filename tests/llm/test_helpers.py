@@ -33,15 +33,16 @@ def test_words_follow_their_pattern_and_hash_alike_only_if_equal(texts):
 @settings(deadline=None)
 @given(TEXTS)
 def test_slices_cover_a_batch_once(texts):
-    assert [text for part in slices(pa.array(texts, pa.string()), 16) for text in texts[part]] == texts
+    parts = slices(pa.array(texts, pa.string()), 16)
+    assert [text for part in parts for text in texts[part]] == texts
 
 
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(-9, 20), st.integers(-9, 20)), max_size=30))
 def test_edges_reduce_to_the_least_node_of_each_component(pairs):
     nodes, roots = least_connected(*np.array(pairs, np.int64).reshape(-1, 2).T)
-    expected = least_members(range(-9, 21), pairs)
-    assert dict(zip(nodes, roots)) == {node: root for node, root in expected.items() if node != root}
+    expected = least_members(range(-9, 21), pairs).items()
+    assert dict(zip(nodes, roots)) == {node: root for node, root in expected if node != root}
 
 
 @pytest.mark.parametrize("edges_per_task", [1000, 8])

@@ -49,9 +49,8 @@ def test_edit_similarity_is_exact(stretches):
 @pytest.mark.parametrize("size, shared", [(20, 19), (21, 10), (600, 570), (40, 0)])
 def test_fingerprints_differ_by_the_angle_between_their_sets(size, shared):
     firsts = np.arange(200, dtype=np.uint64)[:, None] * 10_000 + np.arange(size, dtype=np.uint64)
-    first, second = (
-        fingerprints(mix((firsts + shift).ravel()), np.full(200, size)) for shift in (0, size - shared)
-    )
+    sets = (mix((firsts + shift).ravel()) for shift in (0, size - shared))
+    first, second = (fingerprints(hashes, np.full(200, size)) for hashes in sets)
     expected = 128 * np.arccos(shared / size) / np.pi
     assert distances(first, second).mean() == pytest.approx(expected, abs=1.5)
 
@@ -78,8 +77,8 @@ def test_the_first_of_each_group_of_similar_lines_stays(session, part_lines, bro
     session.conf.set("spark.gaugeline.broadcastBytes", str(broadcast_bytes))
     docs = documents(session, enumerate(texts))
     found = by_id(deduplicate_lines(docs, LineMatching(part_lines=part_lines)), "text")
-    first = texts[0].removesuffix(f"\n{footer}")
-    assert found == {0: first, 50: "---", 51: shuffled} | {row: prose(row, 9) for row in range(1, 50)}
+    expected = {0: texts[0].removesuffix(f"\n{footer}"), 50: "---", 51: shuffled}
+    assert found == expected | {row: prose(row, 9) for row in range(1, 50)}
 
 
 def test_odd_rows_have_defined_results(session):
@@ -100,7 +99,8 @@ def test_recorded_lines_go_only_for_a_similar_one_and_most_of_those_go(session):
         return [line for line in lines if line]
 
     before = list(set(lines_of(row["text"] for row in recorded_rows("documents", "sf0.001"))))
-    after = lines_of(by_id(queries.deduplicated_texts(session, recorded("sf0.001")), "text").values())
+    deduplicated = queries.deduplicated_texts(session, recorded("sf0.001"))
+    after = lines_of(by_id(deduplicated, "text").values())
     assert len(after) == len(set(after)) and set(after) <= set(before)
     words = {line: set(line.split()) for line in before}
     pairs = [

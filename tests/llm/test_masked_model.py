@@ -53,11 +53,10 @@ def test_the_gradient_matches_finite_differences():
     network, draw = random_network(), np.random.default_rng(1)
     windows = draw.integers(SMALL.tokens, size=(50, 5)).astype(np.uint16)
     for direction in draw.normal(size=(5, len(network.weights))):
-        lower, upper = (
-            -WindowNetwork(SMALL, network.weights + step * direction).log_probabilities(windows).mean()
-            for step in (-1e-6, 1e-6)
-        )
-        assert network.gradient(windows) @ direction == pytest.approx((upper - lower) / 2e-6, abs=1e-4)
+        moved = (WindowNetwork(SMALL, network.weights + step * direction) for step in (-1e-6, 1e-6))
+        lower, upper = (-other.log_probabilities(windows).mean() for other in moved)
+        slope = network.gradient(windows) @ direction
+        assert slope == pytest.approx((upper - lower) / 2e-6, abs=1e-4)
 
 
 def test_averaged_shards_learn_word_order_whatever_the_layout(session):

@@ -11,7 +11,8 @@ ITEM, FOOTER = prose("item", 20), prose("footer", 12)
 
 def write_side_tables(folder, labels):
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
-    pq.write_table(pa.table([list(labels), list(labels.values())], schema=schema), folder / "labels.parquet")
+    labels = pa.table([list(labels), list(labels.values())], schema=schema)
+    pq.write_table(labels, folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), folder / "benchmark.parquet")
 
 
@@ -25,8 +26,8 @@ def test_each_stage_removes_its_own_kind_of_document(session, tmp_path):
     write_side_tables(tmp_path, {row: int(row < 30) for row in range(40)})
     docs = documents(session, texts.items()).selectExpr("*", "bigint(length(text)) AS n_chars")
 
-    remaining = set(texts)
-    for (name, stage), removed in zip(corpus_pipeline.STAGES, [range(30, 45), [52], [61], [70], []]):
+    remaining, removals = set(texts), [range(30, 45), [52], [61], [70], []]
+    for (name, stage), removed in zip(corpus_pipeline.STAGES, removals, strict=True):
         stage(session, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         before, docs = docs, session.read.parquet(str(tmp_path / name))
         rows = {row["doc_id"]: row for row in rows_of(docs)}

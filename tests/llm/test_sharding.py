@@ -41,7 +41,8 @@ def test_the_matrix_has_its_margins_and_any_row_can_be_drawn_alone():
 def test_draws_follow_the_hypergeometric_law():
     random = np.random.default_rng(0)
     draws = [draw_without_replacement(np.array([4, 6]), 5, random)[0] for _ in range(6000)]
-    np.testing.assert_allclose(np.bincount(draws) / 6000, np.array([6, 60, 120, 60, 6]) / 252, atol=0.02)
+    law = np.array([6, 60, 120, 60, 6]) / 252
+    np.testing.assert_allclose(np.bincount(draws) / 6000, law, atol=0.02)
 
 
 def test_draws_work_for_a_trillion_rows():

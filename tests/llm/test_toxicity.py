@@ -24,8 +24,10 @@ TOXIC = [f"{prose(-row, 30)} {INSULT}! {prose(row / 7, 30)}".encode() for row in
 
 
 def test_each_dictionary_compresses_its_own_kind_better():
-    toxic, ordinary = ([fragments_of(prepared(text)) for text in texts] for texts in (TOXIC, ORDINARY))
-    first, second = train_dictionary(toxic, ordinary, 64, 6), train_dictionary(ordinary, toxic, 64, 6)
+    toxic = [fragments_of(prepared(text)) for text in TOXIC]
+    ordinary = [fragments_of(prepared(text)) for text in ORDINARY]
+    first = train_dictionary(toxic, ordinary, 64, 6)
+    second = train_dictionary(ordinary, toxic, 64, 6)
     assert len(first) == len(second) == 64
     comparison = Comparison(first, second)
     assert comparison.savings(prepared(INSULT.encode())) > 0
@@ -64,5 +66,6 @@ def test_held_out_recorded_documents_are_judged_well(session):
     assert all(row["predicted"] == (0.5 <= row["score"] <= 1) for row in found)
     held = {row["doc_id"]: row["predicted"] for row in found if row["held_out"]}
     labels = [row for row in recorded_rows("labels", "sf0.1") if row["doc_id"] in held]
-    clean, toxic = ([held[row["doc_id"]] for row in labels if row["toxic"] == kind] for kind in (0, 1))
+    clean = [held[row["doc_id"]] for row in labels if not row["toxic"]]
+    toxic = [held[row["doc_id"]] for row in labels if row["toxic"]]
     assert sum(toxic) >= 0.6 * len(toxic) and sum(clean) <= 0.02 * len(clean)
