@@ -31,7 +31,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and the documents that consist of them; ``n_chars`` follows the text."""
+    """Remove repeated lines and the documents that consist of them, and update ``n_chars``."""
     blanked = _wrapped(docs).withColumn("document", F.col("document").withField("text", F.lit("")))
     rows = line_dedup.drop_emptied(line_dedup.deduplicate_lines(blanked))
     document = F.col("document").withField("text", F.col("text"))
@@ -49,7 +49,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more comes from the benchmark."""
-    found = decontamination.find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    found = decontamination.find_contamination(_wrapped(docs), benchmark)
     return decontamination.remove_documents(found).select("document.*")
 
 
