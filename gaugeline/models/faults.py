@@ -52,7 +52,8 @@ def _predicted(examples: DataFrame, unseen: DataFrame, seed: int) -> DataFrame:
     weights = [(max(counts.values()) / counts[kind]) ** 0.5 for kind in kinds]
     weighted = examples.withColumns({"label": label, "weight": F.get(F.lit(weights), label)})
     # Spark refuses to infer more than a hundred classes, but takes any number that is declared.
-    weighted = weighted.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(kinds)}})
+    classes = {"type": "nominal", "num_vals": len(kinds)}
+    weighted = weighted.withMetadata("label", {"ml_attr": classes})
     assembler = VectorAssembler(inputCols=list(SHAPE_FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=30, maxDepth=8, weightCol="weight", seed=seed)
     model = forest.fit(assembler.transform(weighted))

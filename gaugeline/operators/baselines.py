@@ -127,7 +127,7 @@ class Baselines:
 
     @classmethod
     def of(cls, readings: DataFrame, chart: Chart) -> Baselines:
-        """The baselines of ``readings``. Flooded minutes are found now, and scored in many tasks."""
+        """The baselines of ``readings``. Flooded minutes are found now, to be split later."""
         minutes = readings.withColumn("win_start", floor_time(chart.time, chart.slide))
         hot = HotKeys.of(minutes, (*chart.keys, "win_start"), chart.identity)
         return cls(sliding_baselines(readings, chart), chart, hot)

@@ -78,7 +78,7 @@ class _Profiles:
         lasting = materialise(spans.where(_spans_two_dates()), "lasting-profiles")
         partners = materialise(self._partners(lasting), "profile-links")
         # A lasting profile is linked with itself, but a device is not.
-        reach = partners.groupBy(F.col("a").alias("profile")).agg((F.sum("links") - 1).alias("links"))
+        reach = partners.groupBy("a").agg(F.sum("links") - 1).toDF("profile", "links")
         to_leaders = (
             attach(self._members, reach, ("profile",))
             .where(F.col("links").isNotNull())
@@ -93,13 +93,13 @@ class _Profiles:
         parts, and every two parts are compared in one task, from which no pair comes out.
         """
         met = with_group_summary(lasting, ("minute",), _first=F.min("device_id"))
-        circles = connected_components(met.select("device_id", "_first")).toDF("device_id", "_circle")
+        circles = connected_components(met.select("device_id", "_first"))
         minutes = F.collect_list(floor_divide(F.unix_seconds("minute"), 60)).alias("_minutes")
         profiles = (
             lasting.groupBy("device_id")
             .agg(minutes)
             .join(self._leaders.select("device_id", "_members"), "device_id")
-            .join(circles, "device_id", "left")
+            .join(circles.toDF("device_id", "_circle"), "device_id", "left")
             .withColumn("_circle", F.coalesce("_circle", "device_id"))
         )
         parts = F.ceil(F.count("*") / PROFILES_PER_PART)

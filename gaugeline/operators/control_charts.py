@@ -156,8 +156,8 @@ def ewma(readings: DataFrame, weight: float = 0.2) -> DataFrame:
         rows["seq_no"] = rows[BLOCK] * block_rows + steps
         return rows[["reading_id", *SERIES, "seq_no", "offset", "center", "sigma"]]
 
-    center, sigma = mean_of("metric_value"), stddev_of("metric_value")
-    baselines = measured(readings.groupBy(*SERIES).agg(center.alias("center"), sigma.alias("sigma")))
+    statistics = {"center": mean_of("metric_value"), "sigma": stddev_of("metric_value")}
+    baselines = measured(readings.groupBy(*SERIES).agg(*aliased(statistics)))
 
     def with_offsets(rows: DataFrame) -> DataFrame:
         varying = attach(rows, baselines, SERIES).where(F.col("sigma") > 0)

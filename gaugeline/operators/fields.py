@@ -58,7 +58,8 @@ def _fields(records: DataFrame, declared: list[str]) -> DataFrame:
             return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
 
         def entry(name: Column, json_type: Column) -> Column:
-            return F.struct(F.substr(name, F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+            unmarked = F.substr(name, F.lit(2))
+            return F.struct(unmarked.alias("field_name"), json_type.alias("json_type"))
 
         distinct = F.array_distinct(names)
         lasts = F.when(F.size(distinct) == F.size(names), values).otherwise(

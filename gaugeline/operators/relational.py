@@ -83,8 +83,9 @@ def is_small(summaries: DataFrame, copies: int = 1) -> bool:
 
     ``copies`` is how many times over its content will be held by the time it is joined.
     """
-    texts = [F.octet_length(name) for name, kind in summaries.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(map(F.zeroifnull, texts), F.lit(8 * (len(summaries.columns) + 1)))
+    texts = [name for name, kind in summaries.dtypes if kind in ("string", "binary")]
+    lengths = (F.zeroifnull(F.octet_length(name)) for name in texts)
+    row_bytes = sum(lengths, F.lit(8 * (len(summaries.columns) + 1)))
     (size,) = summaries.agg(F.zeroifnull(F.sum(row_bytes))).first()
     limit = int(summaries.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     return size * copies < limit

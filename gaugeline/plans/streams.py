@@ -245,7 +245,8 @@ def cusum_shift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, "cusum")
     records = replay.readings(_SEQUENTIAL_BATCH_ROWS)
-    return replay.finished(cusum_job(records, is_usable(), replay.output, replay.run), SIGNAL_SCHEMA)
+    job = cusum_job(records, is_usable(), replay.output, replay.run)
+    return replay.finished(job, SIGNAL_SCHEMA)
 
 
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,4 +257,5 @@ def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, "notifications")
     records = replay.records("dead_letters", _SEQUENTIAL_BATCH_ROWS)
-    return replay.finished(notification_job(records, replay.output, replay.run), NOTIFICATION_SCHEMA)
+    job = notification_job(records, replay.output, replay.run)
+    return replay.finished(job, NOTIFICATION_SCHEMA)

@@ -97,14 +97,15 @@ def test_anything_but_one_json_object_has_no_fields(session):
 
 
 def test_no_suffix_fools_the_parser_and_every_archive_line_is_json(session):
-    parts = [b"", b" ", b",", b"null", b",null]", b"]", b"}", b"{}", b'"', b',{"end_":""}]', b"junk"]
+    parts = [b"", b" ", b",", b"null", b",null]", b"]", b"}", b"{}", b'"', b',{"end_":""}]', b"x"]
     starts = (b'{"sensor_id":"a","timestamp":1,"reading":1}', b'{"a":[1', b'{"a":"')
     payloads = sorted({b"".join(pieces) for pieces in product(starts, parts, parts, parts)})
     is_object = [json_object(payload) is not None for payload in payloads]
     rows = decoded(session, payloads, NAME_FIELDS)
     assert values(rows, "is_object") == list(zip(is_object))
     lines = values(archive_lines(rows.where("is_object"), F.col("received_at")), "line")
-    assert [json.loads(line)["content"] for (line,) in lines] == [*filter(None, map(json_object, payloads))]
+    contents = [json.loads(line)["content"] for (line,) in lines]
+    assert contents == [*filter(None, map(json_object, payloads))]
     assert recover(rows.where("NOT is_object")).where("recovered").isEmpty()
 
 

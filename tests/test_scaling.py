@@ -165,7 +165,8 @@ def test_a_long_chain_is_one_component_and_only_its_result_is_kept(session, shar
 
 
 def test_thousands_of_distinct_alert_histories_store_no_pairs(session, shared):
-    chance, minutes = random.Random(0), [at(1440 * day + step) for day in range(6) for step in range(6)]
+    chance = random.Random(0)
+    minutes = [at(1440 * day + step) for day in range(6) for step in range(6)]
     rows = [(f"d{device}", time) for device in range(2100) for time in chance.sample(minutes, 4)]
     alerts = table(session, "device_id string, event_time timestamp", rows)
     expected = brute_force.linked_groups(to_pandas(alerts))

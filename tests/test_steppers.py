@@ -46,8 +46,8 @@ def released(holder, readings, cuts, times=1, copies=1):
         columns = [[field] * copies for field in (taken, number, value, taken + 1, times)]
         return (pa.record_batch(columns, holder.schema).serialize().to_pybytes(),)
 
-    packs = [pa.record_batch({"rows": list(row)}) for row in emitted(holder, readings, cuts, as_row)]
-    return list(holder.unpack(packs))
+    packs = emitted(holder, readings, cuts, as_row)
+    return list(holder.unpack(pa.record_batch({"rows": [rows]}) for (rows,) in packs))
 
 
 def stepped(stepper, batches, columns):

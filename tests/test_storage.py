@@ -104,7 +104,8 @@ def test_an_interrupted_or_repeated_expiry_counts_each_reading_once(
     times = [DECEMBER - HOUR, DECEMBER, DECEMBER + MINUTE, JANUARY]
     rows = stored(session, *((time, "mill", value) for value, time in enumerate(times, 1)))
     store.insert(rows.withColumn("is_spc_anomaly", (F.col("metric_value") == 3).cast("bigint")))
-    january, allowed, rename = files_in(tmp_path / "store/yyyymm=202401"), count(), Location.publish_as
+    january = files_in(tmp_path / "store/yyyymm=202401")
+    allowed, rename = count(), Location.publish_as
 
     def failing_rename(source, target):
         if source.path.startswith(str(tmp_path)) and next(allowed) == renames:
