@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import least_connected
+from gaugeline.llm.arrays import least_connected, run_bounds
 from gaugeline.llm.documents import Columns, arrow_schema, gathered
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.relational import measured
@@ -20,6 +22,7 @@ EDGES = "id long, other long"
 EDGES_PER_TASK = 2_000_000
 _BROADCAST_GROUPS = 500_000
 _FEW_PARTS = 6
+_RESULT_ROWS = 4096
 
 
 def linked_groups(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -112,14 +115,27 @@ def compare_in_tiles(
     """
     fields = arrow_schema(schema)
 
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        return pa.table(list(compare(tile)), schema=fields)
+    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Most tiles are tiny, and a grouped call for each would cost more than comparing it.
+        runs = (run for batch in batches for run in _runs(batch, "cell"))
+        results, rows = [], 0
+        for _, pieces in groupby(runs, itemgetter(0)):
+            tile = pa.Table.from_batches([piece for _, piece in pieces])
+            results.append(pa.record_batch(list(compare(tile)), fields))
+            rows += len(results[-1]) + 1
+            if rows >= _RESULT_ROWS:
+                yield pa.concat_batches(results)
+                results, rows = [], 0
+        if results:
+            yield pa.concat_batches(results)
 
     partners = F.when(F.col("parts") > 0, F.sequence(F.lit(0), F.col("parts").cast("long") - 1))
     paired = members.withColumn("partner", F.explode(partners))
     tile = F.shiftleft(F.least("part", "partner"), 32) + F.greatest("part", "partner")
-    tiles = paired.withColumn("tile", tile).drop("parts", "partner")
-    return tiles.groupBy("group", "tile").applyInArrow(compare_tile, schema)
+    tiles = paired.withColumn("tile", tile).drop("parts", "partner").repartition("group", "tile")
+    # By a single key Spark sorts without comparing rows.
+    cells = tiles.withColumn("cell", F.xxhash64("group", "tile")).sortWithinPartitions("cell")
+    return cells.mapInArrow(compare_tiles, schema)
 
 
 def connect_in_tiles(
@@ -149,5 +165,10 @@ def connect_in_tiles(
     return first_edges.union(compare_in_tiles(fetch(remaining), connect, EDGES))
 
 
+def _runs(batch: pa.RecordBatch, key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    keys = batch[key].to_numpy()
+    return ((keys[low], batch[low:high]) for low, high in pairwise(run_bounds(keys).tolist()))
+
+
 def _parts_for(load: Column) -> Column:
     return F.ceil(F.sum(F.least(load, F.lit(1.0))))
