@@ -98,8 +98,13 @@ class MaskedModel:
     def _from_counts(cls, texts: DataFrame, shape: Shape, seed: int) -> MaskedModel:
         partial_counts = expand(texts, _count_words, "word long, count long", _COUNTED_BYTES)
         with cached(partial_counts.groupBy("word").agg(F.sum("count").alias("count"))) as words:
-            distinct, total = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-            common = words.orderBy(F.desc("count"), "word").limit(shape.tokens - 1).toArrow()
+            # N words have fewer than sqrt(2 N) different counts.
+            levels = words.groupBy("count").agg(F.count("*").alias("words")).toPandas()
+            levels = levels.sort_values("count", ascending=False)
+            distinct, total = int(levels["words"].sum()), levels["count"] @ levels["words"]
+            filling = levels["count"][levels["words"].cumsum() >= shape.tokens - 1]
+            frequent = words.where(F.col("count") >= int(max(filling, default=0)))
+            common = frequent.orderBy(F.desc("count"), "word").limit(shape.tokens - 1).toArrow()
         counts = np.zeros(shape.tokens)
         counts[1 : len(common) + 1] = common["count"].to_numpy()
         counts[_RARE] = total - counts.sum()
@@ -131,8 +136,9 @@ class MaskedModel:
             network.train(windows, np.random.default_rng(abs(shard["key"][0].as_py())))
             return _copy(shard["shard"][0].as_py(), len(windows), network.weights)
 
-        dealt = masked.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
-        copies = dealt.groupBy("shard").applyInArrow(train, _COPY)
+        dealt = masked.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
+        # Hashing would leave some tasks idle and give others several shards.
+        copies = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(train, _COPY)
         while shards > 1:
             shards = math.ceil(shards / _COPIES_PER_TASK)
             merged = copies.withColumn("shard", F.col("shard") % shards)

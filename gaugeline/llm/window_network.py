@@ -17,7 +17,7 @@ from gaugeline.llm.arrays import bounds_of, ranges, run_bounds
 
 _LEARNING_RATE, _MOMENTUM, _SMOOTHING = 0.11, 0.9, 0.99
 _MIN_STEPS, _MIN_BATCH, _MAX_BATCH = 128, 32, 4096
-_SCORED_AT_ONCE = 8192
+_SCORED_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
