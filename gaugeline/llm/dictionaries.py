@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import zstandard
+from xxhash import xxh32_digest
 
 from gaugeline.llm.arrays import run_bounds
 from gaugeline.llm.words import FOLDING
@@ -26,7 +27,7 @@ _PRIMER = b"\1" * 32
 _CANDIDATES = 4096
 _MIN_RATIO = 20
 # A text that a chosen fragment covers counts this much as evidence for further fragments.
-_COVERED_WEIGHT = 0.93
+_COVERED_WEIGHT = 0.97
 # A positive target length turns off entropy coding of literals, which would blur what matches save.
 _SETTINGS = {
     "strategy": zstandard.STRATEGY_FAST,
@@ -38,8 +39,13 @@ _SETTINGS = {
 
 
 def prepared(text: bytes) -> bytes:
-    """The words of a UTF-8 text in lower case, set apart by wide gaps."""
-    return _GAP + text.translate(FOLDING).replace(b" ", _GAP) + _GAP
+    """The words of a UTF-8 text in lower case, each with its checksum, set apart by wide gaps.
+
+    A fragment that reaches into a checksum matches that word alone. Without it, an insult made of
+    common syllables would compress no better than the harmless words that share them.
+    """
+    words = text.translate(FOLDING).split()
+    return _GAP + _GAP.join([word + xxh32_digest(word) for word in words]) + _GAP
 
 
 def fragments_of(text: bytes) -> np.ndarray:

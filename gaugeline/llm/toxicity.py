@@ -28,12 +28,12 @@ from gaugeline.operators.relational import cached
 LABELS_PER_CLASS = 3_000
 BYTES_PER_CLASS = 6 * 2**20
 DICTIONARY_BYTES = 2**14
-_MIN_EVIDENCE = 6.0
+_MIN_EVIDENCE = 4.0
 _FOLDS = 2
 _COPY_BANDS = 8
 _PENALTY = 0.1
 # The savings of this many windows decide, each up to a limit so that none decides alone.
-_DECIDING_WINDOWS, _DECISIVE_BYTES = 2, 6
+_DECIDING_WINDOWS, _DECISIVE_BYTES = 4, 12
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Compression tells toxic from ordinary text. The insults in here are made up for the tests."""
 
+from itertools import product
+
 import pytest
 
 from gaugeline.llm import queries
@@ -42,6 +44,18 @@ def test_one_insult_is_found_wherever_it_lies():
     assert model.probabilities([" ".join(words).encode(), b""]).max() < 0.1
 
 
+def test_an_insult_is_told_from_words_that_share_all_its_syllables():
+    insult, *harmless = map("".join, product(("gro", "bla"), ["snarfle"], ("nik", "dum")))
+
+    def text(row, word):
+        return f"{prose(row, 20)} {word} {prose(-row, 20)}".encode()
+
+    ordinary = [text(row, harmless[row % 3]) for row in range(1, 61)]
+    model = ToxicityModel.fit_texts(ordinary, [text(row, insult) for row in range(61, 121)], 0.1)
+    chances = model.probabilities([text(200, word) for word in (insult, *harmless)])
+    assert chances[0] > 0.5 and chances[1:].max() < 0.1
+
+
 def test_odd_rows_all_get_a_score(session):
     docs = odd_documents(session, "Toxicity")
     labels = [(1, 0), (2, 1), (4, 0), (6, 1), (6, 1), (-7, 0), (None, 1), (8, None), (99, 1)]
@@ -68,4 +82,4 @@ def test_held_out_recorded_documents_are_judged_well(session):
     labels = [row for row in recorded_rows("labels", "sf0.1") if row["doc_id"] in held]
     clean = [held[row["doc_id"]] for row in labels if not row["toxic"]]
     toxic = [held[row["doc_id"]] for row in labels if row["toxic"]]
-    assert sum(toxic) >= 0.6 * len(toxic) and sum(clean) <= 0.02 * len(clean)
+    assert sum(toxic) >= 0.8 * len(toxic) and sum(clean) <= 0.02 * len(clean)
