@@ -2,9 +2,10 @@
 
 Lines are compared by their words in lower case. Equal lines are reduced to their first occurrence
 before anything else. The distinct ones get a SimHash fingerprint, which is cut into blocks: by the
-pigeonhole principle, fingerprints that differ in fewer bits than there are blocks share one. Lines
-that share a block and have close fingerprints form candidate groups, within which edit similarity
-is verified. Of each connected group, the first occurrence by document id and line number stays.
+pigeonhole principle, fingerprints that differ in fewer bits than there are blocks share one, and
+cutting them in several ways gives more distant ones several chances to. Lines that share a block
+and have close fingerprints form candidate groups, within which edit similarity is verified. Of each
+connected group, the first occurrence by document id and line number stays.
 
 Lines without words always stay, null texts stay null, and rows without an id pass unchanged. Rows
 that share an id are one document, that with the greatest text. New columns replace any of the same
@@ -29,7 +30,7 @@ from gaugeline.llm.arrays import least_connected, owners, ranges
 from gaugeline.llm.documents import Columns, expand, one_row_per_id
 from gaugeline.llm.edit_distance import are_similar
 from gaugeline.llm.groups import connect_in_tiles, grow_groups, linked_groups
-from gaugeline.llm.simhash import close_pairs, distances, fingerprints
+from gaugeline.llm.simhash import BITS, block_masks, close_pairs, distances, fingerprints
 from gaugeline.llm.words import FOLDING, WORD_CHARACTER, Words, sequence_hashes
 from gaugeline.operators.relational import broadcast_if_small
 from gaugeline.session import materialise
@@ -39,25 +40,30 @@ _OCCURRENCES = "id long, high long, low long, size long, doc_id long, line_no in
 # Dates and counters should not drive otherwise equal lines apart before they are verified.
 _ANY_DIGIT = bytes.maketrans(string.digits.encode(), b"0" * 10)
 _PART_BYTES = 32 * 2**20
+# Within a bucket, lines must share a block of one of so many further cuts. These need no shuffle,
+# and keep the work nearly linear in the size of the bucket.
+_LOCAL_CUTS = 3
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """Lines match if their fingerprints are within ``max_bits`` and they reach ``similarity``.
 
-    Fingerprints are joined on an even number of ``blocks``. More blocks find more distant pairs;
-    fewer and so wider ones keep buckets small beyond some billions of lines. A task compares
-    about ``part_lines`` lines with as many others at a time.
+    Fingerprints are joined on ``blocks`` blocks in each of ``cuts`` ways. More of either find more
+    distant pairs, for one shuffled row per distinct line and block; fewer and so wider blocks keep
+    buckets small beyond some billions of lines. A task compares about ``part_lines`` lines with as
+    many others at a time.
     """
 
     similarity: float = 0.8
     max_bits: int = 20
     blocks: int = 8
     part_lines: int = 100_000
+    cuts: int = 2
 
     def __post_init__(self) -> None:
-        if self.blocks < 4 or self.blocks % 2 or not 0 < self.similarity <= 1:
-            raise ValueError("blocks must be even and at least 4, and similarity a share")
+        if not (0 < self.blocks <= BITS and self.cuts > 0 and 0 < self.similarity <= 1):
+            raise ValueError(f"need 1 to {BITS} blocks, a cut, and a similarity that is a share")
 
 
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -107,18 +113,20 @@ def _fingerprint_lines(docs: pa.RecordBatch) -> Columns:
 
 def _candidate_edges(lines: DataFrame, matching: LineMatching, keep: Keep) -> DataFrame:
     """Connect close fingerprints that share a block. Many buckets travel together as a group."""
-    blocks, width = matching.blocks, 64 // (matching.blocks // 2)
-    places = [(half, width * place) for half in ("high", "low") for place in range(blocks // 2)]
+    masks = block_masks(matching.blocks, range(_LOCAL_CUTS, _LOCAL_CUTS + matching.cuts))
+    local_masks = block_masks(matching.blocks, range(_LOCAL_CUTS))
     per_block = max(math.ceil(4 * lines.count() / matching.part_lines), 1)
-    buckets = (F.shiftright(half, shift).bitwiseAND(2**width - 1) for half, shift in places)
-    groups = (F.pmod(F.xxhash64(bucket), F.lit(per_block)) * blocks for bucket in buckets)
+    buckets = (
+        F.xxhash64(F.col("high").bitwiseAND(high), F.col("low").bitwiseAND(low))
+        for high, low in masks.tolist()
+    )
+    groups = (F.pmod(bucket, F.lit(per_block)) * len(masks) for bucket in buckets)
     groups = F.array(*(group + block for block, group in enumerate(groups)))
     entries = lines.select("id", "high", "low", F.explode(groups).alias("group"))
 
     def compare(tile: pa.Table) -> Columns:
-        half, shift = places[tile["group"][0].as_py() % blocks]
-        ids, bucket = tile["id"].to_numpy(), (tile[half].to_numpy() >> shift) & (2**width - 1)
-        left, right = close_pairs(bucket, _prints(tile), blocks, matching.max_bits)
+        ids, shared = tile["id"].to_numpy(), masks[tile["group"][0].as_py() % len(masks)]
+        left, right = close_pairs(_prints(tile), shared | local_masks, matching.max_bits)
         return least_connected(ids[left], ids[right])
 
     return connect_in_tiles(entries, F.lit(1 / matching.part_lines), compare, keep)

@@ -15,6 +15,7 @@ from gaugeline.llm.arrays import (
 )
 from gaugeline.llm.groups import grow_groups
 
+BITS = 128
 _EVERY_BYTE = np.uint64(0x0101010101010101)
 # Votes are added in the eight bytes of a machine word at once, and a byte counts up to this.
 _VOTES_PER_BYTE = 255
@@ -48,22 +49,24 @@ def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return bits[:, 0] + bits[:, 1]
 
 
+def block_masks(blocks: int, cuts: range) -> np.ndarray:
+    """The two halves of a mask for each block, when each numbered cut deals the bits anew."""
+    dealt = [np.random.default_rng(cut).permutation(BITS) % blocks for cut in cuts]
+    members = np.concatenate([places == np.arange(blocks)[:, None] for places in dealt])
+    return np.packbits(members, axis=1).view(np.int64)
+
+
 def close_pairs(
-    buckets: np.ndarray, prints: np.ndarray, blocks: int, max_bits: int
+    prints: np.ndarray, masks: np.ndarray, max_bits: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``close_in_buckets``, for fingerprints that also share one of ``blocks`` strided blocks.
-
-    The pigeonhole principle holds for this second cut as for the first, and with it the work stays
-    nearly linear in the size of a bucket.
-    """
+    """Pairs of positions that connect the fingerprints within ``max_bits`` that agree on a mask."""
     high, low = np.ascontiguousarray(prints.T).view(np.uint64)
-    salts, rows = mix(buckets.astype(np.uint64)), np.arange(len(prints), dtype=np.uint64)
+    rows = np.arange(len(prints), dtype=np.uint64)
     row_bits = np.uint64(2 ** len(prints).bit_length() - 1)
     sharing, shared_keys = [], []
-    for block in range(blocks):
-        mask = np.uint64(sum(1 << bit for bit in range(block, 64, blocks)))
+    for high_mask, low_mask in masks.view(np.uint64):
         # With its row in the low bits, a key needs only a plain sort.
-        packed = np.sort(mix(salts ^ (high & mask) ^ ((low & mask) * GOLDEN)) & ~row_bits | rows)
+        packed = np.sort(mix(mix(high | ~high_mask) + (low & low_mask)) & ~row_bits | rows)
         keys = packed | row_bits
         repeats = np.flatnonzero(keys[1:] == keys[:-1])
         repeats = np.union1d(repeats, repeats + 1)

@@ -11,7 +11,13 @@ from gaugeline.llm import queries
 from gaugeline.llm.arrays import mix
 from gaugeline.llm.edit_distance import are_similar, edit_distance
 from gaugeline.llm.line_dedup import LineMatching, deduplicate_lines, drop_emptied
-from gaugeline.llm.simhash import close_in_buckets, distances, fingerprints
+from gaugeline.llm.simhash import (
+    block_masks,
+    close_in_buckets,
+    close_pairs,
+    distances,
+    fingerprints,
+)
 from tests.llm.corpus import (
     by_id,
     documents,
@@ -38,7 +44,7 @@ def plain_distance(first, second):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(*[st.text("abé", max_size=size) for size in (30, 9, 9)]), max_size=5))
+@given(st.lists(st.tuples(*[st.text("abé ", max_size=size) for size in (30, 9, 9)]), max_size=5))
 def test_edit_similarity_is_exact(stretches):
     first, second = ("".join(parts[0] + parts[side] for parts in stretches) for side in (1, 2))
     distance = plain_distance(first, second)
@@ -67,6 +73,16 @@ def test_close_fingerprints_are_connected_in_small_and_large_buckets():
     assert least_members(range(300), found) == least_members(range(300), close)
 
 
+@pytest.mark.parametrize("blocks", [3, 8])
+def test_fingerprints_that_differ_in_fewer_bits_than_blocks_are_always_paired(blocks):
+    random = np.random.default_rng(0)
+    bits = random.random((500, 128)) < 0.5
+    flips = random.random(bits.shape).argsort(axis=1) < blocks - 1
+    prints = np.packbits(np.concatenate([bits, bits ^ flips]), axis=1).view(np.int64)
+    pairs = zip(*close_pairs(prints, block_masks(blocks, range(1)), 20))
+    assert set(map(frozenset, pairs)) == {frozenset((row, row + 500)) for row in range(500)}
+
+
 @pytest.mark.parametrize("part_lines, broadcast_bytes", [(100_000, 2**25), (5, 0)])
 def test_the_first_of_each_group_of_similar_lines_stays(session, part_lines, broadcast_bytes):
     footer, notice = prose("footer", 80), "Última visita el {} a las {}, gracias por volver"
@@ -111,4 +127,4 @@ def test_recorded_lines_go_only_for_a_similar_one_and_most_of_those_go(session):
     ]
     groups = least_members(before, pairs)
     assert {groups[line] for line in after} == set(groups.values())
-    assert len(before) - len(after) >= 0.6 * (len(before) - len(set(groups.values()))) > 0
+    assert len(before) - len(after) >= 0.75 * (len(before) - len(set(groups.values()))) > 0
