@@ -12,6 +12,8 @@ def are_similar(first: str, second: str, similarity: float) -> bool:
     allowed = int((1 - similarity) * max(len(first), len(second)) + 1e-9)
     if abs(len(first) - len(second)) > allowed:
         return False
+    if _word_bound(first, second) <= allowed:
+        return True
     first, second = _differing(first, second)
     return (
         max(len(first), len(second)) <= allowed
@@ -36,6 +38,22 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rising.bit_count() - falling.bit_count()
 
 
+def _word_bound(first: str, second: str) -> int:
+    """The cost of an alignment that replaces, drops or adds single words, found in one pass."""
+    ours, theirs = first.split(" "), second.split(" ")
+    cost = 0
+    while ours and theirs:
+        if ours[-1] == theirs[-1]:
+            del ours[-1], theirs[-1]
+        elif ours[-2:-1] == theirs[-1:]:
+            cost += len(ours.pop()) + 1
+        elif theirs[-2:-1] == ours[-1:]:
+            cost += len(theirs.pop()) + 1
+        else:
+            cost += max(len(ours.pop()), len(theirs.pop()))
+    return cost + sum(len(word) + 1 for word in ours + theirs)
+
+
 def _upper_bound(first: str, second: str) -> int:
     """The cost of an alignment through shared stretches, found quickly for near copies."""
     first, second = _differing(first, second)
