@@ -6,7 +6,8 @@ under a uniform permutation (Sanders, 1998; Gustedt, 2008). Permuting each sourc
 matrix and permuting each target then gives such a permutation without a global sort.
 
 Blocks are defined by hashes, not by the layout of the input, so a task that runs again sends the
-same rows to the same places and the result does not depend on the cluster.
+same rows to the same places and the result does not depend on the cluster. Only a flood of rows
+with one key is told apart by position, and stored before it is shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import bounds_of
+from gaugeline.session import materialise
 
 BLOCK_ROWS = 100_000
 _MIN_BLOCKS = 512
@@ -35,9 +37,9 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Give every row a random ``shard`` and a ``slot`` in it, numbered from 0 without gaps.
 
-    The shards' row counts are at most one apart. All rows stay, with nulls and repeats; those
-    that share a ``key`` start in the same block, so it should be nearly unique. Columns named
-    ``shard`` or ``slot`` are replaced, and an empty table stays empty.
+    The shards' row counts are at most one apart. All rows stay, with nulls and repeats, however
+    many share a ``key``. Columns named ``shard`` or ``slot`` are replaced, and an empty table
+    stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -46,10 +48,7 @@ def shuffle_into_shards(
     drawn = rows.drop("shard", "slot").select(
         F.struct("*").alias("row"), F.xxhash64(F.lit(seed), *key).alias("draw")
     )
-    drawn = drawn.withColumn("source", F.pmod(F.xxhash64("draw"), F.lit(blocks)))
-    counts = drawn.groupBy("source").count().toArrow()
-    sources = np.zeros(blocks, np.int64)
-    sources[counts["source"].to_numpy()] = counts["count"].to_numpy()
+    drawn, sources = deal_into_sources(drawn, blocks, most_rows=2 * block_rows)
 
     per_shard = math.ceil(blocks / shards)
     targets = np.array([even_sizes(size, per_shard) for size in even_sizes(total, shards)])
@@ -74,6 +73,31 @@ def shuffle_into_shards(
     return sent.withColumn("slot", F.col("first_slot") + place - 1).select("row.*", "shard", "slot")
 
 
+def deal_into_sources(
+    drawn: DataFrame, blocks: int, most_rows: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Give rows a ``source`` block by their random ``draw``, and count the rows of each block.
+
+    Equal draws share a block. Where that then exceeds ``most_rows``, its rows draw again by their
+    positions. Those may change when a task is retried, so the new draws are stored.
+    """
+    source = F.pmod(F.xxhash64("draw"), F.lit(blocks))
+
+    def sizes_of(rows: DataFrame) -> np.ndarray:
+        counts = rows.groupBy(source.alias("source")).count().toArrow()
+        sizes = np.zeros(blocks, np.int64)
+        sizes[counts["source"].to_numpy()] = counts["count"].to_numpy()
+        return sizes
+
+    sizes = sizes_of(drawn)
+    if flooded := np.flatnonzero(sizes > most_rows).tolist():
+        by_position = F.xxhash64("draw", F.monotonically_increasing_id())
+        redrawn = drawn.where(source.isin(flooded)).withColumn("draw", by_position)
+        drawn = drawn.where(~source.isin(flooded)).union(materialise(redrawn, "redrawn"))
+        sizes = sizes_of(drawn)
+    return drawn.withColumn("source", source), sizes
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of a shuffle as one Parquet folder per shard, each file in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

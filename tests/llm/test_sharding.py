@@ -8,6 +8,7 @@ import pytest
 
 from gaugeline.llm import queries
 from gaugeline.llm.sharding import (
+    deal_into_sources,
     draw_without_replacement,
     matrix_rows,
     shuffle_into_shards,
@@ -65,6 +66,24 @@ def test_the_order_is_random_but_independent_of_the_layout(session):
     assert abs(first.id.corr(first.slot)) < 0.05
 
 
+def test_a_flood_of_equal_draws_is_spread_over_the_blocks(session):
+    drawn = session.range(6000).selectExpr("id", "if(id < 2000, 0, id) AS draw")
+    dealt, sizes = deal_into_sources(drawn, blocks=60, most_rows=200)
+    dealt = dealt.toPandas()
+    assert sorted(dealt.id) == list(range(6000))
+    assert np.bincount(dealt.source).tolist() == sizes.tolist() and sizes.max() <= 200
+
+
+def test_rows_without_a_key_are_shuffled_like_any_others(session):
+    rows = session.range(6000).selectExpr("id", "if(id < 2000, NULL, id) AS doc_id")
+    placed = shuffle_into_shards(rows, 4, block_rows=20).toPandas()
+    assert sorted(placed.id) == list(range(6000))
+    assert_exact_places(placed.to_dict("records"), 4)
+    flood = placed[placed.id < 2000]
+    np.testing.assert_allclose(np.bincount(flood.shard), 500, atol=80)
+    assert abs(flood.id.corr(flood.slot)) < 0.1
+
+
 def test_odd_rows_survive_a_round_trip_through_files(session, tmp_path):
     sharded = shuffle_into_shards(odd_documents(session, "Shard", "source", "rank"), 3)
     write_shards(sharded, str(tmp_path / "shards"))
