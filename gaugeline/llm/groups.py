@@ -16,11 +16,13 @@ from gaugeline.llm.arrays import least_connected, run_bounds
 from gaugeline.llm.documents import Columns, arrow_schema, gathered
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.relational import measured
+from gaugeline.session import SHUFFLE_PARTITIONS
 from gaugeline.sources.folders import Keep
 
 EDGES = "id long, other long"
 EDGES_PER_TASK = 2_000_000
 _BROADCAST_GROUPS = 500_000
+_FEW_MEMBERS = 128
 _FEW_PARTS = 6
 _RESULT_ROWS = 4096
 
@@ -66,6 +68,15 @@ def grow_groups(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) ->
     return firsts
 
 
+def part_size(members: DataFrame, most: int) -> int:
+    """How many of some stored ``members`` make a part: one task's share, but at ``most`` so many.
+
+    A group that holds much of the table is thereby split however small the table is.
+    """
+    tasks = int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return min(max(math.ceil(members.count() / tasks), _FEW_MEMBERS), most)
+
+
 def with_parts(members: DataFrame, load: Column) -> tuple[DataFrame, bool]:
     """Give members the number of ``parts`` into which their ``group`` is cut, and their ``part``.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.chosen_path import ChosenPaths
 from gaugeline.llm.documents import Columns, binary_rows, expand, one_row_per_id
 from gaugeline.llm.exact_links import PART_SETS, ExactLinks
-from gaugeline.llm.groups import linked_groups
+from gaugeline.llm.groups import linked_groups, part_size
 from gaugeline.llm.shingles import SHINGLE_WORDS, shingle_hashes, signatures
 from gaugeline.operators.relational import HotKeys, attach, broadcast_if_small
 from gaugeline.session import materialise
@@ -65,7 +65,8 @@ def _classes(docs: DataFrame, search: ChosenPaths, words: int, part_sets: int) -
 
         candidates = keep(linked_groups(keep(search.candidate_edges(sets, keep))))
         members = sets.select("id", "copies", "shingles").join(broadcast_if_small(candidates), "id")
-        links = keep(ExactLinks(search.threshold, words, part_sets).among(members, docs, keep))
+        exact = ExactLinks(search.threshold, words, part_size(candidates, part_sets))
+        links = keep(exact.among(members, docs, keep))
         classes = linked_groups(links.where(F.col("id") != F.col("other")))
         verdicts = (
             sets.select("id", "digest", (F.col("copies") - 1).alias("links"))

@@ -29,7 +29,7 @@ from gaugeline.functions.columns import let
 from gaugeline.llm.arrays import least_connected, owners, ranges
 from gaugeline.llm.documents import Columns, expand, one_row_per_id
 from gaugeline.llm.edit_distance import are_similar
-from gaugeline.llm.groups import connect_in_tiles, grow_groups, linked_groups
+from gaugeline.llm.groups import connect_in_tiles, grow_groups, linked_groups, part_size
 from gaugeline.llm.simhash import BITS, block_masks, close_pairs, distances, fingerprints
 from gaugeline.llm.words import FOLDING, WORD_CHARACTER, Words, sequence_hashes
 from gaugeline.operators.relational import broadcast_if_small
@@ -51,8 +51,8 @@ class LineMatching:
 
     Fingerprints are joined on ``blocks`` blocks in each of ``cuts`` ways. More of either find more
     distant pairs, for one shuffled row per distinct line and block; fewer and so wider blocks keep
-    buckets small beyond some billions of lines. A task compares about ``part_lines`` lines with as
-    many others at a time.
+    buckets small beyond some billions of lines. A task compares up to about ``part_lines`` lines
+    with as many others at a time.
     """
 
     similarity: float = 0.8
@@ -136,7 +136,8 @@ def _verified_edges(
     texts: DataFrame, lines: DataFrame, candidates: DataFrame, matching: LineMatching, keep: Keep
 ) -> DataFrame:
     """Fetch one occurrence of each candidate, and connect those that match."""
-    load = F.greatest(F.lit(1 / matching.part_lines), F.col("size") / _PART_BYTES)
+    part_lines = part_size(candidates, matching.part_lines)
+    load = F.greatest(F.lit(1 / part_lines), F.col("size") / _PART_BYTES)
     members = keep(lines.join(broadcast_if_small(candidates), "id"))
     numbered = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import least_connected
 from gaugeline.llm.documents import gathered, one_row_per_id
-from gaugeline.llm.groups import compare_in_tiles, connect_in_tiles, linked_groups, with_parts
+from gaugeline.llm.groups import (
+    compare_in_tiles,
+    connect_in_tiles,
+    linked_groups,
+    part_size,
+    with_parts,
+)
 from gaugeline.llm.words import Words, slices
+from gaugeline.session import SHUFFLE_PARTITIONS
 from gaugeline.sources.folders import scratch_tables
 from tests.llm.corpus import documents, least_members, rows_of, words_of
 
@@ -85,3 +92,10 @@ def test_of_rows_with_one_id_the_greatest_text_stays(session):
     rows = [(1, None), (1, "b"), (1, "a"), (2, None), (2, None), (None, "c"), (None, "c")]
     found = [tuple(row.values()) for row in rows_of(one_row_per_id(documents(session, rows)))]
     assert sorted(found, key=str) == [(1, "b"), (2, None), (None, "c"), (None, "c")]
+
+
+def test_a_part_holds_a_share_of_the_members_within_bounds(session):
+    members = session.range(1000 * int(session.conf.get(SHUFFLE_PARTITIONS)))
+    assert part_size(members, most=5000) == 1000
+    assert part_size(members, most=300) == 300
+    assert 1 < part_size(members.limit(0), most=5000) < 1000
