@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import all_of, is_finite, present
 from gaugeline.functions.detectors import control_limits
 from gaugeline.functions.payloads import ANOMALY_FORMAT
-from gaugeline.models.detection import PAIR, Detectors
+from gaugeline.models.detection import PAIR, suspect_pairs
 from gaugeline.operators.alerts import alert_rows
 from gaugeline.operators.baselines import Baselines
 from gaugeline.operators.decoding import decode
@@ -46,8 +46,8 @@ def load_alerts(
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> None:
     """Run the three detectors and add an alert per reading, window and detector that fired."""
-    alerts = alert_rows(Detectors(readings, chart, forest).flag(readings), (*PAIR, *SERIES))
-    table.add_missing(materialise(alerts.select(*table.columns), "new-alerts"))
+    alerts = alert_rows(suspect_pairs(readings, chart, forest), (*PAIR, *SERIES))
+    table.add_missing(alerts.select(*table.columns))
 
 
 def merge_dead_letters(table: AlertsTable, records: DataFrame) -> DataFrame:

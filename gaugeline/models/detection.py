@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.models.forest import Forest
+from gaugeline.models.forest import Forest, flag_suspects
 from gaugeline.operators.baselines import Baselines
 from gaugeline.settings import DEFAULT_FOREST, Chart, ForestSettings
 
@@ -23,10 +23,23 @@ class Detectors:
         self, readings: DataFrame, chart: Chart, forest: ForestSettings = DEFAULT_FOREST
     ) -> None:
         self._baselines = Baselines.stored(readings, chart)
-        (count,) = self._baselines.windows.agg(F.zeroifnull(F.sum("sample_count"))).first()
-        pairs = self._baselines.score_in_windows(readings)
+        pairs, count = self._baselines.score_in_windows(readings), _pair_count(self._baselines)
         self._forest = Forest.fit(pairs, (chart.value, "z_score"), PAIR, forest, count)
 
     def flag(self, readings: DataFrame) -> DataFrame:
         """One row per window of any of those readings, with its baseline and the three flags."""
         return self._forest.flag(self._baselines.score_in_windows(readings), split_ties_by=PAIR)
+
+
+def suspect_pairs(
+    readings: DataFrame, chart: Chart, forest: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """What ``Detectors`` would make of all readings, without most pairs in which none fires."""
+    baselines = Baselines.stored(readings, chart)
+    pairs, count = baselines.score_in_windows(readings), _pair_count(baselines)
+    breaks_limits = F.greatest("is_spc_anomaly", "is_z_score_outlier") == 1
+    return flag_suspects(pairs, (chart.value, "z_score"), PAIR, forest, count, also=breaks_limits)
+
+
+def _pair_count(baselines: Baselines) -> int:
+    return baselines.windows.agg(F.zeroifnull(F.sum("sample_count"))).first()[0]
