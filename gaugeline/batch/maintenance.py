@@ -16,6 +16,7 @@ from gaugeline.operators.relational import latest_per_key
 from gaugeline.session import materialise
 from gaugeline.settings import DEFAULT_FOREST, FLEET_CHART, SERIES, Chart, ForestSettings
 from gaugeline.sources.alerts_table import AlertsTable
+from gaugeline.sources.folders import scratch_tables
 from gaugeline.sources.metrics_store import STORE_KEY, MetricsStore, store_rows
 
 ALERT_IDENTITY = ("anomaly_type", "event_time", *SERIES)
@@ -46,8 +47,9 @@ def load_alerts(
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> None:
     """Run the three detectors and add an alert per reading, window and detector that fired."""
-    alerts = alert_rows(suspect_pairs(readings, chart, forest), (*PAIR, *SERIES))
-    table.add_missing(alerts.select(*table.columns))
+    with scratch_tables(readings.sparkSession) as keep:
+        alerts = alert_rows(suspect_pairs(readings, chart, forest, keep), (*PAIR, *SERIES))
+        table.add_missing(alerts.select(*table.columns))
 
 
 def merge_dead_letters(table: AlertsTable, records: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.models.forest import Forest, flag_suspects
 from gaugeline.operators.baselines import Baselines
 from gaugeline.settings import DEFAULT_FOREST, Chart, ForestSettings
+from gaugeline.sources.folders import Keep
 
 PAIR = ("reading_id", "win_start")
 
@@ -32,13 +33,13 @@ class Detectors:
 
 
 def suspect_pairs(
-    readings: DataFrame, chart: Chart, forest: ForestSettings = DEFAULT_FOREST
+    readings: DataFrame, chart: Chart, forest: ForestSettings, keep: Keep
 ) -> DataFrame:
     """What ``Detectors`` would make of all readings, without most pairs in which none fires."""
     baselines = Baselines.stored(readings, chart)
     pairs, count = baselines.score_in_windows(readings), _pair_count(baselines)
     breaks_limits = F.greatest("is_spc_anomaly", "is_z_score_outlier") == 1
-    return flag_suspects(pairs, (chart.value, "z_score"), PAIR, forest, count, also=breaks_limits)
+    return flag_suspects(pairs, (chart.value, "z_score"), PAIR, forest, count, breaks_limits, keep)
 
 
 def _pair_count(baselines: Baselines) -> int:

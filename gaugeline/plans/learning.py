@@ -15,7 +15,7 @@ from gaugeline.models.clusters import series_traits, with_clusters
 from gaugeline.models.detection import Detectors
 from gaugeline.models.faults import classify_faults
 from gaugeline.models.forecast import forecast_next
-from gaugeline.models.forest import FLAG, SCORE, Forest, ForestFolder, flag_per_group
+from gaugeline.models.forest import FLAG, SCORE, Forest, ForestFolder, fit_and_flag, flag_per_group
 from gaugeline.models.risk import alert_risk
 from gaugeline.models.sampling import draw_samples
 from gaugeline.operators.baselines import Baselines
@@ -67,11 +67,14 @@ def isolation_forest_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     Metrics differ in unit, so one forest for all would mostly flag the rare metrics. The features
     are the value and its z-score in the newest window of its series.
     """
-    baselines = Baselines.of(usable_readings(spark, data_dir), DEVICE_CHART)
+    readings = usable_readings(spark, data_dir)
+    baselines = Baselines.of(readings, DEVICE_CHART)
     scored = baselines.score_in_newest_window(usable_readings(spark, data_dir, spread=True))
     rows = scored.select("reading_id", "metric_name", *FEATURES, settled_z().alias("_settled_z"))
     features = ("metric_value", "_settled_z")
-    flagged = flag_per_group(rows, ("metric_name",), features, ("reading_id",), DEFAULT_FOREST)
+    flagged = flag_per_group(
+        rows, ("metric_name",), features, ("reading_id",), DEFAULT_FOREST, counted=readings
+    )
     return flagged.drop("_settled_z")
 
 
@@ -83,7 +86,7 @@ def cross_metric_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     point, features = ("device_id", "event_time"), [f"{name}_z" for name in JOINT_METRICS]
     points = standardised_points(usable_readings(spark, data_dir), JOINT_METRICS)
     points = materialise(points.select(*point, *features), "joint-points")
-    return Forest.fit(points, features, point, DEFAULT_FOREST).flag(points)
+    return fit_and_flag(points, features, point, DEFAULT_FOREST)
 
 
 def frozen_forest_stream(
