@@ -3,9 +3,12 @@
 A window network learns to predict a word from both sides. A document's score is the sum of the
 log-probabilities of all its words, each given its context.
 
-The vocabulary comes from word counts over the whole corpus, and words are masked for training in
-every document. Training goes in rounds: bounded shards of masked windows each train a copy of the
-network, and Spark averages the copies.
+Every word of the corpus is counted and has a probability of its own. The most frequent words are
+tokens of the network, and the others form one class: the network predicts the class and sees it as
+context, and a word's count gives its share of the class. The counts stay in a Spark table.
+
+Words are masked for training in every document. Training goes in rounds: bounded shards of masked
+windows each train a copy of the network, and Spark averages the copies.
 
 Null and empty texts have no words, a pseudo-log-likelihood of 0 and a null pseudo-perplexity.
 Every row is counted and scored, whatever its id and however often it repeats. A model of an empty
@@ -20,21 +23,26 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import GOLDEN, mix, ranges, row_sums
 from gaugeline.llm.documents import Columns, annotate, binary_rows, expand, matrix_of
 from gaugeline.llm.window_network import Shape, WindowNetwork
 from gaugeline.llm.words import Words, slices
-from gaugeline.operators.relational import cached
+from gaugeline.operators.relational import attach, measured
+from gaugeline.session import materialise
 from gaugeline.sources.folders import scratch_tables
 
 MASK_RATE = 0.15
 ROUNDS = 3
 SHARD_WINDOWS = 600_000
-# The token that stands for every word outside the vocabulary.
+# The token of the class of words outside the network's vocabulary.
 _RARE = 0
+# A word that the corpus lacks is possible, but less likely than any that it holds.
+_UNSEEN_COUNT = 0.5
+# Logarithms are added as whole numbers of steps, so that their order does not change the sum.
+_STEPS_PER_NAT = 2**28
 _COUNTED_BYTES = 32 * 2**20
 _COPIES_PER_TASK = 32
 _COPY = "shard long, windows long, weights binary"
@@ -42,14 +50,16 @@ _COPY = "shard long, windows long, weights binary"
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A network with the hashes of its vocabulary, and the number of words left outside it.
+    """A network with the hashes of its vocabulary, and the stored counts of all words.
 
-    Those ``rare_words`` share one token, and its probability in equal parts.
+    Words outside the vocabulary occur ``rare_total`` times, and divide the probability of their
+    class by their ``word_counts``.
     """
 
     shape: Shape
     vocabulary: np.ndarray
-    rare_words: int
+    word_counts: DataFrame
+    rare_total: int
     weights: np.ndarray
 
     @classmethod
@@ -82,57 +92,80 @@ class MaskedModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens``, ``pseudo_log_likelihood`` in nats and ``pseudo_perplexity``."""
+        shape, vocabulary, weights = self.shape, self.vocabulary, self.weights
 
         def describe(texts: pa.Array) -> Columns:
             words = Words(texts)
-            windows = self._windows(words)
-            logs = WindowNetwork(self.shape, self.weights).log_probabilities(windows)
-            logs[windows[:, 0] == _RARE] -= math.log(max(self.rare_words, 1))
+            windows = _windows(shape, vocabulary, words)
+            logs = WindowNetwork(shape, weights).log_probabilities(windows)
             return [words.counts, row_sums(logs, words.bounds)]
 
-        scored = annotate(docs, describe, "n_tokens long, pseudo_log_likelihood double")
+        by_token = annotate(docs, describe, "n_tokens long, pseudo_log_likelihood double")
+        rows = by_token.select(_text_key(), F.struct("*").alias("row"))
+        whole = F.col("row.pseudo_log_likelihood") + F.zeroifnull("log_shares")
+        row = F.col("row").withField("pseudo_log_likelihood", whole).alias("row")
+        scored = attach(rows, measured(self._rare_shares(docs)), ["key"]).select(row)
         surprise = -F.try_divide("pseudo_log_likelihood", "n_tokens")
-        return scored.withColumn("pseudo_perplexity", F.exp(surprise))
+        return scored.select("row.*").withColumn("pseudo_perplexity", F.exp(surprise))
 
     @classmethod
     def _from_counts(cls, texts: DataFrame, shape: Shape, seed: int) -> MaskedModel:
         partial_counts = expand(texts, _count_words, "word long, count long", _COUNTED_BYTES)
-        with cached(partial_counts.groupBy("word").agg(F.sum("count").alias("count"))) as words:
-            # N words have fewer than sqrt(2 N) different counts.
-            levels = words.groupBy("count").agg(F.count("*").alias("words")).toPandas()
-            levels = levels.sort_values("count", ascending=False)
-            distinct, total = int(levels["words"].sum()), levels["count"] @ levels["words"]
-            filling = levels["count"][levels["words"].cumsum() >= shape.tokens - 1]
-            frequent = words.where(F.col("count") >= int(max(filling, default=0)))
-            common = frequent.orderBy(F.desc("count"), "word").limit(shape.tokens - 1).toArrow()
+        words = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
+        words = materialise(words, "word-counts")
+        # N words have fewer than sqrt(2 N) different counts.
+        levels = words.groupBy("count").agg(F.count("*").alias("words")).toPandas()
+        levels = levels.sort_values("count", ascending=False)
+        filling = levels["count"][levels["words"].cumsum() >= shape.tokens - 1]
+        frequent = words.where(F.col("count") >= int(max(filling, default=0)))
+        common = frequent.orderBy(F.desc("count"), "word").limit(shape.tokens - 1).toArrow()
         counts = np.zeros(shape.tokens)
         counts[1 : len(common) + 1] = common["count"].to_numpy()
-        counts[_RARE] = total - counts.sum()
+        counts[_RARE] = levels["count"] @ levels["words"] - counts.sum()
         weights = WindowNetwork.untrained(shape, counts, seed).weights
-        return cls(shape, common["word"].to_numpy(), distinct - len(common), weights)
-
-    def _windows(self, words: Words) -> np.ndarray:
-        places = pc.index_in(words.hashes().view(np.int64), pa.array(self.vocabulary))
-        return self.shape.windows(places.fill_null(-1).to_numpy() + 1, words.counts)
+        return cls(shape, common["word"].to_numpy(), words, int(counts[_RARE]), weights)
+
+    def _rare_shares(self, docs: DataFrame) -> DataFrame:
+        """For the ``key`` of each text with rare words, the sum of their ``log_shares``."""
+        vocabulary = self.vocabulary
+
+        def rare_words(texts: pa.RecordBatch) -> Columns:
+            words = Words(texts["text"])
+            hashes = words.hashes().view(np.int64)
+            rare = np.flatnonzero(_tokens(vocabulary, hashes) == _RARE)
+            bounds = np.searchsorted(rare, words.bounds).astype(np.int32)
+            return [texts["key"], pa.ListArray.from_arrays(bounds, hashes[rare])]
+
+        listed = expand(docs.select(_text_key(), "text"), rare_words, "key long, words array<long>")
+        occurrences = listed.dropDuplicates(["key"]).select("key", F.explode("words").alias("word"))
+        # The counts grow with the corpus, so no process is made to hold them all.
+        counted = occurrences.join(self.word_counts.hint("merge"), "word", "left")
+        share = F.coalesce("count", F.lit(_UNSEEN_COUNT)) / (self.rare_total + _UNSEEN_COUNT)
+        steps = F.rint(F.log(share) * _STEPS_PER_NAT).cast("long")
+        return counted.groupBy("key").agg((F.sum(steps) / _STEPS_PER_NAT).alias("log_shares"))
 
     def _masked_windows(self, keyed: DataFrame, mask_rate: float) -> DataFrame:
+        shape, vocabulary = self.shape, self.vocabulary
+
         def mask(docs: pa.RecordBatch) -> Columns:
             words = Words(docs["text"])
             keys = np.repeat(docs["key"].to_numpy().view(np.uint64), words.counts)
             draws = mix(keys + ranges(1, words.counts).view(np.uint64) * GOLDEN)
             masked = np.flatnonzero(draws <= mask_rate * 2.0**64)
             bounds = np.searchsorted(masked, words.bounds)
-            return [docs["key"], np.diff(bounds), binary_rows(self._windows(words)[masked], bounds)]
+            windows = _windows(shape, vocabulary, words)[masked]
+            return [docs["key"], np.diff(bounds), binary_rows(windows, bounds)]
 
         return expand(keyed, mask, "key long, count long, windows binary").where("count > 0")
 
     def _trained(self, masked: DataFrame, shards: int) -> MaskedModel:
         """The average of copies of this model that each trained on one shard of the windows."""
+        shape, start = self.shape, self.weights
 
         def train(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by("key")
-            windows = matrix_of(shard["windows"], np.uint16, 2 * self.shape.reach + 1)
-            network = WindowNetwork(self.shape, self.weights.copy())
+            windows = matrix_of(shard["windows"], np.uint16, 2 * shape.reach + 1)
+            network = WindowNetwork(shape, start.copy())
             network.train(windows, np.random.default_rng(abs(shard["key"][0].as_py())))
             return _copy(shard["shard"][0].as_py(), len(windows), network.weights)
 
@@ -147,6 +180,18 @@ class MaskedModel:
         return replace(self, weights=np.frombuffer(weights, np.float32))
 
 
+def _text_key() -> Column:
+    return F.xxhash64("text").alias("key")
+
+
+def _tokens(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy() + 1
+
+
+def _windows(shape: Shape, vocabulary: np.ndarray, words: Words) -> np.ndarray:
+    return shape.windows(_tokens(vocabulary, words.hashes().view(np.int64)), words.counts)
+
+
 def _count_words(docs: pa.RecordBatch) -> Columns:
     texts = docs["text"]
     hashes = np.concatenate([Words(texts[part]).hashes() for part in slices(texts)])

@@ -1,6 +1,8 @@
 """The window network is a proper model, and training on a corpus helps on held-out text."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -84,6 +86,32 @@ def test_context_beats_word_counts_on_held_out_recorded_text(session):
     assert trained > unigram + 0.3
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**25, -1])
+def test_without_training_every_recorded_word_scores_by_its_own_count(session, broadcast_bytes):
+    session.conf.set("spark.gaugeline.broadcastBytes", str(broadcast_bytes))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", str(broadcast_bytes))
+    rows = [(row["doc_id"], row["text"]) for row in recorded_rows("documents", "sf0.001")]
+    rows += [*rows[:5], (None, rows[5][1])]
+    counts = Counter(word for _, text in rows for word in words_of(text))
+    docs, total = documents(session, rows), counts.total()
+    scored = rows_of(MaskedModel.fit(docs, rounds=0).score(docs))
+    assert len(counts) > Shape().tokens and len(scored) == len(rows)
+    for row in scored:
+        expected = sum(math.log(counts[word] / total) for word in words_of(row["text"]))
+        assert row["pseudo_log_likelihood"] == pytest.approx(expected, rel=1e-3)
+
+
+def test_rare_words_in_one_context_are_as_likely_as_they_are_frequent(session):
+    texts = [*map(counting, range(100)), *(f"x{row % 20}" for row in range(400))]
+    model = MaskedModel.fit(
+        documents(session, enumerate([*texts, "seldom " * 9 + "once"])), SMALL, rounds=1
+    )
+    probes = (f"w1 w2 {word} w4 w5" for word in ("seldom", "once", "never"))
+    logs = by_id(model.score(documents(session, enumerate(probes))), "pseudo_log_likelihood")
+    assert logs[0] - logs[1] == pytest.approx(math.log(9))
+    assert logs[1] - logs[2] == pytest.approx(math.log(2))
+
+
 def test_odd_rows_are_scored_word_for_word(session):
     docs = odd_documents(session, "N_Tokens")
     rows = rows_of(MaskedModel.fit(docs, SMALL, rounds=1).score(docs))
