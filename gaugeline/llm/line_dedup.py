@@ -40,9 +40,8 @@ _OCCURRENCES = "id long, high long, low long, size long, doc_id long, line_no in
 # Dates and counters should not drive otherwise equal lines apart before they are verified.
 _ANY_DIGIT = bytes.maketrans(string.digits.encode(), b"0" * 10)
 _PART_BYTES = 32 * 2**20
-# Within a bucket, lines must share a block of one of so many further cuts. These need no shuffle,
-# and keep the work nearly linear in the size of the bucket.
-_LOCAL_CUTS = 3
+# A cut's number seeds how it deals the bits, and so decides which distant lines meet.
+_FIRST_CUT = 3
 
 
 @dataclass(frozen=True)
@@ -51,8 +50,8 @@ class LineMatching:
 
     Fingerprints are joined on ``blocks`` blocks in each of ``cuts`` ways. More of either find more
     distant pairs, for one shuffled row per distinct line and block; fewer and so wider blocks keep
-    buckets small beyond some billions of lines. A task compares up to about ``part_lines`` lines
-    with as many others at a time.
+    buckets small, within which all pairs are compared. A task compares up to about ``part_lines``
+    lines with as many others at a time.
     """
 
     similarity: float = 0.8
@@ -113,8 +112,7 @@ def _fingerprint_lines(docs: pa.RecordBatch) -> Columns:
 
 def _candidate_edges(lines: DataFrame, matching: LineMatching, keep: Keep) -> DataFrame:
     """Connect close fingerprints that share a block. Many buckets travel together as a group."""
-    masks = block_masks(matching.blocks, range(_LOCAL_CUTS, _LOCAL_CUTS + matching.cuts))
-    local_masks = block_masks(matching.blocks, range(_LOCAL_CUTS))
+    masks = block_masks(matching.blocks, range(_FIRST_CUT, _FIRST_CUT + matching.cuts))
     per_block = max(math.ceil(4 * lines.count() / matching.part_lines), 1)
     buckets = (
         F.xxhash64(F.col("high").bitwiseAND(high), F.col("low").bitwiseAND(low))
@@ -126,7 +124,7 @@ def _candidate_edges(lines: DataFrame, matching: LineMatching, keep: Keep) -> Da
 
     def compare(tile: pa.Table) -> Columns:
         ids, shared = tile["id"].to_numpy(), masks[tile["group"][0].as_py() % len(masks)]
-        left, right = close_pairs(_prints(tile), shared | local_masks, matching.max_bits)
+        left, right = close_pairs(_prints(tile), shared[None], matching.max_bits)
         return least_connected(ids[left], ids[right])
 
     return connect_in_tiles(entries, F.lit(1 / matching.part_lines), compare, keep)

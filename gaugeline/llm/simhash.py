@@ -20,6 +20,10 @@ _EVERY_BYTE = np.uint64(0x0101010101010101)
 # Votes are added in the eight bytes of a machine word at once, and a byte counts up to this.
 _VOTES_PER_BYTE = 255
 _SMALL_BUCKET = 64
+# So many distances at a time stay in the processor's cache.
+_STRIP_CELLS = 2**15
+# With more close pairs for each member, growing groups is cheaper than listing the pairs.
+_PAIRS_PER_MEMBER = 16
 
 
 def fingerprints(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -61,20 +65,12 @@ def close_pairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of positions that connect the fingerprints within ``max_bits`` that agree on a mask."""
     high, low = np.ascontiguousarray(prints.T).view(np.uint64)
-    rows = np.arange(len(prints), dtype=np.uint64)
-    row_bits = np.uint64(2 ** len(prints).bit_length() - 1)
-    sharing, shared_keys = [], []
-    for high_mask, low_mask in masks.view(np.uint64):
-        # With its row in the low bits, a key needs only a plain sort.
-        packed = np.sort(mix(mix(high | ~high_mask) + (low & low_mask)) & ~row_bits | rows)
-        keys = packed | row_bits
-        repeats = np.flatnonzero(keys[1:] == keys[:-1])
-        repeats = np.union1d(repeats, repeats + 1)
-        sharing.append((packed[repeats] & row_bits).view(np.int64))
-        shared_keys.append(keys[repeats])
-    sharing = np.concatenate(sharing)
-    left, right = close_in_buckets(np.concatenate(shared_keys), prints[sharing], max_bits)
-    return sharing[left], sharing[right]
+    pairs = [
+        close_in_buckets(mix(high | ~high_mask) + (low & low_mask), prints, max_bits)
+        for high_mask, low_mask in masks.view(np.uint64)
+    ]
+    left, right = map(np.concatenate, zip(*pairs))
+    return left, right
 
 
 def close_in_buckets(
@@ -83,6 +79,7 @@ def close_in_buckets(
     """Pairs of positions that connect all fingerprints within ``max_bits`` in the same bucket."""
     order = np.argsort(buckets)
     prints = prints[order]
+    high, low = np.ascontiguousarray(prints.T).view(np.uint64)
     bounds = run_bounds(buckets[order])
     sizes = np.diff(bounds)
     lefts, rights = [order[:0]], [order[:0]]
@@ -93,17 +90,38 @@ def close_in_buckets(
         active = active[active + step < ends[active]]
         if not len(active):
             break
-        close = active[distances(prints[active], prints[active + step]) <= max_bits]
+        bits = np.bitwise_count(high[active] ^ high[step:][active])
+        bits += np.bitwise_count(low[active] ^ low[step:][active])
+        close = active[bits <= max_bits]
         lefts.append(close)
         rights.append(close + step)
 
     for bucket in np.flatnonzero(sizes > _SMALL_BUCKET):
-        low, high = bounds[bucket : bucket + 2]
-        lefts.append(np.arange(low, high))
-        rights.append(low + _firsts(prints[low:high], max_bits))
+        start, end = bounds[bucket : bucket + 2]
+        left, right = _close_in_strips(prints[start:end], max_bits)
+        lefts.append(start + left)
+        rights.append(start + right)
     return order[np.concatenate(lefts)], order[np.concatenate(rights)]
 
 
+def _close_in_strips(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of positions that connect all fingerprints within ``max_bits``, in linear space."""
+    high, low = np.ascontiguousarray(prints.T).view(np.uint64)
+    rows = max(_STRIP_CELLS // len(prints), 1)
+    lefts, rights, found = [], [], 0
+    for first in range(0, len(prints), rows):
+        bits = np.bitwise_count(high[first : first + rows, None] ^ high[first:])
+        bits += np.bitwise_count(low[first : first + rows, None] ^ low[first:])
+        left, right = np.divmod(np.flatnonzero(bits <= max_bits), len(prints) - first)
+        later = left < right
+        lefts.append(first + left[later])
+        rights.append(first + right[later])
+        found += len(lefts[-1])
+        if found > _PAIRS_PER_MEMBER * len(prints):
+            return np.arange(len(prints)), _firsts(prints, max_bits)
+    return np.concatenate(lefts), np.concatenate(rights)
+
+
 def _firsts(prints: np.ndarray, max_bits: int) -> np.ndarray:
     return grow_groups(
         len(prints), lambda one, others: distances(prints[others], prints[one]) <= max_bits

@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,6 +19,7 @@ from gaugeline.llm.simhash import (
     distances,
     fingerprints,
 )
+from gaugeline.llm.words import Words
 from tests.llm.corpus import (
     by_id,
     documents,
@@ -73,6 +75,31 @@ def test_close_fingerprints_are_connected_in_small_and_large_buckets():
     assert least_members(range(300), found) == least_members(range(300), close)
 
 
+@pytest.mark.parametrize("copies", [0, 200])
+def test_a_crowded_bucket_loses_no_close_pair(copies):
+    random = np.random.default_rng(0)
+    bits = random.random((300, 128)) < 0.5
+    near = bits[[*range(300), *[0] * copies]]
+    flips = np.append(np.full(300, 20), np.full(copies, 5))[:, None]
+    near ^= random.random(near.shape).argsort(axis=1) < flips
+    prints = np.packbits(np.concatenate([bits, near]), axis=1).view(np.int64)
+    found = zip(*close_in_buckets(np.zeros(len(prints)), prints, 20))
+    expected = dict(enumerate([*range(300), *range(300), *[0] * copies]))
+    assert least_members(range(len(prints)), found) == expected
+
+
+def test_one_shared_block_is_enough_for_close_and_similar_lines(session):
+    originals = [prose(row, 40) for row in range(400)]
+    copies = [edited(line, 5, 15, 25) for line in originals]
+    words = Words(pa.array(originals + copies))
+    first, second = np.split(fingerprints(words.hashes(), words.counts), 2)
+    differing = ((first ^ second)[:, None] & block_masks(8, range(3, 5))).any(axis=2)
+    meeting = np.flatnonzero(~differing.all(axis=1) & (distances(first, second) <= 20))
+    found = deduplicate_lines(documents(session, enumerate(originals + copies)))
+    removed = {row - 400 for row, lines in by_id(found, "removed_lines").items() if lines}
+    assert len(meeting) > 200 and removed == set(meeting.tolist())
+
+
 @pytest.mark.parametrize("blocks", [3, 8])
 def test_fingerprints_that_differ_in_fewer_bits_than_blocks_are_always_paired(blocks):
     random = np.random.default_rng(0)
