@@ -105,9 +105,15 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 
 def secret_findings(spark: SparkSession, sf_dir: str, ledger_path: str | None = None) -> DataFrame:
-    """The secrets in every document. Given an earlier ledger, only new texts are scanned."""
+    """The secrets in every document. Given an earlier ledger, only what it lacks is scanned.
+
+    A new ledger is filled with the base rules first, and then brought up to date with the others.
+    """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    scanned = SecretLedger(spark, ledger_path or new_folder(spark, "ledger")).scan(docs)
+    if not ledger_path:
+        ledger_path = new_folder(spark, "ledger")
+        SecretLedger(spark, ledger_path, BASE_RULES).scan(docs)
+    scanned = SecretLedger(spark, ledger_path).scan(docs)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm.documents import Columns, expand
+from gaugeline.llm.documents import Columns, expand, one_row_per_id
 from gaugeline.llm.secret_rules import RULES, Rule
 from gaugeline.operators.relational import HotKeys, attach, broadcast_if_small
 from gaugeline.session import materialise
@@ -56,9 +56,8 @@ class SecretLedger:
 
     def _scan_unseen(self, texts: DataFrame, blobs: DataFrame) -> None:
         """Add an entry for every blob that lacks a rule. A failed scan adds nothing."""
-        text = F.first("text").alias("text")
         if not self.table.writes():
-            self._record(texts.groupBy("blob").agg(text).withColumn("rules", self._versions()))
+            self._record(one_row_per_id(texts, "blob").withColumn("rules", self._versions()))
             return
         entries = self.table.read().select("blob", "rules", F.lit(False).alias("wanted"))
         wanted = blobs.withColumn("wanted", F.lit(True))
@@ -74,7 +73,7 @@ class SecretLedger:
             if not pending.isEmpty():
                 unseen = texts.join(broadcast_if_small(pending), "blob")
                 rules = F.split(F.first("rules"), "\n").alias("rules")
-                self._record(unseen.groupBy("blob").agg(text, rules))
+                self._record(unseen.groupBy("blob").agg(F.first("text").alias("text"), rules))
 
     def _record(self, unseen: DataFrame) -> None:
         rules = self.rules
