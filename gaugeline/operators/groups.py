@@ -98,6 +98,10 @@ class SplitGroups:
         numbered = attach(ranged, measured(shifts), part)
         return numbered.select(*long.columns, (F.col("_id") + F.col("_shift")).alias(RANK))
 
+    def shared_out(self, rows: DataFrame, *subkeys: str) -> DataFrame:
+        """Deal whole groups, or their parts by ``subkeys``, to as many tasks as the rows need."""
+        return rows.repartition(self._tasks, *self.keys, *subkeys)
+
     def bundled(self, rows: DataFrame, *subkeys: str) -> GroupedData:
         """Bundle whole groups, or their parts by ``subkeys``, for calls of a pandas function."""
         bundle = F.pmod(F.xxhash64(*self.keys, *subkeys), F.lit(BUNDLES_PER_TASK * self._tasks))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import flag
 from gaugeline.functions.moments import mean_of
 from gaugeline.functions.times import HOUR, MINUTE, elapsed, floor_time, micros
 from gaugeline.operators.control_charts import with_tolerances
-from gaugeline.operators.ordered import BLOCK, OrderedGroups, up_to_here
+from gaugeline.operators.ordered import BLOCK, IS_OWN, OrderedGroups, up_to_here
 from gaugeline.operators.relational import attach, latest_per_key, measured
 from gaugeline.settings import SERIES
 
@@ -50,30 +50,47 @@ def constant_runs(readings: DataFrame, min_length: int = 10) -> DataFrame:
     Runs are found within blocks. Only those that touch an end of their block can go on in the
     next one, so at most two per block have to meet their neighbours.
     """
-    columns = readings.select(*SERIES, "event_time", "reading_id", "metric_value")
-    kept = latest_per_key(columns, (*SERIES, "event_time"), ("reading_id",)).drop("reading_id")
-    series = OrderedGroups(kept, SERIES, ("event_time",), counted=columns)
-    value = F.col("metric_value")
-    previous, following = F.lag(value).over(series.window), F.lead(value).over(series.window)
-    at_edge = previous.isNull() | following.isNull()
+    order = ("event_time", "reading_id", "metric_value")
+    series = OrderedGroups(readings.select(*SERIES, *order), SERIES, order)
+    # One sort serves all steps. The copy of the next block's first row comes last even in a tie.
+    block = series.window.orderBy(*order, F.desc(IS_OWN))
+    time, value, position = F.col("event_time"), F.col("metric_value"), F.col("_position")
+
+    def at_start(column: Column) -> Column:
+        starts = ~value.eqNullSafe(F.col("_previous"))
+        return F.last(F.when(starts, column), ignorenulls=True).over(up_to_here(block))
+
+    neighbours = {
+        "_previous": F.lag(value).over(block),
+        "_following": F.lead(value).over(block),
+        "_position": F.row_number().over(block),
+    }
+    # The last row of a piece describes all of it, so no task holds a table of its pieces.
     pieces = (
-        series.rows.withColumns({"_changes": flag(value != previous), "_at_edge": at_edge})
-        .withColumn("_piece", F.sum("_changes").over(up_to_here(series.window)))
-        .groupBy(*SERIES, BLOCK, "_piece")
-        .agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.min(value).alias("stuck_value"),
-            F.count("*").alias("readings"),
-            F.bool_or("_at_edge").alias("_at_edge"),
+        series.shared_out(series.padded(after=1), BLOCK)
+        .withColumn("_is_resent", time.eqNullSafe(F.lead(time).over(block)))
+        .where(F.col(IS_OWN) & ~F.col("_is_resent"))
+        .withColumns(neighbours)
+        .select(
+            *SERIES,
+            BLOCK,
+            "_following",
+            "_position",
+            at_start(position).alias("_first"),
+            at_start(time).alias("started_at"),
+            time.alias("ended_at"),
+            at_start(value).alias("stuck_value"),
         )
+        .where(~F.col("stuck_value").eqNullSafe(F.col("_following")))
+        .withColumn("readings", position - F.col("_first") + 1)
+        .withColumn("_at_edge", (F.col("_first") == 1) | F.col("_following").isNull())
         .where(F.col("_at_edge") | (F.col("readings") >= min_length))
     )
 
     # Edge pieces meet per series; the others stay in their blocks.
     meeting = (*SERIES, "_place")
     in_order = Window.partitionBy(*meeting).orderBy("started_at")
-    goes_on = (F.col("_piece") == 0) & (F.lag("stuck_value").over(in_order) == F.col("stuck_value"))
+    goes_on = (F.col("_first") == 1) & (F.lag("stuck_value").over(in_order) == F.col("stuck_value"))
     is_last = F.col("_at_edge") & F.lead("started_at").over(in_order).isNull()
     return (
         pieces.withColumn("_place", F.when(~F.col("_at_edge"), F.col(BLOCK)))
