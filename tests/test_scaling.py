@@ -24,6 +24,7 @@ from gaugeline.plans.inputs import named_device_alerts
 from gaugeline.session import SHARED_FOLDER_SETTING
 from gaugeline.settings import DEVICE_CHART
 from gaugeline.sources.folders import in_key_order
+from gaugeline.sources.metrics_store import STORE_SCHEMA, store_rows
 from gaugeline.streaming.combiner import combined
 from tests import brute_force
 from tests.compare import assert_same_rows, to_pandas
@@ -179,3 +180,11 @@ def test_device_groups_do_not_depend_on_which_minutes_count_as_crowded(session,
     alerts = named_device_alerts(session, datasets["awkward"])
     expected = brute_force.linked_groups(to_pandas(alerts))
     assert_same_rows(linked_groups(alerts, quiet_devices=2), expected)
+
+
+def test_versions_of_store_rows_are_sorted_by_time_before_names(session, capsys):
+    scored = [(at(), "mill", "heat", float(number), 0.0, 0.0, 0.0, 0, number) for number in (1, 2)]
+    stored = store_rows(table(session, f"{STORE_SCHEMA}, version int", scored), "version")
+    stored.explain()
+    assert set(re.findall(r"Sort \[(\w+)", capsys.readouterr().out)) == {"event_time"}
+    assert rows_of(stored, "metric_value") == [(2.0,)]
