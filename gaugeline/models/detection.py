@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.models.forest import Forest, flag_suspects
-from gaugeline.operators.baselines import Baselines
+from gaugeline.models.sampling import LOT, lot, pools, with_population
+from gaugeline.operators.baselines import Baselines, window_pairs
+from gaugeline.operators.relational import cached
 from gaugeline.settings import DEFAULT_FOREST, Chart, ForestSettings
 from gaugeline.sources.folders import Keep
 
@@ -16,20 +18,25 @@ PAIR = ("reading_id", "win_start")
 class Detectors:
     """The baselines of ``readings``, and a forest over their values and z-scores in all windows.
 
-    Only the baselines are stored. Each pass derives the pairs of a reading and a window from
-    them anew, which costs less than writing several rows per reading.
+    Only the baselines are stored. The pairs of a reading and a window that the trees need are
+    drawn before they meet their baselines, so all readings are joined just once, for the cut-off.
     """
 
     def __init__(
         self, readings: DataFrame, chart: Chart, forest: ForestSettings = DEFAULT_FOREST
     ) -> None:
-        self._baselines = Baselines.stored(readings, chart)
-        pairs, count = self._baselines.score_in_windows(readings), _pair_count(self._baselines)
-        self._forest = Forest.fit(pairs, (chart.value, "z_score"), PAIR, forest, count)
+        self._baselines = baselines = Baselines.stored(readings, chart)
+        features, count = (chart.value, "z_score"), _pair_count(baselines)
+        points = baselines.with_z_scores(readings).withColumn("z_score", F.explode("z_scores"))
+        pairs = with_population(window_pairs(readings, chart), count)
+        with cached(pools(pairs.withColumn(LOT, lot(forest.seed, PAIR)), forest)) as drawn:
+            pool = baselines.needed_by(drawn).score_pairs(drawn)
+            self._forest = Forest.fit(points, features, PAIR, forest, count, pool)
 
     def flag(self, readings: DataFrame) -> DataFrame:
         """One row per window of any of those readings, with its baseline and the three flags."""
-        return self._forest.flag(self._baselines.score_in_windows(readings), split_ties_by=PAIR)
+        pairs = window_pairs(readings, self._baselines.chart)
+        return self._forest.flag(self._baselines.score_pairs(pairs), split_ties_by=PAIR)
 
 
 def suspect_pairs(
