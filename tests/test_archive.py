@@ -1,8 +1,10 @@
 """What an archive costs for each of its folders. The payloads are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.sources.archive import Archive, archive_lines
+from gaugeline.sources.folders import Location
 from tests.small_tables import rows_of
 
 
@@ -27,3 +29,20 @@ def test_a_folder_is_split_by_its_size_and_not_by_gaps_between_ids(session, tmp_
     flooded.add(lines_of(session, 20_000), "once")
     assert len(flooded.read().inputFiles()) > 1
     assert rows_of(flooded.read(), "record_id") == [(number,) for number in range(20_000)]
+
+
+def test_tasks_write_a_mounted_archive_directly_and_like_any_other(session, tmp_path):
+    lines = lines_of(session, 40, "concat('ü/', id % 4)", time="timestamp_seconds(nullif(id, 7))")
+    direct, other = (Archive(session, str(tmp_path / name)) for name in ("my disk", "store"))
+    direct.add(lines, "once")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "is_mounted", lambda place: False)
+        other.add(lines, "once")
+
+    def content(root):
+        files = root.rglob("part-*")
+        return {file.parent.relative_to(root): sorted(file.read_bytes().split()) for file in files}
+
+    assert content(tmp_path / "my disk") == content(tmp_path / "store")
+    assert sum(path.is_file() for path in (tmp_path / "my disk").rglob("*")) == 5
+    assert direct.read().count() == 40
