@@ -46,3 +46,9 @@ def test_tasks_write_a_mounted_archive_directly_and_like_any_other(session, tmp_
     assert content(tmp_path / "my disk") == content(tmp_path / "store")
     assert sum(path.is_file() for path in (tmp_path / "my disk").rglob("*")) == 5
     assert direct.read().count() == 40
+
+
+def test_the_type_of_no_folder_name_is_guessed(session, tmp_path):
+    archive = Archive(session, str(tmp_path))
+    archive.add(lines_of(session, 1), "007")
+    assert archive.read().where("string(write) = '007'").count() == 1
