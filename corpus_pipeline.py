@@ -9,18 +9,33 @@ are never compared with others.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm import decontamination, jaccard_join, line_dedup, packing, quality
+from gaugeline.llm.memory import SMALL_BATCHES, use_small_batches
 from gaugeline.llm.queries import END_OF_DOCUMENT, tokenizer_file
 from gaugeline.llm.tables import read_table, training_labels
+from gaugeline.session import default_settings
 from gaugeline.sources.folders import scratch_tables
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def _in_small_batches(stage: Stage) -> Stage:
+    """The setting outlasts the call, because the rows of a stage are computed only when read."""
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        use_small_batches(spark)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
+
+@_in_small_batches
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents below the quality quantile that agrees best with the training labels."""
     ranker, boundary = quality.learn_from_labels(docs, training_labels(spark, sf_dir, "quality"))
@@ -30,6 +45,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality.judge(ranked, cut).where("accepted").select("document.*")
 
 
+@_in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines and the documents that consist of them, and update ``n_chars``."""
     blanked = _wrapped(docs).withColumn("document", F.col("document").withField("text", F.lit("")))
@@ -42,11 +58,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return rows.select(document.alias("document")).select("document.*")
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of copies and near copies."""
     return jaccard_join.drop_near_duplicates(_wrapped(docs)).select("document.*")
 
 
+@_in_small_batches
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more comes from the benchmark."""
     benchmark = read_table(spark, sf_dir, "benchmark")
@@ -54,6 +72,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return decontamination.remove_documents(found).select("document.*")
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and return their pieces with ids and places in the sequences."""
     return packing.pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT)
@@ -72,7 +91,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages, each of which reads the last one's Parquet output."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, pack) = STAGES
-    with scratch_tables(spark) as keep:
+    with default_settings(spark, SMALL_BATCHES), scratch_tables(spark) as keep:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         # Packing stores its result, so that outlives the tables between the stages.

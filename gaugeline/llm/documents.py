@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gaugeline.llm.memory import release_memory
 from gaugeline.llm.words import SLICE_BYTES, slices
 from gaugeline.operators.relational import measured
 
@@ -45,7 +46,7 @@ def annotate(docs: DataFrame, describe: Callable[[pa.Array], Columns], schema: s
     fields = arrow_schema(schema)
 
     def describe_batch(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
+        texts = texts.fill_null("") if texts.null_count else texts
         parts = [pa.record_batch(list(describe(texts[part])), fields) for part in slices(texts)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
@@ -68,6 +69,7 @@ def expand(
         for batch in batches:
             for part in slices(batch["text"], slice_bytes):
                 yield pa.record_batch(list(rows_of(batch[part])), fields)
+        release_memory()
 
     return docs.mapInArrow(expand_batches, schema)
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.documents import arrow_schema
+from gaugeline.llm.memory import release_memory
 from gaugeline.llm.tokens import Encoder
 from gaugeline.llm.words import slices
 from gaugeline.session import materialise
@@ -143,7 +144,8 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = packer.rows(documents(batches), 0, TaskContext.get().partitionId())
-        return _batches(rows, fields)
+        yield from _batches(rows, fields)
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     pieces, finished = materialise(texts.mapInArrow(pack, PIECES), "pieces"), []
