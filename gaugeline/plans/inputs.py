@@ -69,9 +69,13 @@ def named_device_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "anomaly_alerts").where(F.col("device_id") != "")
 
 
-def archived_anomalies(entries: DataFrame) -> DataFrame:
-    """Archive entries with the statistics and flags that their content holds."""
-    return decode(entries, [field for field in ANOMALY_FORMAT if field not in NAME_FIELDS])
+def archived_anomalies(entries: DataFrame, *columns: str) -> DataFrame:
+    """Archive entries with the statistics and flags that their content holds.
+
+    Every field costs time whether it is used or not, so ``columns`` may name the wanted ones.
+    """
+    fields = (field for field in ANOMALY_FORMAT if field not in NAME_FIELDS)
+    return decode(entries, [field for field in fields if not columns or field.column in columns])
 
 
 def with_dead_letters(scored: DataFrame, dead_letters: DataFrame) -> DataFrame:

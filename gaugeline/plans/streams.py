@@ -177,9 +177,11 @@ def anomaly_archive_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, replay.path("archive"))
     rejections = rejection_log(spark, replay.path("rejections"))
     run = replay.further_run("archiver")
-    supervise(archive_job(dead_letters.subscribe(run), archive, rejections, run), run)
+    # Each batch writes a file per day and device, so the backlog is archived in one.
+    backlog = dead_letters.subscribe(run, whole_deliveries=True)
+    supervise(archive_job(backlog, archive, rejections, run), run)
     return (
-        archived_anomalies(archive.read())
+        archived_anomalies(archive.read(), "z_score", "is_spc_anomaly", "is_z_score_outlier")
         .groupBy(*SERIES)
         .agg(
             F.sum("is_spc_anomaly").alias("spc_entries"),

@@ -1,11 +1,16 @@
 """What an archive costs for each of its folders. The payloads are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeline.plans.streams import anomaly_archive_chain
+from gaugeline.session import shared_folder
 from gaugeline.sources.archive import Archive, archive_lines
 from gaugeline.sources.folders import Location
-from tests.small_tables import rows_of
+from tests.awkward_tables import write_tables
+from tests.small_tables import at, payload, rows_of
 
 
 def lines_of(session, count, device="'mill'", record_id="id", time="timestamp_seconds(0)"):
@@ -52,3 +57,14 @@ def test_the_type_of_no_folder_name_is_guessed(session, tmp_path):
     archive = Archive(session, str(tmp_path))
     archive.add(lines_of(session, 1), "007")
     assert archive.read().where("string(write) = '007'").count() == 1
+
+
+def test_anomalies_of_many_batches_share_one_file_per_day_and_device(session, tmp_path):
+    messages = [
+        (n, 0, None, payload(at(n / 10), 900 if n % 100 == 50 else 5, "lone-kiln"), at(n / 10))
+        for n in range(600)
+    ]
+    counts = anomaly_archive_chain(session, write_tables(tmp_path, device_messages=messages))
+    assert rows_of(counts, "device_id", "spc_entries") == [("lone-kiln", 24)]
+    files = Path(shared_folder(session)).glob("*/archive/year=*/*/*/*/device=lone-kiln/part-*")
+    assert len(list(files)) == 1
